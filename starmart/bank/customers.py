@@ -1,6 +1,7 @@
 """Customer records that belong together: related persons, and one person registered more than once."""
 
 import unicodedata
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +9,29 @@ from pyspark.sql import functions as F
 from starmart.bank.dimensions import with_city
 from starmart.functions.text import digits
 from starmart.operators.graph import groups_sharing_values
+from starmart.operators.joins import join_groups
 from starmart.session import materialize
 
+
+class MatchRule(NamedTuple):
+    """Two records match if they agree in `equal`, nearly agree in `similar` and do not differ in `unless`."""
+
+    equal: tuple[str, ...]
+    similar: str | None = None
+    unless: tuple[str, ...] = ()
+
+
+# Without a shared identity number it takes the whole name, of which one part may be misspelt.
+MATCH_RULES = (
+    MatchRule(("number", "born")),
+    MatchRule(("number",), "first"),
+    MatchRule(("number",), "last"),
+    MatchRule(("born", "last"), "first", unless=("number",)),
+    MatchRule(("born", "first"), "last", unless=("number",)),
+    MatchRule(("phone", "last"), "first", unless=("number", "born")),
+    MatchRule(("phone", "first"), "last", unless=("number", "born")),
+)
+
 # An identity number given with more birth dates than this is a placeholder, not a person's.
 _MAX_BIRTH_DATES_PER_NUMBER = 2
 # In a shorter name, one letter more or less makes a different name.
@@ -28,46 +50,41 @@ def link_groups(customers: DataFrame, accounts: DataFrame) -> DataFrame:
         F.concat(F.lit("id "), digits("national_id_number")), F.concat(F.lit("phone "), digits("phone_number"))
     )
     holdings = customers.select(F.col("customer_id").alias("node"), F.explode(numbers).alias("value")).dropna()
+    account_counts = accounts.groupBy("customer_id").agg(F.expr("count(*) AS accounts"))
     members = materialize(
-        _with_component(customers.select("customer_id"), holdings).join(
-            accounts.groupBy("customer_id").agg(F.expr("count(*) AS accounts")), "customer_id", "left"
-        )
+        _with_component(customers.select("customer_id"), holdings).join(account_counts, "customer_id", "left")
     )
     groups = members.groupBy("component").agg(
         F.expr("min(customer_id) AS group_id"),
         F.expr("count(*) AS group_size"),
         F.expr("nvl(sum(accounts), 0) AS group_accounts"),
     )
-    return members.join(materialize(groups), "component").select("customer_id", "group_id", "group_size", "group_accounts")
+    return join_groups(members, groups, ["component"]).drop("component", "accounts")
 
 
 def match_records(customers: DataFrame) -> DataFrame:
-    """The `member_id` of every `customer_id`: the lowest id among the records of the same person.
-
-    Two records match if they have
-    - the same identity number, and the same birth date or a similar first or last name; or
-    - a similar full name, and the same birth date or phone, unless their numbers or birth dates differ.
+    """The `member_id` of every `customer_id`: the lowest id among the records that `MATCH_RULES` connect.
 
     Names are similar if one slip of the keyboard, case, accents or spacing is all that separates them. Every
     rule is turned into keys that matching records share exactly, so records are never compared in pairs.
     """
-    records = materialize(_comparable(customers))
+    records = _comparable(customers)
     evidence = materialize(_match_keys(records))
-    contradicted = (
+    consistent = (
         evidence.groupBy("value")
         .agg(F.expr("min(number) != max(number) OR min(born) != max(born) AS differs"))
-        .where("differs")
+        .where("differs IS NOT TRUE")
     )
-    holdings = evidence.join(materialize(contradicted), "value", "left_anti")
+    holdings = materialize(join_groups(evidence, consistent, ["value"], "left_semi").select("node", "value"))
     linked = materialize(_with_component(records.select("customer_id", "number"), holdings))
 
     # A record without a number can resemble two different persons. Their chain falls apart by number again.
-    mixed = linked.groupBy("component").agg(F.expr("min(number) != max(number) AS is_mixed")).where("is_mixed")
-    persons = linked.join(materialize(mixed), "component", "left").selectExpr(
-        "customer_id", "component", "if(is_mixed, nvl(number, 'record ' || customer_id), '') AS person"
+    mixed = linked.groupBy("component").agg(F.expr("count(DISTINCT number) > 1 AS is_mixed")).where("is_mixed")
+    persons = join_groups(linked, mixed, ["component"], "left").selectExpr(
+        "customer_id", "component", "if(is_mixed, nvl(number, 'record ' || customer_id), null) AS person"
     )
     members = persons.groupBy("component", "person").agg(F.expr("min(customer_id) AS member_id"))
-    return persons.join(materialize(members), ["component", "person"]).select("customer_id", "member_id")
+    return join_groups(persons, members, ["component", "person"]).select("customer_id", "member_id")
 
 
 def merge_records(customers: DataFrame, cities: DataFrame, matches: DataFrame) -> DataFrame:
@@ -98,7 +115,8 @@ def merge_records(customers: DataFrame, cities: DataFrame, matches: DataFrame) -
 def _with_component(customers: DataFrame, holdings: DataFrame) -> DataFrame:
     """Add the `component` that shared values put each customer in; an unlinked customer is their own."""
     components = groups_sharing_values(holdings).withColumnRenamed("node", "customer_id")
-    return customers.join(components, "customer_id", "left").withColumn("component", F.coalesce("component", "customer_id"))
+    linked = customers.join(components, "customer_id", "left")
+    return linked.withColumn("component", F.coalesce("component", "customer_id"))
 
 
 def _comparable(customers: DataFrame) -> DataFrame:
@@ -111,13 +129,14 @@ def _comparable(customers: DataFrame) -> DataFrame:
         digits("phone_number").alias("phone"),
         F.col("date_of_birth").alias("born"),
     )
+    records = materialize(records.repartition("customer_id"))
     placeholders = (
         records.where("number IS NOT NULL")
         .groupBy("number")
         .agg(F.expr(f"count(DISTINCT born) > {_MAX_BIRTH_DATES_PER_NUMBER} AS is_placeholder"))
         .where("is_placeholder")
     )
-    checked = records.join(materialize(placeholders), "number", "left")
+    checked = join_groups(records, placeholders, ["number"], "left")
     return checked.withColumn("number", F.expr("if(is_placeholder, null, number)")).drop("is_placeholder")
 
 
@@ -129,28 +148,21 @@ def _letters(column: str) -> Column:
 def _match_keys(records: DataFrame) -> DataFrame:
     """One row per record (`node`) and match key (`value`), with what could contradict a match by that key."""
 
-    def spellings(name: str) -> str:
-        # Two names that differ by a missing, wrong or swapped letter are equal once each drops a letter.
-        shortened = f"transform(sequence(1, length({name})), i -> overlay({name} PLACING '' FROM i FOR 1))"
-        return f"array_distinct(array({name}) || if(length({name}) >= {_MIN_LETTERS_FOR_TYPO}, {shortened}, array()))"
-
-    def keys(rule: str, shared: str, names: str) -> str:
-        return f"transform({names}, name -> '{rule}|' || {shared} || '|' || name)"
-
-    all_keys = " || ".join([
-        keys("number and birth", "number", "array(string(born))"),
-        keys("number and first", "number", "firsts"),
-        keys("number and last", "number", "lasts"),
-        keys("birth", "born", "fulls"),
-        keys("phone", "phone", "fulls"),
-    ])
+    def entry(index: int, rule: MatchRule) -> str:
+        block = " || '|' || ".join([f"'{index}'", *rule.equal])
+        guards = (column if column in rule.unless else "null" for column in ("number", "born"))
+        return ", ".join([block, rule.similar or "''", *guards])
+
+    entries = ", ".join(entry(index, rule) for index, rule in enumerate(MATCH_RULES))
+    blocks = records.selectExpr(
+        "customer_id AS node", f"stack({len(MATCH_RULES)}, {entries}) AS (block, name, number, born)"
+    ).where("block IS NOT NULL AND name IS NOT NULL")
+    # Most records are alone in their block and need no spellings.
+    hashed = blocks.withColumn("block_hash", F.xxhash64("block"))
+    shared = hashed.groupBy("block_hash").count().where("count > 1")
+    # Two names that differ by a missing, wrong or swapped letter are equal once each drops at most one.
     return (
-        records.selectExpr("*", f"{spellings('first')} AS firsts", f"{spellings('last')} AS lasts")
-        .selectExpr(
-            "*",
-            "array_union(transform(firsts, f -> f || ' ' || last), transform(lasts, l -> first || ' ' || l)) AS fulls",
-        )
-        .selectExpr("customer_id AS node", f"explode({all_keys}) AS value", "number", "born")
-        .where("value IS NOT NULL")
-        .withColumn("born", F.expr("if(startswith(value, 'number'), null, born)"))
+        join_groups(hashed, shared, ["block_hash"], "left_semi")
+        .selectExpr("*", f"explode(sequence(0, if(length(name) < {_MIN_LETTERS_FOR_TYPO}, 0, length(name)))) AS i")
+        .selectExpr("node", "block || '|' || left(name, i - 1) || substring(name, i + 1) AS value", "number", "born")
     )

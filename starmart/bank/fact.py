@@ -1,14 +1,19 @@
-"""The keyed monthly account fact: loading it and filtering it."""
+"""The keyed monthly account fact: loading it, filtering it and rolling it up."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.bank.ledger import FLOWS
 from starmart.bank.tables import DIM_ACCOUNT, DIM_CURRENCY, DIM_CUSTOMER, DIM_EMPLOYEE, FACT_ACCOUNT_MONTHLY
 from starmart.dates.dimension import DIM_DATE
+from starmart.functions.money import sums_of
+from starmart.functions.time import period_end
 from starmart.operators.integrity import foreign_key_violations, require_none, require_primary_key
 from starmart.operators.keyed_loads import full_load
+from starmart.operators.series import fill_idle_periods
 from starmart.session import run_together
 from starmart.sources.warehouse import Warehouse
 
@@ -69,6 +74,28 @@ def slice_fact(warehouse: Warehouse, **filters: int | date | Column) -> DataFram
     return rows.select(*fact.columns)
 
 
+def roll_up_fact(fact: DataFrame, period: str, by: Sequence[str], through: date) -> DataFrame:
+    """Fact rows per currency, per the dimensions named in `by` and per month, quarter, half or year.
+
+    Flows add up over time. The closing balance adds each account's last known one, so idle accounts count.
+    """
+    group = list(dict.fromkeys(f"{name}_key" for name in ["currency", *by]))
+    account_periods = (
+        fact.where(F.col("date_key") <= through)
+        .groupBy(*(f"{name}_key" for name in KEYED_DIMENSIONS), period_end("date_key", period).alias("period_end"))
+        .agg(F.expr("max_by(current_balance, date_key) AS balance"), *(F.sum(flow).alias(flow) for flow in FLOWS))
+    )
+    return (
+        fill_idle_periods(account_periods, ["account_key"], "period_end", period, through, list(FLOWS))
+        .groupBy(*group, "period_end")
+        .agg(
+            F.expr("nvl(sum(balance), 0) AS closing_balance"),
+            F.expr("count_if(NOT is_idle) AS active_accounts"),
+            *sums_of(account_periods, *FLOWS),
+        )
+    )
+
+
 def _account_keys(warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
     """Each account's four surrogate keys. Looking them up per account spares the far larger fact four joins."""
     keyed = accounts

@@ -1,8 +1,6 @@
-"""Comparing the snapshot with the legacy fact that it replaces.
+"""Comparing the snapshot with the legacy fact that it replaces."""
 
-The legacy load has one row per transaction instead of one per month, ends each month at 00:00 of its last day,
-counts repeated exports again and drops the cents of its flows.
-"""
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,27 +11,44 @@ from starmart.operators.series import running_total
 _AFTER_LEGACY_MONTH_END = "transaction_date > cast(last_day(transaction_date) AS timestamp_ntz)"
 
 
-def legacy_fact(ledger: DataFrame, accounts: DataFrame, atms: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The legacy fact's rows and measures, quirks included, for known accounts and the calendar's months."""
+class Quirks(NamedTuple):
+    """How the legacy fact departs from the snapshot. Switching them off one by one explains a difference."""
+
+    row_per_transaction: bool = True
+    month_ends_at_midnight: bool = True
+    flows_lose_cents: bool = True
+    copies_count: bool = True
+
+
+def legacy_fact(
+    ledger: DataFrame, accounts: DataFrame, atms: DataFrame, calendar: DataFrame, quirks: Quirks = Quirks()
+) -> DataFrame:
+    """The legacy fact's rows and measures for known accounts and the calendar's months.
+
+    A transaction after 00:00 of a month's last day is in no month's flows, and only in later balances.
+    """
+    counted = usable_rows(ledger) if quirks.copies_count else transactions(ledger, "transaction_date", "amount", "location_id")
+    in_time = f"if({_AFTER_LEGACY_MONTH_END}, null, amount)" if quirks.month_ends_at_midnight else "amount"
     earlier = Window.partitionBy("account_id").orderBy("date_key").rowsBetween(Window.unboundedPreceding, -1)
     months = (
-        with_atm_flag(usable_rows(ledger), atms)
-        .selectExpr(
-            "account_id", MONTH_END, "is_atm", "amount AS booked", f"if({_AFTER_LEGACY_MONTH_END}, null, amount) AS amount"
-        )
+        with_atm_flag(counted, atms)
+        .selectExpr("account_id", MONTH_END, "is_atm", "amount AS booked", f"{in_time} AS amount")
         .groupBy("account_id", "date_key")
-        .agg(F.expr("sum(booked) AS whole_month"), F.expr("sum(amount) AS to_midnight"), *flows(*FLOWS))
+        .agg(F.expr("sum(booked) AS whole_month"), F.expr("sum(amount) AS in_time"), *flows(*FLOWS))
         .withColumn("opening", F.sum("whole_month").over(earlier).cast("decimal(28,2)"))
         .join(accounts, "account_id", "left_semi")
         .join(calendar, "date_key", "left_semi")
+        .selectExpr(
+            "account_id",
+            "date_key",
+            "cast(coalesce(opening + in_time, opening, in_time) AS decimal(28,2)) AS current_balance",
+            *(f"bigint({flow}) AS {flow}" if quirks.flows_lose_cents else flow for flow in FLOWS),
+        )
     )
-    return transactions(ledger, MONTH_END).join(months, ["account_id", "date_key"]).selectExpr(
-        "transaction_id",
-        "account_id",
-        "date_key",
-        "cast(coalesce(opening + to_midnight, opening, to_midnight) AS decimal(28,2)) AS current_balance",
-        *(f"bigint({flow}) AS {flow}" for flow in FLOWS),
-    )
+    if not quirks.row_per_transaction:
+        return months
+    repeated = transactions(ledger, MONTH_END).join(months, ["account_id", "date_key"])
+    return repeated.selectExpr("transaction_id", *months.columns)
 
 
 def misstated_months(ledger: DataFrame) -> DataFrame:

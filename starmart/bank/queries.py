@@ -27,6 +27,7 @@ from starmart.bank.tables import DIM_LEDGER_ACCOUNT
 from starmart.dates.dimension import days_between
 from starmart.functions.text import is_label
 from starmart.functions.time import in_window
+from starmart.operators.joins import join_groups
 from starmart.session import materialize
 from starmart.sources.raw import Sources
 from starmart.sources.warehouse import Warehouse
@@ -271,5 +272,5 @@ def customer_record_matching(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every customer record with the merged dimension member of the person that it describes."""
     sources = Sources(spark, source_dir)
     matches = materialize(customers.match_records(sources["bank_customers"]))
-    members = materialize(customers.merge_records(sources["bank_customers"], sources["cities"], matches))
-    return matches.join(members, "member_id").select("customer_id", *members.columns)
+    members = customers.merge_records(sources["bank_customers"], sources["cities"], matches)
+    return join_groups(matches, members, ["member_id"])

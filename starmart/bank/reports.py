@@ -18,6 +18,8 @@ from starmart.operators.numbering import with_descending_rank, with_ntile
 from starmart.operators.reshape import subtotals
 from starmart.operators.series import fill_idle_periods, running_total
 
+_AMOUNTS = ("inflow_amount", "outflow_amount")
+
 
 def slice_by_attributes(
     ledger: DataFrame, accounts: DataFrame, customers: DataFrame, employees: DataFrame, months: Column
@@ -71,12 +73,13 @@ def customer_quarters(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     group = ["customer_id", "currency_id"]
     by_account = _account_periods(ledger, "quarter", "quarter_end").join(accounts, "account_id")
     quarters = by_account.groupBy(*group, "quarter_end").agg(
-        *sums_of(by_account, "net", "inflow_amount", "outflow_amount"), F.expr("count(*) AS active_accounts")
+        *sums_of(by_account, *_AMOUNTS), F.expr("count(*) AS active_accounts")
     )
     by_month = Window.partitionBy(*group).orderBy("month")
 
     def balance(months_back: int) -> Column:
-        return F.sum("net").over(by_month.rangeBetween(Window.unboundedPreceding, -months_back)).cast("decimal(28,2)")
+        by_then = by_month.rangeBetween(Window.unboundedPreceding, -months_back)
+        return F.expr("sum(inflow_amount + outflow_amount)").over(by_then).cast("decimal(28,2)")
 
     return quarters.withColumn("month", month_index("quarter_end")).select(
         *group,
@@ -188,9 +191,5 @@ def _account_periods(ledger: DataFrame, period: str, period_column: str) -> Data
     return (
         transactions(ledger, MONTH_END, "amount")
         .groupBy("account_id", period_end("date_key", period).alias(period_column))
-        .agg(
-            F.expr("nvl(sum(amount), 0) AS net"),
-            F.expr("count(*) AS transaction_count"),
-            *flows("inflow_amount", "outflow_amount"),
-        )
+        .agg(F.expr("count(*) AS transaction_count"), F.expr("nvl(sum(amount), 0) AS net"), *flows(*_AMOUNTS))
     )

@@ -15,13 +15,16 @@ from starmart.operators.reshape import stack
 from starmart.operators.series import fill_idle_periods, running_total
 from starmart.sources.warehouse import Table
 
+_NET = "if(has_amount, cast(inflow_amount + outflow_amount AS decimal(28,2)), null) AS net"
+
 
 def monthly_flows(ledger: DataFrame, atms: DataFrame) -> DataFrame:
     """Per account and month with a transaction, all six flows and `net`, which is null if every amount is."""
     return (
         transactions(with_atm_flag(ledger, atms), MONTH_END, "amount", "is_atm")
         .groupBy("account_id", "date_key")
-        .agg(F.expr("sum(amount) AS net"), *flows(*FLOWS))
+        .agg(F.expr("count(amount) > 0 AS has_amount"), *flows(*FLOWS))
+        .selectExpr("account_id", "date_key", _NET, *FLOWS)
     )
 
 
@@ -31,10 +34,11 @@ def monthly_turnover(ledger: DataFrame) -> DataFrame:
         transactions(ledger, MONTH_END, "amount")
         .groupBy("account_id", "date_key")
         .agg(
-            F.expr("sum(amount) AS net"),
+            F.expr("count(amount) > 0 AS has_amount"),
             F.expr("count(*) AS transaction_count"),
             *flows("inflow_amount", "outflow_amount"),
         )
+        .selectExpr("* EXCEPT (has_amount)", _NET)
     )
 
 
@@ -49,9 +53,9 @@ def monthly_snapshot(ledger: DataFrame, atms: DataFrame) -> DataFrame:
     return with_balance(monthly_flows(ledger, atms))
 
 
-def dense_snapshot(snapshot: DataFrame, through: date, account: str = "account_id") -> DataFrame:
+def dense_snapshot(snapshot: DataFrame, through: date) -> DataFrame:
     """Add a row for every idle month from an account's first through `through`, carrying the balance."""
-    return fill_idle_periods(snapshot, [account], "date_key", "month", through, list(FLOWS))
+    return fill_idle_periods(snapshot, ["account_id"], "date_key", "month", through, list(FLOWS))
 
 
 def merge_months(snapshot: Table, months: DataFrame, load: int, batch: int | None = None, **notes) -> None:
@@ -72,11 +76,7 @@ def merge_months(snapshot: Table, months: DataFrame, load: int, batch: int | Non
     )
 
     def restate(stored: DataFrame) -> DataFrame:
-        before = stored.selectExpr(
-            "* EXCEPT (current_balance)",
-            "current_balance AS old_balance",
-            "if(current_balance IS NULL, null, cast(inflow_amount + outflow_amount AS decimal(28,2))) AS net",
-        )
+        before = stored.selectExpr("*", "current_balance IS NOT NULL AS has_amount").selectExpr("*", _NET)
         # A balance brought forward has no month, and so comes first in its account's running sum.
         combined = (
             stack([before, months, brought_forward])
@@ -84,7 +84,7 @@ def merge_months(snapshot: Table, months: DataFrame, load: int, batch: int | Non
             .groupBy("account_id", "date_key")
             .agg(
                 *sums_of(months, *measures),
-                F.expr("max(old_balance) AS old_balance"),
+                F.expr("max(current_balance) AS old_balance"),
                 F.expr("max(changed_in_load) AS changed_in_load"),
             )
         )

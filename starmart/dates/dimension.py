@@ -54,8 +54,8 @@ def days_between(spark: SparkSession, first: date, last: date) -> DataFrame:
 
 
 def days_of_years(rows: DataFrame, date_column: str) -> DataFrame:
-    """One `date_key` for each day of every year that occurs in `date_column`."""
-    years = rows.selectExpr(f"year({date_column}) AS year").distinct()
+    """One `date_key` for each day of every four-digit year that occurs in `date_column`."""
+    years = rows.selectExpr(f"year({date_column}) AS year").where("year BETWEEN 1 AND 9999").distinct()
     return years.selectExpr("explode(sequence(make_date(year, 1, 1), make_date(year, 12, 31))) AS date_key")
 
 

@@ -7,10 +7,10 @@ no regard for speed. The tests compare the Spark jobs with these. `${name}` incl
 from pathlib import Path
 from string import Template
 
-_FILES = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
+DEFINED = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
 
 
 def definition(name: str) -> str:
     """The SQL that defines `name`, over views named after the source tables."""
-    template = Template(_FILES[name].read_text(encoding="utf-8"))
+    template = Template(DEFINED[name].read_text(encoding="utf-8"))
     return template.substitute({included: definition(included) for included in template.get_identifiers()})

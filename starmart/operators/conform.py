@@ -59,6 +59,15 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(f"{REASONS} != ''")
 
 
+def count_reasons(rejects: DataFrame) -> DataFrame:
+    """Per column and rule, the number of quarantined rows that break it, and of those that break nothing else."""
+    return (
+        rejects.selectExpr(f"explode(split({REASONS}, ',')) AS reason", REASONS)
+        .groupBy(F.expr("split_part(reason, ':', 1) AS column_name"), F.expr("split_part(reason, ':', 2) AS rule"))
+        .agg(F.expr("count(*) AS rejected_count"), F.expr(f"count_if(reason = {REASONS}) AS sole_reason_count"))
+    )
+
+
 def count_violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per column and broken rule, the number of offending rows and the length of the longest overlong text."""
     outcomes = ", ".join(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import join_groups
 from starmart.session import materialize
 
 
@@ -19,9 +20,9 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, chunk_items: int = 64)
     A basket is large if it has more than `chunk_items` items.
     """
     common_items = contents.groupBy("item").count().where(f"count >= {min_baskets}")
-    common = contents.join(materialize(common_items), "item", "left_semi")
-    large = materialize(common.groupBy("basket").agg(F.expr("count(*) AS size")).where(f"size > {chunk_items}"))
-    sized = materialize(common.join(large, "basket", "left"))
+    common = join_groups(contents, common_items, ["item"], "left_semi")
+    large = common.groupBy("basket").agg(F.expr("count(*) AS size")).where(f"size > {chunk_items}")
+    sized = materialize(join_groups(common, large, ["basket"], "left"))
     in_large = sized.where("size IS NOT NULL")
 
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")

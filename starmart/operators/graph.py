@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import join_groups
 from starmart.session import materialize_as_table
 
 
@@ -35,9 +36,8 @@ def groups_sharing_values(holdings: DataFrame) -> DataFrame:
     pairs would. The result is that of `connected_components`.
     """
     hubs = holdings.groupBy("value").agg(F.expr("min(node) AS hub"), F.expr("max(node) AS last"))
-    # Stored apart from its aggregation, the list of hubs lets Spark split the join on a very common value.
-    shared = materialize_as_table(hubs.where("hub != last").drop("last"))
-    return connected_components(holdings.join(shared, "value").selectExpr("node AS a", "hub AS b"))
+    spokes = join_groups(holdings, hubs.where("hub != last"), ["value"])
+    return connected_components(spokes.selectExpr("node AS a", "hub AS b"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import join_groups
 from starmart.session import materialize
 
 Ordering = Sequence[str | Column]
@@ -45,7 +46,7 @@ def with_ntile(
         raise ValueError("tiles must be positive")
     numbered, total = number_rows(rows, "_number", [*partition_by, *order_by])
     if partition_by:
-        spans = _with_span(numbered, partition_by, "_first", "_last")
+        spans = join_groups(numbered, _group_spans(numbered, partition_by), partition_by)
     else:
         spans = numbered.selectExpr("*", "1L AS _first", f"{total}L AS _last")
     before, size = "(_number - _first)", "(_last - _first + 1)"
@@ -76,18 +77,10 @@ def with_cumulative_share(
 def _group_and_tie_spans(rows: DataFrame, value: str, row_id: str, partition_by: Sequence[str]) -> DataFrame:
     """Number the rows by ascending `value`; `row_id` spreads a very common value over several partitions."""
     numbered = number_rows(rows, "_number", [*partition_by, value, row_id]).rows
-    in_group = _with_span(numbered, partition_by, "_first", "_last")
-    return _with_span(in_group, [*partition_by, value], "_first_tie", "_last_tie", measured=numbered)
+    tie = [*partition_by, value]
+    ties = numbered.groupBy(*tie).agg(F.expr("max(_number) AS _last_tie"))
+    return join_groups(join_groups(numbered, ties, tie), _group_spans(numbered, partition_by), partition_by)
 
 
-def _with_span(
-    rows: DataFrame, keys: Sequence[str], first: str, last: str, measured: DataFrame | None = None
-) -> DataFrame:
-    """Add the lowest and highest `_number` among the rows with the same keys; null is a key like any other."""
-    spans = (
-        (rows if measured is None else measured)
-        .groupBy(*(F.col(key).alias(f"_span_{key}") for key in keys))
-        .agg(F.min("_number").alias(first), F.max("_number").alias(last))
-    )
-    same_keys = F.expr(" AND ".join(f"{key} <=> _span_{key}" for key in keys))
-    return rows.join(spans, same_keys, "left").drop(*(f"_span_{key}" for key in keys))
+def _group_spans(numbered: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    return numbered.groupBy(*partition_by).agg(F.expr("min(_number) AS _first"), F.expr("max(_number) AS _last"))

@@ -3,7 +3,7 @@
 `Window.partitionBy(key)` sorts all rows of a key in one task. `Timeline` finds the busy keys in a sample and
 cuts their time axis into slices. The window runs within each slice, and one summary row per slice carries
 sums and neighbours across the cuts. Other keys are one slice and pay for nothing but the window's shuffle.
-The sample decides only how the work is divided, never the result.
+The sample decides only how the work is divided, never the result. One instant of one key is never divided.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,8 +18,8 @@ from starmart.functions.time import MICROS_PER_DAY, epoch_micros
 BUSY_KEY_ROWS = "spark.starmart.busyKeyRows"
 _DEFAULT_BUSY_KEY_ROWS = 10_000
 _SAMPLED_ROWS_PER_BUSY_KEY = 50
-# Bounds the broadcast list. A key that misses the list holds less than this fraction's inverse of all rows.
-_MAX_BUSY_KEYS = 100_000
+# Bounds what is collected and broadcast. A key that misses this list holds under 0.01% of the rows.
+_MAX_BUSY_KEYS = 10_000
 
 
 class Scan(NamedTuple):
@@ -32,7 +32,7 @@ class Scan(NamedTuple):
 
 
 class Timeline:
-    """The order of rows by `time`, then `ties`, among those with the same non-null `keys`.
+    """The order of rows by `time`, then `ties`, among those with the same `keys`. None of these may be null.
 
     Use it like a window specification:
 
@@ -45,7 +45,6 @@ class Timeline:
         self._slice = Window.partitionBy(*keys, "_slice")
         self._rows = self._slice.orderBy(*self._order)
         self._slices = Window.partitionBy(*keys).orderBy("_slice")
-        self._earlier_slices = self._slices.rowsBetween(Window.unboundedPreceding, -1)
 
     def running_sum(self, value: str | Column, whole_instant: bool = False) -> Scan:
         """The sum through this row, or with `whole_instant` through the last row at this row's time."""
@@ -56,7 +55,7 @@ class Timeline:
         return Scan(
             F.sum(value).over(frame),
             F.sum(value),
-            lambda summary: F.sum(summary).over(self._earlier_slices),
+            lambda summary: F.sum(summary).over(self._slices.rowsBetween(Window.unboundedPreceding, -1)),
             lambda local, carried: F.coalesce(local + carried, local, carried),
         )
 
@@ -78,64 +77,47 @@ class Timeline:
             lambda summary: F.lead(summary).over(self._slices),
         )
 
-    def last_known(self, column: str) -> Scan:
-        """The latest non-null value at or before this row."""
-        frame = self._rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return Scan(
-            F.last(column, ignorenulls=True).over(frame),
-            F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(*self._order))),
-            lambda summary: F.last(summary, ignorenulls=True).over(self._earlier_slices),
-        )
-
     def with_columns(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        """`rows` with one new column per scan."""
-        slice_key = [*self._keys, "_slice"]
+        """`rows` with one new column per scan. This samples `rows` at once; the rest is lazy."""
+        within_slices = {name: scan.within_slice for name, scan in scans.items()}
         sliced = self.sliced(rows)
+        if sliced is None:
+            return rows.withColumn("_slice", F.lit(0)).withColumns(within_slices).drop("_slice")
+
+        slice_key = [*self._keys, "_slice"]
         carried = (
-            sliced.where("_width IS NOT NULL")
+            sliced.where("_is_busy")
             .groupBy(*slice_key)
             .agg(*(scan.slice_summary.alias(name) for name, scan in scans.items()))
             .select(*slice_key, *(s.from_other_slices(name).alias(f"_carried_{name}") for name, s in scans.items()))
         )
-        local = sliced.withColumns({name: scan.within_slice for name, scan in scans.items()})
-        whole = (scan.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, scan in scans.items())
-        return local.join(carried, slice_key, "left").select(*rows.columns, *whole)
+        whole = {name: scan.combine(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()}
+        joined = sliced.withColumns(within_slices).join(carried, slice_key, "left")
+        return joined.withColumns(whole).selectExpr(*rows.columns, *scans)
 
-    def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add `_slice` and, for the rows of busy keys, the slices' `_width` in microseconds.
+    def sliced(self, rows: DataFrame) -> DataFrame | None:
+        """`rows` with their `_slice` and whether their key `_is_busy`; None if no key is.
 
         A key with n rows gets about sqrt(n) slices, which keeps both a slice and the list of its summaries
         near sqrt(n) rows. No slice is wider than a day, so a stray far-off time cannot undo the split.
         """
-        busy_rows = int(rows.sparkSession.conf.get(BUSY_KEY_ROWS, str(_DEFAULT_BUSY_KEY_ROWS)))
+        spark = rows.sparkSession
+        busy_rows = int(spark.conf.get(BUSY_KEY_ROWS, str(_DEFAULT_BUSY_KEY_ROWS)))
         one_in = max(1, busy_rows // _SAMPLED_ROWS_PER_BUSY_KEY)
         keyed = rows.withColumns({"_key": F.xxhash64(*self._keys), "_micros": epoch_micros(self._time)})
         busy = (
-            # Sampling by hash is repeatable, and Spark can push it below a de-duplication, down to the scan.
+            # Spark can push a sample by hash below a de-duplication, down to the scan.
             keyed.where(f"xxhash64({', '.join(self._keys + self._order)}) % {one_in} = 0")
             .groupBy("_key")
             .agg(F.expr(f"count(*) * {one_in} AS _rows"), F.expr("max(_micros) - min(_micros) AS _span"))
             .where(f"_rows >= {busy_rows}")
-            .orderBy(F.desc("_rows"), "_key")
-            .limit(_MAX_BUSY_KEYS)
-            .selectExpr("_key", f"least(bigint(_span / sqrt(_rows)) + 1, {MICROS_PER_DAY}) AS _width")
+            .orderBy(F.desc("_rows"))
+            .selectExpr("_key", f"least(bigint(_span / sqrt(_rows)) + 1, {MICROS_PER_DAY})")
+            .take(_MAX_BUSY_KEYS)
         )
-        return keyed.join(F.broadcast(busy), "_key", "left").selectExpr(
-            *rows.columns, "_width", "if(_width IS NULL, 0, _micros div _width) AS _slice"
+        if not busy:
+            return None
+        widths = spark.sql(f"VALUES {', '.join(f'({key}L, {width}L)' for key, width in busy)} AS busy(_key, _width)")
+        return keyed.join(F.broadcast(widths), "_key", "left").selectExpr(
+            *rows.columns, "_width IS NOT NULL AS _is_busy", "if(_width IS NULL, 0, _micros div _width) AS _slice"
         )
-
-
-def join_as_of(rows: DataFrame, versions: DataFrame, key: str, time: str, since: str, name: str) -> DataFrame:
-    """Give each row the version of its `key` that has the greatest `since` at or before the row's `time`.
-
-    The version's columns come as the struct `name`, which is null where no version applies. Rows and
-    versions are sorted together instead of being paired, so a key with very many of both costs no more than
-    sorting them.
-    """
-    marks = versions.dropna(subset=[key, since]).selectExpr(
-        key, f"{since} AS {time}", "false AS _is_row", f"struct(* EXCEPT ({key})) AS _version"
-    )
-    together = rows.withColumn("_is_row", F.lit(True)).unionByName(marks, allowMissingColumns=True)
-    timeline = Timeline([key], time, ties=["_is_row"])
-    matched = timeline.with_columns(together, **{name: timeline.last_known("_version")})
-    return matched.where("_is_row").drop("_is_row", "_version")

@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.dates.dimension import add_missing_days, days_of_years
 from starmart.functions.time import in_window
+from starmart.operators.joins import join_valid_version
 from starmart.operators.keyed_loads import append_new_members
-from starmart.operators.timeline import join_as_of
 from starmart.orders.revisions import REVISION, current_lines, summarize_revisions, unidentified, with_totals
 from starmart.orders.tables import CITY_KEYS, CUSTOMER_KEYS, DIM_STOCK_ITEM, FACT_ORDER, ORDER_STAGING, PERSON_KEYS
 from starmart.session import materialize, run_together
@@ -42,9 +43,9 @@ def with_dimension_keys(warehouse: Warehouse, lines: DataFrame, changed_after: d
 
     If all lines changed after some time, saying so spares the lookup the versions that had ended by then.
     """
-    versions = warehouse.table(DIM_STOCK_ITEM).read().where(F.isnull("valid_to") | in_window("valid_to", changed_after, None))
-    item_keys = versions.select("stock_item_id", "valid_from", "stock_item_key")
-    keyed = join_as_of(lines, item_keys, "stock_item_id", "last_modified_when", "valid_from", "version")
+    versions = warehouse.table(DIM_STOCK_ITEM).read().select("stock_item_id", "valid_from", "valid_to", "stock_item_key")
+    relevant = versions.where(F.isnull("valid_to") | in_window("valid_to", changed_after, None))
+    keyed = join_valid_version(lines, relevant, "stock_item_id", "last_modified_when")
     for role, spec in _ROLES.items():
         keyed = keyed.join(warehouse.table(spec).read().toDF(f"{role}_key", f"{role}_id"), f"{role}_id", "left")
     return keyed.selectExpr(
@@ -55,7 +56,10 @@ def with_dimension_keys(warehouse: Warehouse, lines: DataFrame, changed_after: d
 
 
 def load_orders(warehouse: Warehouse, feed: DataFrame, run: Run) -> RowCounts:
-    """Stage the run's orders and put them in the place of their stored lines. Safe to repeat."""
+    """Stage the run's orders and put them in the place of their stored lines. Safe to repeat.
+
+    The calendar gains any year that a staged order is dated in and that it lacks.
+    """
     fact = warehouse.table(FACT_ORDER)
     staged = stage_orders(warehouse, feed, run.previous_cutoff, run.cutoff)
     lineage_key = F.lit(run.lineage_key).cast("long")
@@ -66,6 +70,7 @@ def load_orders(warehouse: Warehouse, feed: DataFrame, run: Run) -> RowCounts:
     staged_rows, *_ = run_together(
         warehouse.spark,
         staged.count,
+        lambda: add_missing_days(warehouse, days_of_years(staged, "order_date")),
         lambda: fact.merge(staged.select("order_id").distinct(), ["order_id"], lambda stored: lines),
         lambda: warehouse.quarantine(FACT_ORDER).append(rejects.withColumn("lineage_key", lineage_key), batch=run.lineage_key),
     )

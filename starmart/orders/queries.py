@@ -52,9 +52,9 @@ def daily_cutoff_windows(spark: SparkSession, source_dir: str, daily_at: time =
 def order_fact_backfill(spark: SparkSession, source_dir: str, daily_at: time = time(0, 5)) -> DataFrame:
     """Store the orders as daily loads would have left them, then backfill and list the repairs."""
     feed = Sources(spark, source_dir)["order_lines"]
-    in_time = feed.join(cutoffs.revisions_by_run(feed, daily_at).where("NOT is_missed"), revisions.REVISION, "left_semi")
+    in_time = cutoffs.revisions_by_run(feed, daily_at).where("NOT is_missed")
     orders = Warehouse.scratch(spark).table(CURRENT_ORDERS)
-    orders.replace(revisions.with_totals(revisions.current_lines(in_time)))
+    orders.replace(revisions.with_totals(revisions.current_lines(feed, among=in_time)))
     return fact.backfill(orders, feed)
 
 

@@ -7,8 +7,9 @@ from starmart.functions.money import percent_of, sums_of
 from starmart.functions.text import normalized_label
 from starmart.operators.cooccurrence import frequent_pairs
 from starmart.operators.graph import trace_to_roots
+from starmart.operators.joins import join_groups, join_valid_version
 from starmart.operators.reshape import subtotals
-from starmart.operators.timeline import join_as_of
+from starmart.operators.versions import with_valid_to
 from starmart.orders.revisions import LINE_VALUE, current_lines, summarize_revisions
 from starmart.orders.stock_items import distinct_versions
 from starmart.session import materialize, materialize_as_table
@@ -16,16 +17,12 @@ from starmart.session import materialize, materialize_as_table
 
 def sales_by_brand(lines: DataFrame, item_feed: DataFrame) -> DataFrame:
     """Yearly sales by the brand that an item had at the time (`as_was`) and by the one it has now (`as_is`)."""
-    versions = distinct_versions(item_feed, "brand").withColumn("brand", normalized_label("brand"))
-    brands_now = versions.groupBy("stock_item_id").agg(F.expr("max_by(brand, valid_from) AS as_is"))
-    sold = materialize(
-        current_lines(lines).selectExpr(
-            "stock_item_id", "last_modified_when", "year(order_date) AS order_year", "quantity", "unit_price"
-        )
-    )
+    branded = distinct_versions(item_feed, "brand").withColumn("brand", normalized_label("brand"))
+    versions = materialize(with_valid_to(branded, "stock_item_id"))
+    brands_now = versions.where("valid_to IS NULL").selectExpr("stock_item_id", "brand AS as_is")
     by_item = (
-        join_as_of(sold, versions, "stock_item_id", "last_modified_when", "valid_from", "version")
-        .groupBy("stock_item_id", "order_year", F.expr("version.brand AS as_was"))
+        join_valid_version(current_lines(lines), versions, "stock_item_id", "last_modified_when")
+        .groupBy("stock_item_id", F.expr("year(order_date) AS order_year"), F.expr("version.brand AS as_was"))
         .agg(
             F.expr("count(*) AS line_count"),
             F.expr("nvl(sum(quantity), 0) AS total_quantity"),
@@ -118,18 +115,14 @@ def trace_backorders(lines: DataFrame) -> DataFrame:
     )
     links = materialize_as_table(orders.join(orders.selectExpr("node AS parent"), "parent", "left_semi"))
     paths = trace_to_roots(links)
-    families = materialize(paths.where("root IS NOT NULL").groupBy("root").agg(F.expr("count(*) AS followers")))
-    return (
-        orders.select("node")
-        .join(links.join(paths, "node"), "node", "left")
-        .withColumn("root", F.expr("if(parent IS NULL, node, root)"))
-        .join(families, "root", "left")
-        .selectExpr(
-            "node AS order_id",
-            "parent AS parent_order_id",
-            "root AS root_order_id",
-            "int(if(parent IS NULL, 0, depth)) AS depth",
-            "if(root IS NULL, null, 1 + nvl(followers, 0)) AS family_size",
-            "root IS NULL AS in_cycle",
-        )
+    families = paths.where("root IS NOT NULL").groupBy("root").agg(F.expr("count(*) AS followers"))
+    traced = orders.select("node").join(links.join(paths, "node"), "node", "left")
+    rooted = traced.withColumn("root", F.expr("if(parent IS NULL, node, root)"))
+    return join_groups(rooted, families, ["root"], "left").selectExpr(
+        "node AS order_id",
+        "parent AS parent_order_id",
+        "root AS root_order_id",
+        "int(if(parent IS NULL, 0, depth)) AS depth",
+        "if(root IS NULL, null, 1 + nvl(followers, 0)) AS family_size",
+        "root IS NULL AS in_cycle",
     )

@@ -27,12 +27,13 @@ def unidentified(lines: DataFrame) -> DataFrame:
     return rejected(with_reasons(lines.where(" OR ".join(rule.broken for rule in rules)), rules))
 
 
-def current_lines(lines: DataFrame) -> DataFrame:
-    """The lines of each order's latest revision.
+def current_lines(lines: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """The lines of each order's latest revision, or of its latest one `among` some revisions.
 
     This is an aggregate and a join, which Spark can split for a huge order, where a window could not be.
     """
-    latest = identified(lines).groupBy("order_id").agg(F.expr("max(last_modified_when) AS last_modified_when"))
+    revisions = identified(lines) if among is None else among
+    latest = revisions.groupBy("order_id").agg(F.expr("max(last_modified_when) AS last_modified_when"))
     return lines.join(latest, REVISION, "left_semi").selectExpr(*lines.columns)
 
 

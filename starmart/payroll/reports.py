@@ -9,6 +9,7 @@ from starmart.operators.reshape import subtotals
 from starmart.payroll.salaries import GROSS_RANGE
 
 NOT_ASSIGNED = 0
+NET_LESS_COMPONENTS = "net_amount - regular_work_amount - bonus_amount - overtime_amount"
 
 
 def gross_range(salaries: DataFrame, expected: tuple[int, int] = GROSS_RANGE) -> DataFrame:
@@ -25,7 +26,7 @@ def unreconciled(salaries: DataFrame) -> DataFrame:
     """The rows whose net differs from regular pay plus bonus plus overtime, and by how much."""
     return salaries.selectExpr(
         "* EXCEPT (vacation_days, sick_leave_days)",
-        "cast(net_amount - regular_work_amount - bonus_amount - overtime_amount AS decimal(28,2)) AS difference",
+        f"cast({NET_LESS_COMPONENTS} AS decimal(28,2)) AS difference",
     ).where("difference != 0")
 
 

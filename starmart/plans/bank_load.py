@@ -5,12 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from starmart.bank import dimensions
-from starmart.bank.fact import DIMENSIONS, load_fact
+from starmart.bank.fact import DIMENSIONS, KEYED_DIMENSIONS, load_fact
 from starmart.bank.locations import atms_in
 from starmart.bank.snapshot import merge_months, monthly_snapshot, monthly_turnover
 from starmart.bank.tables import ACCOUNT_BALANCES, FACT_ACCOUNT_MONTHLY
 from starmart.dates.dimension import copy_calendar
 from starmart.functions.time import in_window
+from starmart.operators.conform import count_reasons
 from starmart.operators.reshape import stack
 from starmart.session import materialize, run_together
 from starmart.sources.raw import Sources
@@ -57,6 +58,14 @@ def load_summary(warehouse: Warehouse) -> DataFrame:
     return stack(parts)
 
 
+def quarantine_summary(warehouse: Warehouse) -> DataFrame:
+    """Why the last full load rejected rows, per table, column and rule."""
+    return stack(
+        count_reasons(warehouse.quarantine(spec).read()).selectExpr(f"'{spec.name}' AS table_name", "*")
+        for spec in [*KEYED_DIMENSIONS.values(), FACT_ACCOUNT_MONTHLY]
+    )
+
+
 def refresh_balances(sources: Sources, warehouse: Warehouse, cutoff: datetime) -> None:
     """Merge the ledger rows posted since the last refresh, through `cutoff`, into the stored balances."""
     RunLog(warehouse).run("AccountBalances", cutoff, lambda run: merge_postings(sources["ledger"], warehouse, run))

@@ -54,12 +54,12 @@ def update_orders(sources: Sources, warehouse: Warehouse, cutoff: datetime) -> N
 def run_backfill(sources: Sources, warehouse: Warehouse, clock: datetime) -> None:
     """Repair the orders whose changes are dated before the fact's cutoff but arrived since the last backfill."""
     log = RunLog(warehouse)
-    loaded = log.last_cutoffs().where(F.col("table_name") == ORDER).first()
-    if loaded is None:
+    loaded_through = log.last_cutoff(ORDER)
+    if loaded_through is None:
         return
 
     def repair(run: Run) -> RowCounts:
-        due = sources["order_lines"].where(in_window("last_modified_when", None, loaded.cutoff_time))
+        due = sources["order_lines"].where(in_window("last_modified_when", None, loaded_through))
         arrivals = due.where(in_window("received_at", run.previous_cutoff, run.cutoff)).select("order_id").distinct()
         fact = warehouse.table(FACT_ORDER)
         repairs = backfill(

@@ -1,6 +1,7 @@
 """The payroll mart's build."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.operators.integrity import require_none
 from starmart.payroll import reports
@@ -36,3 +37,18 @@ def build_payroll(sources: Sources, warehouse: Warehouse, seed: int, years: rang
         lambda: warehouse.report("yearly_vacation").replace(reports.yearly_vacation(salaries, "employee_id")),
     )
     return salaries
+
+
+def closing_checks(warehouse: Warehouse) -> DataFrame:
+    """Per year of the stored mart: the range of gross pay, the unreconciled rows and the range of vacation."""
+    pay = warehouse.table(SALARY).read().groupBy("year").agg(
+        F.expr("min(gross_amount) AS min_gross"),
+        F.expr("max(gross_amount) AS max_gross"),
+        F.expr(f"count_if({reports.NET_LESS_COMPONENTS} != 0) AS unreconciled_rows"),
+    )
+    leave = warehouse.report("yearly_vacation").read().groupBy("year").agg(
+        F.expr("count(*) AS employee_count"),
+        F.expr("min(vacation_days) AS min_vacation_days"),
+        F.expr("max(vacation_days) AS max_vacation_days"),
+    )
+    return pay.join(leave, "year")

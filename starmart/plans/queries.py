@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.bank.fact import slice_fact
+from starmart.bank.fact import roll_up_fact, slice_fact
 from starmart.bank.queries import FIRST_DAY, LAST_DAY
 from starmart.bank.tables import ACCOUNT_BALANCES
 from starmart.dates.dimension import days_between, describe_days
@@ -14,7 +14,7 @@ from starmart.orders.cutoffs import ALLOWANCE
 from starmart.orders.fact import load_orders, register_members
 from starmart.orders.stock_items import load_stock_items, with_photo_size
 from starmart.orders.tables import DIM_STOCK_ITEM, FACT_ORDER
-from starmart.plans.bank_load import load_bank, load_dimensions, load_summary, refresh_balances
+from starmart.plans.bank_load import load_bank, load_dimensions, load_summary, quarantine_summary, refresh_balances
 from starmart.plans.daily_load import (
     ORDER,
     STOCK_ITEM,
@@ -23,7 +23,7 @@ from starmart.plans.daily_load import (
     update_orders,
     update_stock_items,
 )
-from starmart.plans.payroll_build import build_payroll
+from starmart.plans.payroll_build import build_payroll, closing_checks
 from starmart.session import run_together
 from starmart.sources.raw import Sources
 from starmart.sources.run_log import Run, RunLog
@@ -47,6 +47,20 @@ def fact_slice_customer_currency(
     return slice_fact(warehouse, customer=customer_key, currency=currency_key)
 
 
+def fact_rollup_by_dimension(
+    spark: SparkSession, source_dir: str, period: str = "quarter", by: Sequence[str] = ("employee",)
+) -> DataFrame:
+    """The stored monthly fact rolled up to a longer period, per currency and any other dimensions."""
+    return roll_up_fact(load_fact_account_monthly(spark, source_dir), period, by, LAST_DAY)
+
+
+def bank_quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The reasons for which a full load of the bank mart rejects rows, to decide what to fix at the source."""
+    warehouse = Warehouse.scratch(spark)
+    load_bank(Sources(spark, source_dir), warehouse, _bank_calendar(spark))
+    return quarantine_summary(warehouse)
+
+
 def bank_initial_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """What the bank mart holds after a load that got no further than the dimensions has been run again."""
     sources, warehouse, calendar = Sources(spark, source_dir), Warehouse.scratch(spark), _bank_calendar(spark)
@@ -130,5 +144,12 @@ def payroll_mart_build(spark: SparkSession, source_dir: str, seed: int = 42) ->
     return build_payroll(Sources(spark, source_dir), Warehouse.scratch(spark), seed)
 
 
+def payroll_mart_checks(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """The closing checks of a freshly built payroll mart, year by year."""
+    warehouse = Warehouse.scratch(spark)
+    build_payroll(Sources(spark, source_dir), warehouse, seed)
+    return closing_checks(warehouse)
+
+
 def _bank_calendar(spark: SparkSession) -> DataFrame:
     return describe_days(days_between(spark, FIRST_DAY, LAST_DAY))

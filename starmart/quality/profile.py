@@ -1,5 +1,8 @@
 """Profiles whose memory does not grow with the table."""
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,23 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"array({profiles}) AS profiles").selectExpr("inline(profiles)")
 
 
+def lateness(rows: DataFrame, dated: str, arrived: str, allowances: Sequence[timedelta]) -> DataFrame:
+    """For each allowance, from one scan, how many of the dated rows arrived later than that after their date."""
+    counts = ", ".join(
+        f"""named_struct(
+            'allowance_seconds', {seconds}L,
+            'row_count', count({dated}),
+            'late_count', count_if(delay > INTERVAL {seconds} SECONDS))"""
+        for seconds in (allowance // timedelta(seconds=1) for allowance in allowances)
+    )
+    return (
+        rows.selectExpr(dated, f"{arrived} - {dated} AS delay")
+        .selectExpr(f"array({counts}) AS counts")
+        .selectExpr("inline(counts)")
+        .withColumn("late_share", F.try_divide("late_count", "row_count"))
+    )
+
+
 def busiest_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """The values that hold at least `share` of a column's non-null rows.
 

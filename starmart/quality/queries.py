@@ -1,6 +1,7 @@
 """Ready-made checks over a folder of source tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from starmart.operators.integrity import foreign_key_violations, primary_key_vio
 from starmart.operators.reshape import stack
 from starmart.orders.revisions import LINE_VALUE
 from starmart.orders.tables import ORDER_STAGING, STOCK_ITEM_STAGING
-from starmart.quality.profile import busiest_values, profile_columns
+from starmart.quality.profile import busiest_values, lateness, profile_columns
 from starmart.session import run_together
 from starmart.sources.raw import Sources
 from starmart.sources.warehouse import TableSpec, Warehouse
@@ -46,6 +47,10 @@ JOIN_KEYS = {"ledger": ["account_id", "location_id"], "order_lines": ["customer_
 
 PROFILED_TABLES = ["ledger", "order_lines", "bank_customers"]
 
+# For each fact source, when a row takes effect and when it reaches the warehouse.
+ARRIVAL_COLUMNS = {"ledger": ("transaction_date", "posted_at"), "order_lines": ("last_modified_when", "received_at")}
+ALLOWANCES = (*(timedelta(minutes=n) for n in (1, 5, 60)), *(timedelta(days=n) for n in (1, 7, 30, 90)))
+
 
 def conform_staging_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the change feeds' rows that break the staging declarations, and count them by column and rule."""
@@ -97,5 +102,12 @@ def approx_source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return _labelled("table_name", {table: profile_columns(sources[table]) for table in PROFILED_TABLES})
 
 
+def late_arrival_profile(spark: SparkSession, source_dir: str, allowances: Sequence[timedelta] = ALLOWANCES) -> DataFrame:
+    """The share of each fact source that a load would miss with a given allowance for late rows."""
+    sources = Sources(spark, source_dir)
+    profiles = {table: lateness(sources[table], *times, allowances) for table, times in ARRIVAL_COLUMNS.items()}
+    return _labelled("table_name", profiles)
+
+
 def _labelled(column: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     return stack(rows.selectExpr(f"'{label}' AS {column}", "*") for label, rows in parts.items())

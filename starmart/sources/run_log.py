@@ -18,7 +18,7 @@ RUN_LOG = TableSpec(
 
 
 class Run(NamedTuple):
-    """One load of one table. It takes the changes in `(previous_cutoff, cutoff)`, the new cutoff included."""
+    """One load of one table. It takes the changes in `(previous_cutoff, cutoff]`."""
 
     lineage_key: int
     table_name: str
@@ -42,30 +42,29 @@ class RunLog:
     def entries(self) -> DataFrame:
         return self._table.read()
 
-    def last_cutoffs(self) -> DataFrame:
-        """Per `table_name`, the `cutoff_time` and `lineage_key` of its latest completed load."""
-        return self.entries().groupBy("table_name").agg(
-            F.expr("max(cutoff_time) AS cutoff_time"), F.expr("max(lineage_key) AS lineage_key")
-        )
+    def last_cutoff(self, table_name: str) -> datetime | None:
+        """The cutoff of the table's latest completed load; None before its first."""
+        noted = self._table.notes.get("cutoffs", {}).get(table_name)
+        return noted and datetime.fromisoformat(noted)
 
     def begin(self, table_name: str, cutoff: datetime) -> Run | None:
         """The table's next run, or None if it has already been loaded through `cutoff`."""
-        latest = {row.table_name: row for row in self.last_cutoffs().collect()} if self._table.has_files else {}
-        previous = latest[table_name].cutoff_time if table_name in latest else None
+        previous = self.last_cutoff(table_name)
         if previous is not None and cutoff <= previous:
             return None
-        return Run(1 + max((row.lineage_key for row in latest.values()), default=0), table_name, previous, cutoff)
+        return Run(self._table.notes.get("lineage_key", 0) + 1, table_name, previous, cutoff)
 
     def complete(self, run: Run, counts: RowCounts) -> None:
-        values = [
+        """Add the run's entry. The latest key and cutoffs are noted with it, so `begin` need not scan the log."""
+        entry = self._table.spark.range(1, numPartitions=1).select(
             F.lit(run.lineage_key),
             F.lit(run.table_name),
             wall_clock(run.previous_cutoff),
             wall_clock(run.cutoff),
             *map(F.lit, counts),
-        ]
-        entry = self._table.spark.range(1, numPartitions=1).select(*values)
-        self._table.append(entry.toDF(*RUN_LOG.schema.names))
+        )
+        cutoffs = self._table.notes.get("cutoffs", {}) | {run.table_name: run.cutoff.isoformat()}
+        self._table.append(entry.toDF(*RUN_LOG.schema.names), lineage_key=run.lineage_key, cutoffs=cutoffs)
 
     def run(self, table_name: str, cutoff: datetime, load: Callable[[Run], RowCounts]) -> None:
         """Bring one table up to `cutoff` and log it; do nothing if it is there already."""

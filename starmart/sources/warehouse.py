@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VarcharType
 
-from starmart.session import scratch_folder
+from starmart.session import materialize_as_table, scratch_folder
 from starmart.sources.files import Folder
 
 Audit = Callable[[DataFrame], None]
@@ -115,6 +115,11 @@ class Table:
         """
         if self._is_repeat(batch):
             return
+        if not self.has_files:
+            self.append(rewrite(self.read()), batch, **notes)
+            return
+        # With their true size known, few changes are broadcast and the table is not shuffled at all.
+        changes = materialize_as_table(changes)
         touched = self._files_matching(changes, on)
         stored = self._scan(sorted(touched))
         rewritten = self._as_declared(rewrite(stored.join(changes, on, "left_semi")))
@@ -122,6 +127,12 @@ class Table:
         kept = sorted({_relative(uri) for uri in self.read().inputFiles()} - touched)
         self._publish([*kept, written], self.notes | notes | {"batch": batch})
 
+    def compact(self) -> None:
+        """Rewrite the small files of many appends into few. The last write stays apart, so it can be repeated."""
+        if len(self._paths) > 2:
+            *settled, last = self._paths
+            self._publish([self._write(self._scan(settled).hint("rebalance")), last], self.notes)
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed writes, which may be removed once no reader or load is using them."""
         used = {path.partition("/")[0] for path in self._paths}
@@ -132,8 +143,6 @@ class Table:
         return batch is not None and batch == self.notes.get("batch")
 
     def _files_matching(self, changes: DataFrame, on: list[str] | Column) -> set[str]:
-        if not self.has_files:
-            return set()
         located = self._files(self._paths).withColumn("_file", F.col("_metadata.file_path"))
         files = located.join(changes, on, "left_semi").select("_file").distinct()
         return {_relative(uri) for (uri,) in files.collect()}
