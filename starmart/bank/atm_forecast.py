@@ -30,8 +30,9 @@ def daily_withdrawals(ledger: DataFrame, atms: DataFrame, start: date, last_day:
 
     An ATM's days begin with its first withdrawal, or with the baseline period if that is earlier.
     """
+    known = withdrawals(ledger.where(on_or_before("transaction_date", last_day)), atms)
     counts = (
-        transactions(withdrawals(ledger.where(on_or_before("transaction_date", last_day)), atms), "location_id", "date(transaction_date) AS day")
+        transactions(known, "location_id", "date(transaction_date) AS day")
         .groupBy("location_id", "day")
         .agg(F.expr("count(*) AS actual_count"))
     )
@@ -49,39 +50,38 @@ def daily_withdrawals(ledger: DataFrame, atms: DataFrame, start: date, last_day:
 def forecast_withdrawals(ledger: DataFrame, atms: DataFrame, start: date, days: int) -> DataFrame:
     """A `forecast` for each ATM and each of `days` days from `start`, learned only from the days before.
 
-    `baseline`, the mean of the last 91 days, and `actual_count` are there to judge it by.
+    `baseline`, the mean of the last 91 days, and `actual_count` are there to compare it with.
     """
-    is_history = F.expr(f"day < date '{start}'")
-    atm = Window.partitionBy("location_id")
-
-    def past_total(value: Column | str) -> Column:
-        return F.sum(F.when(is_history, F.col(value) if isinstance(value, str) else value))
-
+    atm, atm_weekday = Window.partitionBy("location_id"), Window.partitionBy("location_id", "weekday")
     grid = materialize(
         daily_withdrawals(ledger, atms, start, start + timedelta(days - 1))
         .withColumns({name: F.expr(formula) for name, formula in _CALENDAR_EFFECTS.items()})
-        .withColumn("expected", F.avg(F.when(is_history, F.col("actual_count"))).over(atm))
+        .withColumn("age", F.datediff(F.lit(start), "day"))
+        .withColumn("expected", F.expr("avg(if(age > 0, actual_count, null))").over(atm))
     )
+    observed, expected = _past_total("actual_count"), _past_total("expected")
 
     fitted = grid
     for effect in _CALENDAR_EFFECTS:
-        factors = grid.groupBy(effect).agg(_ratio(past_total("actual_count"), past_total("expected")).alias("factor"))
         # The calendar bounds each list of factors at twelve rows.
-        fitted = fitted.join(F.broadcast(factors), effect).withColumn("expected", F.expr("expected * factor")).drop("factor")
-
-    recency = F.expr(f"pow(0.5, datediff(date '{start}', day) / {_LEVEL_HALF_LIFE_DAYS})")
-    level = past_total(recency * F.col("actual_count")).over(atm) / past_total(recency * F.col("expected")).over(atm)
-    atm_weekday = Window.partitionBy("location_id", "weekday")
-    own_pattern = _ratio(past_total("actual_count").over(atm_weekday), past_total("expected").over(atm_weekday))
-    in_baseline = F.expr(f"if(day >= date '{start}' - {BASELINE_DAYS}, actual_count, 0)")
-    return fitted.select(
-        "location_id",
-        F.col("day").alias("forecast_date"),
-        "actual_count",
-        (past_total(in_baseline).over(atm) / BASELINE_DAYS).alias("baseline"),
-        (F.col("expected") * level * own_pattern).alias("forecast"),
-    ).where(f"forecast_date >= date '{start}'")
-
-
-def _ratio(observed: Column, expected: Column) -> Column:
-    return F.coalesce((observed + _PRIOR_WITHDRAWALS) / (expected + _PRIOR_WITHDRAWALS), F.lit(1.0))
+        factors = F.broadcast(grid.groupBy(effect).agg(_factor(observed, expected).alias("factor")))
+        fitted = fitted.join(factors, effect).withColumn("expected", F.expr("expected * factor")).drop("factor")
+
+    recency = f"pow(0.5, age / {_LEVEL_HALF_LIFE_DAYS})"
+    level = _past_total(f"{recency} * actual_count").over(atm) / _past_total(f"{recency} * expected").over(atm)
+    own_pattern = _factor(observed.over(atm_weekday), expected.over(atm_weekday))
+    baseline = _past_total(f"if(age <= {BASELINE_DAYS}, actual_count, 0)").over(atm) / BASELINE_DAYS
+    return (
+        fitted.withColumns({"baseline": baseline, "forecast": F.col("expected") * level * own_pattern})
+        .where("age <= 0")
+        .selectExpr("location_id", "day AS forecast_date", "actual_count", "baseline", "forecast")
+    )
+
+
+def _past_total(value: str) -> Column:
+    """A sum over the history alone; nothing else may reach the model."""
+    return F.expr(f"sum(if(age > 0, {value}, 0))")
+
+
+def _factor(observed: Column, expected: Column) -> Column:
+    return (observed + _PRIOR_WITHDRAWALS) / (expected + _PRIOR_WITHDRAWALS)

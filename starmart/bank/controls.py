@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from starmart.bank.ledger import YEAR, transactions
 from starmart.functions.money import sums_of
+from starmart.operators.joins import join_groups
 from starmart.operators.numbering import number_rows
 
 
 def number_transactions(ledger: DataFrame) -> DataFrame:
     """Every transaction once, usable or not, with a gap-free `transaction_key` in time order, undated ones first."""
     columns = ["transaction_id", "account_id", "transaction_date", "amount"]
-    numbered = number_rows(ledger.select(*columns).distinct(), "transaction_key", ["transaction_date", "transaction_id"])
+    once_each = ledger.select(*columns).distinct()
+    numbered = number_rows(once_each, "transaction_key", ["transaction_date", "transaction_id"])
     return numbered.rows.select("transaction_key", *columns)
 
 
@@ -29,9 +31,10 @@ def control_totals(ledger: DataFrame, accounts: DataFrame, first_day: date, last
              WHEN amount < 0 THEN 'outflow'
              ELSE 'no_flow' END"""
     by_account = (
-        ledger.groupBy("transaction_id", "account_id", "transaction_date", "amount", F.expr("last_day(posted_at) AS posted_month"))
+        ledger.selectExpr("*", "last_day(posted_at) AS posted_month", f"{if_account_is_known} AS fate")
+        .groupBy("transaction_id", "account_id", "amount", "posted_month", "fate")
         .agg(F.expr("count(*) - 1 AS copies"))
-        .groupBy("account_id", "posted_month", F.expr(f"{if_account_is_known} AS fate"))
+        .groupBy("account_id", "posted_month", "fate")
         .agg(
             F.expr("count(*) AS originals"),
             F.expr("sum(copies) AS copies"),
@@ -65,13 +68,14 @@ def audit_sample(ledger: DataFrame, accounts: DataFrame, per_stratum: int, seed:
         .join(accounts.select("account_id", "currency_id"), "account_id")
         .selectExpr("*", YEAR)
     )
-    sizes = population.groupBy(*stratum).count().selectExpr("struct(currency_id, year) AS stratum", "count AS stratum_size")
     in_stratum = Window.partitionBy(*stratum)
     by_lot = in_stratum.orderBy(F.xxhash64(F.lit(seed), "transaction_id"), "transaction_id")
-    return (
+    drawn = (
         population.withColumn("place", F.row_number().over(by_lot))
         .where(f"place <= {per_stratum}")
-        .withColumns({"draw": F.row_number().over(in_stratum.orderBy("transaction_id")), "stratum": F.struct(*stratum)})
-        .join(sizes, "stratum")
-        .select(*stratum, "draw", "stratum_size", "transaction_id", "account_id", "transaction_date", "amount")
+        .withColumn("draw", F.row_number().over(in_stratum.orderBy("transaction_id")))
+    )
+    sizes = population.groupBy(*stratum).agg(F.expr("count(*) AS stratum_size"))
+    return join_groups(drawn, sizes, stratum).select(
+        *stratum, "draw", "stratum_size", "transaction_id", "account_id", "transaction_date", "amount"
     )

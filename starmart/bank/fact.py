@@ -1,7 +1,8 @@
 """The keyed monthly account fact: loading it, filtering it and rolling it up."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,15 +37,14 @@ def load_fact(warehouse: Warehouse, snapshot: DataFrame, accounts: DataFrame) ->
     # Months outside the calendar are dropped only now, after they have counted towards later balances.
     in_calendar = snapshot.join(warehouse.table(DIM_DATE).read(), "date_key", "left_semi")
     rows = in_calendar.join(_account_keys(warehouse, accounts), "account_id")
-    return full_load(
-        warehouse, FACT_ACCOUNT_MONTHLY, rows, ["account_id", "date_key"], audit=lambda fact: audit_fact(warehouse, fact)
-    )
+    audit = partial(audit_fact, warehouse)
+    return full_load(warehouse, FACT_ACCOUNT_MONTHLY, rows, ["account_id", "date_key"], audit=audit)
 
 
 def audit_fact(warehouse: Warehouse, fact: DataFrame) -> None:
     """Raise `IntegrityError` unless every row has a key of its own and a parent in all five dimensions."""
 
-    def parents(names) -> dict[str, DataFrame]:
+    def parents(names: Iterable[str]) -> dict[str, DataFrame]:
         return {f"{name}_key": warehouse.table(DIMENSIONS[name]).read().select(f"{name}_key") for name in names}
 
     run_together(

@@ -27,7 +27,10 @@ def legacy_fact(
 
     A transaction after 00:00 of a month's last day is in no month's flows, and only in later balances.
     """
-    counted = usable_rows(ledger) if quirks.copies_count else transactions(ledger, "transaction_date", "amount", "location_id")
+    if quirks.copies_count:
+        counted = usable_rows(ledger)
+    else:
+        counted = transactions(ledger, "transaction_date", "amount", "location_id")
     in_time = f"if({_AFTER_LEGACY_MONTH_END}, null, amount)" if quirks.month_ends_at_midnight else "amount"
     earlier = Window.partitionBy("account_id").orderBy("date_key").rowsBetween(Window.unboundedPreceding, -1)
     months = (

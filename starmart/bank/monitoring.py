@@ -109,7 +109,8 @@ def rolling_atm_outflow(ledger: DataFrame, atms: DataFrame, window: timedelta) -
         window_count=by_account.running_sum("step", whole_instant=True),
         window_amount=by_account.running_sum("amount", whole_instant=True),
     )
-    return totals.where("step = 1").drop("step").withColumn("window_amount", F.col("window_amount").cast("decimal(28,2)"))
+    entering = totals.where("step = 1").drop("step")
+    return entering.withColumn("window_amount", F.col("window_amount").cast("decimal(28,2)"))
 
 
 def unusual_months(ledger: DataFrame, min_months: int, threshold: int) -> DataFrame:

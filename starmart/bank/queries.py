@@ -134,7 +134,9 @@ def employee_half_year_portfolio(spark: SparkSession, source_dir: str, through:
 def region_flow_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flows per currency by customer region and year, with all subtotals."""
     sources = Sources(spark, source_dir)
-    return reports.region_flows(sources["ledger"], sources["bank_accounts"], sources["bank_customers"], sources["cities"])
+    return reports.region_flows(
+        sources["ledger"], sources["bank_accounts"], sources["bank_customers"], sources["cities"]
+    )
 
 
 def channel_mix_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -256,7 +258,9 @@ def account_dormancy_model(spark: SparkSession, source_dir: str, half_end: date
     return dormancy.score_dormancy(Sources(spark, source_dir)["ledger"], half_end)
 
 
-def atm_demand_forecast(spark: SparkSession, source_dir: str, start: date = date(2024, 10, 1), days: int = 28) -> DataFrame:
+def atm_demand_forecast(
+    spark: SparkSession, source_dir: str, start: date = date(2024, 10, 1), days: int = 28
+) -> DataFrame:
     """The expected number of withdrawals per ATM and day."""
     sources = Sources(spark, source_dir)
     return atm_forecast.forecast_withdrawals(sources["ledger"], atms_in(sources), start, days)

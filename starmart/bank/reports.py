@@ -40,7 +40,10 @@ def slice_by_attributes(
 def period_rollup(ledger: DataFrame, accounts: DataFrame, atms: DataFrame, through: date) -> DataFrame:
     """Balance, flows and active accounts per currency for every month, quarter, half and year to `through`."""
     # An account counts once per period, in its first active month there. These counts add up like flows.
-    newcomers = {f"first_in_{period}": length for period, length in PERIOD_MONTHS.items()}
+    newcomers = {
+        f"first_in_{period}": F.expr(f"count_if(NOT month div {length} <=> month_before div {length})")
+        for period, length in PERIOD_MONTHS.items()
+    }
     account_months = (
         monthly_flows(ledger.where(on_or_before("transaction_date", through)), atms)
         .withColumn("month", month_index("date_key"))
@@ -49,10 +52,7 @@ def period_rollup(ledger: DataFrame, accounts: DataFrame, atms: DataFrame, throu
     )
     currency_months = (
         account_months.groupBy("currency_id", "date_key")
-        .agg(
-            *sums_of(account_months, "net", *FLOWS),
-            *(F.expr(f"count_if(NOT month div {n} <=> month_before div {n}) AS {name}") for name, n in newcomers.items()),
-        )
+        .agg(*sums_of(account_months, "net", *FLOWS), *(count.alias(name) for name, count in newcomers.items()))
         .withColumn("balance", running_total(F.expr("nvl(net, 0)"), ["currency_id"], "date_key"))
     )
     all_months = fill_idle_periods(currency_months, ["currency_id"], "date_key", "month", through, [*FLOWS, *newcomers])
@@ -110,12 +110,14 @@ def employee_portfolios(ledger: DataFrame, accounts: DataFrame, employees: DataF
         .join(employees, "employee_id")
         .select(*group, "half_end", "job_title", "closing_balance", "net_flow", "active_customers")
     )
-    return with_descending_rank(portfolios, "balance_rank", "closing_balance", "employee_id", ["currency_id", "half_end"])
+    return with_descending_rank(
+        portfolios, "balance_rank", "closing_balance", row_id="employee_id", partition_by=["currency_id", "half_end"]
+    )
 
 
 def region_flows(ledger: DataFrame, accounts: DataFrame, customers: DataFrame, cities: DataFrame) -> DataFrame:
     """Flows and active customers per currency by the customer's region and year, with all subtotals."""
-    measures = ["transaction_count", "inflow_amount", "outflow_amount"]
+    measures = ["transaction_count", *_AMOUNTS]
     by_account = _account_periods(ledger, "year", "year_end").join(accounts, "account_id")
     regions = customers.join(cities, "city_id").select("customer_id", "region")
     by_customer = (
@@ -131,7 +133,7 @@ def region_flows(ledger: DataFrame, accounts: DataFrame, customers: DataFrame, c
     }
     active_customers = F.expr("count(DISTINCT customer_id) AS active_customers")
     return subtotals(by_customer, levels, active_customers, *sums_of(by_customer, *measures)).select(
-        "currency_id", "level", "region", "year", "transaction_count", "active_customers", "inflow_amount", "outflow_amount"
+        "currency_id", "level", "region", "year", "transaction_count", "active_customers", *_AMOUNTS
     )
 
 

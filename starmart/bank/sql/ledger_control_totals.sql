@@ -1,5 +1,5 @@
 -- Every ledger row under the first disposition that applies.
-WITH judged AS (
+WITH classified AS (
     SELECT last_day(posted_at) AS posted_month, currency_id, amount,
            CASE WHEN row_number() OVER (PARTITION BY transaction_id) > 1 THEN 'copy'
                 WHEN l.account_id IS NULL OR transaction_date IS NULL THEN 'incomplete'
@@ -11,4 +11,4 @@ WITH judged AS (
 )
 SELECT posted_month, currency_id, disposition, count(*) AS row_count,
        coalesce(sum(amount), 0)::DECIMAL(28,2) AS total_amount
-FROM judged GROUP BY ALL
+FROM classified GROUP BY ALL

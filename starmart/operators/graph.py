@@ -47,21 +47,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     which shrinks the graph by a constant factor whatever its shape (Bögeholz, Brand and Todor, "In-database
     connected component analysis", ICDE 2020).
     """
-    contractions = []
+    merges = []
     edges = _simplified(edges)
     while not edges.isEmpty():
-        first = f"if(xxhash64({len(contractions)}, a) < xxhash64({len(contractions)}, b), a, b)"
+        seed = len(merges)
+        first = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
         leaders = materialize_as_table(
             edges.selectExpr("explode(array(a, b)) AS node", f"{first} AS first")
             .groupBy("node")
-            .agg(F.expr(f"min_by(first, xxhash64({len(contractions)}, first)) AS component"))
+            .agg(F.expr(f"min_by(first, xxhash64({seed}, first)) AS component"))
         )
-        contractions.append(leaders)
+        merges.append(leaders)
         merged = edges.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
         edges = _simplified(merged.selectExpr("new_a AS a", "new_b AS b"))
 
     labels = edges.toDF("node", "component").limit(0)
-    for leaders in reversed(contractions):
+    for leaders in reversed(merges):
         later = leaders.join(labels.toDF("component", "later"), "component", "left")
         labels = later.selectExpr("node", "coalesce(later, component) AS component")
     return labels

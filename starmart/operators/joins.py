@@ -40,13 +40,13 @@ def join_valid_version(rows: DataFrame, versions: DataFrame, key: str, time: str
         .where(f"_versions > {_SHORT_HISTORY}")
         .orderBy(F.desc("_versions"), key)
         .limit(_MAX_LONG_HISTORIES)
-        .selectExpr(key, "_origin", "_end", f"1 + (_end - _origin) div least(_versions, {_MAX_CELLS_PER_HISTORY}) AS _width")
+        .withColumn("_width", F.expr(f"1 + (_end - _origin) div least(_versions, {_MAX_CELLS_PER_HISTORY})"))
     )
 
     def cell(column: str) -> Column:
         # `least` skips nulls, so an open end falls into the last cell.
-        inside = F.greatest(F.least(epoch_micros(column), "_end"), "_origin")
-        return F.when(F.isnull("_width"), 0).otherwise(F.call_function("div", inside - F.col("_origin"), F.col("_width")))
+        offset = F.greatest(F.least(epoch_micros(column), "_end"), "_origin") - F.col("_origin")
+        return F.when(F.isnotnull("_width"), F.call_function("div", offset, "_width")).otherwise(0)
 
     periods = versions.join(grids, key, "left").select(
         F.expr(f"{key} AS _version_key"),

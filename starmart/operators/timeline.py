@@ -104,12 +104,13 @@ class Timeline:
         spark = rows.sparkSession
         busy_rows = int(spark.conf.get(BUSY_KEY_ROWS, str(_DEFAULT_BUSY_KEY_ROWS)))
         one_in = max(1, busy_rows // _SAMPLED_ROWS_PER_BUSY_KEY)
-        keyed = rows.withColumns({"_key": F.xxhash64(*self._keys), "_micros": epoch_micros(self._time)})
+        keyed = rows.withColumn("_key", F.xxhash64(*self._keys))
+        micros = epoch_micros(self._time)
         busy = (
             # Spark can push a sample by hash below a de-duplication, down to the scan.
             keyed.where(f"xxhash64({', '.join(self._keys + self._order)}) % {one_in} = 0")
             .groupBy("_key")
-            .agg(F.expr(f"count(*) * {one_in} AS _rows"), F.expr("max(_micros) - min(_micros) AS _span"))
+            .agg(F.expr(f"count(*) * {one_in} AS _rows"), (F.max(micros) - F.min(micros)).alias("_span"))
             .where(f"_rows >= {busy_rows}")
             .orderBy(F.desc("_rows"))
             .selectExpr("_key", f"least(bigint(_span / sqrt(_rows)) + 1, {MICROS_PER_DAY})")
@@ -118,6 +119,7 @@ class Timeline:
         if not busy:
             return None
         widths = spark.sql(f"VALUES {', '.join(f'({key}L, {width}L)' for key, width in busy)} AS busy(_key, _width)")
-        return keyed.join(F.broadcast(widths), "_key", "left").selectExpr(
-            *rows.columns, "_width IS NOT NULL AS _is_busy", "if(_width IS NULL, 0, _micros div _width) AS _slice"
-        )
+        is_busy = F.isnotnull("_width")
+        number = F.when(is_busy, F.call_function("div", micros, "_width")).otherwise(0)
+        marked = keyed.join(F.broadcast(widths), "_key", "left").withColumns({"_is_busy": is_busy, "_slice": number})
+        return marked.drop("_key", "_width")

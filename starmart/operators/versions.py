@@ -6,6 +6,7 @@ A version is valid in `[valid_from, valid_to)`. A member's latest version is ope
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.time import wall_clock
 from starmart.operators.keyed_loads import highest_key
 from starmart.operators.numbering import number_rows
 from starmart.operators.timeline import Timeline
@@ -26,8 +27,11 @@ def merge_versions(dimension: Table, versions: DataFrame, member: str) -> None:
     may come in any order. Periods that ended before a member's earliest new version are not touched.
     """
     highest = highest_key(dimension)
-    unseen = versions.join(dimension.read(), [member, "valid_from"], "left_anti")
-    new, count = number_rows(unseen, dimension.spec.surrogate_key, ["valid_from", member], start=highest + 1)
+    if dimension.has_files:
+        earliest = wall_clock(versions.agg(F.min("valid_from")).first()[0])
+        recent = dimension.read().where(F.col("valid_from") >= earliest)
+        versions = versions.join(recent, [member, "valid_from"], "left_anti")
+    new, count = number_rows(versions, dimension.spec.surrogate_key, ["valid_from", member], start=highest + 1)
     if not count:
         return
     dimension.merge(

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +24,11 @@ _ROLES = {"city": CITY_KEYS, "customer": CUSTOMER_KEYS, "salesperson": PERSON_KE
 
 def register_members(warehouse: Warehouse, cities: DataFrame, customers: DataFrame, people: DataFrame) -> None:
     """Give a key to every city, customer and person that has none yet, in id order."""
-    members = [(CITY_KEYS, cities, "city_id"), (CUSTOMER_KEYS, customers, "customer_id"), (PERSON_KEYS, people, "person_id")]
     run_together(
         warehouse.spark,
-        *(partial(append_new_members, warehouse.table(spec), rows.select(key), key) for spec, rows, key in members),
+        lambda: append_new_members(warehouse.table(CITY_KEYS), cities.select("city_id"), "city_id"),
+        lambda: append_new_members(warehouse.table(CUSTOMER_KEYS), customers.select("customer_id"), "customer_id"),
+        lambda: append_new_members(warehouse.table(PERSON_KEYS), people.select("person_id"), "person_id"),
     )
 
 
@@ -43,9 +43,13 @@ def with_dimension_keys(warehouse: Warehouse, lines: DataFrame, changed_after: d
 
     If all lines changed after some time, saying so spares the lookup the versions that had ended by then.
     """
-    versions = warehouse.table(DIM_STOCK_ITEM).read().select("stock_item_id", "valid_from", "valid_to", "stock_item_key")
-    relevant = versions.where(F.isnull("valid_to") | in_window("valid_to", changed_after, None))
-    keyed = join_valid_version(lines, relevant, "stock_item_id", "last_modified_when")
+    versions = (
+        warehouse.table(DIM_STOCK_ITEM)
+        .read()
+        .where(F.isnull("valid_to") | in_window("valid_to", changed_after, None))
+        .select("stock_item_id", "valid_from", "valid_to", "stock_item_key")
+    )
+    keyed = join_valid_version(lines, versions, "stock_item_id", "last_modified_when")
     for role, spec in _ROLES.items():
         keyed = keyed.join(warehouse.table(spec).read().toDF(f"{role}_key", f"{role}_id"), f"{role}_id", "left")
     return keyed.selectExpr(
@@ -62,17 +66,16 @@ def load_orders(warehouse: Warehouse, feed: DataFrame, run: Run) -> RowCounts:
     """
     fact = warehouse.table(FACT_ORDER)
     staged = stage_orders(warehouse, feed, run.previous_cutoff, run.cutoff)
-    lineage_key = F.lit(run.lineage_key).cast("long")
-    lines = with_dimension_keys(warehouse, staged, run.previous_cutoff).withColumn("lineage_key", lineage_key)
+    lines = run.stamp(with_dimension_keys(warehouse, staged, run.previous_cutoff))
     # A line without a change time is in no run's window, so its arrival decides which run quarantines it.
-    changed, arrived = (in_window(time, run.previous_cutoff, run.cutoff) for time in ("last_modified_when", "received_at"))
-    rejects = unidentified(feed.where(changed | (F.isnull("last_modified_when") & arrived)))
+    timeless = F.isnull("last_modified_when") & run.covers("received_at")
+    rejects = run.stamp(unidentified(feed.where(run.covers("last_modified_when") | timeless)))
     staged_rows, *_ = run_together(
         warehouse.spark,
         staged.count,
         lambda: add_missing_days(warehouse, days_of_years(staged, "order_date")),
         lambda: fact.merge(staged.select("order_id").distinct(), ["order_id"], lambda stored: lines),
-        lambda: warehouse.quarantine(FACT_ORDER).append(rejects.withColumn("lineage_key", lineage_key), batch=run.lineage_key),
+        lambda: warehouse.quarantine(FACT_ORDER).append(rejects, batch=run.lineage_key),
     )
     return RowCounts(staged_rows, fact.read().count())
 

@@ -72,9 +72,10 @@ def attribute_changes(feed: DataFrame, attributes: Sequence[str] = AUDITED_ATTRI
     history = Timeline(["stock_item_id"], "valid_from")
     compared = history.with_columns(distinct_versions(feed, *attributes), previous=history.previous(*attributes))
     pairs = ", ".join(f"'{name}', string(previous.{name}), string({name})" for name in attributes)
+    per_attribute = f"stack({len(attributes)}, {pairs}) AS (attribute, old_value, new_value)"
     return (
         compared.where("previous IS NOT NULL")
-        .selectExpr("stock_item_id", "valid_from", f"stack({len(attributes)}, {pairs}) AS (attribute, old_value, new_value)")
+        .selectExpr("stock_item_id", "valid_from", per_attribute)
         .where("NOT old_value <=> new_value")
     )
 

@@ -92,7 +92,9 @@ def revision_changes(lines: DataFrame) -> DataFrame:
         .selectExpr(
             *REVISION,
             "stock_item_id",
-            "CASE WHEN old_quantity IS NULL THEN 'added' WHEN new_quantity IS NULL THEN 'removed' ELSE 'changed' END AS change",
+            """CASE WHEN old_quantity IS NULL THEN 'added'
+                    WHEN new_quantity IS NULL THEN 'removed'
+                    ELSE 'changed' END AS change""",
             "old_quantity",
             "new_quantity",
         )

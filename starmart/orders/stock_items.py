@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starmart.functions.time import in_window
 from starmart.operators.conform import accepted, check_schema, rejected
@@ -36,7 +35,7 @@ def load_stock_items(warehouse: Warehouse, feed: DataFrame, run: Run) -> RowCoun
     Repeating a run that was not logged stores nothing twice.
     """
     staged = stage_stock_items(warehouse, feed, run.previous_cutoff, run.cutoff)
-    checked = check_schema(staged.withColumn("lineage_key", F.lit(run.lineage_key).cast("long")), STOCK_ITEM_STAGING.declared)
+    checked = check_schema(run.stamp(staged), STOCK_ITEM_STAGING.declared)
     dimension = warehouse.table(DIM_STOCK_ITEM)
     staged_rows, *_ = run_together(
         warehouse.spark,

@@ -81,6 +81,7 @@ def grid_gaps(salaries: DataFrame) -> DataFrame:
 def year_over_year(salaries: DataFrame) -> DataFrame:
     """Each person's yearly gross, its growth over the year before and its percentile among that year's persons."""
     year_before = Window.partitionBy("person_id").orderBy(F.col("year").cast("int")).rangeBetween(-1, -1)
+    growth = "if(previous_gross > 0, double(gross_amount - previous_gross) / double(previous_gross), null)"
     person_years = (
         salaries.groupBy("person_id", "year")
         .agg(
@@ -89,6 +90,6 @@ def year_over_year(salaries: DataFrame) -> DataFrame:
             F.expr("bit_count(bit_or(if(month BETWEEN 1 AND 12, shiftleft(1, month), 0))) AS months_paid"),
         )
         .withColumn("previous_gross", F.max("gross_amount").over(year_before))
-        .selectExpr("*", "if(previous_gross > 0, double(gross_amount - previous_gross) / double(previous_gross), null) AS growth")
+        .withColumn("growth", F.expr(growth))
     )
     return with_cumulative_share(person_years, "pay_percentile", "gross_amount", "person_id", ["year"])

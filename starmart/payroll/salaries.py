@@ -38,7 +38,9 @@ def salary_grid(employees: DataFrame, years: range, seed: int) -> DataFrame:
     )
 
 
-def with_components(salaries: DataFrame, net_rate: Decimal = NET_RATE, regular_rate: Decimal = REGULAR_RATE) -> DataFrame:
+def with_components(
+    salaries: DataFrame, net_rate: Decimal = NET_RATE, regular_rate: Decimal = REGULAR_RATE
+) -> DataFrame:
     """Derive net from gross and regular pay from net, each rounded to cents.
 
     The rest of net is bonus in odd months and overtime in even ones, so the parts always add up exactly.

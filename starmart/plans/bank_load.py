@@ -13,10 +13,13 @@ from starmart.dates.dimension import copy_calendar
 from starmart.functions.time import in_window
 from starmart.operators.conform import count_reasons
 from starmart.operators.reshape import stack
-from starmart.session import materialize, run_together
+from starmart.session import materialize_as_table, run_together
 from starmart.sources.raw import Sources
 from starmart.sources.run_log import RowCounts, Run, RunLog
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import TableSpec, Warehouse
+
+# The name of the refresh in the run log.
+BALANCES = "AccountBalances"
 
 
 def load_dimensions(sources: Sources, warehouse: Warehouse, calendar: DataFrame) -> None:
@@ -42,20 +45,21 @@ def load_bank(sources: Sources, warehouse: Warehouse, calendar: DataFrame) -> Da
 
 def load_summary(warehouse: Warehouse) -> DataFrame:
     """Per table of the star schema, as stored: its rows, its quarantined rows and its greatest surrogate key."""
-    parts = []
-    for spec in [*DIMENSIONS.values(), FACT_ACCOUNT_MONTHLY]:
-        rows = warehouse.table(spec).read().selectExpr("true AS is_stored", f"bigint({spec.surrogate_key or 'null'}) AS key")
-        if spec.surrogate_key:
-            rows = stack([rows, warehouse.quarantine(spec).read().selectExpr("false AS is_stored")])
-        parts.append(
-            rows.selectExpr(
-                f"'{spec.name}' AS table_name",
-                "count_if(is_stored) AS row_count",
-                "count_if(NOT is_stored) AS rejected_count",
-                "max(key) AS max_key",
-            )
+
+    def summary(spec: TableSpec) -> DataFrame:
+        key = f"bigint({spec.surrogate_key or 'null'}) AS key"
+        rows = warehouse.table(spec).read().selectExpr("true AS is_stored", key)
+        quarantine = warehouse.quarantine(spec)
+        if quarantine.has_files:
+            rows = stack([rows, quarantine.read().selectExpr("false AS is_stored")])
+        return rows.selectExpr(
+            f"'{spec.name}' AS table_name",
+            "count_if(is_stored) AS row_count",
+            "count_if(NOT is_stored) AS rejected_count",
+            "max(key) AS max_key",
         )
-    return stack(parts)
+
+    return stack(map(summary, [*DIMENSIONS.values(), FACT_ACCOUNT_MONTHLY]))
 
 
 def quarantine_summary(warehouse: Warehouse) -> DataFrame:
@@ -68,7 +72,7 @@ def quarantine_summary(warehouse: Warehouse) -> DataFrame:
 
 def refresh_balances(sources: Sources, warehouse: Warehouse, cutoff: datetime) -> None:
     """Merge the ledger rows posted since the last refresh, through `cutoff`, into the stored balances."""
-    RunLog(warehouse).run("AccountBalances", cutoff, lambda run: merge_postings(sources["ledger"], warehouse, run))
+    RunLog(warehouse).run(BALANCES, cutoff, lambda run: merge_postings(sources["ledger"], warehouse, run))
 
 
 def merge_postings(ledger: DataFrame, warehouse: Warehouse, run: Run) -> RowCounts:
@@ -77,6 +81,6 @@ def merge_postings(ledger: DataFrame, warehouse: Warehouse, run: Run) -> RowCoun
     # The table's own note of its cutoff is ahead of the log if a run stopped between merging and logging.
     merged_through = datetime.fromisoformat(balances.notes["cutoff"]) if "cutoff" in balances.notes else None
     postings = ledger.where(in_window("posted_at", merged_through, run.cutoff))
-    months = materialize(monthly_turnover(postings).fillna({"net": 0}))
+    months = materialize_as_table(monthly_turnover(postings).fillna({"net": 0}))
     merge_months(balances, months, run.lineage_key, cutoff=max(run.cutoff, merged_through or run.cutoff).isoformat())
     return RowCounts(*run_together(warehouse.spark, months.count, balances.read().count))

@@ -1,11 +1,13 @@
 """The order mart's daily load, and the backfill of what arrived too late for it."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import functions as F
 
 from starmart.dates.dimension import add_missing_days, days_between
 from starmart.functions.time import in_window
+from starmart.operators.joins import join_groups
 from starmart.orders.cutoffs import cutoff_for
 from starmart.orders.fact import backfill, load_orders, register_members, with_dimension_keys
 from starmart.orders.stock_items import load_stock_items
@@ -44,11 +46,13 @@ def update_dimensions(sources: Sources, warehouse: Warehouse, clock: datetime) -
 
 
 def update_stock_items(sources: Sources, warehouse: Warehouse, cutoff: datetime) -> None:
-    RunLog(warehouse).run(STOCK_ITEM, cutoff, lambda run: load_stock_items(warehouse, sources["stock_item_versions"], run))
+    """Load the item dimension up to `cutoff` and log it."""
+    RunLog(warehouse).run(STOCK_ITEM, cutoff, partial(load_stock_items, warehouse, sources["stock_item_versions"]))
 
 
 def update_orders(sources: Sources, warehouse: Warehouse, cutoff: datetime) -> None:
-    RunLog(warehouse).run(ORDER, cutoff, lambda run: load_orders(warehouse, sources["order_lines"], run))
+    """Load the order fact up to `cutoff` and log it. The dimensions must have got that far."""
+    RunLog(warehouse).run(ORDER, cutoff, partial(load_orders, warehouse, sources["order_lines"]))
 
 
 def run_backfill(sources: Sources, warehouse: Warehouse, clock: datetime) -> None:
@@ -60,13 +64,10 @@ def run_backfill(sources: Sources, warehouse: Warehouse, clock: datetime) -> Non
 
     def repair(run: Run) -> RowCounts:
         due = sources["order_lines"].where(in_window("last_modified_when", None, loaded_through))
-        arrivals = due.where(in_window("received_at", run.previous_cutoff, run.cutoff)).select("order_id").distinct()
+        arrivals = due.where(run.covers("received_at")).select("order_id").distinct()
+        candidates = join_groups(due, arrivals, ["order_id"], "left_semi")
         fact = warehouse.table(FACT_ORDER)
-        repairs = backfill(
-            fact,
-            due.join(arrivals, "order_id", "left_semi"),
-            lambda lines: with_dimension_keys(warehouse, lines).withColumn("lineage_key", F.lit(run.lineage_key)),
-        )
+        repairs = backfill(fact, candidates, finish=lambda lines: run.stamp(with_dimension_keys(warehouse, lines)))
         return RowCounts(repairs.agg(F.sum("new_lines")).first()[0] or 0, fact.read().count())
 
     log.run(ORDER_BACKFILL, cutoff_for(clock), repair)

@@ -80,7 +80,9 @@ def snapshot_incremental_refresh(
     return warehouse.table(ACCOUNT_BALANCES).read()
 
 
-def load_dim_stock_item(spark: SparkSession, source_dir: str, cutoffs: Sequence[datetime] = YEARLY_CUTOFFS) -> DataFrame:
+def load_dim_stock_item(
+    spark: SparkSession, source_dir: str, cutoffs: Sequence[datetime] = YEARLY_CUTOFFS
+) -> DataFrame:
     """The versioned item dimension after an incremental load at each cutoff."""
     sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
     for cutoff in cutoffs:

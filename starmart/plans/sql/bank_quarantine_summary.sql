@@ -15,7 +15,7 @@ cells AS (
     FROM (SELECT account_id || ' ' || date_key AS id, COLUMNS(*)::VARCHAR FROM (${fact_candidates}))
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (id))))
 ),
-judged AS (
+checked AS (
     SELECT *,
            CASE WHEN column_name IN ('gender', 'marital_status') THEN 1
                 WHEN column_name = 'national_id_number' THEN if(table_name = 'dim_customer', 15, 50)
@@ -29,6 +29,6 @@ judged AS (
            END AS rule
     FROM cells
 ),
-broken AS (SELECT *, count(*) OVER (PARTITION BY table_name, id) AS reasons FROM judged WHERE rule IS NOT NULL)
+broken AS (SELECT *, count(*) OVER (PARTITION BY table_name, id) AS reasons FROM checked WHERE rule IS NOT NULL)
 SELECT table_name, column_name, rule, count(*) AS rejected_count, count(*) FILTER (reasons = 1) AS sole_reason_count
 FROM broken GROUP BY ALL

@@ -1,5 +1,7 @@
 -- The snapshot rebuilt in full after each of three loads; a row shows the last load in which it differed.
-WITH loads (load, cutoff) AS (VALUES (1, TIMESTAMP '2024-07-01'), (2, TIMESTAMP '2024-12-01'), (3, TIMESTAMP 'infinity')),
+WITH loads (load, cutoff) AS (
+    VALUES (1, TIMESTAMP '2024-07-01'), (2, TIMESTAMP '2024-12-01'), (3, TIMESTAMP 'infinity')
+),
 builds AS (
     SELECT account_id, month_end AS date_key, count(*) AS transaction_count,
            sum(greatest(amount, 0))::DECIMAL(28,2) AS inflow_amount,

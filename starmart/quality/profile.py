@@ -51,9 +51,11 @@ def busiest_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     values = rows.selectExpr(f"{column} AS value").where("value IS NOT NULL")
     # There are at most 2 / share candidates.
     candidates = F.broadcast(values.freqItems(["value"], share / 2).selectExpr("explode(value_freqItems) AS key_id"))
-    counts = values.join(candidates, F.expr("value = key_id"), "left").groupBy("key_id").count()
     return (
-        counts.selectExpr("collect_list(struct(key_id, count AS estimated_count)) AS counted", "sum(count) AS total_count")
+        values.join(candidates, F.expr("value = key_id"), "left")
+        .groupBy("key_id")
+        .agg(F.expr("count(*) AS estimated_count"))
+        .selectExpr("collect_list(struct(*)) AS counted", "sum(estimated_count) AS total_count")
         .selectExpr("inline(counted)", "total_count")
         .where(f"key_id IS NOT NULL AND estimated_count >= total_count * {share}BD")
     )

@@ -72,7 +72,8 @@ def conform_staging_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The repeated and null keys in the sources."""
     sources = Sources(spark, source_dir)
-    return _labelled("table_name", {name: primary_key_violations(sources[name], key) for name, key in PRIMARY_KEYS.items()})
+    violations = {table: primary_key_violations(sources[table], key) for table, key in PRIMARY_KEYS.items()}
+    return _labelled("table_name", violations)
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,7 +103,9 @@ def approx_source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return _labelled("table_name", {table: profile_columns(sources[table]) for table in PROFILED_TABLES})
 
 
-def late_arrival_profile(spark: SparkSession, source_dir: str, allowances: Sequence[timedelta] = ALLOWANCES) -> DataFrame:
+def late_arrival_profile(
+    spark: SparkSession, source_dir: str, allowances: Sequence[timedelta] = ALLOWANCES
+) -> DataFrame:
     """The share of each fact source that a load would miss with a given allowance for late rows."""
     sources = Sources(spark, source_dir)
     profiles = {table: lateness(sources[table], *times, allowances) for table, times in ARRIVAL_COLUMNS.items()}

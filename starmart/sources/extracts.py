@@ -36,8 +36,9 @@ def read_extract(spark: SparkSession, folder: str, declared: StructType) -> Data
     )
     rules = [Rule("record", "wrong_field_count", "raw_record IS NOT NULL")]
     for rule in schema_rules(records, declared):
-        pattern = rule.name == "wrong_type" and _exact_form(declared[rule.column].dataType)
-        rules.append(rule._replace(broken=f"{rule.broken} OR {rule.column} NOT RLIKE '^{pattern}$'") if pattern else rule)
+        if rule.name == "wrong_type" and (form := _exact_form(declared[rule.column].dataType)):
+            rule = rule._replace(broken=f"{rule.column} NOT RLIKE '^{form}$' OR {rule.broken}")
+        rules.append(rule)
     return with_reasons(records, rules)
 
 

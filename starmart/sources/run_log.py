@@ -4,10 +4,10 @@ from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.time import wall_clock
+from starmart.functions.time import in_window, wall_clock
 from starmart.sources.warehouse import TableSpec, Warehouse
 
 RUN_LOG = TableSpec(
@@ -25,6 +25,14 @@ class Run(NamedTuple):
     previous_cutoff: datetime | None
     cutoff: datetime
 
+    def covers(self, column: str) -> Column:
+        """Whether the time in `column` falls to this run."""
+        return in_window(column, self.previous_cutoff, self.cutoff)
+
+    def stamp(self, rows: DataFrame) -> DataFrame:
+        """Add the `lineage_key` that leads from a stored row back to this run's log entry."""
+        return rows.selectExpr("*", f"{self.lineage_key}L AS lineage_key")
+
 
 class RowCounts(NamedTuple):
     """The rows that a load merged, and the rows of its table afterwards."""

@@ -22,6 +22,9 @@ from starmart.sources.files import Folder
 
 Audit = Callable[[DataFrame], None]
 
+# A merge rewrites a table of up to this many files whole, which is quicker than finding the affected ones.
+_FILES_WORTH_SEARCHING = 4
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -115,17 +118,15 @@ class Table:
         """
         if self._is_repeat(batch):
             return
-        if not self.has_files:
-            self.append(rewrite(self.read()), batch, **notes)
-            return
-        # With their true size known, few changes are broadcast and the table is not shuffled at all.
-        changes = materialize_as_table(changes)
-        touched = self._files_matching(changes, on)
+        files = touched = {_relative(uri) for uri in self.read().inputFiles()}
+        if len(files) > _FILES_WORTH_SEARCHING:
+            # With their true size known, few changes are broadcast and the table is not shuffled at all.
+            changes = materialize_as_table(changes)
+            touched = self._files_matching(changes, on)
         stored = self._scan(sorted(touched))
         rewritten = self._as_declared(rewrite(stored.join(changes, on, "left_semi")))
         written = self._write(stored.join(changes, on, "left_anti").unionByName(rewritten))
-        kept = sorted({_relative(uri) for uri in self.read().inputFiles()} - touched)
-        self._publish([*kept, written], self.notes | notes | {"batch": batch})
+        self._publish([*sorted(files - touched), written], self.notes | notes | {"batch": batch})
 
     def compact(self) -> None:
         """Rewrite the small files of many appends into few. The last write stays apart, so it can be repeated."""

@@ -12,7 +12,7 @@ from starmart.functions.money import sums_of
 from starmart.functions.time import hour_start
 from starmart.operators.reshape import stack
 from starmart.operators.sessions import join_spans
-from starmart.session import materialize, run_together
+from starmart.session import materialize, materialize_as_table, run_together
 from starmart.sources.raw import SCHEMAS
 from starmart.sources.warehouse import TableSpec, Warehouse
 from starmart.streaming.arrivals import batch_writer
@@ -57,11 +57,11 @@ def ingest_ledger(ledger: DataFrame, accounts: DataFrame, warehouse: Warehouse)
     def load(rows: DataFrame, batch: int) -> None:
         new = _first_arrivals(rows, batch, stack([clean.read(), quarantine.read()]))
         known = accounts.selectExpr("account_id", "true AS is_known")
-        judged = materialize(new.join(known, "account_id", "left").selectExpr("*", status))
+        checked = materialize(new.join(known, "account_id", "left").selectExpr("*", status))
         run_together(
             warehouse.spark,
-            lambda: clean.append(judged.where("status = 'loaded'"), batch),
-            lambda: quarantine.append(judged.where("status != 'loaded'").hint("rebalance"), batch),
+            lambda: clean.append(checked.where("status = 'loaded'"), batch),
+            lambda: quarantine.append(checked.where("status != 'loaded'").hint("rebalance"), batch),
         )
 
     return batch_writer(ledger, warehouse, CLEAN_LEDGER.name, load)
@@ -83,14 +83,18 @@ def maintain_snapshot(ledger: DataFrame, atms: DataFrame, warehouse: Warehouse)
     journal, snapshot = _Journal(warehouse, LIVE_SNAPSHOT), warehouse.table(LIVE_SNAPSHOT)
 
     def load(rows: DataFrame, batch: int) -> None:
-        months = materialize(monthly_flows(journal.admit(usable_rows(rows), batch), atms))
+        months = materialize_as_table(monthly_flows(journal.admit(usable_rows(rows), batch), atms))
         merge_months(snapshot, months, load=batch, batch=batch)
 
     return batch_writer(ledger, warehouse, LIVE_SNAPSHOT.name, load)
 
 
 def maintain_atm_hours(
-    ledger: DataFrame, accounts: DataFrame, atms: DataFrame, warehouse: Warehouse, late: timedelta = timedelta(minutes=5)
+    ledger: DataFrame,
+    accounts: DataFrame,
+    atms: DataFrame,
+    warehouse: Warehouse,
+    late: timedelta = timedelta(minutes=5),
 ) -> DataStreamWriter:
     """Keep `ATM_HOURS`: the cash paid out per ATM, currency and hour, and how many withdrawals were posted `late`."""
     journal, hours = _Journal(warehouse, ATM_HOURS), warehouse.table(ATM_HOURS)
@@ -127,6 +131,7 @@ def maintain_atm_sessions(
     Even a single withdrawal is stored as a session, since a late one can extend it or join it to another.
     """
     journal, sessions = _Journal(warehouse, ATM_SESSIONS), warehouse.table(ATM_SESSIONS)
+    totals = ["withdrawal_count", "outflow_amount"]
 
     def load(rows: DataFrame, batch: int) -> None:
         added = journal.admit(withdrawals(usable_rows(rows), atms), batch).selectExpr(
@@ -142,7 +147,7 @@ def maintain_atm_sessions(
         sessions.merge(
             changes=reach,
             on=F.expr("account_id = _account AND last_time >= _from AND first_time <= _to"),
-            rewrite=lambda stored: join_spans(stored.unionByName(added), "account_id", gap, ["withdrawal_count", "outflow_amount"]),
+            rewrite=lambda stored: join_spans(stored.unionByName(added), "account_id", gap, totals),
             batch=batch,
         )
 

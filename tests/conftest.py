@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 from starmart.operators.timeline import BUSY_KEY_ROWS
 from starmart.session import build_session
 from starmart.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_tables import odd_tables
+from tests.support import write_sources
 
 # Every example costs several Spark jobs, so there are few, and always the same.
 settings.register_profile(
@@ -17,6 +17,9 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+# The tests run thousands of tiny jobs, for which the optimising compiler only costs time.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -25,8 +28,7 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # The tests run thousands of tiny jobs, for which the optimising compiler only costs time.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -62,19 +64,9 @@ def sample_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory) -> str:
-    from tests.odd_tables import odd_tables
-    from tests.support import write_sources
-
     return write_sources(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
-@pytest.fixture(scope="session")
-def empty_dir(spark, tmp_path_factory) -> str:
-    from tests.support import write_sources
-
-    return write_sources(tmp_path_factory.mktemp("empty"))
-
-
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "ware house"))

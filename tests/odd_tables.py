@@ -76,7 +76,13 @@ def _bank_lookups(dice: Dice) -> dict[str, list]:
     return {
         "location_types": list(enumerate(["ATM", "atm  ", " ATM", "ATM\n", "Branch", "branch ", None], start=1)),
         "bank_locations": [*((n, n, "Spot") for n in range(1, 8)), (8, None, None), (9, UNKNOWN, "Lost")],
-        "cities": [(1, "Ost", "North", 5), (2, "", "north", None), (3, "Sud", "South", 7), (4, "X", None, 1), (5, "y" * 51, "Far", 1)],
+        "cities": [
+            (1, "Ost", "North", 5),
+            (2, "", "north", None),
+            (3, "Sud", "South", 7),
+            (4, "X", None, 1),
+            (5, "y" * 51, "Far", 1),
+        ],
         "currencies": [(1, "A", "Alpha", "a", None), (2, "A", None, "😀" * 20, ""), (3, "B", "Beta", "b" * 21, "B")],
         "bank_customers": [(1, "Bo", "Ek", "M", None, born, None, None, True, 1)] + [
             (n, *names(), dice.text("F", 1), number("X-{:03}"), born, dice.text("Dale", 100), number("+{:03}"),
@@ -119,14 +125,28 @@ def _ledger(dice: Dice) -> list[tuple]:
     return rows
 
 
-def _item_versions(dice: Dice) -> list[tuple]:
+def _item_versions(dice: Dice) -> list[dict]:
     starts = {(1 if dice.random() < 1 / 3 else dice.randint(2, 25), dice.moment()) for _ in range(180)}
     rows = [
-        (item, dice.text("Hinge", 100), dice.text("Red", 20), dice.text("Box", 50), "Tray",
-         dice.choice(["Acme", "Acme", "acme ", " Acme", "Žito", dice.text("Bolt", 50)]), dice.text("S", 20),
-         dice.rarely(7, None, -1), dice.mostly(4, None), dice.rarely(False, None), dice.text("001", 50),
-         dice.mostly(Decimal(18), None, Decimal(0)), dice.choice([Decimal("0.5"), Decimal("0.5"), dice.mostly(NINES, None, -NINES)]),
-         dice.mostly(Decimal(3), None), dice.rarely(Decimal("0.125"), None), dice.mostly(None, b"", dice.randbytes(900)), start)
+        {
+            "stock_item_id": item,
+            "stock_item": dice.text("Hinge", 100),
+            "color": dice.text("Red", 20),
+            "selling_package": dice.text("Box", 50),
+            "buying_package": "Tray",
+            "brand": dice.choice(["Acme", "Acme", "acme ", " Acme", "Žito", dice.text("Bolt", 50)]),
+            "size": dice.text("S", 20),
+            "lead_time_days": dice.rarely(7, None, -1),
+            "quantity_per_outer": dice.mostly(4, None),
+            "is_chiller_stock": dice.rarely(False, None),
+            "barcode": dice.text("001", 50),
+            "tax_rate": dice.mostly(Decimal(18), None, Decimal(0)),
+            "unit_price": dice.choice([Decimal("0.5"), Decimal("0.5"), dice.mostly(NINES, None, -NINES)]),
+            "recommended_retail_price": dice.mostly(Decimal(3), None),
+            "typical_weight_per_unit": dice.rarely(Decimal("0.125"), None),
+            "photo": dice.mostly(None, b"", dice.randbytes(900)),
+            "valid_from": start,
+        }
         for item, start in sorted(starts)
     ]
     rows += dice.sample(rows, 20)
@@ -134,25 +154,33 @@ def _item_versions(dice: Dice) -> list[tuple]:
     return rows
 
 
-def _order_lines(dice: Dice) -> list[tuple]:
+def _order_lines(dice: Dice) -> list[dict]:
     # A chain forty deep, a cycle with a tail, an order that continues itself and one that continues nothing.
     parents = {n: n + 1 for n in range(1, 41)} | {50: 51, 51: 52, 52: 50, 53: 52, 54: 54, 55: UNKNOWN, 56: 41}
+    catalogue = [1] * 12 + list(range(2, 28))
     rows = []
     for order in range(1, 140):
         for _ in range(30 if order == 60 else dice.randint(1, 3)):
             changed, picker, delay = dice.moment(), dice.choice([None, 2, 3]), dice.delay()
-            items = range(1, 90) if 61 <= order <= 64 else dice.choices([1] * 12 + list(range(2, 28)), k=dice.randint(1, 4))
+            items = range(1, 90) if 61 <= order <= 64 else dice.choices(catalogue, k=dice.randint(1, 4))
             for item in items:
-                line = (
-                    dice.rarely(order, None), dice.rarely(changed.date(), None, date(2000, 12, 31)),
-                    parents.get(order) or dice.rarely(None, 100), dice.choice(ODD_TEXT), dice.text("Box", 50),
-                    dice.mostly(dice.randint(1, 9), None, 0, -3, -(2**31), 2**31 - 1),
-                    dice.mostly(dice.money(1, 40), None, Decimal("0.05"), Decimal(0), NINES),
-                    dice.choice([Decimal(10), Decimal("12.345"), dice.mostly(Decimal(0), None, Decimal(900))]),
-                    dice.mostly(1, None, 5, UNKNOWN), dice.mostly(order % 7, None, UNKNOWN), dice.rarely(item, None),
-                    dice.mostly(order % 3 + 1, None, UNKNOWN), dice.mostly(picker, None, UNKNOWN),
-                    dice.rarely(changed, None), changed + dice.mostly(delay, dice.delay()),
-                )
+                line = {
+                    "order_id": dice.rarely(order, None),
+                    "order_date": dice.rarely(changed.date(), None, date(2000, 12, 31)),
+                    "backorder_id": parents.get(order) or dice.rarely(None, 100),
+                    "description": dice.choice(ODD_TEXT),
+                    "package": dice.text("Box", 50),
+                    "quantity": dice.mostly(dice.randint(1, 9), None, 0, -3, -(2**31), 2**31 - 1),
+                    "unit_price": dice.mostly(dice.money(1, 40), None, Decimal("0.05"), Decimal(0), NINES),
+                    "tax_rate": dice.choice([Decimal(10), Decimal("12.345"), dice.mostly(0, None, 900)]),
+                    "city_id": dice.mostly(1, None, 5, UNKNOWN),
+                    "customer_id": dice.mostly(order % 7, None, UNKNOWN),
+                    "stock_item_id": dice.rarely(item, None),
+                    "salesperson_id": dice.mostly(order % 3 + 1, None, UNKNOWN),
+                    "picker_id": dice.mostly(picker, None, UNKNOWN),
+                    "last_modified_when": dice.rarely(changed, None),
+                    "received_at": changed + dice.mostly(delay, dice.delay()),
+                }
                 rows += [line] * dice.mostly(1, 2, 3)
     dice.shuffle(rows)
     return rows
@@ -167,11 +195,19 @@ def _payroll(dice: Dice) -> dict[str, list]:
     for salary_id in range(1, 500):
         gross = dice.mostly(dice.money(29_000, 61_000), Decimal(30_000), Decimal(60_000), Decimal("-0.05"), Decimal(0))
         regular, bonus = dice.money(0, 900), dice.rarely(Decimal(5), NINES)
-        salaries.append((
-            salary_id, dice.mostly(dice.randint(1, 40), -13, UNKNOWN), dice.mostly(dice.randint(1, 12), 13, 0, -1),
-            dice.choice([2019, 2022, 2023]), dice.rarely(gross, NINES, -NINES), regular + dice.mostly(5, Decimal("5.01")),
-            regular, bonus, Decimal(0), dice.rarely(dice.randint(0, 3), -4, 32_767), dice.randint(0, 2),
-        ))
+        salaries.append({
+            "salary_id": salary_id,
+            "person_id": dice.mostly(dice.randint(1, 40), -13, UNKNOWN),
+            "month": dice.mostly(dice.randint(1, 12), 13, 0, -1),
+            "year": dice.choice([2019, 2022, 2023]),
+            "gross_amount": dice.rarely(gross, NINES, -NINES),
+            "net_amount": regular + dice.mostly(5, Decimal("5.01")),
+            "regular_work_amount": regular,
+            "bonus_amount": bonus,
+            "overtime_amount": Decimal(0),
+            "vacation_days": dice.rarely(dice.randint(0, 3), -4, 32_767),
+            "sick_leave_days": dice.randint(0, 2),
+        })
     return {
         "people": [(n, dice.choice(names)) for n in [*range(-1, 260), 2**35]],
         "salaries": salaries,
