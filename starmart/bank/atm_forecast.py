@@ -2,7 +2,8 @@
 
 The model is multiplicative: an ATM's own level, times calendar effects that all ATMs share, times the ATM's own
 weekly pattern. Each factor is a ratio of observed to expected withdrawals, drawn towards 1 where the history
-is thin, so a quiet ATM borrows the pattern of the network.
+is thin, so a quiet ATM borrows the pattern of the network. A freak day, such as a flood of double postings,
+counts for no more than a very busy one.
 """
 
 from datetime import date, timedelta
@@ -23,6 +24,7 @@ _CALENDAR_EFFECTS = {
 # A factor is trusted halfway once this many withdrawals were expected under it.
 _PRIOR_WITHDRAWALS = 200
 _LEVEL_HALF_LIFE_DAYS = 120
+_FREAK_DAY_FACTOR = 3
 
 
 def daily_withdrawals(ledger: DataFrame, atms: DataFrame, start: date, last_day: date) -> DataFrame:
@@ -57,9 +59,11 @@ def forecast_withdrawals(ledger: DataFrame, atms: DataFrame, start: date, days:
         daily_withdrawals(ledger, atms, start, start + timedelta(days - 1))
         .withColumns({name: F.expr(formula) for name, formula in _CALENDAR_EFFECTS.items()})
         .withColumn("age", F.datediff(F.lit(start), "day"))
-        .withColumn("expected", F.expr("avg(if(age > 0, actual_count, null))").over(atm))
+        .withColumn("busy_day", F.expr("percentile(if(age > 0, actual_count, null), 0.95)").over(atm))
+        .withColumn("demand", F.expr(f"least(actual_count, {_FREAK_DAY_FACTOR} * (busy_day + 1))"))
+        .withColumn("expected", F.expr("avg(if(age > 0, demand, null))").over(atm))
     )
-    observed, expected = _past_total("actual_count"), _past_total("expected")
+    observed, expected = _past_total("demand"), _past_total("expected")
 
     fitted = grid
     for effect in _CALENDAR_EFFECTS:
@@ -68,7 +72,7 @@ def forecast_withdrawals(ledger: DataFrame, atms: DataFrame, start: date, days:
         fitted = fitted.join(factors, effect).withColumn("expected", F.expr("expected * factor")).drop("factor")
 
     recency = f"pow(0.5, age / {_LEVEL_HALF_LIFE_DAYS})"
-    level = _past_total(f"{recency} * actual_count").over(atm) / _past_total(f"{recency} * expected").over(atm)
+    level = _past_total(f"{recency} * demand").over(atm) / _past_total(f"{recency} * expected").over(atm)
     own_pattern = _factor(observed.over(atm_weekday), expected.over(atm_weekday))
     baseline = _past_total(f"if(age <= {BASELINE_DAYS}, actual_count, 0)").over(atm) / BASELINE_DAYS
     return (

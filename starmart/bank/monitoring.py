@@ -66,11 +66,8 @@ def idle_accounts(
 
 def repeated_movements(ledger: DataFrame, within: timedelta) -> DataFrame:
     """The transactions that repeat another's account, amount and location at most `within` after it."""
-    # The place is a struct so that two null locations are the same key.
-    movements = transactions(ledger.where("amount != 0"), "transaction_date", "amount", "location_id").withColumn(
-        "place", F.struct("location_id")
-    )
-    alike = Timeline(["account_id", "amount", "place"], "transaction_date", ties=["transaction_id"])
+    movements = transactions(ledger.where("amount != 0"), "transaction_date", "amount", "location_id")
+    alike = Timeline(["account_id", "amount", "location_id"], "transaction_date", ties=["transaction_id"])
     return (
         alike.with_columns(movements, previous=alike.previous("transaction_id", "transaction_date"))
         .where(F.col("transaction_date") <= F.col("previous.transaction_date") + F.lit(within))
@@ -80,7 +77,7 @@ def repeated_movements(ledger: DataFrame, within: timedelta) -> DataFrame:
             "account_id",
             "transaction_date",
             "amount",
-            "place.location_id",
+            "location_id",
         )
     )
 
@@ -103,7 +100,7 @@ def rolling_atm_outflow(ledger: DataFrame, atms: DataFrame, window: timedelta) -
             "step",
         )
     )
-    by_account = Timeline(["account_id"], "transaction_date")
+    by_account = Timeline(["account_id"], "transaction_date", ties=["transaction_id"])
     totals = by_account.with_columns(
         events,
         window_count=by_account.running_sum("step", whole_instant=True),

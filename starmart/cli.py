@@ -77,6 +77,11 @@ def _backfill_orders(spark: SparkSession, args: argparse.Namespace) -> None:
     daily_load.run_backfill(Sources(spark, args.source), Warehouse(spark, args.warehouse), args.clock)
 
 
+def _repair_keys(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take in late item versions and correct the order fact's dimension keys."""
+    daily_load.run_key_repair(Sources(spark, args.source), Warehouse(spark, args.warehouse), args.clock)
+
+
 def _payroll_build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the payroll mart."""
     years = range(args.years[0], args.years[1] + 1) if args.years else payroll_build.YEARS
@@ -123,6 +128,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("refresh-balances", _refresh_balances).add_argument("--clock", **clock)
     command("daily-load", _daily_load).add_argument("--clock", **clock)
     command("backfill-orders", _backfill_orders).add_argument("--clock", **clock)
+    command("repair-keys", _repair_keys).add_argument("--clock", **clock)
     command("land-orders", _land_orders)
 
     payroll = command("payroll-build", _payroll_build)

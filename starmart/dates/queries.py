@@ -1,17 +1,13 @@
 """Ready-made calendar jobs over a folder of source tables."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.dates.dimension import add_missing_days, days_between, days_of_years
+from starmart.dates.dimension import add_missing_days, days_of_years
 from starmart.sources.raw import Sources
 from starmart.sources.warehouse import Warehouse
 
 
-def dim_date_for_year(spark: SparkSession, source_dir: str, year: int = 2024) -> DataFrame:
-    """Store the first half of `year`, then complete it and add every year in which an order is dated."""
-    warehouse = Warehouse.scratch(spark)
-    stored = add_missing_days(warehouse, days_between(spark, date(year, 1, 1), date(year, 6, 30)))
-    in_use = stored.select("date_key").union(Sources(spark, source_dir)["order_lines"].select("order_date"))
-    return add_missing_days(warehouse, days_of_years(in_use, "date_key"))
+def dim_date_for_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar that a bank load needs to keep every month of the ledger in its fact."""
+    days = days_of_years(Sources(spark, source_dir)["ledger"], "transaction_date")
+    return add_missing_days(Warehouse.scratch(spark), days)

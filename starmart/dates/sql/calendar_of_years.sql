@@ -1,6 +1,5 @@
--- The calendar of 2024 and of every year with an order.
-WITH years AS (SELECT 2024 AS y UNION SELECT year(order_date) FROM order_lines WHERE order_date IS NOT NULL),
-days AS (
+-- The calendar rows of the years `y` in a relation `years`, which the including query supplies.
+WITH days AS (
     SELECT y, unnest(generate_series(make_date(y, 1, 1), make_date(y, 12, 31), INTERVAL 1 DAY))::DATE AS d FROM years
 )
 SELECT d AS date_key, day(d)::SMALLINT AS day,

@@ -9,8 +9,6 @@ from datetime import date, datetime, time
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_DAY = 86_400_000_000
-
 # The reporting periods and their lengths in months.
 PERIOD_MONTHS = {"month": 1, "quarter": 3, "half": 6, "year": 12}
 

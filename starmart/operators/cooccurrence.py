@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import join_groups
-from starmart.session import materialize
+from starmart.session import materialize, spread
 
 
 def frequent_pairs(contents: DataFrame, min_baskets: int, chunk_items: int = 64) -> DataFrame:
@@ -62,12 +62,11 @@ def _count_pairs(contents: DataFrame, chunk_items: int) -> DataFrame:
         .groupBy("basket", "chunks", F.expr("int(pmod(xxhash64(item), chunks)) AS chunk"))
         .agg(F.expr("collect_list(item) AS items"))
     )
-    # An explicit number of partitions keeps Spark from merging tiles that look small but expand below.
-    tasks = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = chunks.selectExpr("*", "explode(sequence(0, chunks - 1)) AS other").selectExpr(
+        "basket", "chunk", "items", "least(chunk, other) AS low", "greatest(chunk, other) AS high"
+    )
     tiles = (
-        chunks.selectExpr("*", "explode(sequence(0, chunks - 1)) AS other")
-        .selectExpr("basket", "chunk", "items", "least(chunk, other) AS low", "greatest(chunk, other) AS high")
-        .repartition(tasks, "basket", "low", "high")
+        spread(sides, "basket", "low", "high")
         .groupBy("basket", "low", "high")
         .agg(
             F.expr("first(items) FILTER (WHERE chunk = low) AS low_items"),

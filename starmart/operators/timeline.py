@@ -1,24 +1,25 @@
 """Windows over each key's rows in time order that stay balanced when one key holds much of the table.
 
 `Window.partitionBy(key)` sorts all rows of a key in one task. `Timeline` finds the busy keys in a sample and
-cuts their time axis into slices. The window runs within each slice, and one summary row per slice carries
-sums and neighbours across the cuts. Other keys are one slice and pay for nothing but the window's shuffle.
-The sample decides only how the work is divided, never the result. One instant of one key is never divided.
+range-partitions their rows into even slices, however the rows bunch up in time. The window runs within each
+slice, and one summary row per slice carries sums and neighbours across the cuts. All other keys go through a
+plain window. The sample decides only how the work is divided, never the result.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.time import MICROS_PER_DAY, epoch_micros
+from starmart.operators.joins import join_groups
+from starmart.session import materialize, spread
 
 # Session setting: the number of rows from which a key is sliced.
 BUSY_KEY_ROWS = "spark.starmart.busyKeyRows"
-_DEFAULT_BUSY_KEY_ROWS = 10_000
-_SAMPLED_ROWS_PER_BUSY_KEY = 50
-# Bounds what is collected and broadcast. A key that misses this list holds under 0.01% of the rows.
+_DEFAULT_BUSY_KEY_ROWS = 50_000
+_SAMPLED_ROWS_PER_BUSY_KEY = 100
+# Bounds what is collected. A key that misses this list holds under 0.01% of the rows.
 _MAX_BUSY_KEYS = 10_000
 
 
@@ -29,12 +30,13 @@ class Scan(NamedTuple):
     slice_summary: Column
     from_other_slices: Callable[[str], Column]
     combine: Callable[[Column, Column], Column] = F.coalesce
+    whole_instant: bool = False
 
 
 class Timeline:
-    """The order of rows by `time`, then `ties`, among those with the same `keys`. None of these may be null.
+    """The order of rows by `time`, then `ties`, among those with the same `keys`.
 
-    Use it like a window specification:
+    The time must not be null, and with the ties it must tell a key's rows apart. Use it like a window:
 
         by_account = Timeline(["account_id"], "booked_at", ties=["entry_id"])
         by_account.with_columns(entries, balance=by_account.running_sum("amount"))
@@ -42,14 +44,14 @@ class Timeline:
 
     def __init__(self, keys: Sequence[str], time: str, ties: Sequence[str] = ()):
         self._keys, self._time, self._order = list(keys), time, [time, *ties]
-        self._slice = Window.partitionBy(*keys, "_slice")
-        self._rows = self._slice.orderBy(*self._order)
+        self._slice_key = [*keys, "_slice"]
+        self._rows = Window.partitionBy(*self._slice_key).orderBy(*self._order)
         self._slices = Window.partitionBy(*keys).orderBy("_slice")
 
     def running_sum(self, value: str | Column, whole_instant: bool = False) -> Scan:
         """The sum through this row, or with `whole_instant` through the last row at this row's time."""
         if whole_instant:
-            frame = self._slice.orderBy(self._time).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+            frame = self._rows.orderBy(self._time).rangeBetween(Window.unboundedPreceding, Window.currentRow)
         else:
             frame = self._rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return Scan(
@@ -57,6 +59,7 @@ class Timeline:
             F.sum(value),
             lambda summary: F.sum(summary).over(self._slices.rowsBetween(Window.unboundedPreceding, -1)),
             lambda local, carried: F.coalesce(local + carried, local, carried),
+            whole_instant,
         )
 
     def previous(self, *columns: str) -> Scan:
@@ -78,48 +81,63 @@ class Timeline:
         )
 
     def with_columns(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        """`rows` with one new column per scan. This samples `rows` at once; the rest is lazy."""
-        within_slices = {name: scan.within_slice for name, scan in scans.items()}
-        sliced = self.sliced(rows)
+        """`rows` with one new column per scan. Finding and slicing the busy keys happens at once."""
+        quiet, sliced = self.divide(rows)
+        result = _within_slices(quiet.withColumn("_slice", F.lit(0)), scans).drop("_slice")
         if sliced is None:
-            return rows.withColumn("_slice", F.lit(0)).withColumns(within_slices).drop("_slice")
-
-        slice_key = [*self._keys, "_slice"]
-        carried = (
-            sliced.where("_is_busy")
-            .groupBy(*slice_key)
-            .agg(*(scan.slice_summary.alias(name) for name, scan in scans.items()))
-            .select(*slice_key, *(s.from_other_slices(name).alias(f"_carried_{name}") for name, s in scans.items()))
-        )
-        whole = {name: scan.combine(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()}
-        joined = sliced.withColumns(within_slices).join(carried, slice_key, "left")
-        return joined.withColumns(whole).selectExpr(*rows.columns, *scans)
-
-    def sliced(self, rows: DataFrame) -> DataFrame | None:
-        """`rows` with their `_slice` and whether their key `_is_busy`; None if no key is.
-
-        A key with n rows gets about sqrt(n) slices, which keeps both a slice and the list of its summaries
-        near sqrt(n) rows. No slice is wider than a day, so a stray far-off time cannot undo the split.
-        """
-        spark = rows.sparkSession
-        busy_rows = int(spark.conf.get(BUSY_KEY_ROWS, str(_DEFAULT_BUSY_KEY_ROWS)))
+            return result
+        return result.union(self._across_slices(sliced, scans).selectExpr(*result.columns))
+
+    def divide(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the quiet keys, and those of the busy keys, if there are any, with their `_slice`."""
+        busy_rows = int(rows.sparkSession.conf.get(BUSY_KEY_ROWS, str(_DEFAULT_BUSY_KEY_ROWS)))
         one_in = max(1, busy_rows // _SAMPLED_ROWS_PER_BUSY_KEY)
-        keyed = rows.withColumn("_key", F.xxhash64(*self._keys))
-        micros = epoch_micros(self._time)
-        busy = (
+        key_hash = f"xxhash64({', '.join(self._keys)})"
+        busy_keys = (
             # Spark can push a sample by hash below a de-duplication, down to the scan.
-            keyed.where(f"xxhash64({', '.join(self._keys + self._order)}) % {one_in} = 0")
-            .groupBy("_key")
-            .agg(F.expr(f"count(*) * {one_in} AS _rows"), (F.max(micros) - F.min(micros)).alias("_span"))
-            .where(f"_rows >= {busy_rows}")
-            .orderBy(F.desc("_rows"))
-            .selectExpr("_key", f"least(bigint(_span / sqrt(_rows)) + 1, {MICROS_PER_DAY})")
+            rows.where(f"xxhash64({', '.join(self._keys + self._order)}) % {one_in} = 0")
+            .groupBy(F.expr(key_hash))
+            .count()
+            .where(f"count * {one_in} >= {busy_rows}")
+            .orderBy(F.desc("count"))
             .take(_MAX_BUSY_KEYS)
         )
-        if not busy:
-            return None
-        widths = spark.sql(f"VALUES {', '.join(f'({key}L, {width}L)' for key, width in busy)} AS busy(_key, _width)")
-        is_busy = F.isnotnull("_width")
-        number = F.when(is_busy, F.call_function("div", micros, "_width")).otherwise(0)
-        marked = keyed.join(F.broadcast(widths), "_key", "left").withColumns({"_is_busy": is_busy, "_slice": number})
-        return marked.drop("_key", "_width")
+        if not busy_keys:
+            return rows, None
+        is_busy = f"{key_hash} IN ({', '.join(f'{key}L' for key, _ in busy_keys)})"
+        ranges = rows.where(is_busy).repartitionByRange(*self._keys, *self._order)
+        # Range bounds come from a sample, so the slices must be fixed before they are read more than once.
+        return rows.where(f"NOT {is_busy}"), materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+
+    def _across_slices(self, sliced: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
+        """Each table that is broadcast here has at most one row per busy key plus one per partition."""
+        summaries = (scan.slice_summary.alias(name) for name, scan in scans.items())
+        carries = (scan.from_other_slices(name).alias(f"_carried_{name}") for name, scan in scans.items())
+        slices = F.broadcast(
+            sliced.groupBy(*self._slice_key)
+            .agg(F.min(self._time).alias("_begins"), *summaries)
+            .select(*self._slice_key, "_begins", *carries)
+        )
+        combined = {name: scan.combine(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()}
+        local = _within_slices(spread(sliced, *self._slice_key), scans)
+        result = join_groups(local, slices, self._slice_key).withColumns(combined)
+
+        shared = [name for name, scan in scans.items() if scan.whole_instant]
+        if not shared:
+            return result
+        # A cut can fall inside an instant. Its rows then all take their value from the last slice that it reaches.
+        instant = [*self._keys, self._time]
+        finals = (
+            join_groups(sliced, slices, self._slice_key)
+            .where(f"{self._time} = _begins")
+            .groupBy(*instant, "_slice", *(f"_carried_{name}" for name in shared))
+            .agg(*(scans[name].slice_summary.alias(name) for name in shared))
+            .groupBy(*instant)
+            .agg(*(F.max_by(combined[name], "_slice").alias(f"_final_{name}") for name in shared))
+        )
+        with_finals = join_groups(result, F.broadcast(finals), instant, "left")
+        return with_finals.withColumns({name: F.coalesce(f"_final_{name}", name) for name in shared})
+
+
+def _within_slices(rows: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
+    return rows.withColumns({name: scan.within_slice for name, scan in scans.items()})

@@ -66,15 +66,19 @@ def load_orders(warehouse: Warehouse, feed: DataFrame, run: Run) -> RowCounts:
     """
     fact = warehouse.table(FACT_ORDER)
     staged = stage_orders(warehouse, feed, run.previous_cutoff, run.cutoff)
-    lines = run.stamp(with_dimension_keys(warehouse, staged, run.previous_cutoff))
     # A line without a change time is in no run's window, so its arrival decides which run quarantines it.
     timeless = F.isnull("last_modified_when") & run.covers("received_at")
     rejects = run.stamp(unidentified(feed.where(run.covers("last_modified_when") | timeless)))
+
+    def replace_orders() -> None:
+        lines = run.stamp(with_dimension_keys(warehouse, staged, run.previous_cutoff))
+        fact.merge(staged.select("order_id").distinct(), ["order_id"], lambda stored: lines)
+
     staged_rows, *_ = run_together(
         warehouse.spark,
         staged.count,
+        replace_orders,
         lambda: add_missing_days(warehouse, days_of_years(staged, "order_date")),
-        lambda: fact.merge(staged.select("order_id").distinct(), ["order_id"], lambda stored: lines),
         lambda: warehouse.quarantine(FACT_ORDER).append(rejects, batch=run.lineage_key),
     )
     return RowCounts(staged_rows, fact.read().count())
@@ -109,3 +113,24 @@ def backfill(fact: Table, feed: DataFrame, finish: Callable[[DataFrame], DataFra
         lines = feed.join(repairs.select("order_id", "new_modified_when").toDF(*REVISION), REVISION, "left_semi")
         fact.merge(repairs.select("order_id"), ["order_id"], lambda stored: finish(with_totals(lines)))
     return repairs
+
+
+def repair_keys(warehouse: Warehouse, run: Run) -> RowCounts:
+    """Look up every stored line's keys again, and rewrite the orders in which one has changed.
+
+    A member that was unknown when a line was loaded may be known now, and a late item version may have taken
+    over part of another's period.
+    """
+    fact = warehouse.table(FACT_ORDER)
+    roles = ["stock_item", *_ROLES]
+    keys = [f"{role}_key" for role in roles]
+    stored = fact.read().select(*REVISION, *(f"{role}_id" for role in roles), F.array(*keys).alias("stored_keys"))
+    changed = with_dimension_keys(warehouse, stored).where(F.array(*keys) != F.col("stored_keys"))
+    stale = materialize(changed.select("order_id").distinct())
+    if not stale.isEmpty():
+        fact.merge(
+            changes=stale,
+            on=["order_id"],
+            rewrite=lambda lines: run.stamp(with_dimension_keys(warehouse, lines.drop(*keys, "lineage_key"))),
+        )
+    return run.count_rows(fact.read())

@@ -45,7 +45,7 @@ def salesperson_rollup(lines: DataFrame, people: DataFrame) -> DataFrame:
     by_order = (
         current_lines(lines)
         .selectExpr("*", "year(order_date) AS order_year", "quarter(order_date) AS order_quarter")
-        .groupBy(*group, "order_id", "last_modified_when", "customer_id")
+        .groupBy(*group, "order_id", "customer_id")
         .agg(
             F.expr(f"nvl(sum({LINE_VALUE}), 0) AS total_excluding_tax"),
             F.coalesce(F.sum(percent_of(LINE_VALUE, "tax_rate")), F.lit(0)).alias("tax_amount"),

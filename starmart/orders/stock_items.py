@@ -44,3 +44,9 @@ def load_stock_items(warehouse: Warehouse, feed: DataFrame, run: Run) -> RowCoun
         lambda: warehouse.quarantine(DIM_STOCK_ITEM).append(rejected(checked), batch=run.lineage_key),
     )
     return RowCounts(staged_rows, dimension.read().count())
+
+
+def add_late_versions(warehouse: Warehouse, feed: DataFrame, loaded_through: datetime, run: Run) -> None:
+    """Merge the sound versions that began by the dimension's cutoff but reached the feed only after their load."""
+    due = check_schema(feed.where(in_window("valid_from", None, loaded_through)), STOCK_ITEM_STAGING.declared)
+    merge_versions(warehouse.table(DIM_STOCK_ITEM), run.stamp(distinct_versions(accepted(due))), "stock_item_id")

@@ -18,11 +18,16 @@ def staff(people: DataFrame) -> DataFrame:
     return people.where(f"person_id > {SYSTEM_USER_ID}")
 
 
-def split_names(people: DataFrame) -> DataFrame:
-    """Split `full_name` at its first space. A name without one is all last name."""
+def split_names(people: DataFrame, keep_space: bool = False) -> DataFrame:
+    """Split `full_name` at its first space. A name without one is all last name.
+
+    With `keep_space` the first name ends in that space, as it does in legacy employee tables.
+    """
     space = "locate(' ', full_name)"
     return people.selectExpr(
-        "*", f"left(full_name, {space} - 1) AS first_name", f"rtrim(substring(full_name, {space} + 1)) AS last_name"
+        "*",
+        f"left(full_name, {space} - {0 if keep_space else 1}) AS first_name",
+        f"rtrim(substring(full_name, {space} + 1)) AS last_name",
     )
 
 

@@ -1,16 +1,14 @@
-"""The order mart's daily load, and the backfill of what arrived too late for it."""
+"""The order mart's daily load, and the two repairs for what arrived too late for it."""
 
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import functions as F
-
 from starmart.dates.dimension import add_missing_days, days_between
 from starmart.functions.time import in_window
 from starmart.operators.joins import join_groups
 from starmart.orders.cutoffs import cutoff_for
-from starmart.orders.fact import backfill, load_orders, register_members, with_dimension_keys
-from starmart.orders.stock_items import load_stock_items
+from starmart.orders.fact import backfill, load_orders, register_members, repair_keys, with_dimension_keys
+from starmart.orders.stock_items import add_late_versions, load_stock_items
 from starmart.orders.tables import FACT_ORDER
 from starmart.session import run_together
 from starmart.sources.raw import Sources
@@ -21,6 +19,7 @@ from starmart.sources.warehouse import Warehouse
 STOCK_ITEM = "StockItem"
 ORDER = "Order"
 ORDER_BACKFILL = "OrderBackfill"
+KEY_REPAIR = "KeyRepair"
 
 
 def run_daily_load(sources: Sources, warehouse: Warehouse, clock: datetime) -> None:
@@ -67,7 +66,25 @@ def run_backfill(sources: Sources, warehouse: Warehouse, clock: datetime) -> Non
         arrivals = due.where(run.covers("received_at")).select("order_id").distinct()
         candidates = join_groups(due, arrivals, ["order_id"], "left_semi")
         fact = warehouse.table(FACT_ORDER)
-        repairs = backfill(fact, candidates, finish=lambda lines: run.stamp(with_dimension_keys(warehouse, lines)))
-        return RowCounts(repairs.agg(F.sum("new_lines")).first()[0] or 0, fact.read().count())
+        backfill(fact, candidates, finish=lambda lines: run.stamp(with_dimension_keys(warehouse, lines)))
+        return run.count_rows(fact.read())
 
     log.run(ORDER_BACKFILL, cutoff_for(clock), repair)
+
+
+def run_key_repair(sources: Sources, warehouse: Warehouse, clock: datetime) -> None:
+    """Take in late item versions, and point the order lines at the dimension members that came after them.
+
+    The item feed does not say when a version arrived, so this reads all of it and all of the fact's keys. Run
+    it now and then rather than daily.
+    """
+    log = RunLog(warehouse)
+    loaded_through = log.last_cutoff(STOCK_ITEM)
+    if loaded_through is None:
+        return
+
+    def repair(run: Run) -> RowCounts:
+        add_late_versions(warehouse, sources["stock_item_versions"], loaded_through, run)
+        return repair_keys(warehouse, run)
+
+    log.run(KEY_REPAIR, cutoff_for(clock), repair)

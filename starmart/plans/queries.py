@@ -16,9 +16,11 @@ from starmart.orders.stock_items import load_stock_items, with_photo_size
 from starmart.orders.tables import DIM_STOCK_ITEM, FACT_ORDER
 from starmart.plans.bank_load import load_bank, load_dimensions, load_summary, quarantine_summary, refresh_balances
 from starmart.plans.daily_load import (
+    KEY_REPAIR,
     ORDER,
     STOCK_ITEM,
     run_daily_load,
+    run_key_repair,
     update_dimensions,
     update_orders,
     update_stock_items,
@@ -141,6 +143,24 @@ def daily_load_restart(
     )
 
 
+def order_key_repair(
+    spark: SparkSession,
+    source_dir: str,
+    dimensions_through: datetime = datetime(2024, 1, 1),
+    cutoff: datetime = datetime(2025, 1, 1),
+) -> DataFrame:
+    """The order lines that a key repair rewrites after they were loaded while the item dimension lagged behind."""
+    sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
+    update_dimensions(sources, warehouse, dimensions_through + ALLOWANCE)
+    update_orders(sources, warehouse, cutoff)
+    update_stock_items(sources, warehouse, cutoff)
+    run_key_repair(sources, warehouse, cutoff + ALLOWANCE)
+
+    fact = warehouse.table(FACT_ORDER).read()
+    repair = RunLog(warehouse).entries().where(F.col("table_name") == KEY_REPAIR)
+    return fact.join(repair, "lineage_key", "left_semi").drop("lineage_key")
+
+
 def payroll_mart_build(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
     """The salary table after a build of the payroll mart."""
     return build_payroll(Sources(spark, source_dir), Warehouse.scratch(spark), seed)

@@ -62,6 +62,14 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash `rows` over all shuffle partitions, for work that is heavy although its input is few bytes.
+
+    Adaptive execution goes by bytes and would otherwise merge such partitions into a few tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at the same time, so that small ones do not leave the cluster idle.
 

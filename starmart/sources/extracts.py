@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StructType, TimestampNTZType
 
 from starmart.operators.conform import Rule, accepted, rejected, schema_rules, with_reasons
-from starmart.session import run_together
+from starmart.session import materialize, run_together
 from starmart.sources.warehouse import TableSpec, Warehouse
 
 _FORMAT = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -44,7 +44,7 @@ def read_extract(spark: SparkSession, folder: str, declared: StructType) -> Data
 
 def land_extract(warehouse: Warehouse, spec: TableSpec, folder: str) -> DataFrame:
     """Replace a staging table with the records that fit it, and its quarantine with the rest."""
-    records = read_extract(warehouse.spark, folder, spec.declared)
+    records = materialize(read_extract(warehouse.spark, folder, spec.declared))
     landed, _ = run_together(
         warehouse.spark,
         lambda: warehouse.table(spec).replace(accepted(records)),

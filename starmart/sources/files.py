@@ -14,10 +14,14 @@ class Folder:
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self, pattern: str = "*") -> list[str]:
+    def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
-        found = self._files.globStatus(self._child(pattern)) or []
-        return sorted(status.getPath().getName() for status in found)
+        return [status.getPath().getName() for status in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of `names`, without fetching the others."""
+        found = self._matches(pattern)
+        return found[-1].getPath().getName() if found else None
 
     def read(self, name: str) -> str:
         stream = self._files.open(self._child(name))
@@ -38,5 +42,8 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._child(pattern)) or []
+
     def _child(self, name: str):
         return self._path_class(self._path, name)

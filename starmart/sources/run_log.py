@@ -17,6 +17,13 @@ RUN_LOG = TableSpec(
 )
 
 
+class RowCounts(NamedTuple):
+    """The rows that a load merged, and the rows of its table afterwards."""
+
+    staged_rows: int
+    table_rows: int
+
+
 class Run(NamedTuple):
     """One load of one table. It takes the changes in `(previous_cutoff, cutoff]`."""
 
@@ -33,46 +40,59 @@ class Run(NamedTuple):
         """Add the `lineage_key` that leads from a stored row back to this run's log entry."""
         return rows.selectExpr("*", f"{self.lineage_key}L AS lineage_key")
 
-
-class RowCounts(NamedTuple):
-    """The rows that a load merged, and the rows of its table afterwards."""
-
-    staged_rows: int
-    table_rows: int
+    def count_rows(self, stored: DataFrame) -> RowCounts:
+        """Count the rows that bear this run's stamp, from whichever of its attempts, and all rows."""
+        return RowCounts(*stored.selectExpr(f"count_if(lineage_key = {self.lineage_key})", "count(*)").first())
 
 
 class RunLog:
-    """A load is logged only after its table is published, so one that stops is simply taken up again."""
+    """A load is logged only after its table is published, so one that stops is simply taken up again.
+
+    The log notes each table's latest cutoff and key along with its entries, so starting a run scans nothing.
+    """
 
     def __init__(self, warehouse: Warehouse):
-        self._table = warehouse.table(RUN_LOG)
+        self._warehouse = warehouse
 
     def entries(self) -> DataFrame:
-        return self._table.read()
+        """One row per completed load."""
+        return self._warehouse.table(RUN_LOG).read()
 
     def last_cutoff(self, table_name: str) -> datetime | None:
         """The cutoff of the table's latest completed load; None before its first."""
-        noted = self._table.notes.get("cutoffs", {}).get(table_name)
+        noted = self._warehouse.table(RUN_LOG).notes.get("cutoffs", {}).get(table_name)
         return noted and datetime.fromisoformat(noted)
 
     def begin(self, table_name: str, cutoff: datetime) -> Run | None:
-        """The table's next run, or None if it has already been loaded through `cutoff`."""
+        """The table's next run, or None if it has already been loaded through `cutoff`.
+
+        A run that stopped may have stamped rows already, so its key stays reserved for the table's next attempt.
+        """
         previous = self.last_cutoff(table_name)
         if previous is not None and cutoff <= previous:
             return None
-        return Run(self._table.notes.get("lineage_key", 0) + 1, table_name, previous, cutoff)
+        log = self._warehouse.table(RUN_LOG)
+        reserved = log.notes.get("reserved_keys", {})
+        if table_name not in reserved:
+            key = log.notes.get("highest_key", 0) + 1
+            log.note(highest_key=key, reserved_keys=reserved | {table_name: key})
+        return Run(log.notes["reserved_keys"][table_name], table_name, previous, cutoff)
 
     def complete(self, run: Run, counts: RowCounts) -> None:
-        """Add the run's entry. The latest key and cutoffs are noted with it, so `begin` need not scan the log."""
-        entry = self._table.spark.range(1, numPartitions=1).select(
+        """Add the run's entry, which makes its cutoff the table's last."""
+        entry = self._warehouse.spark.range(1, numPartitions=1).select(
             F.lit(run.lineage_key),
             F.lit(run.table_name),
             wall_clock(run.previous_cutoff),
             wall_clock(run.cutoff),
             *map(F.lit, counts),
         )
-        cutoffs = self._table.notes.get("cutoffs", {}) | {run.table_name: run.cutoff.isoformat()}
-        self._table.append(entry.toDF(*RUN_LOG.schema.names), lineage_key=run.lineage_key, cutoffs=cutoffs)
+        log = self._warehouse.table(RUN_LOG)
+        log.append(
+            entry.toDF(*RUN_LOG.schema.names),
+            cutoffs=log.notes.get("cutoffs", {}) | {run.table_name: run.cutoff.isoformat()},
+            reserved_keys={name: key for name, key in log.notes["reserved_keys"].items() if name != run.table_name},
+        )
 
     def run(self, table_name: str, cutoff: datetime, load: Callable[[Run], RowCounts]) -> None:
         """Bring one table up to `cutoff` and log it; do nothing if it is there already."""

@@ -67,8 +67,8 @@ class Table:
         self.spec = spec
         self.location = f"{root}/{spec.path}"
         self._published = Folder(spark, f"{self.location}/_published")
-        versions = self._published.names("*.json")
-        current = json.loads(self._published.read(versions[-1])) if versions else {}
+        latest = self._published.last_name("*.json")
+        current = json.loads(self._published.read(latest)) if latest else {}
         self._version: int = current.get("version", 0)
         self._paths: list[str] = current.get("paths", [])
         self.notes: dict = current.get("notes", {})
@@ -89,6 +89,10 @@ class Table:
         self._publish([self._write(rows)], notes, audit)
         return self.read()
 
+    def note(self, **notes) -> None:
+        """Publish notes without changing any row."""
+        self._publish(self._paths, self.notes | notes)
+
     def clear(self, **notes) -> None:
         """Empty the table but keep its notes."""
         self._publish([], self.notes | notes)
@@ -129,10 +133,14 @@ class Table:
         self._publish([*sorted(files - touched), written], self.notes | notes | {"batch": batch})
 
     def compact(self) -> None:
-        """Rewrite the small files of many appends into few. The last write stays apart, so it can be repeated."""
-        if len(self._paths) > 2:
-            *settled, last = self._paths
-            self._publish([self._write(self._scan(settled).hint("rebalance")), last], self.notes)
+        """Gather the appends since the last compaction into few files.
+
+        The last write stays apart, so that its batch can still be repeated.
+        """
+        done = self.notes.get("compactions", 0)
+        if len(appended := self._paths[done:-1]) > 1:
+            gathered = self._write(self._scan(appended).hint("rebalance"))
+            self._publish([*self._paths[:done], gathered, self._paths[-1]], self.notes | {"compactions": done + 1})
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed writes, which may be removed once no reader or load is using them."""

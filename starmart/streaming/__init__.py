@@ -3,4 +3,6 @@
 Postings and revisions come up to months late and none may be dropped, so there is no watermark that would let
 Spark forget anything. The jobs therefore hold no streaming state: what they must remember is in the warehouse
 tables, into which every micro-batch is merged exactly once.
+
+Lookups such as the accounts are taken as they are when a stream starts; restart it to let it see new ones.
 """

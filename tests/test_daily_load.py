@@ -10,7 +10,7 @@ from starmart.orders.revisions import with_totals
 from starmart.orders.tables import DIM_STOCK_ITEM, FACT_ORDER
 from starmart.plans.daily_load import ORDER, STOCK_ITEM, run_daily_load
 from starmart.sources.raw import Sources
-from starmart.sources.run_log import RunLog
+from starmart.sources.run_log import RowCounts, RunLog
 from tests.support import at, frame, rows_of, write_sources
 
 PHOTO = bytes(range(256))
@@ -38,6 +38,17 @@ PEOPLE = [(30, "Ana Lee"), (20, "Bo Ek")]
 FEBRUARY, MARCH = at("2020-02-01 00:05"), at("2020-03-01 00:05")
 
 
+@pytest.fixture
+def command(warehouse, tmp_path):
+    """Runs a job from the command line, on the source tables as they are at its clock time."""
+
+    def run(name: str, clock: str, **tables: list) -> None:
+        source = write_sources(tmp_path / clock, **tables)
+        main([name, "--source", source, "--warehouse", warehouse.root, "--clock", clock])
+
+    return run
+
+
 def test_the_cutoff_is_five_minutes_before_the_clock_in_whole_seconds():
     assert cutoff_for(at("2021-01-01 00:03:10.987")) == at("2020-12-31 23:58:10")
     assert cutoff_for(at("2021-01-01 02:05:00+02:00")) == at("2021-01-01")
@@ -55,6 +66,18 @@ def test_totals_are_rounded_once_and_overflow_to_null(spark):
     assert totals.collect() == lines
 
 
+def test_a_stopped_run_keeps_its_lineage_key_while_other_tables_load(warehouse):
+    log = RunLog(warehouse)
+    log.begin(STOCK_ITEM, FEBRUARY)
+    for table, cutoff in [(ORDER, FEBRUARY), (STOCK_ITEM, MARCH), (STOCK_ITEM, FEBRUARY), (ORDER, MARCH)]:
+        log.run(table, cutoff, lambda run: RowCounts(0, 0))
+    assert rows_of(log.entries().drop("staged_rows", "table_rows")) == [
+        (1, STOCK_ITEM, None, MARCH),
+        (2, ORDER, None, FEBRUARY),
+        (3, ORDER, FEBRUARY, MARCH),
+    ]
+
+
 def test_loads_that_die_before_their_log_entry_lose_and_double_nothing(spark, warehouse, tmp_path, monkeypatch):
     lines = [
         line(1, "2019-12-30"),
@@ -113,18 +136,14 @@ def test_loads_that_die_before_their_log_entry_lose_and_double_nothing(spark, wa
     assert rows_of(warehouse.table(DIM_DATE).read().groupBy("year").count()) == [(2019, 365), (2020, 366)]
 
 
-def test_a_backfill_takes_late_revisions_but_never_older_ones(warehouse, tmp_path):
+def test_a_backfill_takes_late_revisions_but_never_older_ones(warehouse, command):
     in_time = [line(1, "2020-01-05"), line(2, "2020-02-25"), line(3, "2020-01-05")]
     changes = {1: "2020-02-12", 2: "2020-01-05", 3: "2020-01-05", 4: "2020-01-05", 5: "2020-03-02"}
     late = [line(order, changed, received="2020-03-02") for order, changed in changes.items()]
 
-    def run(command: str, clock: str, lines: list[dict]) -> None:
-        source = write_sources(tmp_path / clock, order_lines=lines, stock_item_versions=VERSIONS)
-        main([command, "--source", source, "--warehouse", warehouse.root, "--clock", clock])
-
-    run("daily-load", "2020-03-01", in_time)
-    run("backfill-orders", "2020-03-03", in_time + late)
-    run("backfill-orders", "2020-03-04", in_time + late)
+    command("daily-load", "2020-03-01", order_lines=in_time, stock_item_versions=VERSIONS)
+    command("backfill-orders", "2020-03-03", order_lines=in_time + late)
+    command("backfill-orders", "2020-03-04", order_lines=in_time + late)
     assert rows_of(warehouse.table(FACT_ORDER).read(), "order_id", "stock_item_key", "lineage_key") == [
         (1, 2, 3),
         (2, 3, 2),
@@ -132,3 +151,23 @@ def test_a_backfill_takes_late_revisions_but_never_older_ones(warehouse, tmp_pat
         (4, 1, 3),
     ]
     assert rows_of(RunLog(warehouse).entries(), "lineage_key", "staged_rows")[2:] == [(3, 4), (4, 0)]
+
+
+def test_a_key_repair_follows_late_versions_and_late_members(warehouse, command):
+    lines = [line(1, "2020-01-05"), line(2, "2020-02-12"), line(3, "2020-02-25") | {"picker_id": 5}]
+    everyone = [*PEOPLE, (5, "Cy Ek")]
+    command("daily-load", "2020-03-01", order_lines=lines, stock_item_versions=VERSIONS[::3], people=PEOPLE)
+    command("daily-load", "2020-03-02", order_lines=lines, stock_item_versions=VERSIONS, people=everyone)
+    command("repair-keys", "2020-03-03", stock_item_versions=VERSIONS)
+    command("repair-keys", "2020-03-04", stock_item_versions=VERSIONS)
+    assert rows_of(warehouse.table(DIM_STOCK_ITEM).read(), "stock_item_key", "valid_from", "valid_to") == [
+        (1, at("2020-01-01"), at("2020-02-10")),
+        (2, at("2020-02-20"), None),
+        (3, at("2020-02-10"), at("2020-02-20")),
+    ]
+    assert rows_of(warehouse.table(FACT_ORDER).read(), "order_id", "stock_item_key", "picker_key", "lineage_key") == [
+        (1, 1, 0, 2),
+        (2, 3, 0, 5),
+        (3, 2, 3, 5),
+    ]
+    assert rows_of(RunLog(warehouse).entries(), "lineage_key", "staged_rows")[2:] == [(3, 0), (4, 0), (5, 2), (6, 0)]

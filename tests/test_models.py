@@ -99,6 +99,13 @@ def test_the_forecast_ignores_what_happened_later(spark, odd_dir):
     assert_same_table(blind.drop_columns("actual_count"), forecast.drop_columns("actual_count"))
 
 
+def test_a_freak_day_barely_moves_the_forecast(spark):
+    visits = [at("2024-01-01") + timedelta(n) for n in range(210)] * 10 + [at("2024-07-01")] * 20_000
+    ledger = frame(spark, "ledger", [(n, 1, day, Decimal(-1), 1) for n, day in enumerate(visits)])
+    week = forecast_withdrawals(ledger, ledger.select("location_id"), date(2024, 7, 29), 7).collect()
+    assert [row.forecast for row in week] == pytest.approx([10] * 7, rel=0.2)
+
+
 def test_the_forecast_learns_each_atms_own_busy_day(spark):
     busy_weekdays = {1: 4, 2: 0}
     visits = [

@@ -23,6 +23,7 @@ def test_names_split_at_their_first_space(spark):
         ("", "Ana"),
         (None, None),
     ]
+    assert [row.first_name for row in split_names(names, keep_space=True).collect()] == ["Ana ", "Ana ", "", " ", None]
 
 
 def test_one_employees_year(spark):

@@ -32,6 +32,7 @@ def interrupted(spark, odd_dir, warehouse, tmp_path, monkeypatch):
 
     def mortal_writer(stream, into, job, load):
         def load_and_die_once(rows, batch):
+            assert rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
             load(rows, batch)
             if batch == 1 and not deaths:
                 deaths.append(batch)

@@ -13,16 +13,16 @@ from tests.support import at, frame, rows_of
 
 
 def events(spark, count: int, seconds_apart: str):
-    """A third of the events belong to key 0. Their times start just before 1970."""
+    """A third of the events have a null key. Their times start just before 1970."""
     return spark.range(count).selectExpr(
         "id",
-        f"if(id % 3 = 0, 0, id % {count // 2}) AS key",
+        f"if(id % 3 = 0, null, id % {count // 2}) AS key",
         f"timestamp_ntz '1969-12-31 23:00:00' + make_dt_interval(0, 0, 0, {seconds_apart}) AS time",
         "if(id < 100 OR id % 5 = 0, null, id % 11 - 4) AS value",
     )
 
 
-@pytest.mark.parametrize("seconds_apart", ["id div 9 * 600", "0", "if(id = 3, 99999999999, id)"])
+@pytest.mark.parametrize("seconds_apart", ["id div 9 * 600", "id div 200", "0", "if(id = 3, 99999999999, id)"])
 def test_sliced_scans_equal_plain_windows(strained, seconds_apart):
     rows = events(strained, 400, seconds_apart)
     line = Timeline(["key"], "time", ties=["id"])
@@ -40,18 +40,23 @@ def test_sliced_scans_equal_plain_windows(strained, seconds_apart):
         "before": F.lag(F.struct("id", "value")).over(in_order),
         "beyond": F.lead(F.struct("value")).over(in_order),
     })
-    assert line.sliced(rows) is not None
+    assert line.divide(rows)[1].select("_slice").distinct().count() == 3
     assert sorted(actual.collect()) == sorted(expected.collect())
 
 
-@pytest.mark.parametrize("seconds_apart", ["id * 300", "id / 10000"], ids=["over years", "within a minute"])
-def test_a_key_with_a_third_of_the_rows_is_cut_into_small_slices(spark, seconds_apart):
-    sliced = Timeline(["key"], "time", ties=["id"]).sliced(events(spark, 300_000, seconds_apart))
-    assert sliced.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < 500
+@pytest.mark.parametrize("seconds_apart", ["id * 300", "0"], ids=["over years", "at one instant"])
+def test_a_key_with_a_third_of_the_rows_is_cut_into_even_slices(spark, seconds_apart):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "50")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    quiet, sliced = Timeline(["key"], "time", ties=["id"]).divide(events(session, 300_000, seconds_apart))
+    sizes = [row["count"] for row in sliced.groupBy("_slice").count().collect()]
+    assert (quiet.count(), sum(sizes), len(sizes)) == (200_000, 100_000, 50)
+    assert max(sizes) < 1.5 * 2000
 
 
 def test_nothing_is_sliced_without_a_busy_key(spark):
-    assert Timeline(["key"], "time").sliced(events(spark, 3000, "id")) is None
+    assert Timeline(["key"], "time").divide(events(spark, 3000, "id"))[1] is None
 
 
 def test_idle_periods_carry_balances_and_zero_flows(spark):

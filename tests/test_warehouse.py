@@ -72,7 +72,13 @@ def test_compaction_keeps_the_rows_and_the_last_batch_repeatable(warehouse, pric
     table.compact()
     table.append(prices((3, 1)), 3)
     assert stored(warehouse) == [(n, 1) for n in range(4)]
-    assert len(table.read().inputFiles()) == 2
+    gathered, _ = sorted(table.read().inputFiles())
+
+    for batch in (4, 5):
+        table.append(prices((batch, 1)), batch)
+    table.compact()
+    assert stored(warehouse) == [(n, 1) for n in range(6)]
+    assert len(table.read().inputFiles()) == 3 and gathered in table.read().inputFiles()
 
 
 def test_a_copy_without_the_unused_folders_is_a_whole_warehouse(warehouse, prices, tmp_path):
