@@ -41,7 +41,7 @@ def add_ledger_accounts(warehouse: Warehouse, postings: DataFrame, accounts: Dat
         "is_known IS NULL AS is_inferred",
         f"{batch} AS added_in_batch",
     )
-    return append_new_members(warehouse.table(DIM_LEDGER_ACCOUNT), members, "account_id")
+    return append_new_members(warehouse.table(DIM_LEDGER_ACCOUNT), members)
 
 
 def with_city(persons: DataFrame, cities: DataFrame, how: str) -> DataFrame:

@@ -37,8 +37,8 @@ def load_fact(warehouse: Warehouse, snapshot: DataFrame, accounts: DataFrame) ->
     # Months outside the calendar are dropped only now, after they have counted towards later balances.
     in_calendar = snapshot.join(warehouse.table(DIM_DATE).read(), "date_key", "left_semi")
     rows = in_calendar.join(_account_keys(warehouse, accounts), "account_id")
-    audit = partial(audit_fact, warehouse)
-    return full_load(warehouse, FACT_ACCOUNT_MONTHLY, rows, ["account_id", "date_key"], audit=audit)
+    audits = [partial(audit_fact, warehouse)]
+    return full_load(warehouse, FACT_ACCOUNT_MONTHLY, rows, ["account_id", "date_key"], audits=audits)
 
 
 def audit_fact(warehouse: Warehouse, fact: DataFrame) -> None:

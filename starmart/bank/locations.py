@@ -13,6 +13,7 @@ def atm_locations(locations: DataFrame, location_types: DataFrame) -> DataFrame:
 
 
 def atms_in(sources: Sources) -> DataFrame:
+    """`atm_locations` of a source folder."""
     return atm_locations(sources["bank_locations"], sources["location_types"])
 
 

@@ -7,6 +7,7 @@ DIM_CURRENCY = TableSpec(
     """currency_key bigint NOT NULL, currency_id bigint NOT NULL, code varchar(100), name varchar(100),
     short_name varchar(20), country_name varchar(100)""",
     surrogate_key="currency_key",
+    business_key=("currency_id",),
 )
 
 DIM_CUSTOMER = TableSpec(
@@ -16,6 +17,7 @@ DIM_CUSTOMER = TableSpec(
     region_name varchar(100), phone_number varchar(200), is_active boolean NOT NULL,
     city_name varchar(50) NOT NULL, region varchar(50) NOT NULL, population int""",
     surrogate_key="customer_key",
+    business_key=("customer_id",),
 )
 
 DIM_EMPLOYEE = TableSpec(
@@ -25,6 +27,7 @@ DIM_EMPLOYEE = TableSpec(
     marital_status varchar(1), gender varchar(1), hire_date date, city_name varchar(50) NOT NULL,
     region varchar(50) NOT NULL, population int""",
     surrogate_key="employee_key",
+    business_key=("employee_id",),
 )
 
 DIM_ACCOUNT = TableSpec(
@@ -32,6 +35,7 @@ DIM_ACCOUNT = TableSpec(
     """account_key bigint NOT NULL, account_id bigint NOT NULL, account_number varchar(20),
     allowed_overdraft decimal(18,2)""",
     surrogate_key="account_key",
+    business_key=("account_id",),
 )
 
 # The accounts that the ledger has used, whether or not the account master knows them yet.
@@ -40,6 +44,7 @@ DIM_LEDGER_ACCOUNT = TableSpec(
     """account_key bigint NOT NULL, account_id bigint NOT NULL, account_number string,
     allowed_overdraft decimal(18,2), is_inferred boolean NOT NULL, added_in_batch int NOT NULL""",
     surrogate_key="account_key",
+    business_key=("account_id",),
 )
 
 FACT_ACCOUNT_MONTHLY = TableSpec(
@@ -51,6 +56,7 @@ FACT_ACCOUNT_MONTHLY = TableSpec(
     outflow_transactions_quantity bigint NOT NULL, outflow_amount decimal(18,2) NOT NULL,
     outflow_transactions_quantity_atm bigint NOT NULL, outflow_amount_atm decimal(18,2) NOT NULL""",
     surrogate_key="account_details_key",
+    business_key=("account_key", "date_key"),
     partition_by="date_key",
     cluster_by="date_key",
 )

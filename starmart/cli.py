@@ -109,6 +109,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="starmart", description="Load and query dimensional warehouses on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -146,5 +147,6 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, in the active session if there is one."""
     args = build_parser().parse_args(argv)
     args.run(SparkSession.getActiveSession() or build_session(), args)

@@ -52,10 +52,12 @@ def check_schema(rows: DataFrame, declared: StructType) -> DataFrame:
 
 
 def accepted(checked: DataFrame) -> DataFrame:
+    """The rows that break no rule."""
     return checked.where(f"{REASONS} = ''").drop(REASONS)
 
 
 def rejected(checked: DataFrame) -> DataFrame:
+    """The rows that break a rule, with their reasons."""
     return checked.where(f"{REASONS} != ''")
 
 

@@ -63,4 +63,5 @@ def require_none(violations: DataFrame, constraint: str) -> None:
 
 
 def require_primary_key(rows: DataFrame, key: Sequence[str]) -> None:
+    """Raise `IntegrityError` if `key` is repeated or null anywhere."""
     require_none(primary_key_violations(rows, key), f"primary key ({', '.join(key)})")

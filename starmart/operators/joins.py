@@ -10,7 +10,8 @@ from starmart.functions.time import epoch_micros
 # A history up to this long is simply searched for every row.
 _SHORT_HISTORY = 16
 _MAX_CELLS_PER_HISTORY = 1_000_000
-# Bounds the broadcast. A history that misses this list holds under 0.001% of the versions.
+# Bounds the broadcast. A history that misses this list holds under 0.001% of the versions, and is searched
+# like a short one.
 _MAX_LONG_HISTORIES = 100_000
 
 

@@ -1,11 +1,13 @@
 """Loads of tables with a surrogate key, which runs without gaps in a stated order."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.conform import REASONS, accepted, check_schema, rejected
+from starmart.operators.integrity import require_primary_key
 from starmart.operators.numbering import Ordering, number_rows
 from starmart.session import run_together
 from starmart.sources.warehouse import Audit, Table, TableSpec, Warehouse
@@ -39,9 +41,10 @@ def append_keyed(table: Table, rows: DataFrame, order_by: Ordering) -> int:
     return count
 
 
-def append_new_members(table: Table, members: DataFrame, business_key: str) -> int:
+def append_new_members(table: Table, members: DataFrame) -> int:
     """Append those of `members`, one row each, that are not stored yet. Stored members never change."""
-    return append_keyed(table, members.join(table.read(), business_key, "left_anti"), [business_key])
+    key = list(table.spec.business_key)
+    return append_keyed(table, members.join(table.read(), key, "left_anti"), key)
 
 
 def validate_and_number(rows: DataFrame, spec: TableSpec, order_by: Ordering) -> tuple[DataFrame, DataFrame]:
@@ -57,12 +60,19 @@ def full_load(
     rows: DataFrame,
     order_by: Ordering,
     finish: Callable[[DataFrame], DataFrame] = lambda keyed: keyed,
-    audit: Audit | None = None,
+    audits: Sequence[Audit] = (),
 ) -> DataFrame:
     """Replace a table and its quarantine, restarting its keys at 1, and return the stored rows.
 
-    `finish` completes the accepted, keyed rows. `audit` sees them written and can stop their publication.
+    `finish` completes the accepted, keyed rows. Once written, they are published only if their business key
+    is unique, since a repeated one would multiply rows in every join, and if none of the `audits` raises.
     """
+    if spec.business_key:
+        audits = [partial(require_primary_key, key=spec.business_key), *audits]
+
+    def audit(written: DataFrame) -> None:
+        run_together(warehouse.spark, *(partial(check, written) for check in audits))
+
     keyed, rejects = validate_and_number(rows, spec, order_by)
     stored, _ = run_together(
         warehouse.spark,

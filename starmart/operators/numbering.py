@@ -22,6 +22,8 @@ _PLACE_BITS = 33
 
 
 class Numbered(NamedTuple):
+    """Numbered rows, already materialized, and how many they are."""
+
     rows: DataFrame
     row_count: int
 

@@ -19,7 +19,7 @@ from starmart.session import materialize, spread
 BUSY_KEY_ROWS = "spark.starmart.busyKeyRows"
 _DEFAULT_BUSY_KEY_ROWS = 50_000
 _SAMPLED_ROWS_PER_BUSY_KEY = 100
-# Bounds what is collected. A key that misses this list holds under 0.01% of the rows.
+# Bounds what is collected. A key that misses this list holds under 0.01% of the rows and gets a plain window.
 _MAX_BUSY_KEYS = 10_000
 
 

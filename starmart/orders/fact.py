@@ -26,9 +26,9 @@ def register_members(warehouse: Warehouse, cities: DataFrame, customers: DataFra
     """Give a key to every city, customer and person that has none yet, in id order."""
     run_together(
         warehouse.spark,
-        lambda: append_new_members(warehouse.table(CITY_KEYS), cities.select("city_id"), "city_id"),
-        lambda: append_new_members(warehouse.table(CUSTOMER_KEYS), customers.select("customer_id"), "customer_id"),
-        lambda: append_new_members(warehouse.table(PERSON_KEYS), people.select("person_id"), "person_id"),
+        lambda: append_new_members(warehouse.table(CITY_KEYS), cities.select("city_id")),
+        lambda: append_new_members(warehouse.table(CUSTOMER_KEYS), customers.select("customer_id")),
+        lambda: append_new_members(warehouse.table(PERSON_KEYS), people.select("person_id")),
     )
 
 

@@ -34,9 +34,11 @@ DIM_STOCK_ITEM = TableSpec(
     cluster_by=_OPEN_VERSIONS_APART,
 )
 
-CITY_KEYS = TableSpec("dimension/city_keys", "city_key bigint, city_id bigint", "city_key")
-CUSTOMER_KEYS = TableSpec("dimension/customer_keys", "customer_key bigint, customer_id bigint", "customer_key")
-PERSON_KEYS = TableSpec("dimension/person_keys", "person_key bigint, person_id bigint", "person_key")
+# The fact needs nothing of its other dimensions but a lasting key for each id.
+CITY_KEYS, CUSTOMER_KEYS, PERSON_KEYS = (
+    TableSpec(f"dimension/{name}_keys", f"{name}_key bigint, {name}_id bigint", f"{name}_key", (f"{name}_id",))
+    for name in ("city", "customer", "person")
+)
 
 FACT_ORDER = TableSpec(
     "fact/fact_order",

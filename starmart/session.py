@@ -75,6 +75,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. If a step fails, the others finish before its error is raised.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

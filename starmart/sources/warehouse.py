@@ -30,15 +30,18 @@ _FILES_WORTH_SEARCHING = 4
 class TableSpec:
     """The declaration of a warehouse table.
 
-    `columns` is DDL, whose `NOT NULL` and `varchar(n)` are the rules that validated loads enforce. Without
-    it the table takes the schema of what is written. `partition_by` names a folder-level partition column.
-    `cluster_by` is a coarse SQL expression, such as a month, whose rows are kept together in the same files,
-    so that a merge rewrites few of them.
+    - `columns` is DDL, whose `NOT NULL` and `varchar(n)` are the rules that validated loads enforce. Without
+      it the table takes the schema of what is written.
+    - `surrogate_key` is the column that loads number, and `business_key` what identifies a row otherwise.
+    - `partition_by` names a folder-level partition column.
+    - `cluster_by` is a coarse SQL expression, such as a month. Its rows are kept together in the same files,
+      in order of the first column, so that a merge rewrites few files and a filter reads few.
     """
 
     path: str
     columns: str | None = None
     surrogate_key: str | None = None
+    business_key: tuple[str, ...] = ()
     partition_by: str | None = None
     cluster_by: str | None = None
 
@@ -149,7 +152,12 @@ class Table:
         return [f"{self.location}/{folder}" for folder in written if folder not in used]
 
     def _is_repeat(self, batch: int | None) -> bool:
-        return batch is not None and batch == self.notes.get("batch")
+        last = self.notes.get("batch")
+        if batch is None or last is None:
+            return False
+        if batch < last:
+            raise ValueError(f"{self.location} is at batch {last}, not {batch}; was a stream's progress lost?")
+        return batch == last
 
     def _files_matching(self, changes: DataFrame, on: list[str] | Column) -> set[str]:
         located = self._files(self._paths).withColumn("_file", F.col("_metadata.file_path"))
@@ -184,7 +192,7 @@ class Table:
         rows = self._as_declared(rows)
         if self.spec.cluster_by:
             clustered = rows.withColumn("_cluster", F.expr(self.spec.cluster_by)).hint("rebalance", "_cluster")
-            rows = clustered.sortWithinPartitions("_cluster").drop("_cluster")
+            rows = clustered.sortWithinPartitions("_cluster", rows.columns[0]).drop("_cluster")
         folder = f"write={self._version + 1:08d}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(f"{self.location}/{folder}", partitionBy=self.spec.partition_by)
         return folder
@@ -201,7 +209,7 @@ class Table:
 
 def _relative(uri: str) -> str:
     """A data file's path below its table's folder."""
-    return unquote(uri[uri.rindex("/write=") + 1:])
+    return unquote(uri[uri.rindex("/write=") + 1 :])
 
 
 @dataclass(frozen=True)

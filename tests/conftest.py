@@ -1,10 +1,12 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
+from starmart.cli import QUERIES
 from starmart.operators.timeline import BUSY_KEY_ROWS
 from starmart.session import build_session
 from starmart.sources.warehouse import Warehouse
@@ -18,7 +20,7 @@ settings.register_profile(
 settings.load_profile("spark")
 
 # The tests run thousands of tiny jobs, for which the optimising compiler only costs time.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:MetaspaceSize=1g -Xms4g"
 
 
 @pytest.fixture(scope="session")
@@ -70,3 +72,33 @@ def odd_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "ware house"))
+
+
+@pytest.fixture
+def query_result(started_queries, query, tables):
+    """What the test's `query` returns on its `tables`; the odd ones are run in the strained session."""
+    return started_queries[query, tables].result()
+
+
+@pytest.fixture(scope="session", autouse=True)
+def started_queries(request):
+    """A small query mostly waits for its planning, so the selected ones run in the background of other tests."""
+
+    def run(query, session, folder):
+        return QUERIES[query](session, folder).toArrow()
+
+    pool, started = ThreadPoolExecutor(4), {}
+    for item in filter(_needs_query_result, request.session.items):
+        query, tables = item.callspec.params["query"], item.callspec.params["tables"]
+        session = request.getfixturevalue("strained" if tables == "odd_dir" else "spark")
+        started[query, tables] = pool.submit(run, query, session, request.getfixturevalue(tables))
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=_needs_query_result)
+
+
+def _needs_query_result(item) -> bool:
+    return "query_result" in item.fixturenames

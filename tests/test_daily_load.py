@@ -1,5 +1,7 @@
+from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal as D
+from unittest.mock import Mock
 
 import pytest
 
@@ -10,7 +12,8 @@ from starmart.orders.revisions import with_totals
 from starmart.orders.tables import DIM_STOCK_ITEM, FACT_ORDER
 from starmart.plans.daily_load import ORDER, STOCK_ITEM, run_daily_load
 from starmart.sources.raw import Sources
-from starmart.sources.run_log import RowCounts, RunLog
+from starmart.sources.run_log import RUN_LOG, RowCounts, RunLog
+from starmart.sources.warehouse import Warehouse
 from tests.support import at, frame, rows_of, write_sources
 
 PHOTO = bytes(range(256))
@@ -38,6 +41,19 @@ PEOPLE = [(30, "Ana Lee"), (20, "Bo Ek")]
 FEBRUARY, MARCH = at("2020-02-01 00:05"), at("2020-03-01 00:05")
 
 
+@dataclass(frozen=True)
+class FailingWarehouse(Warehouse):
+    """Loses its connection just as one table's load is about to be logged."""
+
+    unloggable: str
+
+    def table(self, spec):
+        table = super().table(spec)
+        if spec == RUN_LOG and self.unloggable in table.notes.get("reserved_keys", {}):
+            table.append = Mock(side_effect=ConnectionError)
+        return table
+
+
 @pytest.fixture
 def command(warehouse, tmp_path):
     """Runs a job from the command line, on the source tables as they are at its clock time."""
@@ -78,7 +94,7 @@ def test_a_stopped_run_keeps_its_lineage_key_while_other_tables_load(warehouse):
     ]
 
 
-def test_loads_that_die_before_their_log_entry_lose_and_double_nothing(spark, warehouse, tmp_path, monkeypatch):
+def test_loads_that_die_before_their_log_entry_lose_and_double_nothing(spark, warehouse, tmp_path):
     lines = [
         line(1, "2019-12-30"),
         *[line(2, "2020-01-20")] * 3,
@@ -93,17 +109,9 @@ def test_loads_that_die_before_their_log_entry_lose_and_double_nothing(spark, wa
     sources = Sources(spark, folder)
     run_daily_load(sources, warehouse, FEBRUARY)
 
-    complete = RunLog.complete
     for table, clock in [(STOCK_ITEM, at("2020-02-16")), (ORDER, MARCH)]:
-
-        def die_before_logging(log, run, counts, table=table):
-            if run.table_name == table:
-                raise ConnectionError
-            complete(log, run, counts)
-
-        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-            patch.setattr(RunLog, "complete", die_before_logging)
-            run_daily_load(sources, warehouse, clock)
+        with pytest.raises(ConnectionError):
+            run_daily_load(sources, FailingWarehouse(spark, warehouse.root, unloggable=table), clock)
         assert RunLog(warehouse).last_cutoff(table) == at("2020-02-01")
     run_daily_load(sources, warehouse, MARCH)
     files = warehouse.table(FACT_ORDER).read().inputFiles()

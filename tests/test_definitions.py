@@ -1,7 +1,5 @@
 """Every query with a SQL definition returns exactly what that defines."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from starmart.cli import QUERIES
@@ -9,27 +7,9 @@ from starmart.definitions import DEFINED, definition
 from tests.support import assert_same_table, run_sql
 
 
-@pytest.fixture(scope="module")
-def inputs(spark, strained, sample_dir, odd_dir):
-    return {"sample": (spark, sample_dir), "odd": (strained, odd_dir)}
-
-
-@pytest.fixture(scope="module")
-def results(request, inputs):
-    """The selected cases, run a few at a time because a small query mostly waits for its planning."""
-
-    def run(name: str, tables: str):
-        return QUERIES[name](*inputs[tables]).toArrow()
-
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in DEFINED])
-@pytest.mark.parametrize("tables", ["sample", "odd"])
-def test_query_matches_its_definition(name, tables, inputs, results):
-    expected = run_sql(inputs[tables][1], definition(name))
+@pytest.mark.parametrize("query", [name for name in QUERIES if name in DEFINED])
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+def test_query_matches_its_definition(request, query, tables, query_result):
+    expected = run_sql(request.getfixturevalue(tables), definition(query))
     assert expected.num_rows > 0
-    assert_same_table(results[name, tables].result(), expected)
+    assert_same_table(query_result, expected)

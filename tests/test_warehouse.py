@@ -11,7 +11,7 @@ from starmart.sources.warehouse import TableSpec, Warehouse
 from tests.support import frame, rows_of
 
 PRICES = TableSpec("fact/prices", "id bigint, price int")
-COLORS = TableSpec("dimension/colors", "key bigint NOT NULL, name varchar(4) NOT NULL, shade smallint", "key")
+COLORS = TableSpec("dimension/colors", "key bigint, name varchar(4) NOT NULL, shade smallint", "key", ("name",))
 
 
 @pytest.fixture
@@ -50,6 +50,8 @@ def test_a_repeated_batch_is_stored_once(warehouse, prices):
         warehouse.table(PRICES).append(prices((batch, 10)), batch)
     for _ in range(2):
         warehouse.table(PRICES).merge(prices((1, 0)), ["id"], doubled, batch=2)
+    with pytest.raises(ValueError, match="progress"):
+        warehouse.table(PRICES).append(prices((0, 10)), batch=0)
     assert stored(warehouse) == [(0, 10), (1, 20)]
 
 
@@ -111,10 +113,16 @@ def test_a_full_load_keys_sound_rows_and_quarantines_the_others_as_they_came(spa
     ]
 
     newcomers = frame(spark, "name string, shade int", [("red", 9), ("blue", 4)])
-    assert [append_new_members(warehouse.table(COLORS), newcomers, "name") for _ in range(2)] == [1, 0]
+    assert [append_new_members(warehouse.table(COLORS), newcomers) for _ in range(2)] == [1, 0]
     assert stored(warehouse, COLORS)[1::2] == [(2, "red", 1), (4, "blue", 4)]
 
 
+def test_a_full_load_with_a_repeated_business_key_is_not_published(spark, warehouse):
+    with pytest.raises(IntegrityError, match="red"):
+        full_load(warehouse, COLORS, frame(spark, "name string, shade int", [("red", 1), ("red", 2)]), ["name"])
+    assert stored(warehouse, COLORS) == []
+
+
 def test_keys_continue_after_a_delete_and_restart_after_a_truncate(spark, warehouse):
     rows = frame(spark, "name string, shade int", [("b", 1), ("a", 1)])
     for empty, keys in [(delete_rows, (1, 2)), (delete_rows, (3, 4)), (truncate, (1, 2))]:
