@@ -20,9 +20,13 @@ _NET = "if(has_amount, cast(inflow_amount + outflow_amount AS decimal(28,2)), nu
 
 def monthly_flows(ledger: DataFrame, atms: DataFrame) -> DataFrame:
     """Per account and month with a transaction, all six flows and `net`, which is null if every amount is."""
+    return flows_by_month(transactions(with_atm_flag(ledger, atms), MONTH_END, "amount", "is_atm"))
+
+
+def flows_by_month(movements: DataFrame) -> DataFrame:
+    """`monthly_flows` of transactions that are already free of copies and have their `date_key` and `is_atm`."""
     return (
-        transactions(with_atm_flag(ledger, atms), MONTH_END, "amount", "is_atm")
-        .groupBy("account_id", "date_key")
+        movements.groupBy("account_id", "date_key")
         .agg(F.expr("count(amount) > 0 AS has_amount"), *flows(*FLOWS))
         .selectExpr("account_id", "date_key", _NET, *FLOWS)
     )

@@ -15,10 +15,13 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2000 partitions Spark otherwise records only average block sizes, which hides a skewed partition.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_TASKS_PER_CORE = 4
 
 
 def build_session(app_name: str = "starmart", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -63,11 +66,13 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash `rows` over all shuffle partitions, for work that is heavy although its input is few bytes.
+    """Hash `rows` over enough tasks to busy every core, for work that is heavy although its input is few bytes.
 
     Adaptive execution goes by bytes and would otherwise merge such partitions into a few tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(partitions, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism), *keys)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -15,9 +15,13 @@ from starmart.sources.warehouse import TableSpec, Warehouse
 _FORMAT = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_extract(rows: DataFrame, folder: str) -> None:
-    """Write `rows` to a new folder so that `read_extract` gives back every value exactly."""
-    rows.selectExpr(*(f"string({column}) AS {column}" for column in rows.columns)).write.csv(folder, **_FORMAT)
+def write_extract(rows: DataFrame, folder: str, records_per_file: int = 1_000_000) -> None:
+    """Write `rows` to a new folder so that `read_extract` gives back every value exactly.
+
+    A file whose records may span lines is read by one task, so the files are kept to a moderate size.
+    """
+    text = rows.selectExpr(*(f"string({column}) AS {column}" for column in rows.columns))
+    text.write.option("maxRecordsPerFile", records_per_file).csv(folder, **_FORMAT)
 
 
 def read_extract(spark: SparkSession, folder: str, declared: StructType) -> DataFrame:

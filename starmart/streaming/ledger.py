@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmart.bank.ledger import usable_rows, withdrawals
-from starmart.bank.snapshot import merge_months, monthly_flows
+from starmart.bank.ledger import MONTH_END, usable_rows, with_atm_flag, withdrawals
+from starmart.bank.snapshot import flows_by_month, merge_months
 from starmart.functions.money import sums_of
 from starmart.functions.time import hour_start
 from starmart.operators.reshape import stack
@@ -83,8 +83,8 @@ def maintain_snapshot(ledger: DataFrame, atms: DataFrame, warehouse: Warehouse)
     journal, snapshot = _Journal(warehouse, LIVE_SNAPSHOT), warehouse.table(LIVE_SNAPSHOT)
 
     def load(rows: DataFrame, batch: int) -> None:
-        months = materialize_as_table(monthly_flows(journal.admit(usable_rows(rows), batch), atms))
-        merge_months(snapshot, months, load=batch, batch=batch)
+        new = with_atm_flag(journal.admit(usable_rows(rows), batch), atms).selectExpr("*", MONTH_END)
+        merge_months(snapshot, materialize_as_table(flows_by_month(new)), load=batch, batch=batch)
 
     return batch_writer(ledger, warehouse, LIVE_SNAPSHOT.name, load)
 
