@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import join_groups
-from starmart.session import materialize_as_table
+from starmart.session import counted, materialize_as_table
 
 
 def trace_to_roots(links: DataFrame) -> DataFrame:
@@ -43,14 +43,14 @@ def groups_sharing_values(holdings: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` that `edges` (`a`, `b`) link to another with a `component`: any one of its nodes.
 
-    Every pass merges each node into the first of its neighbours and itself in a fresh pseudo-random order,
-    which shrinks the graph by a constant factor whatever its shape (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", ICDE 2020).
+    Every pass merges each node into the first of its neighbours and itself in a pseudo-random order. A fresh
+    order shrinks the graph by a constant factor whatever its shape (Bögeholz, Brand and Todor, "In-database
+    connected component analysis", ICDE 2020). Keeping an order for a second pass finishes a star of any size.
     """
     merges = []
-    edges = _simplified(edges)
-    while not edges.isEmpty():
-        seed = len(merges)
+    edges, remaining = _simplified(edges)
+    while remaining:
+        seed = len(merges) // 2
         first = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
         leaders = materialize_as_table(
             edges.selectExpr("explode(array(a, b)) AS node", f"{first} AS first")
@@ -59,7 +59,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         merges.append(leaders)
         merged = edges.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
-        edges = _simplified(merged.selectExpr("new_a AS a", "new_b AS b"))
+        edges, remaining = _simplified(merged.selectExpr("new_a AS a", "new_b AS b"))
 
     labels = edges.toDF("node", "component").limit(0)
     for leaders in reversed(merges):
@@ -68,6 +68,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
+def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
     distinct = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    return materialize_as_table(distinct)
+    return counted(materialize_as_table, distinct)

@@ -1,18 +1,11 @@
-"""Joins that stay balanced and linear when one key holds much of a table."""
+"""Joins that stay balanced when one key holds much of a table."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.time import epoch_micros
-
-# A history up to this long is simply searched for every row.
-_SHORT_HISTORY = 16
-_MAX_CELLS_PER_HISTORY = 1_000_000
-# Bounds the broadcast. A history that misses this list holds under 0.001% of the versions, and is searched
-# like a short one.
-_MAX_LONG_HISTORIES = 100_000
+from starmart.operators.skew import busy_keys
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,36 +19,33 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     return rows.join(groups.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
-def join_valid_version(rows: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
-    """Give each row the struct `version`: that of its `key` whose `[valid_from, valid_to)` holds its `time`.
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join in which the rows of a busy key, null included, go to many tasks.
+
+    The busy keys are looked for at once, in `like` if that is a cheaper table with about the same keys.
+    """
+    rows, lookup, salted_keys = with_salts(rows, lookup, keys, like)
+    return rows.join(lookup, salted_keys, how).drop("_salt")
+
 
-    It is null where there is none. A null `valid_to` is open-ended, and a key's periods must not overlap.
+def with_salts(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], like: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of `join_salted` and the columns to join them on. A busy key's lookup row is there once per salt.
 
-    Joining on the key alone would try every version of a key against every one of its rows. So a long
-    history is cut into as many equal cells of time as it has versions, and the cell is part of the join key.
+    The salt is the partition that a row comes from. That parts identical rows too and, unlike a random number,
+    is the same again when a lost executor's work is redone.
     """
-    grids = F.broadcast(
-        versions.withColumn("_micros", epoch_micros("valid_from"))
-        .groupBy(key)
-        .agg(F.expr("count(*) AS _versions"), F.expr("min(_micros) AS _origin"), F.expr("max(_micros) AS _end"))
-        .where(f"_versions > {_SHORT_HISTORY}")
-        .orderBy(F.desc("_versions"), key)
-        .limit(_MAX_LONG_HISTORIES)
-        .withColumn("_width", F.expr(f"1 + (_end - _origin) div least(_versions, {_MAX_CELLS_PER_HISTORY})"))
-    )
-
-    def cell(column: str) -> Column:
-        # `least` skips nulls, so an open end falls into the last cell.
-        offset = F.greatest(F.least(epoch_micros(column), "_end"), "_origin") - F.col("_origin")
-        return F.when(F.isnotnull("_width"), F.call_function("div", offset, "_width")).otherwise(0)
-
-    periods = versions.join(grids, key, "left").select(
-        F.expr(f"{key} AS _version_key"),
-        F.explode(F.sequence(cell("valid_from"), cell("valid_to"))).alias("_version_cell"),
-        F.struct(*versions.drop(key).columns).alias("version"),
-    )
-    is_valid = F.expr(f"""
-        {key} = _version_key AND _cell = _version_cell
-        AND {time} >= version.valid_from AND ({time} < version.valid_to OR version.valid_to IS NULL)""")
-    located = rows.join(grids, key, "left").withColumn("_cell", cell(time))
-    return located.join(periods, is_valid, "left").selectExpr(*rows.columns, "version")
+    busy = busy_keys(rows if like is None else like, keys)
+    if busy is None:
+        return rows, lookup, list(keys)
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+        marked = side.withColumn("_key_hash", key_hash).join(busy, "_key_hash", "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_key_hash", "_parts")
+
+    copies = salted(lookup, "explode(sequence(0L, nvl(_parts, 1) - 1))")
+    return salted(rows, "spark_partition_id() % nvl(_parts, 1)"), copies, [*keys, "_salt"]

@@ -13,15 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import join_groups
+from starmart.operators.skew import busy_keys
 from starmart.session import materialize, spread
 
-# Session setting: the number of rows from which a key is sliced.
-BUSY_KEY_ROWS = "spark.starmart.busyKeyRows"
-_DEFAULT_BUSY_KEY_ROWS = 50_000
-_SAMPLED_ROWS_PER_BUSY_KEY = 100
-# Bounds what is collected. A key that misses this list holds under 0.01% of the rows and gets a plain window.
-_MAX_BUSY_KEYS = 10_000
-
 
 class Scan(NamedTuple):
     """A window function, in the parts that are needed to evaluate it slice by slice."""
@@ -36,14 +30,15 @@ class Scan(NamedTuple):
 class Timeline:
     """The order of rows by `time`, then `ties`, among those with the same `keys`.
 
-    The time must not be null, and with the ties it must tell a key's rows apart. Use it like a window:
+    Time and ties must tell a key's rows apart. Set `unique` to False where they do not because the order of
+    the tied rows does not matter. Null times come first. Use it like a window:
 
         by_account = Timeline(["account_id"], "booked_at", ties=["entry_id"])
         by_account.with_columns(entries, balance=by_account.running_sum("amount"))
     """
 
-    def __init__(self, keys: Sequence[str], time: str, ties: Sequence[str] = ()):
-        self._keys, self._time, self._order = list(keys), time, [time, *ties]
+    def __init__(self, keys: Sequence[str], time: str, ties: Sequence[str] = (), unique: bool = True):
+        self._keys, self._time, self._order, self._unique = list(keys), time, [time, *ties], unique
         self._slice_key = [*keys, "_slice"]
         self._rows = Window.partitionBy(*self._slice_key).orderBy(*self._order)
         self._slices = Window.partitionBy(*keys).orderBy("_slice")
@@ -80,6 +75,14 @@ class Timeline:
             lambda summary: F.lead(summary).over(self._slices),
         )
 
+    def latest(self, column: str) -> Scan:
+        """The last value of `column` that is not null, through this row."""
+        return Scan(
+            F.last(column, True).over(self._rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            F.max_by(column, F.when(F.isnotnull(column), F.struct(*self._order))),
+            lambda summary: F.last(summary, True).over(self._slices.rowsBetween(Window.unboundedPreceding, -1)),
+        )
+
     def with_columns(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """`rows` with one new column per scan. Finding and slicing the busy keys happens at once."""
         quiet, sliced = self.divide(rows)
@@ -90,24 +93,13 @@ class Timeline:
 
     def divide(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of the quiet keys, and those of the busy keys, if there are any, with their `_slice`."""
-        busy_rows = int(rows.sparkSession.conf.get(BUSY_KEY_ROWS, str(_DEFAULT_BUSY_KEY_ROWS)))
-        one_in = max(1, busy_rows // _SAMPLED_ROWS_PER_BUSY_KEY)
-        key_hash = f"xxhash64({', '.join(self._keys)})"
-        busy_keys = (
-            # Spark can push a sample by hash below a de-duplication, down to the scan.
-            rows.where(f"xxhash64({', '.join(self._keys + self._order)}) % {one_in} = 0")
-            .groupBy(F.expr(key_hash))
-            .count()
-            .where(f"count * {one_in} >= {busy_rows}")
-            .orderBy(F.desc("count"))
-            .take(_MAX_BUSY_KEYS)
-        )
-        if not busy_keys:
+        busy = busy_keys(rows, self._keys, self._order if self._unique else ())
+        if busy is None:
             return rows, None
-        is_busy = f"{key_hash} IN ({', '.join(f'{key}L' for key, _ in busy_keys)})"
-        ranges = rows.where(is_busy).repartitionByRange(*self._keys, *self._order)
+        is_busy = F.xxhash64(*self._keys) == F.col("_key_hash")
+        ranges = rows.join(busy, is_busy, "left_semi").repartitionByRange(*self._keys, *self._order)
         # Range bounds come from a sample, so the slices must be fixed before they are read more than once.
-        return rows.where(f"NOT {is_busy}"), materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+        return rows.join(busy, is_busy, "left_anti"), materialize(ranges.withColumn("_slice", F.spark_partition_id()))
 
     def _across_slices(self, sliced: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
         """Each table that is broadcast here has at most one row per busy key plus one per partition."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starmart.functions.time import wall_clock
 from starmart.operators.keyed_loads import highest_key
 from starmart.operators.numbering import number_rows
+from starmart.operators.reshape import stack
 from starmart.operators.timeline import Timeline
 from starmart.sources.warehouse import Table
 
@@ -20,6 +21,23 @@ def with_valid_to(versions: DataFrame, member: str) -> DataFrame:
     return ended.withColumn("valid_to", F.col("valid_to.valid_from"))
 
 
+def join_valid_version(rows: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
+    """Give each row the struct `version`: the last of its `key` whose `valid_from` is at or before its `time`.
+
+    It is null where there is none, or where `versions` has a `valid_to` and that has passed. Rows and versions are
+    sorted together and each version is carried forward, so the work is one sort however the versions bunch up.
+    """
+    starts = versions.dropna(subset=[key, "valid_from"]).select(
+        key, F.col("valid_from").alias(time), F.struct(*versions.drop(key).columns).alias("_starting")
+    )
+    # Versions go first at their instant. Ordering the rest by origin lets even identical rows be cut into slices.
+    events = stack([starts.withColumn("_origin", F.lit(-1)), rows.withColumn("_origin", F.spark_partition_id())])
+    history = Timeline([key], time, ties=["_origin"], unique=False)
+    carried = history.with_columns(events, version=history.latest("_starting")).where("_origin >= 0")
+    ended = f"{time} >= version.valid_to" if "valid_to" in versions.columns else "false"
+    return carried.selectExpr(*rows.columns, f"if({ended}, null, version) AS version")
+
+
 def merge_versions(dimension: Table, versions: DataFrame, member: str) -> None:
     """Add the `versions`, one row each, that are not stored yet, and shorten the periods that they fall into.
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from starmart.dates.dimension import add_missing_days, days_of_years
 from starmart.functions.time import in_window
-from starmart.operators.joins import join_valid_version
 from starmart.operators.keyed_loads import append_new_members
+from starmart.operators.versions import join_valid_version
 from starmart.orders.revisions import REVISION, current_lines, summarize_revisions, unidentified, with_totals
 from starmart.orders.tables import CITY_KEYS, CUSTOMER_KEYS, DIM_STOCK_ITEM, FACT_ORDER, ORDER_STAGING, PERSON_KEYS
 from starmart.session import materialize, run_together

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.time import on_or_before
-from starmart.operators.joins import join_valid_version
 from starmart.operators.numbering import number_rows
 from starmart.operators.timeline import Timeline
-from starmart.operators.versions import with_valid_to
+from starmart.operators.versions import join_valid_version
 from starmart.orders.stock_items import distinct_versions
 from starmart.session import materialize
 
@@ -31,8 +30,7 @@ AUDITED_ATTRIBUTES = (
 
 def resolve_versions(lines: DataFrame, feed: DataFrame) -> DataFrame:
     """Add the number, start and list price of the item version valid when each line changed; number 0 if none."""
-    periods = with_valid_to(distinct_versions(feed, "unit_price"), "stock_item_id")
-    versions = number_rows(periods, "key", ["valid_from", "stock_item_id"]).rows
+    versions = number_rows(distinct_versions(feed, "unit_price"), "key", ["valid_from", "stock_item_id"]).rows
     return join_valid_version(lines, versions, "stock_item_id", "last_modified_when").selectExpr(
         *lines.columns,
         "nvl(version.key, 0) AS stock_item_key",

@@ -7,9 +7,9 @@ from starmart.functions.money import percent_of, sums_of
 from starmart.functions.text import normalized_label
 from starmart.operators.cooccurrence import frequent_pairs
 from starmart.operators.graph import trace_to_roots
-from starmart.operators.joins import join_groups, join_valid_version
+from starmart.operators.joins import join_groups
 from starmart.operators.reshape import subtotals
-from starmart.operators.versions import with_valid_to
+from starmart.operators.versions import join_valid_version
 from starmart.orders.revisions import LINE_VALUE, current_lines, summarize_revisions
 from starmart.orders.stock_items import distinct_versions
 from starmart.session import materialize, materialize_as_table
@@ -17,11 +17,11 @@ from starmart.session import materialize, materialize_as_table
 
 def sales_by_brand(lines: DataFrame, item_feed: DataFrame) -> DataFrame:
     """Yearly sales by the brand that an item had at the time (`as_was`) and by the one it has now (`as_is`)."""
-    branded = distinct_versions(item_feed, "brand").withColumn("brand", normalized_label("brand"))
-    versions = materialize(with_valid_to(branded, "stock_item_id"))
-    brands_now = versions.where("valid_to IS NULL").selectExpr("stock_item_id", "brand AS as_is")
+    versions = item_feed.select("stock_item_id", "valid_from", normalized_label("brand").alias("brand"))
+    brands_now = versions.groupBy("stock_item_id").agg(F.expr("max_by(brand, valid_from) AS as_is"))
+    sold = current_lines(lines).select("stock_item_id", "last_modified_when", "order_date", "quantity", "unit_price")
     by_item = (
-        join_valid_version(current_lines(lines), versions, "stock_item_id", "last_modified_when")
+        join_valid_version(materialize_as_table(sold), versions, "stock_item_id", "last_modified_when")
         .groupBy("stock_item_id", F.expr("year(order_date) AS order_year"), F.expr("version.brand AS as_was"))
         .agg(
             F.expr("count(*) AS line_count"),

@@ -7,7 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # No result depends on these settings; they only make the jobs faster and tidier.
 SETTINGS = {
@@ -65,6 +66,12 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def counted(write: Callable[[DataFrame], DataFrame], rows: DataFrame) -> tuple[DataFrame, int]:
+    """What `write(rows)` returns, and the number of rows, which is taken on the way and needs no job of its own."""
+    seen = Observation()
+    return write(rows.observe(seen, F.count("*").alias("rows"))), seen.get["rows"]
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash `rows` over enough tasks to busy every core, for work that is heavy although its input is few bytes.
 

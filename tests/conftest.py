@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from starmart.cli import QUERIES
-from starmart.operators.timeline import BUSY_KEY_ROWS
+from starmart.operators.skew import BUSY_KEY_ROWS
 from starmart.session import build_session
 from starmart.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables

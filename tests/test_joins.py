@@ -4,7 +4,8 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import join_groups, join_valid_version
+from starmart.operators.joins import join_groups
+from starmart.operators.versions import join_valid_version
 from starmart.orders.revisions import current_lines
 from tests.support import at, executed_plan, frame, in_order, rows_of
 
