@@ -1,6 +1,6 @@
 """Turning texts into token ids with the `tokenizers` library.
 
-Most words of a batch occur many times. A byte-level BPE never merges across certain places, so the texts are cut
+Most words occur many times. A byte-level BPE never merges across certain places, so the texts are cut
 there and each distinct fragment is encoded once. The ids are exactly those of encoding every text whole.
 """
 
@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from starmart.llm.batches import cut_at, slices, text_or_empty, utf8
 
 ID_TYPE = np.dtype("<u4")
 
-_ENCODE_BYTES = 20 << 20
+_ENCODE_BYTES = 2 << 20
+_REMEMBERED_BYTES = 12 << 20
 _FRAGMENTS_PER_STRING = 32
 _STRINGS_PER_CALL = 512
 _BYTES = np.arange(256)
@@ -73,6 +75,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_sizes(self._tokenizer) if _keeps_words_apart(self._tokenizer) else None
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the positions that bound each text's."""
@@ -81,9 +84,25 @@ class Encoder:
         data, bounds = utf8(texts)
         cuts = _safe_cuts(data, bounds)
         fragments = cut_at(data, cuts).dictionary_encode()
-        encoded = self._encode_fragments(fragments.dictionary).take(fragments.indices)
+        places = self._remember(fragments.dictionary)
+        encoded = self._known_ids.take(places[fragments.indices.to_numpy()])
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
+    def _forget(self) -> None:
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
+
+    def _remember(self, fragments: pa.Array) -> np.ndarray:
+        """Encode those of the distinct `fragments` that are new, and give the place of each among the known ones."""
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        places = np.full(len(fragments) + 1, -1)
+        places[pc.index_in(self._known, fragments).fill_null(len(fragments)).to_numpy()] = np.arange(len(self._known))
+        new = np.flatnonzero(places[:-1] < 0)
+        places[new], fresh = len(self._known) + np.arange(len(new)), fragments.take(new)
+        self._known = pa.concat_arrays([self._known, fresh])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_fragments(fresh)])
+        return places[:-1]
+
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         parts, lengths = [np.empty(0, ID_TYPE)], [0]
         for group in batched(texts.to_pylist(), _STRINGS_PER_CALL):
