@@ -23,7 +23,7 @@ _STEM_LETTERS = (4, 5, 6, 7)
 _PLACES = 64
 # Added to a text's length, so that one word does not decide on a very short text.
 _SMOOTHING_WORDS = 100
-# A feature's correlation with the grade must be this many standard errors above zero for it to get a weight.
+# To get a weight, a feature must stand out by this many standard errors, or by half as many as the clearest one.
 _MIN_EVIDENCE = 3.0
 
 
@@ -73,13 +73,13 @@ def train_toxicity(
     return _fit(examples.toArrow(), sizes, max_features, penalty)
 
 
-def grade_toxicity(docs: DataFrame, model: ToxicityModel, toxic_from: int = 1, cutoff: float = 0.5) -> DataFrame:
+def grade_toxicity(docs: DataFrame, model: ToxicityModel, toxic_from: int = 1, cutoff: float = 0.25) -> DataFrame:
     """Add the expected `severity` of each whole `text`, its likeliest `grade`, `p_toxic` and `toxic`.
 
-    `p_toxic` is the probability of grade `toxic_from` or higher, and `toxic` says that it exceeds `cutoff`. Of
-    equally likely grades the lower is given. A null or empty text, like any without a word, gets the lowest severity
-    that the model can give. Each row is graded alone, repeated ones too. Input columns with these names are
-    replaced, and no rows give no rows.
+    `p_toxic` is the probability of grade `toxic_from` or higher, and `toxic` says that it exceeds `cutoff`; the
+    default holds a missed toxic text three times as bad as a lost clean one. Of equally likely grades the lower is
+    given. A null or empty text, like any without a word, gets the lowest severity that the model can give. Each row
+    is graded alone, repeated ones too. Input columns with these names are replaced, and no rows give no rows.
     """
 
     def grade(texts: pa.Array) -> list:
@@ -173,11 +173,16 @@ def ordinal_loss(
 
 
 def _rising_features(features: pa.ChunkedArray, level: np.ndarray, max_features: int) -> np.ndarray:
-    """The features in two or more texts whose presence goes with higher grades, by a test for trend."""
-    deviation = ((level - level.mean()) / level.std()).astype(np.float32)
-    found = pa.table({"feature": pc.list_flatten(features), "lean": pc.take(deviation, pc.list_parent_indices(features))})
-    totals = found.group_by("feature", use_threads=False).aggregate([("lean", "sum"), ("lean", "count")])
-    hashes, lean, texts = (totals[name].to_numpy() for name in ("feature", "lean_sum", "lean_count"))
-    evidence = lean / np.sqrt(np.maximum(texts * (1 - texts / len(level)), 1))
-    passing = np.flatnonzero((texts > 1) & (evidence >= min(_MIN_EVIDENCE, evidence.max() / 2)))
+    """The features in two or more texts that are clearly more common above some threshold than below it."""
+    texts = pc.value_counts(pc.list_flatten(features))
+    hashes, n_texts = texts.filter(pc.greater(texts.field("counts"), 1)).flatten()
+    n_texts, evidence = n_texts.to_numpy(), np.zeros(len(hashes))
+    for threshold in range(level.max()):
+        above = level > threshold
+        found = pc.index_in(pc.list_flatten(features.filter(above)), hashes).drop_null()
+        excess = np.bincount(found.to_numpy(), minlength=len(hashes)) - n_texts * above.mean()
+        error = above.std() * np.sqrt(np.maximum(n_texts * (1 - n_texts / len(level)), 1))
+        evidence = np.maximum(evidence, excess / error)
+    hashes = hashes.to_numpy()
+    passing = np.flatnonzero(evidence > min(_MIN_EVIDENCE, evidence.max(initial=0) / 2))
     return np.sort(hashes[passing[np.lexsort((hashes[passing], -evidence[passing]))[:max_features]]])
