@@ -8,6 +8,7 @@ from starmart.llm.language import LanguageFilters, identify_language, train_lang
 from starmart.llm.packing import pack_documents, unpack_pieces
 from starmart.llm.repetition import judge_repetition
 from starmart.llm.sharding import assign_shards, even_tree, shard_of
+from starmart.llm.simhash import group_near_duplicates
 from starmart.llm.token_files import read_documents, write_token_files
 from starmart.llm.tokens import ID_TYPE, tokenizer_file
 from starmart.llm.toxicity import ToxicityModel, grade_toxicity, train_toxicity
@@ -18,6 +19,8 @@ FILE_END_ID = 2
 SEQUENCE_END_ID = 0
 SEQUENCE_TOKENS = 1024
 SHARDS = 8
+SHINGLE_WORDS = 3
+SIMHASH_BITS_APART = 2
 
 
 def corpus_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -25,9 +28,8 @@ def corpus_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, source_dir: str) -> ToxicityModel:
-    """Learn three grades from `labels`: 0 not toxic, 1 toxic within a sound text, 2 toxic and of low quality."""
-    grade = "CASE WHEN toxic = 0 THEN 0 WHEN toxic = 1 THEN if(quality = 0, 2, 1) END AS grade"
-    grades = corpus_table(spark, source_dir, "labels").selectExpr("doc_id", grade)
+    """Learn from `labels`, whose column `toxic` is the grade: 0 for harmless, and higher for worse."""
+    grades = corpus_table(spark, source_dir, "labels").selectExpr("doc_id", "toxic AS grade")
     return train_toxicity(corpus_table(spark, source_dir, "documents"), grades)
 
 
@@ -90,6 +92,12 @@ def repetition_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's fingerprint, in hexadecimal, and the lowest id among its exact and near copies."""
+    groups = group_near_duplicates(corpus_table(spark, source_dir, "documents"), SHINGLE_WORDS, SIMHASH_BITS_APART)
+    return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
+
+
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each piece of every document lies in the training sequences."""
     return packed_pieces(corpus_table(spark, source_dir, "documents"))
