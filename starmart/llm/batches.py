@@ -4,13 +4,24 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Working arrays are many times the size of their text; at this size they still fit the processor's cache.
 _SLICE_BYTES = 1 << 18
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, send Python `BATCH_BYTES` at a time.
+
+    A task holds several copies of a batch outside the JVM's heap, and Spark's default is sixteen times as large.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
 
 
 def text_or_empty(name: str) -> Column:
@@ -51,6 +62,7 @@ def annotate(rows: DataFrame, source: str, columns: str, compute: Callable[[pa.A
 
     Only `source` travels to Python and nothing is shuffled. Input columns with the new names are replaced.
     """
+    limit_batches(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_schema(schema))
 

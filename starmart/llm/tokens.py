@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from starmart.llm.batches import cut_at, slices, text_or_empty, utf8
+from starmart.llm.batches import BATCH_BYTES, cut_at, limit_batches, slices, text_or_empty, utf8
 
 ID_TYPE = np.dtype("<u4")
 
-_ENCODE_BYTES = 2 << 20
+# A batch ends with the text that takes it over its size.
+_ENCODE_BYTES = BATCH_BYTES * 5 // 4
 _REMEMBERED_BYTES = 12 << 20
 _FRAGMENTS_PER_STRING = 32
 _STRINGS_PER_CALL = 512
@@ -53,6 +54,8 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """The input of `encode_batches`."""
+    limit_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
 
 
@@ -74,7 +77,11 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._token_bytes = _token_sizes(self._tokenizer) if _keeps_words_apart(self._tokenizer) else None
+        self._token_bytes = None
+        if _keeps_words_apart(self._tokenizer):
+            self._token_bytes = _token_sizes(self._tokenizer)
+            # The library's own word cache would never be hit, and its threads keep it after the tokenizer has gone.
+            self._tokenizer.model._resize_cache(0)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
