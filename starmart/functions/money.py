@@ -10,9 +10,15 @@ def sums_of(rows: DataFrame, *columns: str) -> list[Column]:
     return [F.expr(f"cast(sum({column}) AS {types[column]}) AS {column}") for column in columns]
 
 
-def percent_of(amount: str, percent: str) -> Column:
-    """`percent` percent of `amount`, rounded once to cents, halves away from zero.
+def multiplied(amount: str, factor: str) -> Column:
+    """`amount` times a `factor` of up to six decimal places, rounded once to cents, halves away from zero.
 
-    The product is the result in cents. Rounding it before the decimal point moves keeps every digit in play.
+    The whole product can have more digits than a decimal holds, so the factor's two parts are multiplied apart.
     """
-    return F.expr(f"round(({amount}) * ({percent})) * 0.01BD")
+    whole, fraction = f"cast(({factor}) div 1 AS decimal(13,0))", f"cast(({factor}) % 1 AS decimal(6,6))"
+    return F.expr(f"({amount}) * {whole} + round(({amount}) * {fraction}, 2)")
+
+
+def percent_of(amount: str, percent: str) -> Column:
+    """`percent` percent of `amount`, rounded as by `multiplied`."""
+    return multiplied(amount, f"({percent}) * 0.01BD")

@@ -12,7 +12,14 @@ from starmart.operators.conform import Rule, accepted, rejected, schema_rules, w
 from starmart.session import materialize, run_together
 from starmart.sources.warehouse import TableSpec, Warehouse
 
-_FORMAT = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_FORMAT = {
+    "escape": '"',
+    # Left unset, this is NUL, which is then lost in front of a quote.
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def write_extract(rows: DataFrame, folder: str, records_per_file: int = 1_000_000) -> None:
