@@ -9,33 +9,42 @@ from pyspark.sql import functions as F
 from starmart.bank.dimensions import with_city
 from starmart.functions.text import digits
 from starmart.operators.graph import groups_sharing_values
-from starmart.operators.joins import join_groups
+from starmart.operators.joins import join_groups, join_salted
 from starmart.session import materialize
 
 
 class MatchRule(NamedTuple):
-    """Two records match if they agree in `equal`, nearly agree in `similar` and do not differ in `unless`."""
+    """Records may match by agreeing in `equal` and nearly in `similar`, if they do not differ in `unless`."""
 
     equal: tuple[str, ...]
-    similar: str | None = None
-    unless: tuple[str, ...] = ()
+    similar: str
+    unless: tuple[str, ...] = ("number", "born", "gender")
 
 
 # Without a shared identity number it takes the whole name, of which one part may be misspelt.
-MATCH_RULES = (
-    MatchRule(("number", "born")),
-    MatchRule(("number",), "first"),
-    MatchRule(("number",), "last"),
-    MatchRule(("born", "last"), "first", unless=("number",)),
-    MatchRule(("born", "first"), "last", unless=("number",)),
-    MatchRule(("phone", "last"), "first", unless=("number", "born")),
-    MatchRule(("phone", "first"), "last", unless=("number", "born")),
+MATCH_RULES = tuple(
+    rule
+    for name, other in (("first", "last"), ("last", "first"))
+    for rule in (
+        MatchRule(("number", other), name, unless=()),
+        MatchRule(("number",), name),
+        MatchRule(("born", "phone", other), name),
+        MatchRule(("born", other), name),
+        MatchRule(("phone", other), name),
+    )
 )
 
-# An identity number given with more birth dates than this is a placeholder, not a person's.
-_MAX_BIRTH_DATES_PER_NUMBER = 2
-# In a shorter name, one letter more or less makes a different name.
-_MIN_LETTERS_FOR_TYPO = 5
+# A rule makes a match only if its agreements weigh this much together.
+MATCH_WEIGHT = 100
+# A number or phone weighs less with each doubling of the names under it, so a placeholder comes to prove nothing.
+WEIGHTS = {
+    "first": "30",
+    "last": "30",
+    "born": "48",
+    "number": "greatest(100 - 20 * log2(number_names), 0)",
+    "phone": "greatest(55 - 5 * log2(phone_names), 0)",
+}
+_CONTRADICTING = ("number", "born", "gender")
 # The accented Latin letters, each with the plain letter that it is made from.
 _PLAIN_LETTERS = {
     letter: unicodedata.normalize("NFD", letter)[0]
@@ -65,24 +74,24 @@ def link_groups(customers: DataFrame, accounts: DataFrame) -> DataFrame:
 def match_records(customers: DataFrame) -> DataFrame:
     """The `member_id` of every `customer_id`: the lowest id among the records that `MATCH_RULES` connect.
 
-    Names are similar if one slip of the keyboard, case, accents or spacing is all that separates them. Every
-    rule is turned into keys that matching records share exactly, so records are never compared in pairs.
+    Names are similar if one slip of the keyboard, case, accents or spacing is all that separates them; the shorter
+    a name, the more of its weight a slip costs. Every rule is turned into keys that matching records share exactly,
+    so records are never compared in pairs. Holders of a key who contradict each other are parted by what they say.
     """
     records = _comparable(customers)
     evidence = materialize(_match_keys(records))
-    consistent = (
-        evidence.groupBy("value")
-        .agg(F.expr("min(number) != max(number) OR min(born) != max(born) AS differs"))
-        .where("differs IS NOT TRUE")
-    )
-    holdings = materialize(join_groups(evidence, consistent, ["value"], "left_semi").select("node", "value"))
-    linked = materialize(_with_component(records.select("customer_id", "number"), holdings))
-
-    # A record without a number can resemble two different persons. Their chain falls apart by number again.
-    mixed = linked.groupBy("component").agg(F.expr("count(DISTINCT number) > 1 AS is_mixed")).where("is_mixed")
-    persons = join_groups(linked, mixed, ["component"], "left").selectExpr(
-        "customer_id", "component", "if(is_mixed, nvl(number, 'record ' || customer_id), null) AS person"
-    )
+    disputes = [F.expr(f"min({column}) != max({column}) AS {column}_differs") for column in _CONTRADICTING]
+    sides = ", ".join(f"if({column}_differs, nvl(string({column}), '?'), '')" for column in _CONTRADICTING)
+    holdings = join_groups(evidence, evidence.groupBy("value").agg(*disputes), ["value"])
+    holdings = materialize(holdings.selectExpr("node", f"concat_ws('|', value, {sides}) AS value"))
+    linked = materialize(_with_component(records, holdings))
+
+    # An incomplete record can resemble two different persons. Their chain falls apart again, by number where there
+    # is one, and otherwise into records that agree in everything.
+    is_mixed = " OR ".join(f"{column}_differs" for column in _CONTRADICTING)
+    identity = "nvl(number, to_json(struct(first, last, born, gender, phone)))"
+    persons = join_groups(linked, linked.groupBy("component").agg(*disputes), ["component"])
+    persons = persons.selectExpr("customer_id", "component", f"if({is_mixed}, {identity}, null) AS person")
     members = persons.groupBy("component", "person").agg(F.expr("min(customer_id) AS member_id"))
     return join_groups(persons, members, ["component", "person"]).select("customer_id", "member_id")
 
@@ -120,24 +129,25 @@ def _with_component(customers: DataFrame, holdings: DataFrame) -> DataFrame:
 
 
 def _comparable(customers: DataFrame) -> DataFrame:
-    """The identifying attributes without their formatting; blanks and placeholder numbers become null."""
+    """The identifying attributes without their formatting, and how many names each number and phone comes with.
+
+    Blanks become null, and so does a number that says less about a person than a birth date.
+    """
     records = customers.select(
         "customer_id",
         _letters("first_name").alias("first"),
         _letters("last_name").alias("last"),
+        F.substring(_letters("gender"), 1, 1).alias("gender"),
         digits("national_id_number").alias("number"),
         digits("phone_number").alias("phone"),
         F.col("date_of_birth").alias("born"),
     )
-    records = materialize(records.repartition("customer_id"))
-    placeholders = (
-        records.where("number IS NOT NULL")
-        .groupBy("number")
-        .agg(F.expr(f"count(DISTINCT born) > {_MAX_BIRTH_DATES_PER_NUMBER} AS is_placeholder"))
-        .where("is_placeholder")
-    )
-    checked = join_groups(records, placeholders, ["number"], "left")
-    return checked.withColumn("number", F.expr("if(is_placeholder, null, number)")).drop("is_placeholder")
+    records = weighed = materialize(records.repartition("customer_id"))
+    for column in ("number", "phone"):
+        names = records.groupBy(column).agg(F.expr(f"count(DISTINCT struct(first, last)) AS {column}_names"))
+        weighed = join_salted(weighed, names.dropna(), [column], "left", like=records)
+    telling = F.expr(f"if({WEIGHTS['number']} > {WEIGHTS['born']}, number, null)")
+    return materialize(weighed.withColumn("number", telling))
 
 
 def _letters(column: str) -> Column:
@@ -150,19 +160,21 @@ def _match_keys(records: DataFrame) -> DataFrame:
 
     def entry(index: int, rule: MatchRule) -> str:
         block = " || '|' || ".join([f"'{index}'", *rule.equal])
-        guards = (column if column in rule.unless else "null" for column in ("number", "born"))
-        return ", ".join([block, rule.similar or "''", *guards])
+        weight = " + ".join(WEIGHTS[column] for column in rule.equal)
+        guards = (column if column in rule.unless else "null" for column in _CONTRADICTING)
+        return ", ".join([block, f"double({weight})", rule.similar, WEIGHTS[rule.similar], *guards])
 
     entries = ", ".join(entry(index, rule) for index, rule in enumerate(MATCH_RULES))
-    blocks = records.selectExpr(
-        "customer_id AS node", f"stack({len(MATCH_RULES)}, {entries}) AS (block, name, number, born)"
-    ).where("block IS NOT NULL AND name IS NOT NULL")
+    columns = ", ".join(["block", "block_weight", "name", "name_weight", *_CONTRADICTING])
+    blocks = records.selectExpr("customer_id AS node", f"stack({len(MATCH_RULES)}, {entries}) AS ({columns})")
     # Most records are alone in their block and need no spellings.
-    hashed = blocks.withColumn("block_hash", F.xxhash64("block"))
+    hashed = blocks.where("block IS NOT NULL AND name IS NOT NULL").withColumn("block_hash", F.xxhash64("block"))
     shared = hashed.groupBy("block_hash").count().where("count > 1")
     # Two names that differ by a missing, wrong or swapped letter are equal once each drops at most one.
     return (
         join_groups(hashed, shared, ["block_hash"], "left_semi")
-        .selectExpr("*", f"explode(sequence(0, if(length(name) < {_MIN_LETTERS_FOR_TYPO}, 0, length(name)))) AS i")
-        .selectExpr("node", "block || '|' || left(name, i - 1) || substring(name, i + 1) AS value", "number", "born")
+        .selectExpr("*", "explode(sequence(0, length(name))) AS i")
+        .selectExpr("*", "left(name, i - 1) || substring(name, i + 1) AS spelling")
+        .where(f"block_weight + name_weight * (1 - sign(i) / greatest(length(spelling), 1)) >= {MATCH_WEIGHT}")
+        .selectExpr("node", "block || '|' || spelling AS value", *_CONTRADICTING)
     )

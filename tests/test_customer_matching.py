@@ -8,8 +8,8 @@ from starmart.bank.queries import customer_record_matching
 from tests.support import frame, rows_of, write_sources
 
 
-def record(customer_id, first, last, number=None, born=None, phone=None, city=None) -> tuple:
-    return customer_id, first, last, None, number, born and date(born, 1, 1), None, phone, False, city
+def record(customer_id, first, last, number=None, born=None, phone=None, city=None, gender=None) -> tuple:
+    return customer_id, first, last, gender, number, born and date(born, 1, 1), None, phone, False, city
 
 
 def test_duplicates_merge_and_lookalikes_stay_apart(strained, tmp_path):
@@ -36,6 +36,24 @@ def test_duplicates_merge_and_lookalikes_stay_apart(strained, tmp_path):
         [record(41, "Jana", "Novak", None, 1975)],
         [record(42, None, "")],
         [record(43, None, "")],
+        # Relatives whose names differ by a letter.
+        [record(50, "Mario", "Rossi", "500", 1965, "555", gender="M")],
+        [record(51, "Maria", "Rossi", None, None, "555", gender="F")],
+        [record(52, "Daniel", "Adeyemi", "520", 1991, gender="M")],
+        [record(53, "Daniela", "Adeyemi", None, 1991, gender="f")],
+        # A number and a birth date without any likeness of names.
+        [record(60, "Helena", "Voss", "000000", 1944)],
+        [record(61, "Tobias", "Ruiz", "000000", 1944)],
+        # Namesakes on a placeholder phone.
+        *([record(70 + n, "Laura", "Meyer", phone="000-0000")] for n in range(2)),
+        *([record(72 + n, letter * 4, letter * 6, phone="0000000")] for n, letter in enumerate("bcdfghjklm")),
+        # A slip in a short name, outweighed by birth date and phone.
+        [record(90, "John", "Smith", None, 1982, "901"), record(91, "Jonh", "Smith", None, 1982, "901")],
+        # One person twice, among namesakes who contradict each other.
+        [record(100, "Peter", "Brandt", None, 1955, "102"), record(101, "Peter", "Brandt", None, 1955, "102")],
+        [record(102, "Peter", "Brandt", "111", 1955, "103")],
+        [record(103, "Peter", "Brandt", "112", 1955, "104")],
+        [record(104, "Peter", "Brandt", None, 1988, "102")],
     ]
     cities = [(1, "Ost", "North", 5), (2, "Sud", "South", None)]
     source_dir = write_sources(tmp_path, bank_customers=sum(people, []), cities=cities)
@@ -71,3 +89,30 @@ def test_damaged_copies_are_found_without_false_merges(spark):
     members = dict(match_records(frame(spark, "bank_customers", originals + copies)).collect())
     assert all(member in (customer, customer - 10_000) for customer, member in members.items())
     assert sum(members[copy[0]] != copy[0] for copy in copies) >= 0.95 * len(copies)
+
+
+def test_precision_and_recall_among_households_short_names_and_placeholders(spark):
+    dice = Random(4)
+    given = "Jan Jana Mario Maria Daniel Daniela Paul Paula Leo Lea John Joan Emil Emilia Ivo Iva".split()
+    surnames = ["".join(dice.choices("abdeiklmnorstu", k=dice.randint(3, 9))) for _ in range(120)]
+    persons = []
+    for household in range(500):
+        last = dice.choice(surnames)
+        for place in dice.sample(range(len(given)), dice.randint(1, 4)):
+            born = date(1940, 1, 1) + timedelta(dice.randrange(25_000))
+            number = "000000" if dice.random() < 0.05 else f"7{len(persons):05}"
+            phone = "0000" if dice.random() < 0.15 else f"5{household:04}"
+            persons.append((len(persons), given[place], last, "MF"[place % 2], number, born, None, phone))
+
+    def again(person: tuple) -> tuple:
+        n, first, last, gender, *facts, _, phone = person
+        slip = dice.randrange(1, len(first))
+        first = dice.choice([first, first[:slip] + first[slip - 1 :]])
+        number, born = (fact if dice.random() < 0.7 else None for fact in facts)
+        return n + 10_000, first, last, gender, number, born, None, phone
+
+    copies = list(map(again, dice.sample(persons, 400)))
+    members = dict(match_records(frame(spark, "bank_customers", persons + copies)).collect())
+    merged = {(customer, member) for customer, member in members.items() if customer != member}
+    right = merged & {(copy[0], copy[0] - 10_000) for copy in copies}
+    assert len(right) >= 0.995 * len(merged) and len(right) >= 0.9 * len(copies)
