@@ -24,7 +24,6 @@ _CALENDAR_EFFECTS = {
 # A factor is trusted halfway once this many withdrawals were expected under it.
 _PRIOR_WITHDRAWALS = 200
 _LEVEL_HALF_LIFE_DAYS = 120
-_FREAK_DAY_FACTOR = 3
 
 
 def daily_withdrawals(ledger: DataFrame, atms: DataFrame, start: date, last_day: date) -> DataFrame:
@@ -49,18 +48,23 @@ def daily_withdrawals(ledger: DataFrame, atms: DataFrame, start: date, last_day:
     )
 
 
-def forecast_withdrawals(ledger: DataFrame, atms: DataFrame, start: date, days: int) -> DataFrame:
+def forecast_withdrawals(
+    ledger: DataFrame, atms: DataFrame, start: date, days: int, freak_day_factor: float | None = 3
+) -> DataFrame:
     """A `forecast` for each ATM and each of `days` days from `start`, learned only from the days before.
 
-    `baseline`, the mean of the last 91 days, and `actual_count` are there to compare it with.
+    `baseline`, the mean of the last 91 days, and `actual_count` are there to compare it with. So that one festival
+    does not raise a whole forecast, a past day counts as at most `freak_day_factor` times the ATM's busy days (its
+    95th percentile plus one); None takes every day as it was.
     """
+    ceiling = F.lit(freak_day_factor) * (F.col("busy_day") + 1)
     atm, atm_weekday = Window.partitionBy("location_id"), Window.partitionBy("location_id", "weekday")
     grid = materialize(
         daily_withdrawals(ledger, atms, start, start + timedelta(days - 1))
         .withColumns({name: F.expr(formula) for name, formula in _CALENDAR_EFFECTS.items()})
         .withColumn("age", F.datediff(F.lit(start), "day"))
         .withColumn("busy_day", F.expr("percentile(if(age > 0, actual_count, null), 0.95)").over(atm))
-        .withColumn("demand", F.expr(f"least(actual_count, {_FREAK_DAY_FACTOR} * (busy_day + 1))"))
+        .withColumn("demand", F.least("actual_count", ceiling))
         .withColumn("expected", F.expr("avg(if(age > 0, demand, null))").over(atm))
     )
     observed, expected = _past_total("demand"), _past_total("expected")

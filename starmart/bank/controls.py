@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.bank.ledger import YEAR, transactions
 from starmart.functions.money import sums_of
-from starmart.operators.joins import join_groups
+from starmart.operators.joins import join_groups, join_salted
 from starmart.operators.numbering import number_rows
 
 
@@ -63,11 +63,8 @@ def audit_sample(ledger: DataFrame, accounts: DataFrame, per_stratum: int, seed:
     input is divided, and each task has to pass on only its own lowest.
     """
     stratum = ["currency_id", "year"]
-    population = (
-        transactions(ledger, "transaction_date", "amount")
-        .join(accounts.select("account_id", "currency_id"), "account_id")
-        .selectExpr("*", YEAR)
-    )
+    movements = transactions(ledger, "transaction_date", "amount").selectExpr("*", YEAR)
+    population = join_salted(movements, accounts.select("account_id", "currency_id"), ["account_id"], like=ledger)
     in_stratum = Window.partitionBy(*stratum)
     by_lot = in_stratum.orderBy(F.xxhash64(F.lit(seed), "transaction_id"), "transaction_id")
     drawn = (

@@ -1,6 +1,6 @@
 """The keyed monthly account fact: loading it, filtering it and rolling it up."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -12,10 +12,10 @@ from starmart.bank.tables import DIM_ACCOUNT, DIM_CURRENCY, DIM_CUSTOMER, DIM_EM
 from starmart.dates.dimension import DIM_DATE
 from starmart.functions.money import sums_of
 from starmart.functions.time import period_end
-from starmart.operators.integrity import foreign_key_violations, require_none, require_primary_key
+from starmart.operators.integrity import key_violations, require_none
+from starmart.operators.joins import join_salted
 from starmart.operators.keyed_loads import full_load
 from starmart.operators.series import fill_idle_periods
-from starmart.session import run_together
 from starmart.sources.warehouse import Warehouse
 
 # The dimensions that an account's `<name>_id` leads to; the fact holds their `<name>_key`.
@@ -29,30 +29,26 @@ DIMENSIONS = {**KEYED_DIMENSIONS, "date": DIM_DATE}
 
 
 def load_fact(warehouse: Warehouse, snapshot: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Replace the fact with the snapshot's rows for known accounts and for months of the stored calendar.
+    """Replace the fact with the snapshot's rows for known accounts.
 
     Keys come from the stored dimensions. A row that lacks a key or overflows a column is quarantined. The
-    fact is published only if its primary key and its five foreign keys hold.
+    fact is published only if its primary keys and its five foreign keys hold.
     """
-    # Months outside the calendar are dropped only now, after they have counted towards later balances.
-    in_calendar = snapshot.join(warehouse.table(DIM_DATE).read(), "date_key", "left_semi")
-    rows = in_calendar.join(_account_keys(warehouse, accounts), "account_id")
-    audits = [partial(audit_fact, warehouse)]
-    return full_load(warehouse, FACT_ACCOUNT_MONTHLY, rows, ["account_id", "date_key"], audits=audits)
+    return full_load(
+        warehouse,
+        FACT_ACCOUNT_MONTHLY,
+        snapshot.join(account_keys(warehouse, accounts), "account_id"),
+        ["account_id", "date_key"],
+        finish=lambda rows: rows.hint("rebalance", "date_key").sortWithinPartitions("date_key", "account_key"),
+        audit=partial(audit_fact, warehouse),
+    )
 
 
 def audit_fact(warehouse: Warehouse, fact: DataFrame) -> None:
-    """Raise `IntegrityError` unless every row has a key of its own and a parent in all five dimensions."""
-
-    def parents(names: Iterable[str]) -> dict[str, DataFrame]:
-        return {f"{name}_key": warehouse.table(DIMENSIONS[name]).read().select(f"{name}_key") for name in names}
-
-    run_together(
-        warehouse.spark,
-        lambda: require_primary_key(fact, ["account_details_key"]),
-        lambda: require_none(foreign_key_violations(fact, parents(KEYED_DIMENSIONS)), "a foreign key of the fact"),
-        lambda: require_none(foreign_key_violations(fact, parents(["date"])), "the fact's calendar key"),
-    )
+    """Raise `IntegrityError` unless every row has a key and a month of its own and a parent in all five dimensions."""
+    unique = [[FACT_ACCOUNT_MONTHLY.surrogate_key], FACT_ACCOUNT_MONTHLY.business_key]
+    parents = {f"{name}_key": warehouse.table(spec).read() for name, spec in DIMENSIONS.items()}
+    require_none(key_violations(fact, unique, parents), "a key of the fact")
 
 
 def slice_fact(warehouse: Warehouse, **filters: int | date | Column) -> DataFrame:
@@ -62,8 +58,8 @@ def slice_fact(warehouse: Warehouse, **filters: int | date | Column) -> DataFram
 
         slice_fact(warehouse, currency=1, customer=F.col("is_active"), date=F.expr("year = 2024"))
     """
-    fact = warehouse.table(FACT_ACCOUNT_MONTHLY).read()
-    rows = fact
+    warehouse = warehouse.pinned()
+    rows = fact = warehouse.table(FACT_ACCOUNT_MONTHLY).read()
     for name, wanted in filters.items():
         if name not in DIMENSIONS:
             raise ValueError(f"the fact has no dimension {name!r}; choose from {', '.join(DIMENSIONS)}")
@@ -74,6 +70,17 @@ def slice_fact(warehouse: Warehouse, **filters: int | date | Column) -> DataFram
     return rows.select(*fact.columns)
 
 
+def slice_with_ids(warehouse: Warehouse, **filters: int | date | Column) -> DataFrame:
+    """`slice_fact` with the four source ids that its keys stand for, all from one load even during a reload."""
+    warehouse = warehouse.pinned()
+    rows = fact = slice_fact(warehouse, **filters)
+    for name, spec in KEYED_DIMENSIONS.items():
+        ids = warehouse.table(spec).read().select(f"{name}_key", f"{name}_id")
+        rows = join_salted(rows, ids, [f"{name}_key"], like=fact)
+    n_keys = fact.columns.index("date_key")
+    return rows.select(*fact.columns[:n_keys], *(f"{name}_id" for name in KEYED_DIMENSIONS), *fact.columns[n_keys:])
+
+
 def roll_up_fact(fact: DataFrame, period: str, by: Sequence[str], through: date) -> DataFrame:
     """Fact rows per currency, per the dimensions named in `by` and per month, quarter, half or year.
 
@@ -96,7 +103,7 @@ def roll_up_fact(fact: DataFrame, period: str, by: Sequence[str], through: date)
     )
 
 
-def _account_keys(warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
+def account_keys(warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
     """Each account's four surrogate keys. Looking them up per account spares the far larger fact four joins."""
     keyed = accounts
     for name, spec in KEYED_DIMENSIONS.items():

@@ -14,6 +14,7 @@ FLOWS = {
 }
 
 MONTH_END = "last_day(transaction_date) AS date_key"
+ON_CALENDAR = "bool_or(on_calendar) AS on_calendar"
 YEAR = "year(transaction_date) AS year"
 
 
@@ -42,6 +43,13 @@ def with_atm_flag(ledger: DataFrame, atms: DataFrame) -> DataFrame:
     return flagged.fillna({"is_atm": False})
 
 
+def with_calendar_flag(ledger: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add `on_calendar`: whether the transaction's day is in the first column of `calendar`."""
+    days = calendar.select(calendar[0].cast("date").alias("_day"))
+    flagged = ledger.join(days, F.expr("date(transaction_date) = _day"), "left")
+    return flagged.withColumn("on_calendar", F.isnotnull("_day")).drop("_day")
+
+
 def withdrawals(ledger: DataFrame, atms: DataFrame) -> DataFrame:
     """The ledger rows that take money out at an ATM."""
     return ledger.where("amount < 0").join(atms, "location_id", "left_semi")

@@ -5,8 +5,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.bank.ledger import FLOWS, MONTH_END, flows, transactions, usable_rows, with_atm_flag
+from starmart.bank.fact import KEYED_DIMENSIONS, account_keys
+from starmart.bank.ledger import FLOWS, MONTH_END, flows, transactions, usable_rows, with_atm_flag, with_calendar_flag
+from starmart.bank.tables import FACT_ACCOUNT_MONTHLY, FACT_LEGACY
+from starmart.dates.dimension import DIM_DATE
+from starmart.operators.conform import accepted, check_schema, rejected
+from starmart.operators.joins import join_salted
 from starmart.operators.series import running_total
+from starmart.session import materialize_as_table, run_together
+from starmart.sources.warehouse import Warehouse
 
 _AFTER_LEGACY_MONTH_END = "transaction_date > cast(last_day(transaction_date) AS timestamp_ntz)"
 
@@ -23,7 +30,7 @@ class Quirks(NamedTuple):
 def legacy_fact(
     ledger: DataFrame, accounts: DataFrame, atms: DataFrame, calendar: DataFrame, quirks: Quirks = Quirks()
 ) -> DataFrame:
-    """The legacy fact's rows and measures for known accounts and the calendar's months.
+    """The legacy fact's rows and measures for the calendar's days and for `accounts`, whose columns it carries.
 
     A transaction after 00:00 of a month's last day is in no month's flows, and only in later balances.
     """
@@ -39,21 +46,60 @@ def legacy_fact(
         .groupBy("account_id", "date_key")
         .agg(F.expr("sum(booked) AS whole_month"), F.expr("sum(amount) AS in_time"), *flows(*FLOWS))
         .withColumn("opening", F.sum("whole_month").over(earlier).cast("decimal(28,2)"))
-        .join(accounts, "account_id", "left_semi")
-        .join(calendar, "date_key", "left_semi")
+        .join(accounts, "account_id")
         .selectExpr(
-            "account_id",
+            *accounts.columns,
             "date_key",
             "cast(coalesce(opening + in_time, opening, in_time) AS decimal(28,2)) AS current_balance",
             *(f"bigint({flow}) AS {flow}" if quirks.flows_lose_cents else flow for flow in FLOWS),
         )
     )
+    listed, month = with_calendar_flag(ledger, calendar).where("on_calendar"), ["account_id", "date_key"]
+    active = listed.selectExpr("account_id", MONTH_END)
     if not quirks.row_per_transaction:
-        return months
-    repeated = transactions(ledger, MONTH_END).join(months, ["account_id", "date_key"])
+        return months.join(active.distinct(), month, "left_semi").select(*months.columns)
+    repeated = join_salted(transactions(listed, MONTH_END), months, month, like=active)
     return repeated.selectExpr("transaction_id", *months.columns)
 
 
+def load_legacy_fact(warehouse: Warehouse, ledger: DataFrame, accounts: DataFrame, atms: DataFrame) -> None:
+    """Store the legacy fact beside the new one, with the keys of the same dimensions; load it again after a reload.
+
+    A row that lacks a key or overflows one of the legacy table's narrower columns is quarantined.
+    """
+    star = warehouse.pinned()
+    rows = legacy_fact(ledger, account_keys(star, accounts), atms, star.table(DIM_DATE).read())
+    checked = materialize_as_table(check_schema(rows, FACT_LEGACY.declared))
+    run_together(
+        star.spark,
+        lambda: star.table(FACT_LEGACY).replace(accepted(checked)),
+        lambda: star.quarantine(FACT_LEGACY).replace(rejected(checked)),
+    )
+
+
+def compare_facts(warehouse: Warehouse) -> DataFrame:
+    """Per account and month in either stored fact: how they relate, and each new measure less the old one."""
+    star = warehouse.pinned()
+    keys, measures = [*(f"{name}_key" for name in KEYED_DIMENSIONS), "date_key"], ["current_balance", *FLOWS]
+    new = star.table(FACT_ACCOUNT_MONTHLY).read().select(*keys, F.struct(*measures).alias("new"))
+    old = star.table(FACT_LEGACY).read().groupBy(*keys).agg(
+        F.expr("count(*) AS old_rows"), F.struct(*(F.max(name).alias(name) for name in measures)).alias("old")
+    )
+    equal = " AND ".join(f"new.{name} <=> old.{name}" for name in measures)
+    whole_flows = " AND ".join(f"bigint(new.{name}) = old.{name}" for name in FLOWS)
+    return new.join(old, keys, "full").selectExpr(
+        *keys,
+        f"""CASE WHEN old IS NULL THEN 'only_new' WHEN new IS NULL THEN 'only_old' WHEN {equal} THEN 'equal'
+                 WHEN new.current_balance <=> old.current_balance AND {whole_flows} THEN 'cents'
+                 ELSE 'different' END AS status""",
+        "nvl(old_rows, 0) AS old_rows",
+        *(
+            f"cast(new.{name} - old.{name} AS {'bigint' if 'quantity' in name else 'decimal(28,2)'}) AS {name}_diff"
+            for name in measures
+        ),
+    )
+
+
 def misstated_months(ledger: DataFrame) -> DataFrame:
     """The account-months with money moving after 00:00 of their last day, and the balance by both rules."""
     months = (

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starmart.bank import (
     atm_forecast,
     controls,
+    conversion,
     customers,
     dimensions,
     dormancy,
@@ -81,13 +82,21 @@ def fact_account_monthly_dense(spark: SparkSession, source_dir: str, through: da
     return snapshot.dense_snapshot(account_monthly_snapshot(spark, source_dir), through)
 
 
+def fact_in_reporting_currency(spark: SparkSession, source_dir: str, through: date = LAST_DAY) -> DataFrame:
+    """Every account's monthly balance at the closing rate and its flows at daily rates, in one currency."""
+    sources = Sources(spark, source_dir)
+    return conversion.converted_snapshot(
+        sources["ledger"], sources["bank_accounts"], atms_in(sources), sources["exchange_rates"], through
+    )
+
+
 def fact_account_monthly_as_written(
     spark: SparkSession, source_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
     """The legacy monthly fact with its quirks, to compare with during a migration."""
     sources = Sources(spark, source_dir)
-    calendar = days_between(spark, first_day, last_day)
-    return migration.legacy_fact(sources["ledger"], sources["bank_accounts"], atms_in(sources), calendar)
+    accounts, calendar = sources["bank_accounts"].select("account_id"), days_between(spark, first_day, last_day)
+    return migration.legacy_fact(sources["ledger"], accounts, atms_in(sources), calendar)
 
 
 def month_end_cutoff_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -109,7 +118,7 @@ def fact_slice_by_attributes(
         sources["bank_accounts"],
         sources["bank_customers"].where(F.col("is_active") == customer_is_active),
         sources["bank_employees"].where(is_label("job_title", job_title)),
-        F.col("date_key").between(*months),
+        months,
     )
 
 
@@ -259,11 +268,15 @@ def account_dormancy_model(spark: SparkSession, source_dir: str, half_end: date
 
 
 def atm_demand_forecast(
-    spark: SparkSession, source_dir: str, start: date = date(2024, 10, 1), days: int = 28
+    spark: SparkSession,
+    source_dir: str,
+    start: date = date(2024, 10, 1),
+    days: int = 28,
+    freak_day_factor: float | None = 3,
 ) -> DataFrame:
     """The expected number of withdrawals per ATM and day."""
     sources = Sources(spark, source_dir)
-    return atm_forecast.forecast_withdrawals(sources["ledger"], atms_in(sources), start, days)
+    return atm_forecast.forecast_withdrawals(sources["ledger"], atms_in(sources), start, days, freak_day_factor)
 
 
 def customer_link_groups(spark: SparkSession, source_dir: str) -> DataFrame:

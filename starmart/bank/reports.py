@@ -14,6 +14,7 @@ from starmart.bank.locations import with_channel
 from starmart.bank.snapshot import monthly_flows, monthly_turnover, with_balance
 from starmart.functions.money import sums_of
 from starmart.functions.time import PERIOD_MONTHS, enclosing_periods, month_index, on_or_before, period_end
+from starmart.operators.joins import join_salted
 from starmart.operators.numbering import with_descending_rank, with_ntile
 from starmart.operators.reshape import subtotals
 from starmart.operators.series import fill_idle_periods, running_total
@@ -22,17 +23,21 @@ _AMOUNTS = ("inflow_amount", "outflow_amount")
 
 
 def slice_by_attributes(
-    ledger: DataFrame, accounts: DataFrame, customers: DataFrame, employees: DataFrame, months: Column
+    ledger: DataFrame, accounts: DataFrame, customers: DataFrame, employees: DataFrame, months: tuple[date, date]
 ) -> DataFrame:
     """Monthly figures of the accounts that belong to one of `customers` and one of `employees`.
 
-    `months` is a condition on `date_key`. It applies after the running sum, so it never changes a balance.
+    `months` bounds `date_key`. Other accounts and later transactions are dropped before anything is shuffled;
+    earlier months only after the running sum, so that filtering never changes a balance.
     """
     chosen = accounts.join(customers, "customer_id", "left_semi").join(employees, "employee_id", "left_semi")
     owners = ["customer_id", "employee_id", "currency_id"]
+    so_far = ledger.where(on_or_before("transaction_date", months[1]))
+    theirs = join_salted(so_far, chosen.select("account_id"), ["account_id"], "left_semi")
     return (
-        with_balance(monthly_turnover(ledger).join(chosen.select("account_id", *owners), "account_id"))
-        .where(months)
+        with_balance(monthly_turnover(theirs))
+        .where(F.col("date_key").between(*months))
+        .join(chosen.select("account_id", *owners), "account_id")
         .select("account_id", "date_key", *owners, "current_balance", "inflow_amount", "outflow_amount")
     )
 

@@ -6,14 +6,16 @@ all transactions brings only one row per month to the running balance.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.bank.ledger import FLOWS, MONTH_END, flows, transactions, with_atm_flag
+from starmart.bank.ledger import FLOWS, MONTH_END, ON_CALENDAR, flows, transactions, with_atm_flag, with_calendar_flag
 from starmart.functions.money import sums_of
+from starmart.functions.time import year_month
+from starmart.operators.joins import meeting
 from starmart.operators.reshape import stack
 from starmart.operators.series import fill_idle_periods, running_total
-from starmart.sources.warehouse import Table
+from starmart.sources.warehouse import Table, starting_with
 
 _NET = "if(has_amount, cast(inflow_amount + outflow_amount AS decimal(28,2)), null) AS net"
 
@@ -23,12 +25,12 @@ def monthly_flows(ledger: DataFrame, atms: DataFrame) -> DataFrame:
     return flows_by_month(transactions(with_atm_flag(ledger, atms), MONTH_END, "amount", "is_atm"))
 
 
-def flows_by_month(movements: DataFrame) -> DataFrame:
-    """`monthly_flows` of transactions that are already free of copies and have their `date_key` and `is_atm`."""
+def flows_by_month(movements: DataFrame, *extra: str) -> DataFrame:
+    """`monthly_flows`, and `extra` SQL aggregates, of distinct transactions that have `date_key` and `is_atm`."""
     return (
         movements.groupBy("account_id", "date_key")
-        .agg(F.expr("count(amount) > 0 AS has_amount"), *flows(*FLOWS))
-        .selectExpr("account_id", "date_key", _NET, *FLOWS)
+        .agg(F.expr("count(amount) > 0 AS has_amount"), *flows(*FLOWS), *map(F.expr, extra))
+        .selectExpr("account_id", "date_key", _NET, "* EXCEPT (account_id, date_key, has_amount)")
     )
 
 
@@ -57,6 +59,13 @@ def monthly_snapshot(ledger: DataFrame, atms: DataFrame) -> DataFrame:
     return with_balance(monthly_flows(ledger, atms))
 
 
+def calendar_snapshot(ledger: DataFrame, atms: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The snapshot's months that have a transaction on a day of `calendar`. Their measures count all days."""
+    flagged = with_calendar_flag(with_atm_flag(ledger, atms), calendar)
+    months = flows_by_month(transactions(flagged, MONTH_END, "amount", "is_atm", "on_calendar"), ON_CALENDAR)
+    return with_balance(months).where("on_calendar").drop("on_calendar")
+
+
 def dense_snapshot(snapshot: DataFrame, through: date) -> DataFrame:
     """Add a row for every idle month from an account's first through `through`, carrying the balance."""
     return fill_idle_periods(snapshot, ["account_id"], "date_key", "month", through, list(FLOWS))
@@ -65,25 +74,20 @@ def dense_snapshot(snapshot: DataFrame, through: date) -> DataFrame:
 def merge_months(snapshot: Table, months: DataFrame, load: int, batch: int | None = None, **notes) -> None:
     """Add the account-months of transactions not counted before to a stored snapshot.
 
-    A back-dated transaction changes its own month's flows and all later balances, so each account is restated
-    from its earliest month in `months`; the months before it stay in their files. `changed_in_load` becomes
-    `load` on every row that is added or altered. `months` is read several times and should be materialized.
+    A back-dated transaction changes its own month's flows and all later balances. Each stored row names the
+    account's `next_date_key` and lies in that month's folders, or if it is the last, in the open ones. So the folders
+    from the earliest of `months` on hold both the rows to restate and the balances to start from, however long an
+    account was idle. `changed_in_load` becomes `load` on every row that is added or altered. `months` is read
+    several times and should be materialized.
     """
+    earliest = months.agg(F.expr(f"min({year_month('date_key')})")).first()[0]
     measures = [column for column in months.columns if column not in ("account_id", "date_key")]
-    months = months.withColumn("changed_in_load", F.lit(load))
     starts = months.groupBy(F.expr("account_id AS _account")).agg(F.expr("min(date_key) AS _since"))
-    brought_forward = (
-        snapshot.read()
-        .join(starts, F.expr("account_id = _account AND date_key < _since"), "left_semi")
-        .groupBy("account_id")
-        .agg(F.expr("max_by(current_balance, date_key) AS net"))
-    )
+    in_order = Window.partitionBy("account_id").orderBy("date_key")
 
     def restate(stored: DataFrame) -> DataFrame:
-        before = stored.selectExpr("*", "current_balance IS NOT NULL AS has_amount").selectExpr("*", _NET)
-        # A balance brought forward has no month, and so comes first in its account's running sum.
         combined = (
-            stack([before, months, brought_forward])
+            stack([stored, months.withColumn("changed_in_load", F.lit(load))])
             .repartition("account_id")
             .groupBy("account_id", "date_key")
             .agg(
@@ -92,7 +96,11 @@ def merge_months(snapshot: Table, months: DataFrame, load: int, batch: int | Non
                 F.expr("max(changed_in_load) AS changed_in_load"),
             )
         )
-        changed_in = F.expr(f"if(current_balance <=> old_balance, changed_in_load, {load})")
-        return with_balance(combined).where("date_key IS NOT NULL").withColumn("changed_in_load", changed_in)
-
-    snapshot.merge(starts, F.expr("account_id = _account AND date_key >= _since"), restate, batch, **notes)
+        carried, added = F.last("old_balance", True).over(in_order), running_total("net", ["account_id"], "date_key")
+        return combined.withColumns({
+            "current_balance": F.coalesce(carried + added, carried, added),
+            "next_date_key": F.lead("date_key").over(in_order),
+        }).withColumn("changed_in_load", F.expr(f"if(current_balance <=> old_balance, changed_in_load, {load})"))
+
+    affected = meeting("account_id = _account AND (next_date_key IS NULL OR next_date_key >= _since)", starts)
+    snapshot.merge(affected, restate, starting_with(earliest), batch, **notes)

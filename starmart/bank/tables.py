@@ -1,5 +1,6 @@
 """The bank mart's star schema."""
 
+from starmart.functions.time import year_month
 from starmart.sources.warehouse import TableSpec
 
 DIM_CURRENCY = TableSpec(
@@ -58,13 +59,23 @@ FACT_ACCOUNT_MONTHLY = TableSpec(
     surrogate_key="account_details_key",
     business_key=("account_key", "date_key"),
     partition_by="date_key",
-    cluster_by="date_key",
+)
+
+# The fact that the monthly one replaces: a row per transaction, with its month's flows as whole numbers.
+FACT_LEGACY = TableSpec(
+    "fact/fact_account_legacy",
+    """transaction_id bigint NOT NULL, customer_key bigint NOT NULL, currency_key bigint NOT NULL,
+    employee_key bigint NOT NULL, account_key bigint NOT NULL, date_key date NOT NULL,
+    current_balance decimal(18,2),
+    inflow_transactions_quantity int NOT NULL, inflow_amount int NOT NULL,
+    outflow_transactions_quantity int NOT NULL, outflow_amount int NOT NULL,
+    outflow_transactions_quantity_atm int NOT NULL, outflow_amount_atm int NOT NULL""",
 )
 
 # The snapshot that scheduled refreshes keep current between full loads.
 ACCOUNT_BALANCES = TableSpec(
     "fact/account_balances",
     """account_id bigint, date_key date, transaction_count bigint, inflow_amount decimal(28,2),
-    outflow_amount decimal(28,2), current_balance decimal(28,2), changed_in_load int""",
-    cluster_by="date_key",
+    outflow_amount decimal(28,2), current_balance decimal(28,2), changed_in_load int, next_date_key date""",
+    period=year_month("next_date_key"),
 )

@@ -2,14 +2,18 @@
 
 import argparse
 import inspect
+import re
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from types import ModuleType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.bank import queries as bank_queries
+from starmart.bank.fact import DIMENSIONS, slice_with_ids
 from starmart.bank.locations import atms_in
+from starmart.bank.migration import compare_facts, load_legacy_fact
 from starmart.dates import queries as date_queries
 from starmart.dates.dimension import days_between, describe_days
 from starmart.orders import queries as order_queries
@@ -62,6 +66,19 @@ def _bank_load(spark: SparkSession, args: argparse.Namespace) -> None:
     bank_load.load_summary(warehouse).show()
 
 
+def _slice_fact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Query the stored monthly fact, loading nothing."""
+    filters = {name: _condition(name, wanted) for name in DIMENSIONS if (wanted := getattr(args, name))}
+    _deliver(slice_with_ids(Warehouse(spark, args.warehouse), **filters), args)
+
+
+def _reconcile_legacy(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the legacy fact beside the stored monthly one and compare the two."""
+    sources, warehouse = Sources(spark, args.source), Warehouse(spark, args.warehouse).pinned()
+    load_legacy_fact(warehouse, sources["ledger"], sources["bank_accounts"], atms_in(sources))
+    _deliver(compare_facts(warehouse), args)
+
+
 def _refresh_balances(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the ledger's new postings into the stored monthly balances."""
     bank_load.refresh_balances(Sources(spark, args.source), Warehouse(spark, args.warehouse), cutoff_for(args.clock))
@@ -69,11 +86,17 @@ def _refresh_balances(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _daily_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the calendar, the item dimension and the order fact up to the clock's cutoff."""
-    daily_load.run_daily_load(Sources(spark, args.source), Warehouse(spark, args.warehouse), args.clock)
+    options = daily_load.OrderOptions(args.enforce_lengths, args.sales_summary)
+    daily_load.run_daily_load(Sources(spark, args.source), Warehouse(spark, args.warehouse), args.clock, options)
+
+
+def _audit_orders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Account for every row of the order feed as stored, superseded, quarantined or pending."""
+    _deliver(daily_load.audit_orders(Sources(spark, args.source), Warehouse(spark, args.warehouse)), args)
 
 
 def _backfill_orders(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Repair the order fact with the changes that arrived too late for their daily load."""
+    """Take in the item versions and order lines that arrived too late for their daily load."""
     daily_load.run_backfill(Sources(spark, args.source), Warehouse(spark, args.warehouse), args.clock)
 
 
@@ -88,6 +111,16 @@ def _payroll_build(spark: SparkSession, args: argparse.Namespace) -> None:
     payroll_build.build_payroll(Sources(spark, args.source), Warehouse(spark, args.warehouse), args.seed, years)
 
 
+def _payroll_load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the employees and their salaries with the booked pay."""
+    payroll_build.load_booked_payroll(Sources(spark, args.source), Warehouse(spark, args.warehouse))
+
+
+def _payroll_checks(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the closing checks on the stored salaries, loading nothing."""
+    _deliver(payroll_build.closing_checks(Warehouse(spark, args.warehouse)).orderBy("year"), args)
+
+
 def _land_orders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the source folder's headerless order extract in its staging table."""
     land_extract(Warehouse(spark, args.warehouse), ORDER_EXTRACT, args.source)
@@ -108,15 +141,33 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     Warehouse(spark, args.warehouse).report(args.name).replace(QUERIES[args.name](spark, args.source)).show()
 
 
+def _condition(dimension: str, wanted: str) -> Column:
+    """A bare number is a source id and a bare date a month's end; anything else is SQL on the dimension's columns."""
+    if re.fullmatch(r"\d{4}-\d\d-\d\d", wanted):
+        return F.col("date_key") == date.fromisoformat(wanted)
+    return F.col(f"{dimension}_id") == int(wanted) if re.fullmatch(r"-?\d+", wanted) else F.expr(wanted)
+
+
+def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show(args.rows, truncate=False)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="starmart", description="Load and query dimensional warehouses on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable[[SparkSession, argparse.Namespace], None]) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, source: bool = True, result: bool = False) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        options.add_argument("--source", required=True, help="folder of the source tables")
+        if source:
+            options.add_argument("--source", required=True, help="folder of the source tables")
         options.add_argument("--warehouse", required=True, help="root folder of the warehouse")
+        if result:
+            options.add_argument("--output", help="new folder for the whole result as Parquet; default show it")
+            options.add_argument("--rows", type=int, default=50, help="how many rows to show")
         options.set_defaults(run=run)
         return options
 
@@ -127,7 +178,17 @@ def build_parser() -> argparse.ArgumentParser:
     calendar.add_argument("--calendar", help="Parquet calendar to copy, with its 28 columns in order")
     calendar.add_argument("--years", **years, help="generate a calendar of these years instead")
     command("refresh-balances", _refresh_balances).add_argument("--clock", **clock)
-    command("daily-load", _daily_load).add_argument("--clock", **clock)
+    command("reconcile-legacy", _reconcile_legacy, result=True)
+    filters = command("slice-fact", _slice_fact, source=False, result=True)
+    for name, spec in DIMENSIONS.items():
+        bare = "a month's last day" if name == "date" else f"the {name}_id"
+        filters.add_argument(f"--{name}", help=f"{bare}, or a SQL condition on the columns of {spec.name}")
+
+    daily = command("daily-load", _daily_load)
+    daily.add_argument("--clock", **clock)
+    daily.add_argument("--enforce-lengths", action="store_true", help="reject revisions with overlong text")
+    daily.add_argument("--sales-summary", action="store_true", help="keep the summary by month and item current")
+    command("audit-orders", _audit_orders, result=True)
     command("backfill-orders", _backfill_orders).add_argument("--clock", **clock)
     command("repair-keys", _repair_keys).add_argument("--clock", **clock)
     command("land-orders", _land_orders)
@@ -135,6 +196,8 @@ def build_parser() -> argparse.ArgumentParser:
     payroll = command("payroll-build", _payroll_build)
     payroll.add_argument("--seed", type=int, required=True, help="the same seed draws the same gross pay")
     payroll.add_argument("--years", **years, help="the years to fill; default 2001 2020")
+    command("payroll-load", _payroll_load)
+    command("payroll-checks", _payroll_checks, source=False, result=True)
 
     stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAMS)

@@ -1,5 +1,6 @@
 """Building, extending and copying the calendar dimension."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,9 +55,8 @@ def days_between(spark: SparkSession, first: date, last: date) -> DataFrame:
 
 
 def days_of_years(rows: DataFrame, date_column: str) -> DataFrame:
-    """One `date_key` for each day of every four-digit year that occurs in `date_column`."""
-    years = rows.selectExpr(f"year({date_column}) AS year").where("year BETWEEN 1 AND 9999").distinct()
-    return years.selectExpr("explode(sequence(make_date(year, 1, 1), make_date(year, 12, 31))) AS date_key")
+    """One `date_key` for each day of every year that occurs in `date_column`. One beyond 1 to 9999 is an error."""
+    return _days_of(rows.selectExpr(f"year({date_column}) AS year").dropna().distinct())
 
 
 def describe_days(days: DataFrame, holidays: DataFrame | None = None) -> DataFrame:
@@ -79,11 +79,25 @@ def add_missing_days(warehouse: Warehouse, days: DataFrame, holidays: DataFrame
     return calendar.read()
 
 
+def add_years(warehouse: Warehouse, years: Iterable[int]) -> None:
+    """Complete these years in the stored calendar. It notes its whole years, so that this usually costs nothing."""
+    whole = warehouse.table(DIM_DATE).notes.get("whole_years", [])
+    if needed := sorted({*years} - {*whole}):
+        listed = warehouse.spark.sql(f"SELECT explode(array({', '.join(map(str, needed))})) AS year")
+        add_missing_days(warehouse, _days_of(listed))
+        warehouse.table(DIM_DATE).note(whole_years=sorted([*whole, *needed]))
+
+
 def copy_calendar(warehouse: Warehouse, calendar: DataFrame) -> DataFrame:
     """Replace the stored calendar with another warehouse's, whose 28 columns are matched by position."""
     return warehouse.table(DIM_DATE).replace(calendar.toDF(*_COLUMNS), audit=_audit)
 
 
+def _days_of(years: DataFrame) -> DataFrame:
+    year = "if(year BETWEEN 1 AND 9999, year, raise_error('the calendar cannot hold the year ' || year))"
+    return years.selectExpr(f"explode(sequence(make_date({year}, 1, 1), make_date(year, 12, 31))) AS date_key")
+
+
 def _audit(calendar: DataFrame) -> None:
     unfit = rejected(check_schema(calendar, DIM_DATE.declared)).select("date_key", "reject_reasons")
     require_none(stack([primary_key_violations(calendar, ["date_key"]), unfit]), "the calendar's declaration")

@@ -57,6 +57,11 @@ def month_index(column: str) -> Column:
     return F.expr(f"year({column}) * 12 + month({column}) - 1")
 
 
+def year_month(column: str) -> str:
+    """SQL for a number like 202403, which names a month and sorts like it."""
+    return f"year({column}) * 100 + month({column})"
+
+
 def period_end(column: str, period: str) -> Column:
     """The last day of the calendar month, quarter, half or year that holds `column`."""
     return F.expr(f"last_day(add_months(date({column}), (12 - month({column})) % {PERIOD_MONTHS[period]}))")

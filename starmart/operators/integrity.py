@@ -55,6 +55,30 @@ def foreign_key_violations(rows: DataFrame, parents: Mapping[str, DataFrame]) ->
     return used.join(known, ["column_name", "missing_id"], "left_anti")
 
 
+def key_violations(rows: DataFrame, unique: Sequence[Sequence[str]], parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Check several `unique` keys and foreign keys, of whole numbers and dates, in a single scan and shuffle.
+
+    Gives the `columns` and `value` of each key that is repeated or null, or that the first column of its parent lacks.
+    """
+
+    def tagged(table: DataFrame, columns: Sequence[str], name: str, is_unique: bool) -> str:
+        types = dict(table.dtypes)
+        value = ", ".join(f"bigint({f'unix_date({c})' if types[c] == 'date' else c})" for c in columns)
+        return f"struct('{name}' AS columns, {is_unique} AS is_unique, array({value}) AS value)"
+
+    keys = [tagged(rows, key, ", ".join(key), True) for key in unique]
+    keys += [tagged(rows, [column], column, False) for column in parents]
+    used = rows.selectExpr(f"inline(array({', '.join(keys)}))", "1 AS row_count")
+    known = (t.selectExpr(f"inline(array({tagged(t, t.columns[:1], c, False)}))") for c, t in parents.items())
+    return (
+        stack([used, *known])
+        .groupBy("columns", "is_unique", "value")
+        .agg(F.expr("count(row_count) AS row_count"), F.expr("count(*) > count(row_count) AS has_parent"))
+        .where("array_compact(value) != value OR if(is_unique, row_count > 1, NOT has_parent)")
+        .select("columns", "value", "row_count")
+    )
+
+
 def require_none(violations: DataFrame, constraint: str) -> None:
     """Raise `IntegrityError`, with a few examples, if there are any violations."""
     examples = violations.take(_EXAMPLES_IN_ERROR)

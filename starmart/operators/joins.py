@@ -1,11 +1,11 @@
 """Joins that stay balanced when one key holds much of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import busy_keys
+from starmart.operators.skew import busy_keys, is_small
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,12 +24,25 @@ def join_salted(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which the rows of a busy key, null included, go to many tasks.
 
-    The busy keys are looked for at once, in `like` if that is a cheaper table with about the same keys.
+    A small `lookup` is broadcast, so that the rows stay where they are. Otherwise the busy keys are looked for at
+    once, in `like` if that is a cheaper table with about the same keys.
     """
+    if is_small(lookup):
+        return rows.join(lookup, list(keys), how)
     rows, lookup, salted_keys = with_salts(rows, lookup, keys, like)
     return rows.join(lookup, salted_keys, how).drop("_salt")
 
 
+def sharing(keys: Sequence[str], changes: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
+    """For a merge: the stored rows with the `keys` of one of `changes`, however many rows a key has."""
+    return lambda stored, how: join_salted(stored, changes, keys, how)
+
+
+def meeting(condition: str, changes: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
+    """For a merge: the stored rows that meet a SQL `condition` with one of `changes`."""
+    return lambda stored, how: stored.join(changes, F.expr(condition), how)
+
+
 def with_salts(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], like: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame, list[str]]:

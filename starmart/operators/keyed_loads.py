@@ -1,6 +1,6 @@
 """Loads of tables with a surrogate key, which runs without gaps in a stated order."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -44,7 +44,8 @@ def append_keyed(table: Table, rows: DataFrame, order_by: Ordering) -> int:
 def append_new_members(table: Table, members: DataFrame) -> int:
     """Append those of `members`, one row each, that are not stored yet. Stored members never change."""
     key = list(table.spec.business_key)
-    return append_keyed(table, members.join(table.read(), key, "left_anti"), key)
+    new = members.join(table.read(), key, "left_anti")
+    return 0 if table.has_files and new.isEmpty() else append_keyed(table, new, key)
 
 
 def validate_and_number(rows: DataFrame, spec: TableSpec, order_by: Ordering) -> tuple[DataFrame, DataFrame]:
@@ -60,19 +61,15 @@ def full_load(
     rows: DataFrame,
     order_by: Ordering,
     finish: Callable[[DataFrame], DataFrame] = lambda keyed: keyed,
-    audits: Sequence[Audit] = (),
+    audit: Audit | None = None,
 ) -> DataFrame:
     """Replace a table and its quarantine, restarting its keys at 1, and return the stored rows.
 
-    `finish` completes the accepted, keyed rows. Once written, they are published only if their business key
-    is unique, since a repeated one would multiply rows in every join, and if none of the `audits` raises.
+    `finish` completes the accepted, keyed rows. Once written, they are published only if `audit` does not raise.
+    By default it requires a unique business key, since a repeated one would multiply rows in every join.
     """
-    if spec.business_key:
-        audits = [partial(require_primary_key, key=spec.business_key), *audits]
-
-    def audit(written: DataFrame) -> None:
-        run_together(warehouse.spark, *(partial(check, written) for check in audits))
-
+    if audit is None and spec.business_key:
+        audit = partial(require_primary_key, key=spec.business_key)
     keyed, rejects = validate_and_number(rows, spec, order_by)
     stored, _ = run_together(
         warehouse.spark,

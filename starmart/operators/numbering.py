@@ -44,20 +44,24 @@ def with_ntile(
     rows: DataFrame, name: str, tiles: int, order_by: Ordering, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Cut each group's ordering into `tiles` runs whose sizes differ by at most one, larger ones first."""
-    if tiles < 1:
-        raise ValueError("tiles must be positive")
     numbered, total = number_rows(rows, "_number", [*partition_by, *order_by])
     if partition_by:
         spans = join_groups(numbered, _group_spans(numbered, partition_by), partition_by)
     else:
         spans = numbered.selectExpr("*", "1L AS _first", f"{total}L AS _last")
-    before, size = "(_number - _first)", "(_last - _first + 1)"
-    small, larger_tiles = f"({size} div {tiles})", f"({size} % {tiles})"
-    tile = f"""
+    tile = tile_of("_number - _first + 1", "_last - _first + 1", tiles)
+    return spans.withColumn(name, tile).drop("_number", "_first", "_last")
+
+
+def tile_of(number: str, size: str, tiles: int) -> Column:
+    """The tile, as in `with_ntile`, of the row whose `number` among `size` rows is known already; both are SQL."""
+    if tiles < 1:
+        raise ValueError("tiles must be positive")
+    before, small, larger_tiles = f"({number} - 1)", f"(({size}) div {tiles})", f"(({size}) % {tiles})"
+    return F.expr(f"""
         1 + if({before} < {larger_tiles} * ({small} + 1),
                {before} div ({small} + 1),
-               ({before} - {larger_tiles}) div greatest({small}, 1))"""
-    return spans.withColumn(name, F.expr(tile)).drop("_number", "_first", "_last")
+               ({before} - {larger_tiles}) div greatest({small}, 1))""")
 
 
 def with_descending_rank(

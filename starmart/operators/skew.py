@@ -14,6 +14,12 @@ _SAMPLED_ROWS_PER_BUSY_KEY = 100
 _PARTS_PER_TASK = 10
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark, by its estimate of their size, would give every task all of `rows` to join with."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return limit >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def busy_keys(rows: DataFrame, keys: Sequence[str], unique_by: Sequence[str] = ()) -> DataFrame | None:
     """Every key with `BUSY_KEY_ROWS` rows and a tenth of an average task's, by a sample; None if there is none.
 

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import join_groups
-from starmart.operators.skew import busy_keys
-from starmart.session import materialize, spread
+from starmart.operators.skew import busy_keys, is_small
+from starmart.session import materialize
 
 
 class Scan(NamedTuple):
@@ -85,7 +85,7 @@ class Timeline:
 
     def with_columns(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """`rows` with one new column per scan. Finding and slicing the busy keys happens at once."""
-        quiet, sliced = self.divide(rows)
+        quiet, sliced = (rows, None) if is_small(rows) else self.divide(rows)
         result = _within_slices(quiet.withColumn("_slice", F.lit(0)), scans).drop("_slice")
         if sliced is None:
             return result
@@ -111,7 +111,7 @@ class Timeline:
             .select(*self._slice_key, "_begins", *carries)
         )
         combined = {name: scan.combine(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()}
-        local = _within_slices(spread(sliced, *self._slice_key), scans)
+        local = _within_slices(sliced.repartitionById(sliced.rdd.getNumPartitions(), "_slice"), scans)
         result = join_groups(local, slices, self._slice_key).withColumns(combined)
 
         shared = [name for name, scan in scans.items() if scan.whole_instant]

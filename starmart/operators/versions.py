@@ -3,15 +3,18 @@
 A version is valid in `[valid_from, valid_to)`. A member's latest version is open: its `valid_to` is null.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.time import wall_clock
+from starmart.operators.joins import meeting
 from starmart.operators.keyed_loads import highest_key
 from starmart.operators.numbering import number_rows
 from starmart.operators.reshape import stack
 from starmart.operators.timeline import Timeline
-from starmart.sources.warehouse import Table
+from starmart.sources.warehouse import Table, starting_with
 
 
 def with_valid_to(versions: DataFrame, member: str) -> DataFrame:
@@ -42,19 +45,24 @@ def merge_versions(dimension: Table, versions: DataFrame, member: str) -> None:
     """Add the `versions`, one row each, that are not stored yet, and shorten the periods that they fall into.
 
     New versions get the next surrogate keys by `valid_from`, then member; stored keys never change. Versions
-    may come in any order. Periods that ended before a member's earliest new version are not touched.
+    may come in any order. The table's period must be the year of `valid_to`; the years before the earliest of
+    `versions` are not read.
     """
-    highest = highest_key(dimension)
+    highest, earliest = highest_key(dimension), datetime.min
     if dimension.has_files:
-        earliest = wall_clock(versions.agg(F.min("valid_from")).first()[0])
-        recent = dimension.read().where(F.col("valid_from") >= earliest)
-        versions = versions.join(recent, [member, "valid_from"], "left_anti")
-    new, count = number_rows(versions, dimension.spec.surrogate_key, ["valid_from", member], start=highest + 1)
+        earliest = versions.agg(F.min("valid_from")).first()[0]
+        if earliest is None:
+            return
+    recent = starting_with(earliest.year)
+    known = dimension.read(recent).where(F.col("valid_from") >= wall_clock(earliest))
+    unknown = versions.join(known, [member, "valid_from"], "left_anti")
+    new, count = number_rows(unknown, dimension.spec.surrogate_key, ["valid_from", member], start=highest + 1)
     if not count:
         return
+    starts = new.groupBy(F.col(member).alias("_member")).agg(F.expr("min(valid_from) AS _since"))
     dimension.merge(
-        changes=new.groupBy(F.col(member).alias("_member")).agg(F.expr("min(valid_from) AS _since")),
-        on=F.expr(f"{member} = _member AND (valid_to IS NULL OR valid_to > _since)"),
-        rewrite=lambda stored: with_valid_to(stored.drop("valid_to").unionByName(new), member),
+        meeting(f"{member} = _member AND (valid_to IS NULL OR valid_to > _since)", starts),
+        lambda stored: with_valid_to(stored.drop("valid_to").unionByName(new), member),
+        recent,
         highest_key=highest + count,
     )

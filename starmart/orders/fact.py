@@ -1,25 +1,36 @@
-"""The incremental load of the order fact, and its repair when changes arrive late."""
+"""The incremental load of the order fact."""
 
 from collections.abc import Callable
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starmart.dates.dimension import add_missing_days, days_of_years
+from starmart.dates.dimension import add_years
 from starmart.functions.time import in_window
+from starmart.operators.conform import schema_rules
+from starmart.operators.joins import join_salted, sharing
 from starmart.operators.keyed_loads import append_new_members
 from starmart.operators.versions import join_valid_version
-from starmart.orders.revisions import REVISION, current_lines, summarize_revisions, unidentified, with_totals
+from starmart.orders.revisions import current_lines, split_revisions, unidentified, with_totals
 from starmart.orders.tables import CITY_KEYS, CUSTOMER_KEYS, DIM_STOCK_ITEM, FACT_ORDER, ORDER_STAGING, PERSON_KEYS
-from starmart.session import materialize, run_together
+from starmart.session import run_together
 from starmart.sources.run_log import RowCounts, Run
-from starmart.sources.warehouse import Table, Warehouse
+from starmart.sources.warehouse import Warehouse
 
 UNKNOWN_KEY = 0
 
 # For each role, the table that turns a line's `<role>_id` into its `<role>_key`.
-_ROLES = {"city": CITY_KEYS, "customer": CUSTOMER_KEYS, "salesperson": PERSON_KEYS, "picker": PERSON_KEYS}
+ROLES = {"city": CITY_KEYS, "customer": CUSTOMER_KEYS, "salesperson": PERSON_KEYS, "picker": PERSON_KEYS}
+
+
+class Staged(NamedTuple):
+    """The lines in the staging table, their number, and the years of their order dates."""
+
+    lines: DataFrame
+    row_count: int
+    years: list[int]
 
 
 def register_members(warehouse: Warehouse, cities: DataFrame, customers: DataFrame, people: DataFrame) -> None:
@@ -32,105 +43,69 @@ def register_members(warehouse: Warehouse, cities: DataFrame, customers: DataFra
     )
 
 
-def stage_orders(warehouse: Warehouse, feed: DataFrame, after: datetime | None, through: datetime) -> DataFrame:
-    """Replace the staging table with the latest revision in the window of each order that changed in it."""
-    changes = current_lines(feed.where(in_window("last_modified_when", after, through)))
-    return warehouse.table(ORDER_STAGING).replace(with_totals(changes))
+def stage_orders(warehouse: Warehouse, changes: DataFrame) -> Staged:
+    """Replace the staging table with each order's latest revision among `changes`."""
+    seen = Observation()
+    lines = with_totals(current_lines(changes))
+    lines = lines.observe(seen, F.expr("count(*) AS row_count"), F.expr("collect_set(year(order_date)) AS years"))
+    return Staged(warehouse.table(ORDER_STAGING).replace(lines), **seen.get)
 
 
 def with_dimension_keys(warehouse: Warehouse, lines: DataFrame, changed_after: datetime | None = None) -> DataFrame:
-    """Add the five dimension keys. The item's is that of the version valid when the line changed.
+    """Add the five dimension keys to stored `lines`. The item's is that of the version valid when the line changed.
 
     If all lines changed after some time, saying so spares the lookup the versions that had ended by then.
     """
     versions = (
         warehouse.table(DIM_STOCK_ITEM)
-        .read()
+        .read(lambda year: changed_after is None or year >= changed_after.year)
         .where(F.isnull("valid_to") | in_window("valid_to", changed_after, None))
-        .select("stock_item_id", "valid_from", "valid_to", "stock_item_key")
+        .select("stock_item_id", "valid_from", "stock_item_key")
     )
     keyed = join_valid_version(lines, versions, "stock_item_id", "last_modified_when")
-    for role, spec in _ROLES.items():
-        keyed = keyed.join(warehouse.table(spec).read().toDF(f"{role}_key", f"{role}_id"), f"{role}_id", "left")
+    for role, spec in ROLES.items():
+        keys = warehouse.table(spec).read().toDF(f"{role}_key", f"{role}_id")
+        keyed = join_salted(keyed, keys, [f"{role}_id"], "left", like=lines)
     return keyed.selectExpr(
         *lines.columns,
         f"nvl(version.stock_item_key, {UNKNOWN_KEY}) AS stock_item_key",
-        *(f"nvl({role}_key, {UNKNOWN_KEY}) AS {role}_key" for role in _ROLES),
+        *(f"nvl({role}_key, {UNKNOWN_KEY}) AS {role}_key" for role in ROLES),
     )
 
 
-def load_orders(warehouse: Warehouse, feed: DataFrame, run: Run) -> RowCounts:
+def load_orders(
+    warehouse: Warehouse,
+    feed: DataFrame,
+    run: Run,
+    enforce_lengths: bool = False,
+    before_merge: Callable[[DataFrame], None] = lambda staged: None,
+) -> RowCounts:
     """Stage the run's orders and put them in the place of their stored lines. Safe to repeat.
 
-    The calendar gains any year that a staged order is dated in and that it lacks.
+    The calendar first gains any year that a staged order is dated in. With `enforce_lengths`, a revision with text
+    longer than the staging table declares is quarantined whole. `before_merge` gets the staged lines while the fact
+    still holds those that they replace.
     """
-    fact = warehouse.table(FACT_ORDER)
-    staged = stage_orders(warehouse, feed, run.previous_cutoff, run.cutoff)
+    fact, changes = warehouse.table(FACT_ORDER), feed.where(run.covers("last_modified_when"))
     # A line without a change time is in no run's window, so its arrival decides which run quarantines it.
     timeless = F.isnull("last_modified_when") & run.covers("received_at")
-    rejects = run.stamp(unidentified(feed.where(run.covers("last_modified_when") | timeless)))
-
-    def replace_orders() -> None:
-        lines = run.stamp(with_dimension_keys(warehouse, staged, run.previous_cutoff))
-        fact.merge(staged.select("order_id").distinct(), ["order_id"], lambda stored: lines)
-
-    staged_rows, *_ = run_together(
+    rejects = unidentified(feed.where(run.covers("last_modified_when") | timeless))
+    if enforce_lengths:
+        changes, overlong = split_revisions(changes, schema_rules(feed, ORDER_STAGING.declared))
+        rejects = rejects.unionByName(overlong)
+
+    def replace_orders() -> int:
+        staged = stage_orders(warehouse, changes)
+        add_years(warehouse, staged.years)
+        before_merge(staged.lines)
+        lines = run.stamp(with_dimension_keys(warehouse, staged.lines, run.previous_cutoff))
+        orders = staged.lines.select("order_id").distinct()
+        fact.merge(sharing(["order_id"], orders), lambda stored: lines, lines_changed_by=run.lineage_key)
+        return staged.row_count
+
+    staged_rows, _ = run_together(
         warehouse.spark,
-        staged.count,
         replace_orders,
-        lambda: add_missing_days(warehouse, days_of_years(staged, "order_date")),
-        lambda: warehouse.quarantine(FACT_ORDER).append(rejects, batch=run.lineage_key),
+        lambda: warehouse.quarantine(FACT_ORDER).append(run.stamp(rejects), batch=run.lineage_key),
     )
     return RowCounts(staged_rows, fact.read().count())
-
-
-def backfill(fact: Table, feed: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda lines: lines) -> DataFrame:
-    """Bring every order in `feed` to its latest revision, and return one row per order that this changes.
-
-    An order is replaced if the feed has a newer revision, or more lines of the stored one. `finish` adds
-    what the table holds beyond a line's own values and totals.
-    """
-    latest = summarize_revisions(feed).groupBy("order_id").agg(
-        F.expr("max(last_modified_when) AS new_modified_when"),
-        F.expr("max_by(line_count, last_modified_when) AS new_lines"),
-        F.expr("max_by(amount, last_modified_when) AS new_amount"),
-    )
-    stored = summarize_revisions(fact.read()).toDF("order_id", "old_modified_when", "old_lines", "old_amount")
-    repairs = materialize(
-        latest.join(stored, "order_id", "left")
-        .where("old_lines IS NULL OR (new_modified_when, new_lines) > (old_modified_when, old_lines)")
-        .selectExpr(
-            "order_id",
-            "if(old_lines IS NULL, 'insert', 'replace') AS action",
-            "old_modified_when",
-            "new_modified_when",
-            "nvl(old_lines, 0) AS old_lines",
-            "new_lines",
-            "cast(new_amount - nvl(old_amount, 0) AS decimal(38,2)) AS amount_change",
-        )
-    )
-    if not repairs.isEmpty():
-        lines = feed.join(repairs.select("order_id", "new_modified_when").toDF(*REVISION), REVISION, "left_semi")
-        fact.merge(repairs.select("order_id"), ["order_id"], lambda stored: finish(with_totals(lines)))
-    return repairs
-
-
-def repair_keys(warehouse: Warehouse, run: Run) -> RowCounts:
-    """Look up every stored line's keys again, and rewrite the orders in which one has changed.
-
-    A member that was unknown when a line was loaded may be known now, and a late item version may have taken
-    over part of another's period.
-    """
-    fact = warehouse.table(FACT_ORDER)
-    roles = ["stock_item", *_ROLES]
-    keys = [f"{role}_key" for role in roles]
-    stored = fact.read().select(*REVISION, *(f"{role}_id" for role in roles), F.array(*keys).alias("stored_keys"))
-    changed = with_dimension_keys(warehouse, stored).where(F.array(*keys) != F.col("stored_keys"))
-    stale = materialize(changed.select("order_id").distinct())
-    if not stale.isEmpty():
-        fact.merge(
-            changes=stale,
-            on=["order_id"],
-            rewrite=lambda lines: run.stamp(with_dimension_keys(warehouse, lines.drop(*keys, "lineage_key"))),
-        )
-    return run.count_rows(fact.read())

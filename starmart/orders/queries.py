@@ -5,7 +5,8 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.orders import cutoffs, fact, item_history, reports, revisions, stock_items
+from starmart.functions.time import in_window
+from starmart.orders import cutoffs, fact, item_history, repairs, reports, revisions, stock_items
 from starmart.orders.tables import CURRENT_ORDERS
 from starmart.sources.raw import Sources
 from starmart.sources.warehouse import Warehouse
@@ -34,7 +35,8 @@ def stage_order_changes(
     cutoff: datetime = datetime(2024, 1, 1),
 ) -> DataFrame:
     """The orders that changed between two cutoffs, with their totals, as landed in staging."""
-    return fact.stage_orders(Warehouse.scratch(spark), Sources(spark, source_dir)["order_lines"], last_cutoff, cutoff)
+    changes = Sources(spark, source_dir)["order_lines"].where(in_window("last_modified_when", last_cutoff, cutoff))
+    return fact.stage_orders(Warehouse.scratch(spark), changes).lines
 
 
 def order_key_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,7 +57,7 @@ def order_fact_backfill(spark: SparkSession, source_dir: str, daily_at: time = t
     in_time = cutoffs.revisions_by_run(feed, daily_at).where("NOT is_missed")
     orders = Warehouse.scratch(spark).table(CURRENT_ORDERS)
     orders.replace(revisions.with_totals(revisions.current_lines(feed, among=in_time)))
-    return fact.backfill(orders, feed)
+    return repairs.backfill_lines(orders, feed)
 
 
 def stock_items_as_of(spark: SparkSession, source_dir: str, report_dates: Sequence[date] = QUARTER_ENDS) -> DataFrame:

@@ -4,13 +4,16 @@ Each save of an order sends all its lines again under one `last_modified_when`:
 their own, and identical rows are separate lines, so an order is always taken or replaced whole.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import percent_of
-from starmart.operators.conform import Rule, rejected, with_reasons
+from starmart.operators.conform import REASONS, Rule, rejected, with_reasons
+from starmart.operators.joins import join_salted
 from starmart.operators.timeline import Timeline
-from starmart.session import materialize
+from starmart.session import materialize, materialize_as_table
 
 REVISION = ["order_id", "last_modified_when"]
 LINE_VALUE = "quantity * unit_price"
@@ -27,14 +30,23 @@ def unidentified(lines: DataFrame) -> DataFrame:
     return rejected(with_reasons(lines.where(" OR ".join(rule.broken for rule in rules)), rules))
 
 
+def split_revisions(lines: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
+    """The lines of the revisions in which none breaks a rule, and all lines of the others with `reject_reasons`."""
+    lines = identified(lines)
+    faulty = materialize_as_table(rejected(with_reasons(lines, rules)).select(*REVISION).distinct())
+    rejects = with_reasons(join_salted(lines, faulty, REVISION, "left_semi").select(*lines.columns), rules)
+    reasons = F.expr(f"nvl(nullif({REASONS}, ''), 'revision:other_line_rejected')")
+    return join_salted(lines, faulty, REVISION, "left_anti"), rejects.withColumn(REASONS, reasons)
+
+
 def current_lines(lines: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """The lines of each order's latest revision, or of its latest one `among` some revisions.
 
-    This is an aggregate and a join, which Spark can split for a huge order, where a window could not be.
+    This is an aggregate and a salted join, which spread a huge order over many tasks, as a window could not.
     """
     revisions = identified(lines) if among is None else among
     latest = revisions.groupBy("order_id").agg(F.expr("max(last_modified_when) AS last_modified_when"))
-    return lines.join(latest, REVISION, "left_semi").selectExpr(*lines.columns)
+    return join_salted(lines, latest, REVISION, "left_semi").selectExpr(*lines.columns)
 
 
 def with_totals(lines: DataFrame) -> DataFrame:

@@ -3,19 +3,22 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starmart.functions.time import in_window
+from starmart.functions.time import in_window, wall_clock
 from starmart.operators.conform import accepted, check_schema, rejected
 from starmart.operators.versions import merge_versions
 from starmart.orders.tables import DIM_STOCK_ITEM, STOCK_ITEM_STAGING
-from starmart.session import run_together
+from starmart.session import materialize_as_table, run_together
 from starmart.sources.run_log import RowCounts, Run
 from starmart.sources.warehouse import Warehouse
 
+VERSION = ["stock_item_id", "valid_from"]
+
 
 def distinct_versions(feed: DataFrame, *columns: str) -> DataFrame:
     """Each version once, with the given columns or else all. The feed repeats a version only as an exact copy."""
-    return (feed.select("stock_item_id", "valid_from", *columns) if columns else feed).distinct()
+    return (feed.select(*VERSION, *columns) if columns else feed).distinct()
 
 
 def with_photo_size(versions: DataFrame) -> DataFrame:
@@ -36,17 +39,35 @@ def load_stock_items(warehouse: Warehouse, feed: DataFrame, run: Run) -> RowCoun
     """
     staged = stage_stock_items(warehouse, feed, run.previous_cutoff, run.cutoff)
     checked = check_schema(run.stamp(staged), STOCK_ITEM_STAGING.declared)
-    dimension = warehouse.table(DIM_STOCK_ITEM)
-    staged_rows, *_ = run_together(
+    quarantine = warehouse.quarantine(DIM_STOCK_ITEM)
+    counts, _ = run_together(
         warehouse.spark,
-        accepted(checked).count,
-        lambda: merge_versions(dimension, accepted(checked), "stock_item_id"),
-        lambda: warehouse.quarantine(DIM_STOCK_ITEM).append(rejected(checked), batch=run.lineage_key),
+        lambda: _merge(warehouse, accepted(checked), run),
+        lambda: quarantine.append(rejected(checked), batch=run.lineage_key),
+    )
+    return counts
+
+
+def add_late_versions(warehouse: Warehouse, feed: DataFrame, loaded_through: datetime, run: Run) -> RowCounts:
+    """Merge, or quarantine, the versions that began by the dimension's cutoff but that no load has seen."""
+    due = distinct_versions(feed.where(in_window("valid_from", None, loaded_through)))
+    checked = materialize_as_table(check_schema(run.stamp(due), STOCK_ITEM_STAGING.declared))
+    quarantine = warehouse.quarantine(DIM_STOCK_ITEM)
+    new_rejects = rejected(checked).join(quarantine.read(), VERSION, "left_anti").select(*checked.columns)
+    counts, _ = run_together(
+        warehouse.spark, lambda: _merge(warehouse, accepted(checked), run), lambda: quarantine.append(new_rejects)
     )
-    return RowCounts(staged_rows, dimension.read().count())
+    return counts
+
 
+def received_by(feed: DataFrame, arrivals: DataFrame, clock: datetime) -> DataFrame:
+    """The versions whose first delivery had come at `clock`. One that `arrivals` lacks came when it began."""
+    first = arrivals.groupBy(*VERSION).agg(F.expr("min(received_at) AS received_at"))
+    has_come = F.coalesce("received_at", "valid_from") <= wall_clock(clock)
+    return feed.join(first, VERSION, "left").where(has_come).select(*feed.columns)
 
-def add_late_versions(warehouse: Warehouse, feed: DataFrame, loaded_through: datetime, run: Run) -> None:
-    """Merge the sound versions that began by the dimension's cutoff but reached the feed only after their load."""
-    due = check_schema(feed.where(in_window("valid_from", None, loaded_through)), STOCK_ITEM_STAGING.declared)
-    merge_versions(warehouse.table(DIM_STOCK_ITEM), run.stamp(distinct_versions(accepted(due))), "stock_item_id")
+
+def _merge(warehouse: Warehouse, versions: DataFrame, run: Run) -> RowCounts:
+    dimension = warehouse.table(DIM_STOCK_ITEM)
+    merge_versions(dimension, versions, "stock_item_id")
+    return run.count_rows(dimension.read())

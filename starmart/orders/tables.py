@@ -1,5 +1,6 @@
 """The order mart's staging tables, dimensions and facts."""
 
+from starmart.functions.time import year_month
 from starmart.sources.raw import SCHEMAS
 from starmart.sources.warehouse import TableSpec
 
@@ -19,7 +20,7 @@ _ORDER_LINE = """
 
 # Most loads close only open versions and replace only recently changed orders, so these are kept apart.
 _OPEN_VERSIONS_APART = "year(valid_to)"
-_RECENT_ORDERS_APART = "last_day(last_modified_when)"
+_RECENT_ORDERS_APART = year_month("last_modified_when")
 
 STOCK_ITEM_STAGING = TableSpec("integration/stock_item_staging", _ITEM_VERSION)
 
@@ -31,7 +32,7 @@ DIM_STOCK_ITEM = TableSpec(
     "dimension/dim_stock_item",
     f"stock_item_key bigint NOT NULL, {_ITEM_VERSION}, valid_to timestamp_ntz, lineage_key bigint NOT NULL",
     surrogate_key="stock_item_key",
-    cluster_by=_OPEN_VERSIONS_APART,
+    period=_OPEN_VERSIONS_APART,
 )
 
 # The fact needs nothing of its other dimensions but a lasting key for each id.
@@ -44,7 +45,7 @@ FACT_ORDER = TableSpec(
     "fact/fact_order",
     f"""{_ORDER_LINE}, city_key bigint, customer_key bigint, stock_item_key bigint, salesperson_key bigint,
     picker_key bigint, last_modified_when timestamp_ntz, lineage_key bigint""",
-    cluster_by=_RECENT_ORDERS_APART,
+    period=_RECENT_ORDERS_APART,
 )
 
 # The feeds as they stand, without validation, dimension lookups or lineage.
@@ -52,7 +53,17 @@ STOCK_ITEM_HISTORY = TableSpec(
     "dimension/stock_item_history",
     f"stock_item_key bigint, {SCHEMAS['stock_item_versions']}, valid_to timestamp_ntz",
     surrogate_key="stock_item_key",
-    cluster_by=_OPEN_VERSIONS_APART,
+    period=_OPEN_VERSIONS_APART,
 )
 
-CURRENT_ORDERS = TableSpec("fact/current_orders", ORDER_STAGING.columns, cluster_by=_RECENT_ORDERS_APART)
+CURRENT_ORDERS = TableSpec("fact/current_orders", ORDER_STAGING.columns, period=_RECENT_ORDERS_APART)
+
+_SALES = "line_count bigint, total_quantity bigint, total_excluding_tax decimal(38,2), tax_amount decimal(38,2)"
+
+SALES_SUMMARY = TableSpec(
+    "fact/sales_summary", f"order_month date, stock_item_id bigint, {_SALES}", period=year_month("order_month")
+)
+
+SALES_CHANGES = TableSpec(
+    "integration/sales_changes", f"lineage_key bigint, order_month date, stock_item_id bigint, action string, {_SALES}"
+)

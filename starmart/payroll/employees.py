@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.keyed_loads import full_load
-from starmart.operators.numbering import with_ntile
+from starmart.operators.numbering import number_rows, tile_of, with_ntile
 from starmart.payroll.lookups import DEPARTMENTS, SENIORITY_LEVELS
 from starmart.payroll.tables import EMPLOYEE
 from starmart.sources.warehouse import Warehouse
@@ -37,10 +37,16 @@ def with_assignments(
     locations: int = LOCATIONS,
     departments: int = len(DEPARTMENTS),
 ) -> DataFrame:
-    """Cut the employees into even groups three times: by id, by first name and by last name."""
-    assigned = with_ntile(employees, "seniority_level_id", seniority_levels, ["person_id"])
-    assigned = with_ntile(assigned, "location_id", locations, [F.upper("first_name"), "person_id"])
-    return with_ntile(assigned, "department_id", departments, [F.upper("last_name"), "person_id"])
+    """Cut the employees into even groups three times: by first name, by last name and by `employee_id`.
+
+    That id must count them from 1, and so needs no sort.
+    """
+    located = with_ntile(employees, "location_id", locations, [F.upper("first_name"), "employee_id"])
+    ranked, total = number_rows(located, "department_id", [F.upper("last_name"), "employee_id"])
+    return ranked.withColumns({
+        "department_id": tile_of("department_id", f"{total}L", departments),
+        "seniority_level_id": tile_of("employee_id", f"{total}L", seniority_levels),
+    })
 
 
 def load_employees(warehouse: Warehouse, people: DataFrame, locations: int = LOCATIONS) -> DataFrame:

@@ -4,8 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators.conform import accepted, check_schema
-from starmart.operators.keyed_loads import append_keyed, delete_rows, truncate
+from starmart.operators.keyed_loads import append_keyed, delete_rows, truncate, validate_and_number
 from starmart.operators.reshape import stack
 from starmart.payroll import employees, lookups, reports, salaries
 from starmart.payroll.tables import EMPLOYEE, RESTATED_SALARY, ROSTER
@@ -72,7 +71,7 @@ def vacation_by_employee_year(spark: SparkSession, source_dir: str) -> DataFrame
 def payroll_cost_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly pay, leave and headcount by department and seniority level, with subtotals."""
     sources = Sources(spark, source_dir)
-    named = accepted(check_schema(employees.split_names(employees.staff(sources["people"])), EMPLOYEE.declared))
+    named, _ = validate_and_number(employees.split_names(employees.staff(sources["people"])), EMPLOYEE, ["person_id"])
     return reports.cost_cube(sources["salaries"], employees.with_assignments(named))
 
 

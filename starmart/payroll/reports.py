@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.money import sums_of
+from starmart.operators.integrity import require_none
 from starmart.operators.numbering import number_rows, with_cumulative_share
 from starmart.operators.reshape import subtotals
 from starmart.payroll.salaries import GROSS_RANGE
@@ -30,6 +31,11 @@ def unreconciled(salaries: DataFrame) -> DataFrame:
     ).where("difference != 0")
 
 
+def require_reconciled(salaries: DataFrame) -> None:
+    """Raise `IntegrityError` if there is an `unreconciled` row."""
+    require_none(unreconciled(salaries), "net = regular + bonus + overtime")
+
+
 def yearly_vacation(salaries: DataFrame, employee: str) -> DataFrame:
     """Vacation days per `employee` and year; `report_position` puts the largest first."""
     totals = salaries.groupBy(employee, "year").agg(F.expr("sum(vacation_days) AS vacation_days"))

@@ -11,6 +11,8 @@ GROSS_RANGE = (30_000, 60_000)
 NET_RATE = Decimal("0.9")
 REGULAR_RATE = Decimal("0.8")
 
+_ROWS_PER_TASK = 4_000_000
+
 
 def salary_grid(employees: DataFrame, years: range, seed: int) -> DataFrame:
     """One row per employee and month of `years`, with a random whole gross in the standard range and no leave.
@@ -19,7 +21,8 @@ def salary_grid(employees: DataFrame, years: range, seed: int) -> DataFrame:
     Employee ids run from 1 without gaps, and so does `salary_id`, which is computed from them without a sort.
     """
     lowest, highest = GROSS_RANGE
-    tasks = employees.sparkSession.sparkContext.defaultParallelism
+    cores = employees.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, employees.count() * len(years) * 12 // _ROWS_PER_TASK)
     return (
         employees.selectExpr("employee_id", f"posexplode(array({', '.join(map(str, years))})) AS (year_index, year)")
         # Spread the work before it grows twelvefold, so that each task writes to few year partitions.
@@ -57,7 +60,7 @@ def with_components(
 
 def with_leave(salaries: DataFrame, employee: str) -> DataFrame:
     """Apply the leave rules in order; `employee` names the id column that varies them from person to person."""
-    turn = f"({employee} + month + year) % 5"
+    turn = f"(cast({employee} AS decimal(20,0)) + month + year) % 5"
     holidays = _update(salaries, "month IN (7, 12)", {"vacation_days": "10"})
     short_breaks = _update(holidays, f"{turn} = 1", {"vacation_days": f"vacation_days + {employee} % 2"})
     return _update(

@@ -1,5 +1,6 @@
 """The bank mart's full load, and the refresh of its balances in between."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -7,9 +8,9 @@ from pyspark.sql import DataFrame
 from starmart.bank import dimensions
 from starmart.bank.fact import DIMENSIONS, KEYED_DIMENSIONS, load_fact
 from starmart.bank.locations import atms_in
-from starmart.bank.snapshot import merge_months, monthly_snapshot, monthly_turnover
-from starmart.bank.tables import ACCOUNT_BALANCES, FACT_ACCOUNT_MONTHLY
-from starmart.dates.dimension import copy_calendar
+from starmart.bank.snapshot import calendar_snapshot, merge_months, monthly_turnover
+from starmart.bank.tables import ACCOUNT_BALANCES, FACT_ACCOUNT_MONTHLY, FACT_LEGACY
+from starmart.dates.dimension import add_missing_days, copy_calendar
 from starmart.functions.time import in_window
 from starmart.operators.conform import count_reasons
 from starmart.operators.reshape import stack
@@ -34,17 +35,35 @@ def load_dimensions(sources: Sources, warehouse: Warehouse, calendar: DataFrame)
     )
 
 
-def load_bank(sources: Sources, warehouse: Warehouse, calendar: DataFrame) -> DataFrame:
-    """Replace the whole star schema, dimensions first, and return the stored fact.
+def load_bank(
+    sources: Sources, warehouse: Warehouse, calendar: DataFrame, after_dimensions: Callable[[], None] = lambda: None
+) -> DataFrame:
+    """Replace the whole star schema at one stroke, and return the stored fact.
 
-    Every step replaces its table, so after a stop the load is simply run again.
+    A reload gives out new keys, so all tables are written and audited apart from the warehouse in use, which a stop
+    or a failed check leaves as it was. A legacy fact goes with the keys that it was loaded under.
+    `after_dimensions` is called once these are written, to report progress or to call the load off by raising.
     """
-    load_dimensions(sources, warehouse, calendar)
-    return load_fact(warehouse, monthly_snapshot(sources["ledger"], atms_in(sources)), sources["bank_accounts"])
+
+    def load(edition: Warehouse) -> None:
+        snapshot, _ = run_together(
+            edition.spark,
+            lambda: materialize_as_table(calendar_snapshot(sources["ledger"], atms_in(sources), calendar)),
+            lambda: load_dimensions(sources, edition, calendar),
+        )
+        after_dimensions()
+        # A calendar that ends within a month lacks the day at which that month's rows are dated.
+        known = snapshot.join(sources["bank_accounts"], "account_id", "left_semi")
+        add_missing_days(edition, known.select("date_key").distinct())
+        load_fact(edition, snapshot, sources["bank_accounts"])
+
+    warehouse.replace_together([*DIMENSIONS.values(), FACT_ACCOUNT_MONTHLY, FACT_LEGACY], load)
+    return warehouse.table(FACT_ACCOUNT_MONTHLY).read()
 
 
 def load_summary(warehouse: Warehouse) -> DataFrame:
     """Per table of the star schema, as stored: its rows, its quarantined rows and its greatest surrogate key."""
+    warehouse = warehouse.pinned()
 
     def summary(spec: TableSpec) -> DataFrame:
         key = f"bigint({spec.surrogate_key or 'null'}) AS key"
@@ -64,6 +83,7 @@ def load_summary(warehouse: Warehouse) -> DataFrame:
 
 def quarantine_summary(warehouse: Warehouse) -> DataFrame:
     """Why the last full load rejected rows, per table, column and rule."""
+    warehouse = warehouse.pinned()
     return stack(
         count_reasons(warehouse.quarantine(spec).read()).selectExpr(f"'{spec.name}' AS table_name", "*")
         for spec in [*KEYED_DIMENSIONS.values(), FACT_ACCOUNT_MONTHLY]

@@ -1,15 +1,21 @@
 """The order mart's daily load, and the two repairs for what arrived too late for it."""
 
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
-from starmart.dates.dimension import add_missing_days, days_between
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starmart.dates.dimension import add_years
 from starmart.functions.time import in_window
-from starmart.operators.joins import join_groups
+from starmart.orders.audit import account_for_lines
 from starmart.orders.cutoffs import cutoff_for
-from starmart.orders.fact import backfill, load_orders, register_members, repair_keys, with_dimension_keys
-from starmart.orders.stock_items import add_late_versions, load_stock_items
-from starmart.orders.tables import FACT_ORDER
+from starmart.orders.fact import load_orders, register_members
+from starmart.orders.repairs import backfill_fact, repair_keys
+from starmart.orders.stock_items import VERSION, add_late_versions, load_stock_items
+from starmart.orders.summary import restate_sales, summarized_through
+from starmart.orders.tables import DIM_STOCK_ITEM
 from starmart.session import run_together
 from starmart.sources.raw import Sources
 from starmart.sources.run_log import RowCounts, Run, RunLog
@@ -18,27 +24,36 @@ from starmart.sources.warehouse import Warehouse
 # The names of the loads in the run log.
 STOCK_ITEM = "StockItem"
 ORDER = "Order"
+STOCK_ITEM_BACKFILL = "StockItemBackfill"
 ORDER_BACKFILL = "OrderBackfill"
 KEY_REPAIR = "KeyRepair"
 
 
-def run_daily_load(sources: Sources, warehouse: Warehouse, clock: datetime) -> None:
+class OrderOptions(NamedTuple):
+    """Whether the order load rejects revisions with overlong text, and whether it keeps the sales summary current."""
+
+    enforce_lengths: bool = False
+    sales_summary: bool = False
+
+
+def run_daily_load(
+    sources: Sources, warehouse: Warehouse, clock: datetime, options: OrderOptions = OrderOptions()
+) -> None:
     """Load the dimensions and then the order fact, all under the one cutoff that `clock` gives.
 
     After a stop, run it again with the same or a later clock: finished steps are skipped and others redone.
     """
     update_dimensions(sources, warehouse, clock)
-    update_orders(sources, warehouse, cutoff_for(clock))
+    update_orders(sources, warehouse, cutoff_for(clock), options)
 
 
 def update_dimensions(sources: Sources, warehouse: Warehouse, clock: datetime) -> None:
     """Add the clock's year to the calendar, key new cities, customers and people, and load item versions."""
     cutoff = cutoff_for(clock)
-    # Just after New Year the cutoff still lies in the old year, whose changes need their calendar too.
-    days = days_between(warehouse.spark, date(cutoff.year, 1, 1), date(max(clock.year, cutoff.year), 12, 31))
     run_together(
         warehouse.spark,
-        lambda: add_missing_days(warehouse, days),
+        # Just after New Year the cutoff still lies in the old year, whose changes need their calendar too.
+        lambda: add_years(warehouse, [cutoff.year, clock.year]),
         lambda: register_members(warehouse, sources["cities"], sources["bank_customers"], sources["people"]),
         lambda: update_stock_items(sources, warehouse, cutoff),
     )
@@ -49,34 +64,55 @@ def update_stock_items(sources: Sources, warehouse: Warehouse, cutoff: datetime)
     RunLog(warehouse).run(STOCK_ITEM, cutoff, partial(load_stock_items, warehouse, sources["stock_item_versions"]))
 
 
-def update_orders(sources: Sources, warehouse: Warehouse, cutoff: datetime) -> None:
-    """Load the order fact up to `cutoff` and log it. The dimensions must have got that far."""
-    RunLog(warehouse).run(ORDER, cutoff, partial(load_orders, warehouse, sources["order_lines"]))
+def update_orders(
+    sources: Sources, warehouse: Warehouse, cutoff: datetime, options: OrderOptions = OrderOptions()
+) -> None:
+    """Load the order fact up to `cutoff` and log it. The dimensions must have got that far.
+
+    A load that stopped after it had restated the sales summary is first finished under its own cutoff.
+    """
+    log = RunLog(warehouse)
+    load = partial(load_orders, warehouse, sources["order_lines"], enforce_lengths=options.enforce_lengths)
+
+    def load_with_summary(run: Run) -> RowCounts:
+        return load(run, before_merge=partial(restate_sales, warehouse, run))
+
+    if restated := summarized_through(warehouse):
+        log.run(ORDER, restated, load_with_summary)
+    log.run(ORDER, cutoff, load_with_summary if options.sales_summary else load)
 
 
 def run_backfill(sources: Sources, warehouse: Warehouse, clock: datetime) -> None:
-    """Repair the orders whose changes are dated before the fact's cutoff but arrived since the last backfill."""
+    """Take in the item versions and order lines that are dated before the last cutoff but arrived after their load.
+
+    Only what arrived since the last backfill is looked at. Each table's backfill is logged under a name of its own,
+    so the daily load's cutoffs stay as they are.
+    """
     log = RunLog(warehouse)
-    loaded_through = log.last_cutoff(ORDER)
-    if loaded_through is None:
-        return
+    items_through, orders_through = log.last_cutoff(STOCK_ITEM), log.last_cutoff(ORDER)
 
-    def repair(run: Run) -> RowCounts:
-        due = sources["order_lines"].where(in_window("last_modified_when", None, loaded_through))
-        arrivals = due.where(run.covers("received_at")).select("order_id").distinct()
-        candidates = join_groups(due, arrivals, ["order_id"], "left_semi")
-        fact = warehouse.table(FACT_ORDER)
-        backfill(fact, candidates, finish=lambda lines: run.stamp(with_dimension_keys(warehouse, lines)))
-        return run.count_rows(fact.read())
+    def items(run: Run) -> RowCounts:
+        deliveries = sources["stock_item_arrivals"].where(in_window("received_at", run.previous_cutoff, None))
+        arrived = sources["stock_item_versions"].join(deliveries, VERSION, "left_semi")
+        return add_late_versions(warehouse, arrived, items_through, run)
+
+    def orders(run: Run) -> RowCounts:
+        since_last = in_window("cutoff_time", run.previous_cutoff, None)
+        item_backfills = log.entries().where((F.col("table_name") == STOCK_ITEM_BACKFILL) & since_last)
+        late_versions = warehouse.table(DIM_STOCK_ITEM).read().join(item_backfills, "lineage_key", "left_semi")
+        due = sources["order_lines"].where(in_window("last_modified_when", None, orders_through))
+        return backfill_fact(warehouse, due, late_versions, run)
 
-    log.run(ORDER_BACKFILL, cutoff_for(clock), repair)
+    if items_through:
+        log.run(STOCK_ITEM_BACKFILL, cutoff_for(clock), items)
+    if orders_through:
+        log.run(ORDER_BACKFILL, cutoff_for(clock), orders)
 
 
 def run_key_repair(sources: Sources, warehouse: Warehouse, clock: datetime) -> None:
-    """Take in late item versions, and point the order lines at the dimension members that came after them.
+    """Point the order lines at the members that came after them, and at late item versions that nobody logged.
 
-    The item feed does not say when a version arrived, so this reads all of it and all of the fact's keys. Run
-    it now and then rather than daily.
+    This reads all of the item feed and all of the fact's keys, so run it now and then rather than daily.
     """
     log = RunLog(warehouse)
     loaded_through = log.last_cutoff(STOCK_ITEM)
@@ -88,3 +124,8 @@ def run_key_repair(sources: Sources, warehouse: Warehouse, clock: datetime) -> N
         return repair_keys(warehouse, run)
 
     log.run(KEY_REPAIR, cutoff_for(clock), repair)
+
+
+def audit_orders(sources: Sources, warehouse: Warehouse) -> DataFrame:
+    """What has become of every row of the order feed, up to the fact's last cutoff."""
+    return account_for_lines(warehouse, sources["order_lines"], RunLog(warehouse).last_cutoff(ORDER))

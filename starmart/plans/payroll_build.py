@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.integrity import require_none
 from starmart.payroll import reports
+from starmart.payroll.bookings import load_bookings
 from starmart.payroll.employees import load_employees
 from starmart.payroll.lookups import load_lookups
 from starmart.payroll.salaries import salary_grid, with_components, with_leave
-from starmart.payroll.tables import SALARY
+from starmart.payroll.tables import BOOKED_SALARY, EMPLOYEE, SALARY
 from starmart.session import run_together
 from starmart.sources.raw import Sources
 from starmart.sources.warehouse import Warehouse
@@ -27,10 +27,8 @@ def build_payroll(sources: Sources, warehouse: Warehouse, seed: int, years: rang
         lambda: load_employees(warehouse, sources["people"]),
         lambda: load_lookups(warehouse, sources["nation"], sources["region"]),
     )
-    salaries = warehouse.table(SALARY).replace(
-        with_leave(with_components(salary_grid(employees, years, seed)), "employee_id"),
-        audit=lambda rows: require_none(reports.unreconciled(rows), "net = regular + bonus + overtime"),
-    )
+    grid = with_leave(with_components(salary_grid(employees, years, seed)), "employee_id")
+    salaries = warehouse.table(SALARY).replace(grid, reports.require_reconciled)
     run_together(
         warehouse.spark,
         lambda: warehouse.report("gross_range").replace(reports.gross_range(salaries)),
@@ -39,14 +37,27 @@ def build_payroll(sources: Sources, warehouse: Warehouse, seed: int, years: rang
     return salaries
 
 
+def load_booked_payroll(sources: Sources, warehouse: Warehouse) -> DataFrame:
+    """Replace the employees and fill their salaries from the booked pay, both at one stroke, as ids may shift."""
+
+    def load(edition: Warehouse) -> None:
+        load_employees(edition, sources["people"])
+        load_bookings(edition, sources["salaries"])
+
+    warehouse.replace_together([EMPLOYEE, BOOKED_SALARY], load)
+    return warehouse.table(BOOKED_SALARY).read()
+
+
 def closing_checks(warehouse: Warehouse) -> DataFrame:
     """Per year of the stored mart: the range of gross pay, the unreconciled rows and the range of vacation."""
-    pay = warehouse.table(SALARY).read().groupBy("year").agg(
+    salaries = warehouse.table(SALARY).read()
+    vacations = salaries.groupBy("employee_id", "year").agg(F.expr("sum(vacation_days) AS vacation_days"))
+    pay = salaries.groupBy("year").agg(
         F.expr("min(gross_amount) AS min_gross"),
         F.expr("max(gross_amount) AS max_gross"),
         F.expr(f"count_if({reports.NET_LESS_COMPONENTS} != 0) AS unreconciled_rows"),
     )
-    leave = warehouse.report("yearly_vacation").read().groupBy("year").agg(
+    leave = vacations.groupBy("year").agg(
         F.expr("count(*) AS employee_count"),
         F.expr("min(vacation_days) AS min_vacation_days"),
         F.expr("max(vacation_days) AS max_vacation_days"),

@@ -1,31 +1,38 @@
 """Trial runs of the load plans: each loads a scratch warehouse from a folder of source tables and reads it back."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from contextlib import suppress
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.bank.fact import roll_up_fact, slice_fact
+from starmart.bank.fact import roll_up_fact, slice_fact, slice_with_ids
+from starmart.bank.locations import atms_in
+from starmart.bank.migration import compare_facts, load_legacy_fact
 from starmart.bank.queries import FIRST_DAY, LAST_DAY
 from starmart.bank.tables import ACCOUNT_BALANCES
 from starmart.dates.dimension import days_between, describe_days
+from starmart.functions.time import in_window, on_or_before
 from starmart.orders.cutoffs import ALLOWANCE
 from starmart.orders.fact import load_orders, register_members
-from starmart.orders.stock_items import load_stock_items, with_photo_size
-from starmart.orders.tables import DIM_STOCK_ITEM, FACT_ORDER
-from starmart.plans.bank_load import load_bank, load_dimensions, load_summary, quarantine_summary, refresh_balances
+from starmart.orders.stock_items import load_stock_items, received_by, with_photo_size
+from starmart.orders.tables import DIM_STOCK_ITEM, FACT_ORDER, SALES_CHANGES
+from starmart.plans.bank_load import load_bank, load_summary, quarantine_summary, refresh_balances
 from starmart.plans.daily_load import (
     KEY_REPAIR,
     ORDER,
     STOCK_ITEM,
+    OrderOptions,
+    audit_orders,
+    run_backfill,
     run_daily_load,
     run_key_repair,
     update_dimensions,
     update_orders,
     update_stock_items,
 )
-from starmart.plans.payroll_build import build_payroll, closing_checks
+from starmart.plans.payroll_build import build_payroll, closing_checks, load_booked_payroll
 from starmart.session import run_together
 from starmart.sources.raw import Sources
 from starmart.sources.run_log import Run, RunLog
@@ -33,6 +40,11 @@ from starmart.sources.warehouse import Warehouse
 
 YEARLY_CUTOFFS = (datetime(2023, 1, 1), datetime(2024, 1, 1), datetime(2025, 1, 1))
 DAILY_CLOCKS = tuple(datetime(*day, 0, 3, 10, 987_000) for day in ((2024, 7, 1), (2024, 12, 31), (2025, 1, 1)))
+SPARSE_CLOCKS = tuple(datetime(*day, 0, 3, 10, 987_000) for day in ((2022, 7, 1), (2023, 7, 1), (2025, 1, 1)))
+
+
+class _Stop(Exception):
+    """Breaks a load off on purpose."""
 
 
 def load_fact_account_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,11 +78,39 @@ def bank_quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def bank_initial_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """What the bank mart holds after a load that got no further than the dimensions has been run again."""
     sources, warehouse, calendar = Sources(spark, source_dir), Warehouse.scratch(spark), _bank_calendar(spark)
-    load_dimensions(sources, warehouse, calendar)
+    _stop_after_dimensions(sources, warehouse, calendar)
     load_bank(sources, warehouse, calendar)
     return load_summary(warehouse)
 
 
+def bank_warehouse_switchover(
+    spark: SparkSession, source_dir: str, earlier_calendar: tuple[date, date] = (date(2022, 1, 16), date(2024, 6, 15))
+) -> DataFrame:
+    """A reload drill: what readers get while a reload is `stopped` after its dimensions, and once it has `reloaded`.
+
+    The warehouse first holds what was known on the last day of `earlier_calendar`, so the reload shifts its keys.
+    """
+    sources, warehouse, calendar = Sources(spark, source_dir), Warehouse.scratch(spark), _bank_calendar(spark)
+    ledger = sources["ledger"].where(on_or_before("posted_at", earlier_calendar[1]))
+    accounts = sources["bank_accounts"].join(ledger.select("account_id").distinct(), "account_id", "left_semi")
+    customers = sources["bank_customers"].join(accounts.select("customer_id").distinct(), "customer_id", "left_semi")
+    earlier = Sources(spark, source_dir, {"ledger": ledger, "bank_accounts": accounts, "bank_customers": customers})
+    load_bank(earlier, warehouse, describe_days(days_between(spark, *earlier_calendar)))
+
+    _stop_after_dimensions(sources, warehouse, calendar)
+    stopped = slice_with_ids(warehouse).selectExpr("'stopped' AS stage", "*")
+    load_bank(sources, warehouse, calendar)
+    return stopped.union(slice_with_ids(warehouse).selectExpr("'reloaded' AS stage", "*"))
+
+
+def legacy_fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored monthly fact against the legacy one loaded beside it, key for key."""
+    sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
+    load_bank(sources, warehouse, _bank_calendar(spark))
+    load_legacy_fact(warehouse, sources["ledger"], sources["bank_accounts"], atms_in(sources))
+    return compare_facts(warehouse)
+
+
 def snapshot_incremental_refresh(
     spark: SparkSession, source_dir: str, cutoffs: Sequence[datetime] = (datetime(2024, 7, 1), datetime(2024, 12, 1))
 ) -> DataFrame:
@@ -79,7 +119,7 @@ def snapshot_incremental_refresh(
     last_posting = sources["ledger"].agg(F.max("posted_at")).first()[0]
     for cutoff in filter(None, [*cutoffs, last_posting]):
         refresh_balances(sources, warehouse, cutoff)
-    return warehouse.table(ACCOUNT_BALANCES).read()
+    return warehouse.table(ACCOUNT_BALANCES).read().drop("next_date_key")
 
 
 def load_dim_stock_item(
@@ -94,15 +134,21 @@ def load_dim_stock_item(
 
 def load_fact_order(spark: SparkSession, source_dir: str, cutoffs: Sequence[datetime] = YEARLY_CUTOFFS) -> DataFrame:
     """The order fact after an incremental load at each cutoff, against dimensions loaded beforehand."""
-    sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
-    run_together(
-        spark,
-        lambda: register_members(warehouse, sources["cities"], sources["bank_customers"], sources["people"]),
-        lambda: load_stock_items(warehouse, sources["stock_item_versions"], Run(0, STOCK_ITEM, None, max(cutoffs))),
-    )
-    for cutoff in cutoffs:
-        update_orders(sources, warehouse, cutoff)
-    return warehouse.table(FACT_ORDER).read()
+    return _order_mart(Sources(spark, source_dir), cutoffs).table(FACT_ORDER).read()
+
+
+def order_load_audit(spark: SparkSession, source_dir: str, cutoffs: Sequence[datetime] = YEARLY_CUTOFFS) -> DataFrame:
+    """What became of every row of the order feed in loads that enforce the staging table's text lengths."""
+    sources = Sources(spark, source_dir)
+    return audit_orders(sources, _order_mart(sources, cutoffs, OrderOptions(enforce_lengths=True)))
+
+
+def sales_summary_refresh(
+    spark: SparkSession, source_dir: str, cutoffs: Sequence[datetime] = YEARLY_CUTOFFS
+) -> DataFrame:
+    """How each order load changed the stored summary of sales by month and item."""
+    warehouse = _order_mart(Sources(spark, source_dir), cutoffs, OrderOptions(sales_summary=True))
+    return warehouse.table(SALES_CHANGES).read()
 
 
 def daily_load(spark: SparkSession, source_dir: str, clocks: Sequence[datetime] = DAILY_CLOCKS) -> DataFrame:
@@ -113,6 +159,21 @@ def daily_load(spark: SparkSession, source_dir: str, clocks: Sequence[datetime]
     return RunLog(warehouse).entries()
 
 
+def daily_load_with_backfill(
+    spark: SparkSession, source_dir: str, clocks: Sequence[datetime] = SPARSE_CLOCKS
+) -> DataFrame:
+    """The order fact after daily loads that saw only what had arrived by their clock, and a backfill of the rest."""
+    sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
+    for clock in clocks:
+        arrived = {
+            "order_lines": sources["order_lines"].where(in_window("received_at", None, clock)),
+            "stock_item_versions": received_by(sources["stock_item_versions"], sources["stock_item_arrivals"], clock),
+        }
+        run_daily_load(Sources(spark, source_dir, arrived), warehouse, clock)
+    run_backfill(sources, warehouse, max(clocks))
+    return warehouse.table(FACT_ORDER).read()
+
+
 def daily_load_restart(
     spark: SparkSession, source_dir: str, cutoffs: tuple[datetime, datetime, datetime] = YEARLY_CUTOFFS
 ) -> DataFrame:
@@ -173,5 +234,31 @@ def payroll_mart_checks(spark: SparkSession, source_dir: str, seed: int = 42) ->
     return closing_checks(warehouse)
 
 
+def load_hr_salaries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The salary table after a load of the booked pay, netted per employee and month."""
+    return load_booked_payroll(Sources(spark, source_dir), Warehouse.scratch(spark))
+
+
+def _order_mart(sources: Sources, cutoffs: Sequence[datetime], options: OrderOptions = OrderOptions()) -> Warehouse:
+    """A warehouse after an order load at each cutoff, against dimensions loaded beforehand."""
+    warehouse = Warehouse.scratch(sources.spark)
+    run_together(
+        sources.spark,
+        lambda: register_members(warehouse, sources["cities"], sources["bank_customers"], sources["people"]),
+        lambda: load_stock_items(warehouse, sources["stock_item_versions"], Run(0, STOCK_ITEM, None, max(cutoffs))),
+    )
+    for cutoff in cutoffs:
+        update_orders(sources, warehouse, cutoff, options)
+    return warehouse
+
+
+def _stop_after_dimensions(sources: Sources, warehouse: Warehouse, calendar: DataFrame) -> None:
+    def stop() -> None:
+        raise _Stop
+
+    with suppress(_Stop):
+        load_bank(sources, warehouse, calendar, after_dimensions=stop)
+
+
 def _bank_calendar(spark: SparkSession) -> DataFrame:
     return describe_days(days_between(spark, FIRST_DAY, LAST_DAY))

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,11 +20,14 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2000 partitions Spark otherwise records only average block sizes, which hides a skewed partition.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Listing ten years of monthly folders is not worth a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _TASKS_PER_CORE = 4
+_step_folders: ContextVar[list[str]] = ContextVar("step_folders")
 
 
 def build_session(app_name: str = "starmart", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -63,9 +68,23 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
+    _step_folders.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def passing_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving the block, the folders that `materialize_as_table` has made in it."""
+    made: list[str] = []
+    outer = _step_folders.set(made)
+    try:
+        yield
+    finally:
+        _step_folders.reset(outer)
+        for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def counted(write: Callable[[DataFrame], DataFrame], rows: DataFrame) -> tuple[DataFrame, int]:
     """What `write(rows)` returns, and the number of rows, which is taken on the way and needs no job of its own."""
     seen = Observation()
@@ -88,5 +107,5 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     Returns their results in order. If a step fails, the others finish before its error is raised.
     """
     with ThreadPoolExecutor(len(steps) or 1) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

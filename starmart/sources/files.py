@@ -1,15 +1,15 @@
-"""Small control files, on any file system that Spark can reach."""
+"""Folders and small control files, on any file system that Spark can reach."""
 
+import json
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder of small text files that are written once and never changed."""
+    """A folder whose entries appear whole or not at all, and never change afterwards."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -23,6 +23,9 @@ class Folder:
         found = self._matches(pattern)
         return found[-1].getPath().getName() if found else None
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
     def read(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:
@@ -31,19 +34,41 @@ class Folder:
             stream.close()
 
     def create(self, name: str, text: str) -> None:
-        """Make a file that appears whole or not at all; fail if the name is taken."""
-        draft = self._child(f".{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        """Make a text file; fail if the name is taken."""
+        draft = self.draft_name()
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._child(name)
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(target.toString())
+        self.reveal(draft, name)
+
+    @staticmethod
+    def draft_name() -> str:
+        """An unused name that readers overlook."""
+        return f".{uuid.uuid4().hex}.draft"
+
+    def reveal(self, draft: str, name: str) -> None:
+        """Give a finished draft its name; fail if that is taken."""
+        if self.has(name) or not self._files.rename(self._child(draft), self._child(name)):
+            raise FileExistsError(self._child(name).toString())
 
     def _matches(self, pattern: str):
         return self._files.globStatus(self._child(pattern)) or []
 
     def _child(self, name: str):
         return self._path_class(self._path, name)
+
+
+class Pointer:
+    """A small JSON `value` that changes at one stroke. Of two writers that start from one value, the second fails."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+        latest = self._folder.last_name("*.json")
+        self.version = int(latest.removesuffix(".json")) if latest else 0
+        self.value: dict = json.loads(self._folder.read(latest)) if latest else {}
+
+    def set(self, value: dict) -> None:
+        self._folder.create(f"{self.version + 1:08d}.json", json.dumps(value))
+        self.version, self.value = self.version + 1, value

@@ -1,6 +1,7 @@
 """The raw source tables and their declared schemas."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,8 @@ SCHEMAS = {
     "location_types": "location_type_id bigint, name string",
     "cities": "city_id bigint, name string, region string, population int",
     "currencies": "currency_id bigint, code string, name string, short_name string, country_name string",
+    "exchange_rates": "currency_id bigint, rate_date date, rate decimal(18,6)",
+    "stock_item_arrivals": "stock_item_id bigint, valid_from timestamp_ntz, received_at timestamp_ntz",
     "stock_item_versions": """
         stock_item_id bigint, stock_item string, color string, selling_package string, buying_package string,
         brand string, size string, lead_time_days int, quantity_per_outer int, is_chiller_stock boolean,
@@ -44,10 +47,16 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Sources:
-    """A folder that holds each raw table as `<name>.parquet`; `sources["ledger"]` reads one."""
+    """A folder that holds each raw table as `<name>.parquet`; `sources["ledger"]` reads one.
+
+    `given` has the tables, if any, to use instead of the folder's.
+    """
 
     spark: SparkSession
     folder: str
+    given: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self.given:
+            return self.given[name]
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")

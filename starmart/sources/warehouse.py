@@ -1,29 +1,32 @@
 """Warehouse tables as Parquet folders, written first and published afterwards.
 
-Overwriting Parquet in place loses the table if the job dies halfway. So every write goes to a new folder,
-and only then a small JSON file in `_published/` names the paths that now make up the table. Readers see the
-old table or the new one, never a mixture, and a failed load leaves the old one as it was. Nothing is deleted
-here; `Table.unused_folders` tells a retention job what may go. A table has one writer at a time.
+Overwriting Parquet in place loses the table if the job dies halfway. So every write goes to a new folder, and only
+then a pointer names the folders that now make up the table. Readers see the old table or the new one, never a
+mixture. Nothing is deleted here, and a table has one writer at a time.
 """
 
-import json
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field, replace
 from functools import cached_property
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VarcharType
 
-from starmart.session import materialize_as_table, scratch_folder
-from starmart.sources.files import Folder
+from starmart.session import scratch_folder
+from starmart.sources.files import Folder, Pointer
 
 Audit = Callable[[DataFrame], None]
+Periods = Callable[[int], bool]
 
-# A merge rewrites a table of up to this many files whole, which is quicker than finding the affected ones.
-_FILES_WORTH_SEARCHING = 4
+# The period of the rows that have none, such as open versions. It comes after all others.
+OPEN_PERIOD = 2**31 - 1
+
+
+def starting_with(first: int | None) -> Periods:
+    """The periods from `first` on; none if there is no first."""
+    return lambda period: first is not None and period >= first
 
 
 @dataclass(frozen=True)
@@ -33,9 +36,9 @@ class TableSpec:
     - `columns` is DDL, whose `NOT NULL` and `varchar(n)` are the rules that validated loads enforce. Without
       it the table takes the schema of what is written.
     - `surrogate_key` is the column that loads number, and `business_key` what identifies a row otherwise.
-    - `partition_by` names a folder-level partition column.
-    - `cluster_by` is a coarse SQL expression, such as a month. Its rows are kept together in the same files,
-      in order of the first column, so that a merge rewrites few files and a filter reads few.
+    - `partition_by` names a column that readers filter by, to have a folder per value.
+    - `period` is for tables that are merged into: a SQL expression that numbers each row's month or year. Each
+      period has folders of its own, and a merge rewrites only the periods in which it replaces a row.
     """
 
     path: str
@@ -43,12 +46,16 @@ class TableSpec:
     surrogate_key: str | None = None
     business_key: tuple[str, ...] = ()
     partition_by: str | None = None
-    cluster_by: str | None = None
+    period: str | None = None
 
     @property
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def quarantine(self) -> "TableSpec":
+        return TableSpec(f"quarantine/{self.name}")
+
     @cached_property
     def declared(self) -> StructType:
         return StructType.fromDDL(self.columns)
@@ -66,35 +73,36 @@ class Table:
     """One stored table. Keyword arguments of a write are published with its rows and show up in `notes`."""
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
-        self.spark = spark
-        self.spec = spec
-        self.location = f"{root}/{spec.path}"
-        self._published = Folder(spark, f"{self.location}/_published")
-        latest = self._published.last_name("*.json")
-        current = json.loads(self._published.read(latest)) if latest else {}
-        self._version: int = current.get("version", 0)
-        self._paths: list[str] = current.get("paths", [])
-        self.notes: dict = current.get("notes", {})
+        self.spark, self.spec, self.location = spark, spec, f"{root}/{spec.path}"
+        self._published = Pointer(spark, f"{self.location}/_published")
+        self._folders: list[str] = self._published.value.get("paths", [])
+        self.notes: dict = self._published.value.get("notes", {})
         self._rows: DataFrame | None = None
 
     @property
     def has_files(self) -> bool:
-        return bool(self._paths)
+        return bool(self._folders)
 
-    def read(self) -> DataFrame:
-        """The table's rows; none before its first load."""
+    def read(self, periods: Periods | None = None) -> DataFrame:
+        """The table's rows, none before its first load. Folders outside the wanted `periods` are not even listed."""
+        if periods:
+            return self._scan(self._folders_of(periods))
         if self._rows is None:
-            self._rows = self._scan(self._paths)
+            self._rows = self._scan(self._folders)
         return self._rows
 
+    def periods_of(self, rows: DataFrame) -> Periods:
+        """The periods in which `rows` would lie in this table."""
+        return {period for (period,) in rows.select(self._period()).distinct().collect()}.__contains__
+
     def replace(self, rows: DataFrame, audit: Audit | None = None, **notes) -> DataFrame:
         """Make `rows` the whole table, unless `audit` raises on them, and return them as stored."""
-        self._publish([self._write(rows)], notes, audit)
+        self._publish(self._write(rows), notes, audit)
         return self.read()
 
     def note(self, **notes) -> None:
         """Publish notes without changing any row."""
-        self._publish(self._paths, self.notes | notes)
+        self._publish(self._folders, self.notes | notes)
 
     def clear(self, **notes) -> None:
         """Empty the table but keep its notes."""
@@ -105,51 +113,31 @@ class Table:
 
         Appending the same `batch` number again takes the place of the first attempt.
         """
-        kept = self._paths[:-1] if self._is_repeat(batch) else self._paths
+        first_attempt = self.notes["batch_folders"] if self._is_repeat(batch) else []
         written = self._write(rows)
-        self._publish([*kept, written], self.notes | notes | {"batch": batch}, audit)
-        return self._scan([written])
+        notes |= {} if batch is None else {"batch": batch, "batch_folders": written}
+        self._publish(sorted({*self._folders, *written} - {*first_attempt}), self.notes | notes, audit)
+        return self._scan(written)
 
     def merge(
         self,
-        changes: DataFrame,
-        on: list[str] | Column,
+        matching: Callable[[DataFrame, str], DataFrame],
         rewrite: Callable[[DataFrame], DataFrame],
+        periods: Periods = lambda period: True,
         batch: int | None = None,
         **notes,
     ) -> None:
-        """Replace the stored rows that join with `changes` by `rewrite(those rows)`, which may add new ones.
+        """Replace the stored rows that `matching` joins by `rewrite(those rows)`, which may add new ones.
 
-        A scan of the join columns finds the files that hold such rows; only these are read in full and
-        written again. Merging the same `batch` number again does nothing.
+        The rows are looked for only in `periods`. Merging the same `batch` number again does nothing.
         """
         if self._is_repeat(batch):
             return
-        files = touched = {_relative(uri) for uri in self.read().inputFiles()}
-        if len(files) > _FILES_WORTH_SEARCHING:
-            # With their true size known, few changes are broadcast and the table is not shuffled at all.
-            changes = materialize_as_table(changes)
-            touched = self._files_matching(changes, on)
-        stored = self._scan(sorted(touched))
-        rewritten = self._as_declared(rewrite(stored.join(changes, on, "left_semi")))
-        written = self._write(stored.join(changes, on, "left_anti").unionByName(rewritten))
-        self._publish([*sorted(files - touched), written], self.notes | notes | {"batch": batch})
-
-    def compact(self) -> None:
-        """Gather the appends since the last compaction into few files.
-
-        The last write stays apart, so that its batch can still be repeated.
-        """
-        done = self.notes.get("compactions", 0)
-        if len(appended := self._paths[done:-1]) > 1:
-            gathered = self._write(self._scan(appended).hint("rebalance"))
-            self._publish([*self._paths[:done], gathered, self._paths[-1]], self.notes | {"compactions": done + 1})
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or failed writes, which may be removed once no reader or load is using them."""
-        used = {path.partition("/")[0] for path in self._paths}
-        written = Folder(self.spark, self.location).names("write=*")
-        return [f"{self.location}/{folder}" for folder in written if folder not in used]
+        touched = self._folders_of(self.periods_of(matching(self.read(periods), "left_semi")))
+        stored = self._scan(touched)
+        rewritten = self._as_declared(rewrite(matching(stored, "left_semi")))
+        written = self._write(matching(stored, "left_anti").unionByName(rewritten))
+        self._publish(sorted({*self._folders, *written} - {*touched}), self.notes | notes | {"batch": batch})
 
     def _is_repeat(self, batch: int | None) -> bool:
         last = self.notes.get("batch")
@@ -159,27 +147,23 @@ class Table:
             raise ValueError(f"{self.location} is at batch {last}, not {batch}; was a stream's progress lost?")
         return batch == last
 
-    def _files_matching(self, changes: DataFrame, on: list[str] | Column) -> set[str]:
-        located = self._files(self._paths).withColumn("_file", F.col("_metadata.file_path"))
-        files = located.join(changes, on, "left_semi").select("_file").distinct()
-        return {_relative(uri) for (uri,) in files.collect()}
-
-    def _files(self, paths: list[str]) -> DataFrame:
-        reader = self.spark.read
-        if self.spec.columns:
-            reader = reader.schema(self.spec.schema)
-        if self.spec.partition_by:
-            reader = reader.option("basePath", self.location)
-        return reader.parquet(*(f"{self.location}/{path}" for path in paths))
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if paths:
-            rows = self._files(paths)
-            return rows.selectExpr(*self.spec.schema.names) if self.spec.partition_by else rows
+    def _period(self) -> Column:
+        return F.expr(f"nvl({self.spec.period}, {OPEN_PERIOD})")
+
+    def _folders_of(self, periods: Periods) -> list[str]:
+        return [folder for folder in self._folders if periods(int(folder.rpartition("/_period=")[2]))]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        paths = [f"{self.location}/{folder}" for folder in folders]
         if not self.spec.columns:
-            raise FileNotFoundError(f"{self.location} has not been written yet")
-        nulls = (f"cast(null AS {f.dataType.simpleString()}) AS {f.name}" for f in self.spec.schema)
-        return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+            if not paths:
+                raise FileNotFoundError(f"{self.location} has not been written yet")
+            return self.spark.read.parquet(*paths)
+        if not paths:
+            nulls = (f"cast(null AS {f.dataType.simpleString()}) AS {f.name}" for f in self.spec.schema)
+            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        reader = self.spark.read.schema(self.spec.schema).option("basePath", self.location)
+        return reader.parquet(*paths).selectExpr(*self.spec.schema.names)
 
     def _as_declared(self, rows: DataFrame) -> DataFrame:
         if not self.spec.columns:
@@ -188,28 +172,23 @@ class Table:
             *(f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.spec.schema)
         )
 
-    def _write(self, rows: DataFrame) -> str:
-        rows = self._as_declared(rows)
-        if self.spec.cluster_by:
-            clustered = rows.withColumn("_cluster", F.expr(self.spec.cluster_by)).hint("rebalance", "_cluster")
-            rows = clustered.sortWithinPartitions("_cluster", rows.columns[0]).drop("_cluster")
-        folder = f"write={self._version + 1:08d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.location}/{folder}", partitionBy=self.spec.partition_by)
-        return folder
-
-    def _publish(self, paths: list[str], notes: dict, audit: Audit | None = None) -> None:
+    def _write(self, rows: DataFrame) -> list[str]:
+        rows, by = self._as_declared(rows), self.spec.partition_by
+        if self.spec.period:
+            by = "_period"
+            rows = rows.withColumn(by, self._period()).hint("rebalance", by).sortWithinPartitions(by, rows.columns[0])
+        name = f"write={self._published.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(f"{self.location}/{name}", partitionBy=by)
+        if not self.spec.period:
+            return [name]
+        return [f"{name}/{period}" for period in Folder(self.spark, f"{self.location}/{name}").names("_period=*")]
+
+    def _publish(self, folders: list[str], notes: dict, audit: Audit | None = None) -> None:
         rows = None
         if audit:
-            rows = self._scan(paths)
-            audit(rows)
-        version = self._version + 1
-        self._published.create(f"{version:08d}.json", json.dumps({"version": version, "paths": paths, "notes": notes}))
-        self._version, self._paths, self.notes, self._rows = version, paths, notes, rows
-
-
-def _relative(uri: str) -> str:
-    """A data file's path below its table's folder."""
-    return unquote(uri[uri.rindex("/write=") + 1 :])
+            audit(rows := self._scan(folders))
+        self._published.set({"paths": folders, "notes": notes})
+        self._folders, self.notes, self._rows = folders, notes, rows
 
 
 @dataclass(frozen=True)
@@ -218,6 +197,7 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    _editions: dict[str, str] | None = field(default=None, kw_only=True)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -226,12 +206,24 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The table as it is published now."""
-        return Table(self.spark, self.root, spec)
+        return Table(self.spark, self.root + self.pinned()._editions.get(spec.path, ""), spec)
 
     def quarantine(self, spec: TableSpec) -> Table:
         """Where loads of `spec` put the rows that they reject, with their values as they came."""
-        return self.table(TableSpec(f"quarantine/{spec.name}"))
+        return self.table(spec.quarantine)
 
     def report(self, name: str) -> Table:
         """A stored query result."""
         return self.table(TableSpec(f"report/{name}"))
+
+    def replace_together(self, specs: Iterable[TableSpec], load: Callable[["Warehouse"], object]) -> None:
+        """Let `load` fill an empty warehouse, then switch these tables and their quarantines to it all at once."""
+        current, edition = Pointer(self.spark, f"{self.root}/_editions"), f"/editions/{uuid.uuid4().hex}"
+        load(Warehouse(self.spark, self.root + edition))
+        current.set(current.value | {each.path: edition for spec in specs for each in (spec, spec.quarantine)})
+
+    def pinned(self) -> "Warehouse":
+        """For a reader of several tables: this warehouse, unaffected by any later `replace_together`."""
+        if self._editions is not None:
+            return self
+        return replace(self, _editions=Pointer(self.spark, f"{self.root}/_editions").value)

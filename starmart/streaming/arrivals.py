@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from starmart.session import passing_steps
 from starmart.sources.raw import SCHEMAS
 from starmart.sources.warehouse import Warehouse
 
@@ -24,6 +25,12 @@ def batch_writer(
 
     Its progress is kept inside the warehouse, because the tables remember the numbers of their last batches
     and the two only make sense together. After a failure Spark repeats the last batch under the same number.
+    The intermediate tables of a batch are removed when it ends.
     """
+
+    def load_batch(rows: DataFrame, batch: int) -> None:
+        with passing_steps(warehouse.spark):
+            load(rows, batch)
+
     progress = f"{warehouse.root}/integration/stream_progress/{job}"
-    return stream.writeStream.option("checkpointLocation", progress).foreachBatch(load)
+    return stream.writeStream.option("checkpointLocation", progress).foreachBatch(load_batch)

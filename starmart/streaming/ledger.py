@@ -1,4 +1,7 @@
-"""Streams over the ledger: its clean copy, monthly balances, hourly ATM outflow and bursts of withdrawals."""
+"""Streams over the ledger: its clean copy, monthly balances, hourly ATM outflow and bursts of withdrawals.
+
+Each counts a transaction once; `ids_by` is the period of the `SeenTransactions` by which it does.
+"""
 
 from datetime import timedelta
 
@@ -9,17 +12,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from starmart.bank.ledger import MONTH_END, usable_rows, with_atm_flag, withdrawals
 from starmart.bank.snapshot import flows_by_month, merge_months
 from starmart.functions.money import sums_of
-from starmart.functions.time import hour_start
+from starmart.functions.time import hour_start, year_month
+from starmart.operators.joins import join_groups, join_salted, meeting
 from starmart.operators.reshape import stack
 from starmart.operators.sessions import join_spans
-from starmart.session import materialize, materialize_as_table, run_together
+from starmart.session import materialize_as_table, run_together
 from starmart.sources.raw import SCHEMAS
-from starmart.sources.warehouse import TableSpec, Warehouse
+from starmart.sources.warehouse import TableSpec, Warehouse, starting_with
 from starmart.streaming.arrivals import batch_writer
+from starmart.streaming.journals import Journal, SeenTransactions
 
-_RECEIVED = f"{SCHEMAS['ledger']}, batch bigint"
-
-CLEAN_LEDGER = TableSpec("integration/clean_ledger", f"{_RECEIVED}, status string")
+CLEAN_LEDGER = TableSpec("integration/clean_ledger", f"{SCHEMAS['ledger']}, status string")
 LEDGER_QUARANTINE = TableSpec("quarantine/clean_ledger", CLEAN_LEDGER.columns)
 
 LIVE_SNAPSHOT = TableSpec(
@@ -27,41 +30,44 @@ LIVE_SNAPSHOT = TableSpec(
     """account_id bigint, date_key date, current_balance decimal(28,2),
     inflow_transactions_quantity bigint, inflow_amount decimal(28,2),
     outflow_transactions_quantity bigint, outflow_amount decimal(28,2),
-    outflow_transactions_quantity_atm bigint, outflow_amount_atm decimal(28,2), changed_in_load bigint""",
-    cluster_by="date_key",
+    outflow_transactions_quantity_atm bigint, outflow_amount_atm decimal(28,2), changed_in_load bigint,
+    next_date_key date""",
+    period=year_month("next_date_key"),
 )
 
 ATM_HOURS = TableSpec(
     "fact/atm_hours",
     """location_id bigint, currency_id bigint, hour_start timestamp_ntz, withdrawal_count bigint,
     outflow_amount decimal(28,2), late_count bigint""",
-    cluster_by="last_day(hour_start)",
+    period=year_month("hour_start"),
 )
 
 ATM_SESSIONS = TableSpec(
     "fact/atm_sessions",
     """account_id bigint, first_time timestamp_ntz, last_time timestamp_ntz, withdrawal_count bigint,
     outflow_amount decimal(28,2)""",
-    cluster_by="last_day(last_time)",
+    period=year_month("last_time"),
 )
 
 
-def ingest_ledger(ledger: DataFrame, accounts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Store each transaction once: in `CLEAN_LEDGER`, or in `LEDGER_QUARANTINE` with what is wrong with it."""
-    clean, quarantine = warehouse.table(CLEAN_LEDGER), warehouse.table(LEDGER_QUARANTINE)
+def ingest_ledger(
+    ledger: DataFrame, accounts: DataFrame, warehouse: Warehouse, ids_by: str = "day"
+) -> DataStreamWriter:
+    """Store each transaction once: in the journal `CLEAN_LEDGER`, or with its fault in `LEDGER_QUARANTINE`."""
+    seen = SeenTransactions(warehouse, CLEAN_LEDGER.name, ids_by)
+    clean, quarantine = Journal(warehouse, CLEAN_LEDGER), Journal(warehouse, LEDGER_QUARANTINE)
     status = """
         CASE WHEN account_id IS NULL OR transaction_date IS NULL OR amount IS NULL THEN 'incomplete'
              WHEN is_known THEN 'loaded'
              ELSE 'unknown_account' END AS status"""
 
     def load(rows: DataFrame, batch: int) -> None:
-        new = _first_arrivals(rows, batch, stack([clean.read(), quarantine.read()]))
         known = accounts.selectExpr("account_id", "true AS is_known")
-        checked = materialize(new.join(known, "account_id", "left").selectExpr("*", status))
+        checked = join_salted(seen.admit(rows, batch), known, ["account_id"], "left").selectExpr("*", status)
         run_together(
             warehouse.spark,
-            lambda: clean.append(checked.where("status = 'loaded'"), batch),
-            lambda: quarantine.append(checked.where("status != 'loaded'").hint("rebalance"), batch),
+            lambda: clean.add(checked.where("status = 'loaded'"), batch),
+            lambda: quarantine.add(checked.where("status != 'loaded'").hint("rebalance"), batch),
         )
 
     return batch_writer(ledger, warehouse, CLEAN_LEDGER.name, load)
@@ -69,7 +75,7 @@ def ingest_ledger(ledger: DataFrame, accounts: DataFrame, warehouse: Warehouse)
 
 def ingest_totals(warehouse: Warehouse) -> DataFrame:
     """Control totals over the clean and the quarantined transactions, per posting day and status."""
-    stored = stack(warehouse.table(spec).read() for spec in (CLEAN_LEDGER, LEDGER_QUARANTINE))
+    stored = stack(Journal(warehouse, spec).read() for spec in (CLEAN_LEDGER, LEDGER_QUARANTINE))
     return stored.groupBy(F.expr("date(posted_at) AS posted_date"), "status").agg(
         F.expr("count(*) AS row_count"),
         F.expr("min(transaction_id) AS min_transaction_id"),
@@ -78,12 +84,14 @@ def ingest_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def maintain_snapshot(ledger: DataFrame, atms: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def maintain_snapshot(
+    ledger: DataFrame, atms: DataFrame, warehouse: Warehouse, ids_by: str = "day"
+) -> DataStreamWriter:
     """Keep `LIVE_SNAPSHOT` equal to the monthly snapshot of everything that has arrived."""
-    journal, snapshot = _Journal(warehouse, LIVE_SNAPSHOT), warehouse.table(LIVE_SNAPSHOT)
+    seen, snapshot = SeenTransactions(warehouse, LIVE_SNAPSHOT.name, ids_by), warehouse.table(LIVE_SNAPSHOT)
 
     def load(rows: DataFrame, batch: int) -> None:
-        new = with_atm_flag(journal.admit(usable_rows(rows), batch), atms).selectExpr("*", MONTH_END)
+        new = with_atm_flag(seen.admit(usable_rows(rows), batch), atms).selectExpr("*", MONTH_END)
         merge_months(snapshot, materialize_as_table(flows_by_month(new)), load=batch, batch=batch)
 
     return batch_writer(ledger, warehouse, LIVE_SNAPSHOT.name, load)
@@ -95,15 +103,16 @@ def maintain_atm_hours(
     atms: DataFrame,
     warehouse: Warehouse,
     late: timedelta = timedelta(minutes=5),
+    ids_by: str = "day",
 ) -> DataStreamWriter:
     """Keep `ATM_HOURS`: the cash paid out per ATM, currency and hour, and how many withdrawals were posted `late`."""
-    journal, hours = _Journal(warehouse, ATM_HOURS), warehouse.table(ATM_HOURS)
+    seen, hours = SeenTransactions(warehouse, ATM_HOURS.name, ids_by), warehouse.table(ATM_HOURS)
     key = ["location_id", "currency_id", "hour_start"]
 
     def load(rows: DataFrame, batch: int) -> None:
-        added = materialize(
-            journal.admit(withdrawals(usable_rows(rows), atms), batch)
-            .join(accounts, "account_id", "left")
+        new = seen.admit(withdrawals(usable_rows(rows), atms), batch)
+        added = materialize_as_table(
+            join_salted(new, accounts.select("account_id", "currency_id"), ["account_id"], "left")
             .withColumn("hour_start", hour_start("transaction_date"))
             .groupBy(*key)
             .agg(
@@ -114,27 +123,31 @@ def maintain_atm_hours(
         )
         totals = sums_of(added, "withdrawal_count", "outflow_amount", "late_count")
         hours.merge(
-            changes=added.select(*key).toDF("_location", "_currency", "_hour"),
-            on=F.expr("location_id = _location AND currency_id <=> _currency AND hour_start = _hour"),
-            rewrite=lambda stored: stored.unionByName(added).groupBy(*key).agg(*totals),
-            batch=batch,
+            lambda stored, how: join_groups(stored, added.select(*key), key, how),
+            lambda stored: stored.unionByName(added).groupBy(*key).agg(*totals),
+            hours.periods_of(added),
+            batch,
         )
 
     return batch_writer(ledger, warehouse, ATM_HOURS.name, load)
 
 
 def maintain_atm_sessions(
-    ledger: DataFrame, atms: DataFrame, warehouse: Warehouse, gap: timedelta = timedelta(minutes=10)
+    ledger: DataFrame,
+    atms: DataFrame,
+    warehouse: Warehouse,
+    gap: timedelta = timedelta(minutes=10),
+    ids_by: str = "day",
 ) -> DataStreamWriter:
     """Keep `ATM_SESSIONS`: each account's runs of withdrawals at most `gap` apart.
 
     Even a single withdrawal is stored as a session, since a late one can extend it or join it to another.
     """
-    journal, sessions = _Journal(warehouse, ATM_SESSIONS), warehouse.table(ATM_SESSIONS)
+    seen, sessions = SeenTransactions(warehouse, ATM_SESSIONS.name, ids_by), warehouse.table(ATM_SESSIONS)
     totals = ["withdrawal_count", "outflow_amount"]
 
     def load(rows: DataFrame, batch: int) -> None:
-        added = journal.admit(withdrawals(usable_rows(rows), atms), batch).selectExpr(
+        added = seen.admit(withdrawals(usable_rows(rows), atms), batch).selectExpr(
             "account_id",
             "transaction_date AS first_time",
             "transaction_date AS last_time",
@@ -144,11 +157,12 @@ def maintain_atm_sessions(
         reach = added.groupBy(F.expr("account_id AS _account")).agg(
             (F.min("first_time") - F.lit(gap)).alias("_from"), (F.max("last_time") + F.lit(gap)).alias("_to")
         )
+        earliest = reach.agg(F.expr(f"min({year_month('_from')})")).first()[0]
         sessions.merge(
-            changes=reach,
-            on=F.expr("account_id = _account AND last_time >= _from AND first_time <= _to"),
-            rewrite=lambda stored: join_spans(stored.unionByName(added), "account_id", gap, totals),
-            batch=batch,
+            meeting("account_id = _account AND last_time >= _from AND first_time <= _to", reach),
+            lambda stored: join_spans(stored.unionByName(added), "account_id", gap, totals),
+            starting_with(earliest),
+            batch,
         )
 
     return batch_writer(ledger, warehouse, ATM_SESSIONS.name, load)
@@ -157,22 +171,3 @@ def maintain_atm_sessions(
 def withdrawal_bursts(warehouse: Warehouse, min_withdrawals: int = 3) -> DataFrame:
     """The stored sessions with at least `min_withdrawals` withdrawals."""
     return warehouse.table(ATM_SESSIONS).read().where(f"withdrawal_count >= {min_withdrawals}")
-
-
-class _Journal:
-    """The transactions that one table has counted, kept so that a copy is recognised however late it comes."""
-
-    def __init__(self, warehouse: Warehouse, counted_in: TableSpec):
-        self._table = warehouse.table(TableSpec(f"integration/{counted_in.name}_journal", _RECEIVED))
-
-    def admit(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Record and return the batch's new transactions. A repeated batch gives the same ones again."""
-        return self._table.append(_first_arrivals(rows, batch, self._table.read()), batch)
-
-
-def _first_arrivals(rows: DataFrame, batch: int, stored: DataFrame) -> DataFrame:
-    """One row for each transaction in `rows` that no earlier batch has stored, stamped with `batch`."""
-    # Ids rise with time, so the batch's range of them lets the scan skip most of the history.
-    lowest, highest = rows.agg(F.min("transaction_id"), F.max("transaction_id")).first()
-    earlier = stored.where((F.col("batch") < batch) & F.col("transaction_id").between(lowest, highest))
-    return rows.distinct().join(earlier, "transaction_id", "left_anti").withColumn("batch", F.lit(batch))

@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from starmart.operators.joins import sharing
 from starmart.operators.versions import merge_versions
 from starmart.orders.revisions import current_lines, identified, unidentified, with_totals
 from starmart.orders.stock_items import distinct_versions
 from starmart.orders.tables import CURRENT_ORDERS, STOCK_ITEM_HISTORY
-from starmart.session import run_together
-from starmart.sources.warehouse import Warehouse
+from starmart.session import materialize_as_table, run_together
+from starmart.sources.raw import SCHEMAS
+from starmart.sources.warehouse import TableSpec, Warehouse
 from starmart.streaming.arrivals import batch_writer
+from starmart.streaming.journals import Journal
+
+ORDER_QUARANTINE = TableSpec("quarantine/current_orders", f"{SCHEMAS['order_lines']}, reject_reasons string")
 
 
 def maintain_item_history(versions: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -27,19 +32,15 @@ def maintain_current_orders(lines: DataFrame, warehouse: Warehouse) -> DataStrea
 
     A newer revision replaces the stored lines, more lines of the stored one add to them, an older one is ignored.
     """
-    orders, quarantine = warehouse.table(CURRENT_ORDERS), warehouse.quarantine(CURRENT_ORDERS)
+    orders, quarantine = warehouse.table(CURRENT_ORDERS), Journal(warehouse, ORDER_QUARANTINE)
 
     def load(rows: DataFrame, batch: int) -> None:
         arrived = with_totals(identified(rows)).drop("received_at")
+        changed = sharing(["order_id"], materialize_as_table(arrived.select("order_id").distinct()))
         run_together(
             warehouse.spark,
-            lambda: quarantine.append(unidentified(rows), batch),
-            lambda: orders.merge(
-                changes=arrived.select("order_id").distinct(),
-                on=["order_id"],
-                rewrite=lambda stored: current_lines(stored.unionByName(arrived)),
-                batch=batch,
-            ),
+            lambda: quarantine.add(unidentified(rows), batch),
+            lambda: orders.merge(changed, lambda stored: current_lines(stored.unionByName(arrived)), batch=batch),
         )
 
     return batch_writer(lines, warehouse, CURRENT_ORDERS.name, load)

@@ -22,7 +22,7 @@ EDGES = [
 ]
 ODD_TEXT = [
     None, "", " ", " padded ", '"', '""', 'say "hi", twice', "back\\slash\\", '\\"', "\\N", "null", "#note",
-    "two\nlines", "cr\rlf\r\n", "\n", "tab\t", "nul\0", "Жук", "😀" * 100, "x" * 101, "long " * 2000,
+    "two\nlines", "cr\rlf\r\n", "\n", "tab\t", 'nul\0"and\0', "Жук", "😀" * 100, "x" * 101, "long " * 2000,
 ]
 
 
@@ -52,13 +52,26 @@ class Dice(Random):
 
 def odd_tables(seed: int = 1) -> dict[str, list]:
     dice = Dice(seed)
-    return {
+    tables = {
         **_bank_lookups(dice),
         "ledger": _ledger(dice),
         "stock_item_versions": _item_versions(dice),
         "order_lines": _order_lines(dice),
         **_payroll(dice),
     }
+    return tables | {"exchange_rates": _rates(dice), "stock_item_arrivals": _arrivals(dice, tables)}
+
+
+def _rates(dice: Dice) -> list[tuple]:
+    odd = [None, Decimal(0), Decimal(-1), Decimal("0.000001"), Decimal("0.499999"), Decimal("999999999999.999999")]
+    quoted = sorted({(dice.choice([1, 1, 2, 9]), dice.moment().date() + timedelta(40)) for _ in range(150)})
+    rows = [(*key, dice.choice([Decimal("0.5"), dice.money(1, 3), dice.choice(odd)])) for key in quoted]
+    return rows + dice.sample(rows, 10)
+
+
+def _arrivals(dice: Dice, tables: dict[str, list]) -> list[tuple]:
+    sent = [(row["stock_item_id"], row["valid_from"]) for row in tables["stock_item_versions"][10:]]
+    return [(item, start, start + dice.delay()) for item, start in [*sent, (UNKNOWN, dice.moment())]]
 
 
 def _bank_lookups(dice: Dice) -> dict[str, list]:

@@ -73,3 +73,17 @@ def executed_plan(rows: DataFrame) -> str:
     """The physical plan as it finally ran."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def rows_per_task(rows: DataFrame) -> list[int]:
+    """How many of `rows` each task of their last stage has, largest first."""
+    tasks = rows.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"]
+    return sorted(tasks.value_counts().field("counts").to_pylist(), reverse=True)
+
+
+def make_unreadable(root: str, folders: str, but: str | None = None) -> int:
+    """Corrupt on purpose the files in the matching folders, so that reading one fails, and say how many they are."""
+    files = [file for file in Path(root).rglob(f"{folders}/*.parquet") if not but or but not in file.parent.name]
+    for file in files:
+        file.write_bytes(b"not Parquet")
+    return len(files)

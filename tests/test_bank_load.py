@@ -1,4 +1,6 @@
 from datetime import date
+from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,11 +8,13 @@ from pyspark.sql import functions as F
 from starmart.bank.fact import audit_fact, roll_up_fact, slice_fact
 from starmart.bank.tables import DIM_CUSTOMER, DIM_EMPLOYEE, FACT_ACCOUNT_MONTHLY
 from starmart.cli import main
+from starmart.dates.dimension import DIM_DATE, days_between, describe_days
 from starmart.definitions import definition
 from starmart.operators.integrity import IntegrityError
+from starmart.plans.bank_load import load_bank
 from starmart.sources.raw import Sources
 from starmart.sources.warehouse import Warehouse
-from tests.support import executed_plan, rows_of, run_sql
+from tests.support import at, executed_plan, rows_of, run_sql, write_sources
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +87,51 @@ def test_a_year_adds_up_its_months_flows_and_closes_with_decembers_balance(fact)
     months, year = (roll_up_fact(fact, period, [], date(2023, 12, 31)) for period in ("month", "year"))
     from_months = months.groupBy("currency_key").agg(F.max_by("closing_balance", "period_end"), F.sum("outflow_amount"))
     assert rows_of(year, "currency_key", "closing_balance", "outflow_amount") == rows_of(from_months)
+
+
+def test_the_command_line_slices_a_stored_fact_without_any_source(spark, bank, odd_dir, tmp_path):
+    filters = ["--currency", "1", "--customer", "is_active", "--employee", "1", "--account", "1", "--date", "month > 6"]
+    main(["slice-fact", "--warehouse", bank.root, "--output", str(tmp_path / "slice"), *filters])
+    found = spark.read.parquet(str(tmp_path / "slice")).drop("account_details_key")
+    wanted = "account_id = 1 AND date_key BETWEEN DATE '2023-07-01' AND DATE '2023-12-31'"
+    expected = rows_of(run_sql(odd_dir, f"FROM ({definition('fact_with_source_ids')}) WHERE {wanted}"), *found.columns)
+    assert expected and rows_of(found) == expected
+
+
+def test_a_reload_that_stops_or_fails_its_audit_never_shows_another_customers_money(spark, warehouse, tmp_path):
+    def bank_of(*balances: tuple[int, int]) -> Sources:
+        # The persons are made up.
+        folder = write_sources(
+            tmp_path / str(len(balances)),
+            cities=[(1, "Ost", "North", 5)],
+            currencies=[(1,)],
+            bank_employees=[{"employee_id": 1, "first_name": "Cy", "last_name": "Ek", "city_id": 1}],
+            bank_customers=[(n, "Bo", "Ek", None, None, None, None, None, True, 1) for n, _ in balances],
+            bank_accounts=[(n, None, None, n, 1, 1) for n, _ in balances],
+            ledger=[
+                (n * 10 + month, n, at(f"2024-0{month}-05"), Decimal(amount * (month - 1)), None, at("2024-03-01"))
+                for n, amount in balances
+                for month in (1, 2)
+            ],
+        )
+        return Sources(spark, folder)
+
+    def customer_ten() -> list[tuple]:
+        rows = slice_fact(warehouse, customer=F.col("customer_id") == 10)
+        return rows_of(rows, "customer_key", "date_key", "current_balance")
+
+    # The calendar misses January's transactions, and ends in February after that month's.
+    calendar = describe_days(days_between(spark, date(2024, 1, 10), date(2024, 2, 10)))
+    load_bank(bank_of((10, 100), (20, 999)), warehouse, calendar)
+    assert customer_ten() == [(1, date(2024, 2, 29), 100)]
+    assert rows_of(warehouse.table(DIM_DATE).read(), "date_key")[-2:] == [(date(2024, 2, 10),), (date(2024, 2, 29),)]
+
+    grown = bank_of((5, 1), (10, 100), (20, 999))
+    with pytest.raises(ConnectionError):
+        load_bank(grown, warehouse, calendar, after_dimensions=Mock(side_effect=ConnectionError))
+    with pytest.raises(IntegrityError), pytest.MonkeyPatch.context() as patch:
+        patch.setattr("starmart.bank.fact.audit_fact", lambda star, fact: audit_fact(star, fact.union(fact)))
+        load_bank(grown, warehouse, calendar)
+    assert customer_ten() == [(1, date(2024, 2, 29), 100)]
+    load_bank(grown, warehouse, calendar)
+    assert customer_ten() == [(2, date(2024, 2, 29), 100)]

@@ -2,7 +2,14 @@ from datetime import date
 
 import pytest
 
-from starmart.dates.dimension import DIM_DATE, add_missing_days, copy_calendar, days_between, describe_days
+from starmart.dates.dimension import (
+    DIM_DATE,
+    add_missing_days,
+    copy_calendar,
+    days_between,
+    days_of_years,
+    describe_days,
+)
 from starmart.operators.integrity import IntegrityError
 from tests.support import frame, rows_of
 
@@ -35,3 +42,8 @@ def test_a_calendar_is_copied_by_position_and_refused_if_unsound(spark, warehous
         with pytest.raises(IntegrityError):
             copy_calendar(warehouse, unsound)
     assert rows_of(warehouse.table(DIM_DATE).read()) == rows_of(calendar)
+
+
+def test_a_year_that_the_calendar_cannot_hold_is_an_error(spark):
+    with pytest.raises(Exception, match="cannot hold the year 10000"):
+        days_of_years(spark.sql("SELECT make_date(10000, 1, 1) AS day"), "day").collect()

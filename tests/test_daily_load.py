@@ -7,14 +7,16 @@ import pytest
 
 from starmart.cli import main
 from starmart.dates.dimension import DIM_DATE
+from starmart.operators.integrity import IntegrityError
 from starmart.orders.cutoffs import cutoff_for
+from starmart.orders.repairs import missed_revisions
 from starmart.orders.revisions import with_totals
-from starmart.orders.tables import DIM_STOCK_ITEM, FACT_ORDER
-from starmart.plans.daily_load import ORDER, STOCK_ITEM, run_daily_load
+from starmart.orders.tables import DIM_STOCK_ITEM, FACT_ORDER, SALES_CHANGES, SALES_SUMMARY
+from starmart.plans.daily_load import ORDER, STOCK_ITEM, OrderOptions, audit_orders, run_daily_load, update_orders
 from starmart.sources.raw import Sources
 from starmart.sources.run_log import RUN_LOG, RowCounts, RunLog
 from starmart.sources.warehouse import Warehouse
-from tests.support import at, frame, rows_of, write_sources
+from tests.support import at, executed_plan, frame, rows_of, write_sources
 
 PHOTO = bytes(range(256))
 
@@ -153,12 +155,70 @@ def test_a_backfill_takes_late_revisions_but_never_older_ones(warehouse, command
     command("backfill-orders", "2020-03-03", order_lines=in_time + late)
     command("backfill-orders", "2020-03-04", order_lines=in_time + late)
     assert rows_of(warehouse.table(FACT_ORDER).read(), "order_id", "stock_item_key", "lineage_key") == [
-        (1, 2, 3),
+        (1, 2, 4),
         (2, 3, 2),
-        *[(3, 1, 3)] * 2,
-        (4, 1, 3),
+        *[(3, 1, 4)] * 2,
+        (4, 1, 4),
     ]
-    assert rows_of(RunLog(warehouse).entries(), "lineage_key", "staged_rows")[2:] == [(3, 4), (4, 0)]
+    assert rows_of(RunLog(warehouse).entries(), "lineage_key", "staged_rows")[2:] == [(3, 0), (4, 4), (5, 0), (6, 0)]
+    assert RunLog(warehouse).last_cutoff(ORDER) == cutoff_for(at("2020-03-01"))
+
+
+def test_after_a_backfill_every_source_row_is_accounted_for_once(spark, warehouse, command, tmp_path):
+    late = {"received_at": at("2020-03-02")}
+    in_time = [line(1, "2020-01-05"), line(2, "2020-02-12"), line(None, "2020-01-06"), line(3, None, "2020-01-07")]
+    lines = [*in_time, line(1, "2020-01-09") | late | {"order_date": date(2017, 5, 5)}, *[in_time[2] | late] * 2]
+    arrivals = [(7, row[-1], late["received_at"]) for row in VERSIONS[1:3]]
+    everything = {"order_lines": lines, "stock_item_versions": VERSIONS * 2, "stock_item_arrivals": arrivals * 2}
+    sources = Sources(spark, write_sources(tmp_path / "everything", **everything))
+
+    command("daily-load", "2020-03-01", order_lines=in_time, stock_item_versions=VERSIONS[::3])
+    with pytest.raises(IntegrityError, match="4 order lines, but the feed has 7"):
+        audit_orders(sources, warehouse)
+    for name, clock in [("backfill-orders", "01"), ("backfill-orders", "04"), ("repair-keys", "05")]:
+        command(name, f"2020-03-{clock} 12:00", **everything)
+
+    totals = audit_orders(sources, warehouse).groupBy("disposition").sum("row_count")
+    assert rows_of(totals) == [("incomplete", 4), ("stored", 2), ("superseded", 1)]
+    assert warehouse.table(DIM_STOCK_ITEM).read().count() == 3
+    assert rows_of(warehouse.quarantine(DIM_STOCK_ITEM).read(), "reject_reasons") == [("color:missing",)]
+    fact = warehouse.table(FACT_ORDER).read()
+    assert rows_of(fact, "order_id", "stock_item_key", "lineage_key") == [(1, 1, 4), (2, 3, 4)]
+    assert set(rows_of(fact, "order_date")) <= set(rows_of(warehouse.table(DIM_DATE).read(), "date_key"))
+
+
+def test_a_backfill_adds_up_only_the_stored_lines_of_its_candidates(spark):
+    feed = frame(spark, "order_lines", [line(1, "2020-01-09")])
+    stored = frame(spark, "order_lines", [line(order, "2020-01-05") for order in range(50)]).checkpoint()
+    plan = executed_plan(missed_revisions(stored, feed))
+    assert plan.index("partial_count") < plan.index("LeftSemi") < plan.index("ExistingRDD")
+
+
+def test_the_sales_summary_survives_a_stop_and_catches_up_with_loads_that_left_it_out(spark, warehouse, tmp_path):
+    def sale(order: int, changed: str, item: int | None, quantity: int) -> dict:
+        return line(order, changed) | {"stock_item_id": item, "quantity": quantity}
+
+    lines = [sale(1, "2020-01-05", 7, 2), sale(2, "2020-01-06", None, 3), sale(1, "2020-02-05", None, 1)]
+    lines += [sale(3, "2020-02-20", 8, 5), sale(2, "2020-03-10", None, 9), sale(4, "2020-04-10", 8, 1)]
+    sources, options = Sources(spark, write_sources(tmp_path, order_lines=lines)), OrderOptions(sales_summary=True)
+    update_orders(sources, warehouse, at("2020-02-01"), options)
+    with pytest.raises(ConnectionError):
+        update_orders(sources, FailingWarehouse(spark, warehouse.root, unloggable=ORDER), at("2020-02-10"), options)
+    update_orders(sources, warehouse, at("2020-04-01"))
+    for _ in range(2):
+        update_orders(sources, warehouse, at("2020-05-01"), options)
+
+    changes = warehouse.table(SALES_CHANGES).read()
+    assert rows_of(changes, "lineage_key", "stock_item_id", "action", "total_quantity") == [
+        (1, None, "insert", 3),
+        (1, 7, "insert", 2),
+        (2, None, "update", 4),
+        (2, 7, "delete", 0),
+        (4, None, "update", 10),
+        (4, 8, "insert", 6),
+    ]
+    summary = warehouse.table(SALES_SUMMARY).read()
+    assert rows_of(summary, "stock_item_id", "line_count", "total_quantity") == [(None, 2, 10), (8, 2, 6)]
 
 
 def test_a_key_repair_follows_late_versions_and_late_members(warehouse, command):

@@ -1,14 +1,17 @@
+import re
 from datetime import datetime, timedelta
 from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import join_groups
+from starmart.operators.joins import join_groups, join_salted
+from starmart.operators.skew import BUSY_KEY_ROWS
 from starmart.operators.versions import join_valid_version
 from starmart.orders.revisions import current_lines
-from tests.support import at, executed_plan, frame, in_order, rows_of
+from tests.support import at, executed_plan, frame, in_order, rows_of, rows_per_task
 
+TASKS = 16
 TICK = timedelta(microseconds=1)
 
 
@@ -34,14 +37,51 @@ def test_null_keys_join_their_group(spark):
     assert rows_of(join_groups(rows, rows.groupBy("key").count(), ["key"])) == [(None, 2), (None, 2), (0, 1)]
 
 
-def test_joins_on_a_very_common_key_are_split(lopsided):
-    versions = lopsided.selectExpr("order_id", "last_modified_when AS valid_from", "timestamp_ntz '2025' AS valid_to")
-    for joined in [
-        join_groups(lopsided, lopsided.groupBy("order_id").count(), ["order_id"]),
-        current_lines(lopsided),
-        join_valid_version(lopsided, versions.distinct(), "order_id", "last_modified_when"),
-    ]:
-        assert "skew=true" in executed_plan(joined.agg(F.max(F.hash("*"))))
+def test_a_join_to_an_aggregate_can_be_split(lopsided):
+    joined = join_groups(lopsided, lopsided.groupBy("order_id").count(), ["order_id"])
+    assert "skew=true" in executed_plan(joined.agg(F.max(F.hash("*"))))
+
+
+@pytest.fixture(scope="module")
+def unaided(spark):
+    """A session in which nothing is broadcast unasked, and adaptive execution neither splits nor merges."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", str(TASKS))
+    session.conf.set(BUSY_KEY_ROWS, "2000")
+    return session
+
+
+def test_an_order_with_a_third_of_the_lines_all_identical_is_spread_over_the_tasks(unaided):
+    lines = unaided.range(60_000, numPartitions=100).selectExpr(
+        "if(id % 3 = 0, 0, id) AS order_id", "timestamp_ntz '2024-01-01' AS last_modified_when"
+    )
+    sizes = rows_per_task(current_lines(lines))
+    assert sum(sizes) == 60_000 and sizes[0] < 1.5 * 60_000 / TASKS
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one_and_spreads_nulls_too(unaided, how):
+    rows = unaided.range(30_000, numPartitions=60).selectExpr("array(null, 2, id)[int(id % 3)] AS key", "id")
+    lookup = unaided.range(0, 30_000, 2).selectExpr("int(id) AS key", "-id AS value")
+    joined = join_salted(rows, lookup, ["key"], how)
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
+    assert rows_per_task(joined)[0] < 2 * 30_000 / TASKS
+
+
+def test_a_bunched_history_with_one_distant_version_takes_one_even_sort(unaided):
+    def times(count: int, seconds: str, name: str):
+        time = f"timestamp_ntz '2024-06-01' + make_dt_interval(0, 0, 0, {seconds})"
+        return unaided.range(count, numPartitions=40).selectExpr("1 AS item", "id", f"{time} AS {name}").checkpoint()
+
+    versions = times(20_000, "if(id = 0, -80000000, id * 0.18)", "valid_from")
+    lines = times(200_000, "if(id % 3 = 0, 9, id * 0.018)", "time")
+    joined = join_valid_version(lines, versions, "item", "time")
+    sizes = rows_per_task(joined.where("version.id = if(id % 3 = 0, 50, id div 10)"))
+    assert sum(sizes) == 200_000 and sizes[0] < 1.5 * 200_000 / TASKS
+    # No row is tried against several versions: the only joins attach one row per busy key or slice.
+    assert not re.search("SortMergeJoin|ShuffledHashJoin|NestedLoop|Cartesian", executed_plan(joined.where("id < 0")))
 
 
 def test_each_row_gets_the_version_that_holds_its_time(strained):

@@ -3,15 +3,17 @@ from decimal import Decimal as D
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
+from starmart.cli import main
 from starmart.payroll import lookups
 from starmart.payroll.employees import split_names
 from starmart.payroll.queries import load_hr_lookups
 from starmart.payroll.salaries import salary_grid, with_components, with_leave
-from starmart.payroll.tables import EMPLOYEE
+from starmart.payroll.tables import BOOKED_SALARY, EMPLOYEE, SALARY
 from starmart.plans.payroll_build import build_payroll, closing_checks
 from starmart.sources.raw import Sources
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, write_sources
 
 
 def test_names_split_at_their_first_space(spark):
@@ -79,3 +81,33 @@ def test_a_built_mart_follows_the_rules_row_by_row(spark, warehouse, odd_dir):
     assert len(checks) == 20
     assert checks[0] == (2001, min(paid), max(paid), 0, employees, min(days), max(days))
     assert rows_of(warehouse.report("gross_range").read(), "row_count", "outside_count") == [(len(salaries), 0)]
+
+
+def test_leave_is_given_to_the_highest_possible_id(spark):
+    row = {"person_id": 2**63 - 1, "year": 2024, "month": 1, "vacation_days": 0, "sick_leave_days": 0}
+    leave = with_leave(frame(spark, "salaries", [row]), "person_id")
+    assert rows_of(leave, "vacation_days", "sick_leave_days") == [(1, 7)]
+
+
+def test_the_closing_checks_notice_a_fault_in_the_stored_salaries(spark, warehouse, capsys):
+    sound = with_components(salary_grid(spark.range(1, 3).toDF("employee_id"), range(2001, 2003), seed=1))
+    warehouse.table(SALARY).replace(sound.withColumn("net_amount", F.expr("net_amount + if(salary_id = 13, 0.01, 0)")))
+    assert rows_of(closing_checks(warehouse), "year", "unreconciled_rows") == [(2001, 0), (2002, 1)]
+    main(["payroll-checks", "--warehouse", warehouse.root])
+    assert "unreconciled_rows" in capsys.readouterr().out
+
+
+def test_every_booking_is_stored_or_quarantined_once_however_often_it_is_loaded(spark, warehouse, tmp_path):
+    def booking(person: int, month: int, net: int = 10, days: int = 1) -> tuple:
+        return 0, person, month, 2024, D(12), D(net), D(7), D(2), D(1), days, 0
+
+    bookings = [*[booking(2, 13)] * 2, booking(2, 13, net=11), booking(1, 1), *[booking(2, 2, days=20_000)] * 2]
+    source = write_sources(tmp_path, people=[(1, "System"), (2, "Ana Lee")], salaries=bookings)
+    for _ in range(2):
+        main(["payroll-load", "--source", source, "--warehouse", warehouse.root])
+    assert rows_of(warehouse.table(BOOKED_SALARY).read()) == [(1, 1, 13, 2024, 24, 20, 14, 4, 2, 2, 0, 2)]
+    assert rows_of(warehouse.quarantine(BOOKED_SALARY).read(), "reject_reasons") == [
+        ("net_amount:unreconciled",),
+        ("person_id:no_employee",),
+        *[("vacation_days:overflow",)] * 2,
+    ]

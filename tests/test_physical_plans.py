@@ -28,3 +28,9 @@ def test_top_rows_are_picked_before_the_shuffle(plan, name):
 @pytest.mark.parametrize("name", ["fact_period_rollup", "account_balance_deciles", "order_key_lookup"])
 def test_reports_need_no_single_task_no_nested_loop_and_no_python(plan, name):
     assert not re.search("SinglePartition|CartesianProduct|NestedLoopJoin|Python|InPandas", plan(name))
+
+
+def test_a_slice_drops_other_accounts_and_later_days_before_its_first_shuffle(plan):
+    above_ledger, scan = re.split(r"(FileScan parquet \[transaction_id.*)", plan("fact_slice_by_attributes"))[:2]
+    assert "LeftSemi" in above_ledger.rpartition("Exchange hashpartitioning")[2]
+    assert re.search(r"transaction_date#\d+ <= 2024-12-31", scan)

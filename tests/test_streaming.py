@@ -13,9 +13,11 @@ from starmart.cli import main
 from starmart.definitions import definition
 from starmart.orders.stock_items import with_photo_size
 from starmart.orders.tables import CURRENT_ORDERS, STOCK_ITEM_HISTORY
-from starmart.sources.raw import Sources
+from starmart.sources.raw import SCHEMAS, Sources
+from starmart.sources.warehouse import starting_with
 from starmart.streaming import arrivals, ledger, orders
-from tests.support import assert_same_table, in_order, rows_of, run_sql
+from starmart.streaming.journals import Journal, SeenTransactions
+from tests.support import arrow_table, assert_same_table, at, frame, in_order, make_unreadable, rows_of, run_sql
 
 BATCHES = 3
 
@@ -51,7 +53,8 @@ def interrupted(spark, odd_dir, warehouse, tmp_path, monkeypatch):
 
         def resume():
             stream = arrivals.arriving(spark, table, str(inbox), files_per_batch=1)
-            job(stream, *lookups, warehouse).trigger(availableNow=True).start().awaitTermination()
+            options = {"ids_by": "year"} if table == "ledger" else {}
+            job(stream, *lookups, warehouse, **options).trigger(availableNow=True).start().awaitTermination()
 
         with pytest.raises(StreamingQueryException, match="lost before the commit"):
             resume()
@@ -78,7 +81,7 @@ def test_ingest_stores_each_transaction_once(replay, sources, warehouse):
         (*row, "incomplete" if None in row[1:4] else "loaded" if row[1] in accounts else "unknown_account")
         for row in set(rows_of(sources["ledger"]))
     )
-    clean, quarantined = (warehouse.table(spec).read() for spec in (ledger.CLEAN_LEDGER, ledger.LEDGER_QUARANTINE))
+    clean, quarantined = (Journal(warehouse, spec).read() for spec in (ledger.CLEAN_LEDGER, ledger.LEDGER_QUARANTINE))
     assert rows_of(clean.drop("batch")) == [row for row in expected if row[-1] == "loaded"]
     assert rows_of(quarantined.drop("batch")) == [row for row in expected if row[-1] != "loaded"]
     assert sum(row.row_count for row in ledger.ingest_totals(warehouse).collect()) == len(expected)
@@ -86,7 +89,7 @@ def test_ingest_stores_each_transaction_once(replay, sources, warehouse):
 
 def test_the_live_snapshot_equals_the_batch_one(replay, sources, warehouse):
     replay("ledger", ledger.maintain_snapshot, atms_in(sources))
-    snapshot = warehouse.table(ledger.LIVE_SNAPSHOT).read().drop("changed_in_load")
+    snapshot = warehouse.table(ledger.LIVE_SNAPSHOT).read().drop("changed_in_load", "next_date_key")
     assert_same_table(snapshot.toArrow(), run_sql(sources.folder, definition("account_monthly_snapshot")))
 
 
@@ -135,7 +138,7 @@ def test_orders_end_at_their_latest_revision_however_its_lines_arrive(replay, so
     expected = run_sql(sources.folder, f"FROM ({definition('order_lines_with_totals')}) {latest}")
     assert_same_table(warehouse.table(CURRENT_ORDERS).read().toArrow(), expected)
     rejects = sources["order_lines"].where("order_id IS NULL OR last_modified_when IS NULL")
-    assert rows_of(warehouse.quarantine(CURRENT_ORDERS).read().drop("reject_reasons")) == rows_of(rejects)
+    assert rows_of(Journal(warehouse, orders.ORDER_QUARANTINE).read(), *rejects.columns) == rows_of(rejects)
 
 
 def test_a_delivery_without_usable_rows_is_harmless(odd_dir, warehouse, tmp_path):
@@ -145,3 +148,39 @@ def test_a_delivery_without_usable_rows_is_harmless(odd_dir, warehouse, tmp_path
     pq.write_table(deposits, inbox / "deposits.parquet")
     main(["stream", "atm-hours", "--source", odd_dir, "--warehouse", warehouse.root, "--inbox", str(inbox)])
     assert warehouse.table(ledger.ATM_HOURS).read().isEmpty()
+
+
+def test_a_year_old_copy_is_recognised_from_the_ids_of_its_own_posting_day(spark, warehouse):
+    def postings(*rows: tuple[int, str]):
+        return frame(spark, "ledger", [{"transaction_id": number, "posted_at": at(day)} for number, day in rows])
+
+    seen = SeenTransactions(warehouse, "test", "day")
+    seen.admit(postings((900, "2023-03-01"), (5, "2023-03-02"), (400, "2023-09-09"), (7, "2024-02-29")), batch=0)
+    assert make_unreadable(warehouse.root, "posted_day=*", but="2023-03-01") == 3
+    for _ in range(2):
+        new = seen.admit(postings((900, "2023-03-01"), *[(1, "2024-03-01")] * 2, (6, "2023-03-01")), batch=1)
+        assert rows_of(new, "transaction_id") == [(1,), (6,)]
+    with pytest.raises(ValueError, match="month"):
+        SeenTransactions(warehouse, "test", "month")
+
+
+@pytest.mark.parametrize(
+    ("stream", "spec", "column", "expected"),
+    [
+        ("account-snapshot", ledger.LIVE_SNAPSHOT, "current_balance", [-4, -3]),
+        ("atm-hours", ledger.ATM_HOURS, "withdrawal_count", [1]),
+        ("atm-sessions", ledger.ATM_SESSIONS, "withdrawal_count", [1]),
+    ],
+)
+def test_a_batch_does_not_read_the_months_before_it(odd_dir, warehouse, tmp_path, stream, spec, column, expected):
+    def deliver(*days: str) -> None:
+        rows = [(at(day).toordinal(), 1, at(day), Decimal(-1), 1, at(day)) for day in days]
+        pq.write_table(arrow_table(SCHEMAS["ledger"], rows), inbox / f"{days[0]}.parquet")
+        main(["stream", stream, "--source", odd_dir, "--warehouse", warehouse.root, "--inbox", str(inbox)])
+
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    deliver("2022-01-05", "2022-02-05", "2022-06-05")
+    assert make_unreadable(warehouse.root, "_period=2022*") >= 2
+    deliver("2024-03-05")
+    assert rows_of(warehouse.table(spec).read(starting_with(202403)), column) == list(zip(expected))

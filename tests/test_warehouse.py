@@ -5,12 +5,13 @@ from types import SimpleNamespace
 import pytest
 
 from starmart.operators.integrity import IntegrityError, require_primary_key
+from starmart.operators.joins import sharing
 from starmart.operators.keyed_loads import append_keyed, append_new_members, delete_rows, full_load, truncate
-from starmart.session import checkpoint_folder, run_together
-from starmart.sources.warehouse import TableSpec, Warehouse
-from tests.support import frame, rows_of
+from starmart.session import checkpoint_folder, materialize_as_table, passing_steps, run_together
+from starmart.sources.warehouse import TableSpec, Warehouse, starting_with
+from tests.support import frame, in_order, make_unreadable, rows_of
 
-PRICES = TableSpec("fact/prices", "id bigint, price int")
+PRICES = TableSpec("fact/prices", "id bigint, price int", period="id div 10")
 COLORS = TableSpec("dimension/colors", "key bigint, name varchar(4) NOT NULL, shade smallint", "key", ("name",))
 
 
@@ -49,49 +50,53 @@ def test_a_repeated_batch_is_stored_once(warehouse, prices):
     for batch in (0, 1, 1):
         warehouse.table(PRICES).append(prices((batch, 10)), batch)
     for _ in range(2):
-        warehouse.table(PRICES).merge(prices((1, 0)), ["id"], doubled, batch=2)
+        warehouse.table(PRICES).merge(sharing(["id"], prices((1, 0))), doubled, batch=2)
     with pytest.raises(ValueError, match="progress"):
         warehouse.table(PRICES).append(prices((0, 10)), batch=0)
     assert stored(warehouse) == [(0, 10), (1, 20)]
 
 
-def test_a_merge_rewrites_only_the_files_with_changed_rows(warehouse, prices):
+def test_a_batch_stays_repeatable_after_other_appends(warehouse, prices):
     table = warehouse.table(PRICES)
-    others = [(n, 1) for n in range(10, 16)]
-    untouched = table.append(prices(*others).repartition(6)).inputFiles()
+    table.append(prices((1, 10)), batch=7)
+    table.append(prices((2, 20)))
+    table.append(prices((1, 11)), batch=7)
+    assert stored(warehouse) == [(1, 11), (2, 20)]
+
+
+def test_a_merge_rewrites_only_the_periods_with_changed_rows(warehouse, prices):
+    table = warehouse.table(PRICES)
+    others = [(None, 1), *((n, 1) for n in range(10, 70, 10))]
+    untouched = table.append(prices(*others)).inputFiles()
     touched = table.append(prices((3, 30), (3, 31), (4, 40))).inputFiles()
-    changes = prices((3, 33), (5, 50))
-    table.merge(changes.select("id"), ["id"], lambda rows: changes)
-    assert stored(warehouse) == [(3, 33), (4, 40), (5, 50), *others]
+    changes = prices((3, 33), (5, 50), (11, 2))
+    table.merge(sharing(["id"], changes.select("id")), lambda rows: changes)
+    assert stored(warehouse) == in_order([(3, 33), (4, 40), (5, 50), (11, 2), *others])
     files = set(table.read().inputFiles())
     assert files >= set(untouched) and files.isdisjoint(touched)
 
 
-def test_compaction_keeps_the_rows_and_the_last_batch_repeatable(warehouse, prices):
+def test_a_merge_searches_only_the_periods_that_it_is_told(warehouse, prices):
     table = warehouse.table(PRICES)
-    for batch in range(4):
-        table.append(prices((batch, 1)), batch)
-    table.compact()
-    table.append(prices((3, 1)), 3)
-    assert stored(warehouse) == [(n, 1) for n in range(4)]
-    gathered, _ = sorted(table.read().inputFiles())
+    table.replace(prices((1, 1), (11, 1), (21, 1), (None, 1)))
+    assert make_unreadable(warehouse.root, "_period=0") == 1
+    table.merge(sharing(["id"], prices((11, 0))), lambda rows: prices((11, 2)), starting_with(1))
+    assert rows_of(table.read(starting_with(1))) == [(None, 1), (11, 2), (21, 1)]
 
-    for batch in (4, 5):
-        table.append(prices((batch, 1)), batch)
-    table.compact()
-    assert stored(warehouse) == [(n, 1) for n in range(6)]
-    assert len(table.read().inputFiles()) == 3 and gathered in table.read().inputFiles()
 
+def test_tables_are_replaced_together_and_a_copy_of_the_folder_is_a_whole_warehouse(warehouse, prices, tmp_path):
+    warehouse.table(PRICES).replace(prices((1, 10)))
+    reader = warehouse.pinned()
 
-def test_a_copy_without_the_unused_folders_is_a_whole_warehouse(warehouse, prices, tmp_path):
-    table = warehouse.table(PRICES)
-    table.replace(prices((1, 10)))
-    table.replace(prices(*[(2, 20)] * 6).repartition(6))
-    table.merge(prices((3, 30)), ["id"], lambda rows: prices((3, 30)))
-    unused = [Path(folder).name for folder in table.unused_folders()]
-    assert len(unused) == 1
-    shutil.copytree(warehouse.root, tmp_path / "copy", ignore=shutil.ignore_patterns(*unused))
-    assert stored(Warehouse(warehouse.spark, str(tmp_path / "copy"))) == [*[(2, 20)] * 6, (3, 30)]
+    def load(edition: Warehouse) -> None:
+        edition.table(PRICES).replace(prices((2, 20)))
+        edition.quarantine(PRICES).replace(prices((3, 30)))
+        assert stored(warehouse) == [(1, 10)]
+
+    warehouse.replace_together([PRICES], load)
+    copy = Warehouse(warehouse.spark, shutil.copytree(warehouse.root, str(tmp_path / "copy")))
+    assert (stored(copy), stored(copy, PRICES.quarantine)) == ([(2, 20)], [(3, 30)])
+    assert stored(reader) == [(1, 10)]
 
 
 def test_the_second_of_two_writers_is_refused(warehouse, prices):
@@ -149,3 +154,14 @@ def test_concurrent_steps_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: done.append(spark.range(3).count()))
     assert done == [3]
+
+
+def test_the_steps_of_a_block_are_removed_after_it_and_no_others(spark):
+    def step() -> Path:
+        return Path(materialize_as_table(spark.range(1)).inputFiles()[0].removeprefix("file://"))
+
+    before = step()
+    with passing_steps(spark):
+        inside = [step(), *run_together(spark, step)]
+        assert all(file.exists() for file in inside)
+    assert before.exists() and step().exists() and not any(file.parent.exists() for file in inside)
