@@ -1,6 +1,7 @@
 """The block structure of web pages, read as leniently as browsers do and in time linear in the page's length."""
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterable
 from enum import IntEnum
@@ -66,8 +67,9 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 class Forest(NamedTuple):
     """The block elements and text blocks of several pages, in page order.
 
-    The subtree of node `i` is the nodes from `i` up to `end[i]`. A root is its own parent. `look` is equal for
-    elements with the same tag and class. `texts` is empty but for text blocks, and `titles` has one entry per page.
+    The subtree of node `i` is the nodes from `i` up to `end[i]`. A root is its own parent. `look` is a hash of
+    an element's tag and class, odd if it has a class. `texts` is empty but for text blocks, and `titles` has one
+    entry per page.
     """
 
     page: np.ndarray
@@ -85,9 +87,11 @@ class Forest(NamedTuple):
         before = np.append(0, np.cumsum(values))
         return before[self.end] - before[:-1]
 
-    def enclosing(self, chosen: np.ndarray) -> np.ndarray:
-        """How many of the `chosen` nodes each node lies in, itself included."""
-        return np.cumsum(chosen - np.bincount(self.end[chosen], minlength=len(chosen) + 1)[:-1])
+    def enclosing(self, values: np.ndarray) -> np.ndarray:
+        """The sum of whole-number `values` over the nodes that each node lies in, itself included."""
+        steps = np.append(values, 0)
+        np.subtract.at(steps, self.end, values.astype(np.int64))
+        return np.cumsum(steps[:-1])
 
     def join_blocks(self, chosen: np.ndarray) -> list[str]:
         """Per page, the `chosen` text blocks on one line each."""
@@ -121,7 +125,7 @@ class _Builder:
     def __init__(self):
         self.nodes, self.ends, self.texts, self.titles = [], [], [], []
         self._stack, self._open_tags, self._described = [], Counter(), {}
-        self._run, self._link_chars, self._looks = [], 0, {}
+        self._run, self._link_chars = [], 0
 
     def add_page(self, html: str) -> None:
         self.titles.append("")
@@ -151,6 +155,8 @@ class _Builder:
                 self._end_block()
             return
         kind, hint, look, hidden = self._described.get((tag, attributes)) or self._describe(tag, attributes)
+        if kind is None and hint == Hint.CHROME and self._is_between_blocks():
+            kind = Kind.BOX
         if kind is not None:
             self._end_block()
             while self._stack[-1].block_tag == "p" or self._stack[-1].block_tag in _ENDS.get(tag, ()):
@@ -166,6 +172,11 @@ class _Builder:
         self._stack.append(_Open(tag, block_tag, block, depth, in_link, unshown or hidden))
         self._open_tags[tag] += 1
 
+    def _is_between_blocks(self) -> bool:
+        """There, an inline element named like an advert or a menu is taken to be styled as a block."""
+        in_box = _KIND_OF_TAG.get(self._stack[-1].block_tag, Kind.BOX) in (Kind.BOX, Kind.MAIN)
+        return in_box and all(map(str.isspace, self._run))
+
     def _end_tag(self, tag: str) -> None:
         if self._open_tags[tag]:
             while self._pop() != tag:
@@ -209,7 +220,7 @@ class _Builder:
         kind = _KIND_OF_TAG.get(tag, Kind.BOX if "-" in tag else None)
         if kind == Kind.BOX and words & {"header", "head", "top"}:
             kind = Kind.HEADER
-        look = self._looks.setdefault((tag, values.get("class")), len(self._looks) + 1)
+        look = 2 * zlib.crc32(f"{tag} {values.get('class')}".encode()) + ("class" in values)
         hidden = tag in _UNSHOWN or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
         self._described[tag, attributes] = kind, hint, look, hidden
         return kind, hint, look, hidden

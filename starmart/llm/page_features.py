@@ -54,17 +54,26 @@ def describe_nodes(forest: Forest) -> Features:
     in_content = forest.enclosing(((forest.kind == Kind.MAIN) | (forest.hint == Hint.CONTENT)) & ~chrome) > 0
     headline = _headlines(forest, chrome, in_content, linked)[forest.page]
     prose = (own_chars - forest.link_chars) * (linked < 0.5)
-    core = _cores(forest, prose, chrome, in_content, headline)[forest.page]
+    holder = _first_above(forest, np.isin(forest.kind, _RUNNING_TEXT) | (blocks == 1))
+    core = _cores(forest, prose, holder, chrome, in_content, headline)[forest.page]
 
     holds_core, holds_headline = ((node <= mark) & (mark < forest.end) for mark in (core, headline))
     holds_both = holds_core & (holds_headline | (headline < 0))
     story = _best_of_page(forest, holds_both * forest.depth)[forest.page]
     in_core, in_story = ((mark <= node) & (node < forest.end[mark]) for mark in (core, story))
-    like_core = (forest.look == forest.look[core]) & (forest.parent == forest.parent[core])
-    zones = [holds_core, holds_headline, in_core, ~in_story & (node < core), ~in_story, node < headline]
-    zones += [forest.enclosing(like_core) > 0, node < core]
+    like_core = forest.enclosing((forest.look == forest.look[core]) & (forest.parent == forest.parent[core])) > 0
+    zones = [holds_core, holds_headline, in_core & (node > headline), like_core & (forest.look[core] % 2 == 1)]
+    zones += [~in_story & (node < core), ~in_story, node < headline, like_core, node < core]
     zone = _Trait(np.select(zones, range(len(zones)), len(zones)), len(zones) + 1)
 
+    # The core's paragraphs have a usual path of tags and classes; a block may have it too, or lie between two that do.
+    path = np.unique(forest.enclosing(forest.look) * len(forest.titles) + forest.page, return_inverse=True)[1]
+    usual = path[_best_of_page(forest, np.bincount(path, prose * in_core)[path])][forest.page]
+    is_usual = is_text & (path == usual)
+    seen = np.cumsum(is_usual & in_core)
+    amid = in_core & (seen > seen[core]) & (seen < seen[forest.end[core] - 1])
+    fit = _Trait(np.where(2 * forest.subtree_sums(own_chars * is_usual) > chars, 2, amid), 3)
+
     main = _best_of_page(forest, (holds_core & (forest.kind == Kind.MAIN)) * forest.depth)[forest.page]
     in_main = _Trait((forest.kind[main] == Kind.MAIN) * (1 + ((main <= node) & (node < forest.end[main]))), 3)
     _, group, alike = np.unique(forest.look * len(node) + forest.parent, return_inverse=True, return_counts=True)
@@ -76,7 +85,11 @@ def describe_nodes(forest: Forest) -> Features:
     length, links, n_blocks = _steps(chars, _LENGTH_STEPS), _steps(linked, _SHARE_STEPS), _steps(blocks, [1, 2, 3, 5])
     in_chrome = _steps(forest.enclosing(chrome & ~holds_core), [1])
     boxes = _steps(forest.enclosing(boxed), [1, 2])
+    tells = _steps(np.bincount(forest.page, chrome & (forest.kind != Kind.FORM))[forest.page], [1])
     traits = [
+        zone * fit * tells,
+        fit * boxes * tells * _steps(holder == core, [1]),
+        tells * kind * in_chrome,
         kind * hint,
         kind * length,
         kind * links,
@@ -124,20 +137,36 @@ def _headlines(forest: Forest, chrome: np.ndarray, in_content: np.ndarray, linke
     return np.where(scores[best] > 1, best, -1)
 
 
+def _first_above(forest: Forest, passed: np.ndarray) -> np.ndarray:
+    """For each node, the nearest of itself and its ancestors that is not to be `passed`, or else its root."""
+    found = np.where(passed, forest.parent, np.arange(len(passed)))
+    while (found != found[found]).any():
+        found = found[found]
+    return found
+
+
 def _cores(
-    forest: Forest, prose: np.ndarray, chrome: np.ndarray, in_content: np.ndarray, headline: np.ndarray
+    forest: Forest,
+    prose: np.ndarray,
+    holder: np.ndarray,
+    chrome: np.ndarray,
+    in_content: np.ndarray,
+    headline: np.ndarray,
 ) -> np.ndarray:
-    """Prose counts for less inside chrome, before the headline, and the more other elements' prose lies between."""
-    holder = np.arange(len(prose))
-    for _ in range(4):
-        holder = np.where(np.isin(forest.kind[holder], _RUNNING_TEXT), forest.parent[holder], holder)
-    weight = prose * 0.02 ** np.minimum(forest.enclosing(chrome), 8) * np.where(in_content, 8, 1)
+    """Prose counts for less inside chrome, before the headline, and the more other elements' prose lies between.
+
+    Blocks that are each wrapped in a box count for their `holder` only so far as it consists of such blocks.
+    """
     node = np.arange(len(prose))
+    weight = prose * 0.02 ** np.minimum(forest.enclosing(chrome), 8) * np.where(in_content, 8, 1)
     weight = np.where(node == headline, weight / 4, np.where(node < headline, weight / 20, weight))
+    direct = np.bincount(_first_above(forest, np.isin(forest.kind, _RUNNING_TEXT)), weight, len(node))
+    purity = np.bincount(holder, prose, len(node)) / np.maximum(forest.subtree_sums(prose + forest.link_chars), 1)
+    wrapped = np.bincount(holder, weight, len(node)) * purity**2 * np.where(forest.depth > 0, 0.9, 0.5)
 
     substantial = np.flatnonzero((prose >= 60) & (node > headline) & (headline >= 0))
-    opens = np.zeros(len(prose), bool)
+    opens = np.zeros(len(node), bool)
     opens[substantial[np.unique(holder[substantial], return_index=True)[1]]] = True
     earlier = np.cumsum(opens) - opens
-    between = np.where(headline >= 0, (earlier[holder] - earlier[headline]).clip(0, 2), 0)
-    return _best_of_page(forest, np.bincount(holder, weight * 0.3**between, len(prose)))
+    between = np.where(headline >= 0, (earlier - earlier[headline]).clip(0, 2), 0)
+    return _best_of_page(forest, np.maximum(direct, wrapped) * 0.3**between)

@@ -96,14 +96,14 @@ def test_held_out_pages_keep_their_short_lines_and_lose_their_long_comments(spar
 
 def test_odd_pages_have_defined_results(spark, model):
     page, text = unmarked_page(500)
-    long_story = [prose(n, 30) for n in range(3_000)]
+    more = [prose(n, 30) for n in range(3_000)]
     pages = [
         (None, ""),
         ("", ""),
         ("<html><script>1</script>", ""),
         (page, text),
         (page, text),
-        (page.replace("</h1>", "</h1><p>" + "<p>".join(long_story)), text.replace("\n", "\n".join(["", *long_story, ""]), 1)),
+        (page.replace("</h1>", "<p>".join(["</h1>", *more])), text.replace("\n", "\n".join(["", *more, ""]), 1)),
         ("<div>" * 5_000, ""),
     ]
     rows = records(extract_main_text(frame(spark, LABELLED, pages).selectExpr("*", "0 AS text", "0 AS other"), model))

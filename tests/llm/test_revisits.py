@@ -93,7 +93,8 @@ def test_each_kind_of_revisit_has_its_outcome(spark):
 def test_only_permitted_headers_are_updated(spark):
     stored = 'ETag: "1"; Content-Length: 10; Link: a; Link: b; Server: old; X-Hop: old'
     fresh = 'etag: "1"; Content-Length: 0; LINK: c; Link: d; Connection: close, X-Hop; X-Hop: new; Expires: soon'
-    (row,) = records(resolve_revisits(frame(spark, RECORDS, [response("v", "a", 1, stored), revisit("r", "a", 2, fresh)])))
+    crawl = frame(spark, RECORDS, [response("v", "a", 1, stored), revisit("r", "a", 2, fresh)])
+    (row,) = records(resolve_revisits(crawl))
     assert "; ".join(f"{header['name']}: {header['value']}" for header in row["headers"]) == (
         'Content-Length: 10; Server: old; X-Hop: old; etag: "1"; LINK: c; Link: d; Expires: soon'
     )

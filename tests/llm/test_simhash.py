@@ -89,7 +89,8 @@ def test_no_cell_is_larger_than_allowed(spark):
 
 
 def test_odd_documents_and_chains_are_grouped_as_by_brute_force(strained):
-    rows = [*ODD_DOCS, *drifting_copies(60), *((n, "The SAME\ttext ÄÖ") for n in range(20, 60)), (19, "the same text äö")]
+    copies = [(19, "the same text äö"), *((n, "The SAME\ttext ÄÖ") for n in range(20, 60))]
+    rows = [*ODD_DOCS, *drifting_copies(60), *copies]
     found = rows_of(group_near_duplicates(documents(strained, rows, clashing="fingerprint component_id _salt")))
     expected = plain_groups(rows)
     assert in_order((doc_id, value % 2**64, component) for doc_id, value, component in found) == expected
