@@ -54,7 +54,7 @@ def label_by_markup(pages: DataFrame, max_pages: int = 200) -> DataFrame:
     return annotate(sample.select("html"), "html", "main_text string", marked_text).where("main_text != ''")
 
 
-def train_extractor(labelled: DataFrame, max_pages: int = 1_000, penalty: float = 0.5) -> ExtractionModel:
+def train_extractor(labelled: DataFrame, max_pages: int = 1_000, penalty: float = 1.0) -> ExtractionModel:
     """Fit the model by conditional likelihood, with an L2 `penalty`, to at most `max_pages` of `labelled`.
 
     `labelled` has `html` and `main_text`, the wanted blocks on a line each. Rows with a null in either are ignored.
@@ -79,12 +79,16 @@ def fit_extractor(pages: list[str], main_texts: list[str], penalty: float) -> Ex
     labels = forest.subtree_sums(_wanted_blocks(forest, main_texts)) > 0
     observed = feature_counts(labels, labels & (forest.depth > 0))
 
-    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+    # Common features get shorter steps, which evens out the curvature and saves most of the iterations.
+    scale = (feature_counts(np.ones(len(labels)), np.ones(len(labels))) + 100) ** -0.4
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        weights = point * scale
         on, both, log_partition = _infer(tree, features, weights)
         loss = log_partition - observed @ weights + penalty / 2 * (weights @ weights)
-        return loss, feature_counts(on, both) - observed + penalty * weights
+        return loss, (feature_counts(on, both) - observed + penalty * weights) * scale
 
-    return ExtractionModel(minimize(objective, np.zeros(features.n_weights), max_steps=80))
+    return ExtractionModel(minimize(objective, np.zeros(features.n_weights), max_steps=80) * scale)
 
 
 def extract_main_text(pages: DataFrame, model: ExtractionModel, cutoff: float = 0.5) -> DataFrame:

@@ -86,7 +86,12 @@ def describe_nodes(forest: Forest) -> Features:
     in_chrome = _steps(forest.enclosing(chrome & ~holds_core), [1])
     boxes = _steps(forest.enclosing(boxed), [1, 2])
     tells = _steps(np.bincount(forest.page, chrome & (forest.kind != Kind.FORM))[forest.page], [1])
+    root, blocks_before = np.flatnonzero(forest.depth == 0)[forest.page], np.append(0, np.cumsum(is_text))
+    opens_page = blocks_before[node] == blocks_before[root]
+    ends_page = blocks_before[forest.end] == blocks_before[forest.end[root]]
+    edge = _Trait((opens_page + 2 * ends_page) * ~holds_core, 4)
     traits = [
+        edge * fit * _steps(in_core, [1]),
         zone * fit * tells,
         fit * boxes * tells * _steps(holder == core, [1]),
         tells * kind * in_chrome,
@@ -97,7 +102,7 @@ def describe_nodes(forest: Forest) -> Features:
         zone * kind,
         zone * links,
         zone * boxes,
-        zone * in_main,
+        zone * in_main * in_chrome,
         in_chrome * _steps(in_content, [1]),
         in_chrome * hint,
         length * links,
@@ -169,4 +174,4 @@ def _cores(
     opens[substantial[np.unique(holder[substantial], return_index=True)[1]]] = True
     earlier = np.cumsum(opens) - opens
     between = np.where(headline >= 0, (earlier - earlier[headline]).clip(0, 2), 0)
-    return _best_of_page(forest, np.maximum(direct, wrapped) * 0.3**between)
+    return _best_of_page(forest, np.maximum(direct, wrapped) * 0.12**between)
