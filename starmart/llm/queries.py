@@ -39,10 +39,11 @@ def language_model(spark: SparkSession, source_dir: str) -> LanguageFilters:
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Pack `docs` into training sequences, and give each piece's place and the checksum of its ids there."""
+    """Pack `docs` into training sequences, and give each piece's place there, its `ids` and their checksum."""
     sequences = pack_documents(docs, tokenizer_file(VOCABULARY), SEQUENCE_END_ID, SEQUENCE_TOKENS)
     return unpack_pieces(sequences).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "size_class"
+        *("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"),
+        *("sequence_id", "offset", "size_class", "ids"),
     )
 
 
@@ -100,7 +101,7 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each piece of every document lies in the training sequences."""
-    return packed_pieces(corpus_table(spark, source_dir, "documents"))
+    return packed_pieces(corpus_table(spark, source_dir, "documents")).drop("ids")
 
 
 def _held_out() -> Column:
