@@ -3,8 +3,12 @@
 Each stage takes a session, the documents that the stage before kept and the folder of the source tables, from which
 the models are trained and the benchmark is read. A filter returns the kept rows with the columns that it was given,
 whatever their names. No documents give no rows at any stage.
+
+    spark-submit corpus_pipeline.py SOURCE_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +24,7 @@ from starmart.llm.queries import (
 )
 from starmart.llm.simhash import drop_near_duplicates
 from starmart.llm.toxicity import grade_toxicity
-from starmart.session import materialize_as_table
+from starmart.session import build_session, materialize_as_table
 
 # The share of a document's n-grams that its best language must know.
 MIN_LANGUAGE_SCORE = 0.25
@@ -49,7 +53,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row's tokens into sequences, and return where each piece lies. A null text is the end id alone."""
+    """Pack every row's tokens into sequences, giving each piece's ids and place. A null text is one end id."""
     return packed_pieces(docs)
 
 
@@ -73,3 +77,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _boxed(docs: DataFrame) -> DataFrame:
     """What the operators read, beside the whole row, where no column that they add can replace one of its own."""
     return docs.select("doc_id", "text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, de-duplicate and pack a corpus.")
+    parser.add_argument("source", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.source).write.parquet(args.output)
