@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.templates import NAME, with_template
+from starmart.operators.joins import join_salted
 from starmart.session import materialize_as_table
 
 # The benchmark's Bloom filter has at most this many 64-bit words, whatever the benchmark's size.
@@ -51,13 +52,9 @@ def find_benchmark_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRu
     Null and empty texts match nothing, and long ones are searched whole. Rows with the same id, null included,
     count as one document or item. Other columns are ignored, and an empty table on either side gives no rows.
     """
-    wanted = materialize_as_table(_benchmark_windows(benchmark, rules))
-    widths = wanted.agg(F.collect_set("width")).first()[0] or [rules.window]
-    words = wanted.groupBy(F.expr(_FILTER_WORD).alias("word")).agg(F.expr(f"bit_or({_FILTER_BITS}) AS bits"))
-    likely = _document_windows(docs, widths, rules).join(
-        F.broadcast(words), F.expr(f"word = {_FILTER_WORD} AND (({_FILTER_BITS}) & ~bits) = 0"), "left_semi"
-    )
-    matches = _matched_tokens(likely.join(wanted, ["key", "width"])).groupBy("doc_id", "item_id", "item_tokens").agg(
+    wanted = materialize_as_table(benchmark_windows(benchmark, rules))
+    hits = join_salted(materialize_as_table(likely_windows(docs, wanted, rules)), wanted, ["key", "width"])
+    matches = _matched_tokens(hits).groupBy("doc_id", "item_id", "item_tokens").agg(
         F.expr("size(collect_set(place)) AS matched_tokens"),
         F.expr("size(collect_set(place)) - size(collect_set(if(changed, null, place))) AS changed_slots"),
         F.expr("min(shift + place) AS first_token"),
@@ -88,7 +85,16 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules
     return joined.select(rows["*"], *(column.alias(name) for name, column in added.items()))
 
 
-def _benchmark_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
+def likely_windows(docs: DataFrame, wanted: DataFrame, rules: MatchRules) -> DataFrame:
+    """The documents' windows that pass a Bloom filter of the `wanted` ones. No other window is stored or shuffled."""
+    widths = wanted.agg(F.collect_set("width")).first()[0] or [rules.window]
+    words = wanted.groupBy(F.expr(_FILTER_WORD).alias("word")).agg(F.expr(f"bit_or({_FILTER_BITS}) AS bits"))
+    return _document_windows(docs, widths, rules).join(
+        F.broadcast(words), F.expr(f"word = {_FILTER_WORD} AND (({_FILTER_BITS}) & ~bits) = 0"), "left_semi"
+    )
+
+
+def benchmark_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     """Each item is listed as written and in lower case, because a copy all in one case shows no names."""
     spellings = benchmark.selectExpr("item_id", "explode(array(string(text), lower(text))) AS text").distinct()
     items = with_template(spellings.withColumn("spelling", F.xxhash64("text")))

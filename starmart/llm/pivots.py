@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import join_salted
 from starmart.operators.reshape import stack
 from starmart.session import counted, materialize_as_table
 
@@ -59,8 +60,8 @@ def deal_into_cells(fingerprints: DataFrame, max_distance: int, max_cell: int) -
         crowded, n_crowded = counted(materialize_as_table, cells.groupBy(*_CELL).count().where(f"count > {max_cell}"))
         if not n_crowded:
             return stack([*settled, cells])
-        settled.append(cells.join(crowded, _CELL, "left_anti"))
-        members = materialize_as_table(cells.join(crowded, _CELL, "left_semi"))
+        settled.append(join_salted(cells, crowded, _CELL, "left_anti"))
+        members = materialize_as_table(join_salted(cells, crowded, _CELL, "left_semi"))
         masks = crowded.agg(F.collect_set("free")).first()[0]
 
 

@@ -67,7 +67,9 @@ def assign_shards(docs: DataFrame, tree: Sequence[Shard], key: str = "doc_id") -
     placed = docs.drop("shard", "slot").select(
         F.struct("*").alias("row"), F.col(key).alias("key"), shard_of(F.col(key), tree).alias("shard")
     )
-    numbered = number_rows(placed, "number", ["shard", "key"]).rows
+    # Ordering equal keys by their origin lets many tasks number even one very common key.
+    placed = placed.withColumn("origin", F.spark_partition_id())
+    numbered = number_rows(placed, "number", ["shard", "key", "origin"]).rows
     one_per_shard = F.broadcast(numbered.groupBy("shard").agg(F.min("number").alias("first")))
     return numbered.join(one_per_shard, "shard").selectExpr("row.*", "shard", "number - first AS slot")
 

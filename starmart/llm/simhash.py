@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.llm.batches import annotate
 from starmart.llm.pivots import link_fingerprints
 from starmart.operators.graph import connected_components
-from starmart.operators.joins import join_groups, join_salted
+from starmart.operators.joins import join_salted
 from starmart.session import materialize_as_table
 
 _SEED = 42
@@ -73,7 +73,7 @@ def _components(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     linked = materialize_as_table(distinct.join(labels, "fingerprint"))
     names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     alone = distinct.join(linked, "fingerprint", "left_anti").withColumn("component_id", F.col("first_id"))
-    return alone.unionByName(join_groups(linked, names, ["component"]).drop("component"))
+    return alone.unionByName(join_salted(linked, names, ["component"]).drop("component"))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:

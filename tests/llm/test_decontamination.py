@@ -3,7 +3,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from starmart.llm.decontamination import find_benchmark_matches, flag_contamination
+from starmart.llm.decontamination import MatchRules, benchmark_windows, flag_contamination, likely_windows
 from starmart.llm.queries import benchmark_contamination
 from starmart.llm.templates import with_template
 from tests.llm.support import ODD_DOCS, documents, prose, records
@@ -101,7 +101,7 @@ def test_an_empty_table_on_either_side_matches_nothing(spark):
 
 def test_the_search_stays_in_the_jvm_and_tokenises_once(spark, sample_dir):
     docs, items = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "benchmark"))
-    plan = executed_plan(find_benchmark_matches(docs, items))
+    plan = executed_plan(likely_windows(docs, benchmark_windows(items, MatchRules()).checkpoint(), MatchRules()))
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
     assert plan.count("regexp_extract_all") == 1
 
