@@ -7,16 +7,18 @@ relative to the text's length. No weight is negative, so there is no word that e
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import annotate, owners
 from starmart.llm.fitting import bounded_sample, class_sizes, minimize, sigmoid, softplus
 from starmart.llm.letters import letters_of, scramble
+from starmart.session import materialize_as_table
 
 # Word beginnings of these lengths stand for the inflected forms that the labelled texts happen to lack.
 _STEM_LETTERS = (4, 5, 6, 7)
@@ -25,6 +27,7 @@ _PLACES = 64
 _SMOOTHING_WORDS = 100
 # To get a weight, a feature must stand out by this many standard errors, or by half as many as the clearest one.
 _MIN_EVIDENCE = 3.0
+_DESCRIPTION = "places array<int>, amounts array<double>, has_words boolean"
 
 
 @dataclass(frozen=True)
@@ -38,12 +41,9 @@ class ToxicityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """One row per text, with the probability of each grade."""
-        words = _Words(texts)
-        scores, known, weights = np.zeros(len(texts)), pa.array(self.features), np.append(self.weights, 0)
-        for text_of, features in words.features():
-            found = pc.index_in(features, known).fill_null(len(known)).to_numpy()
-            scores += np.bincount(text_of, weights[found], len(texts))
-        at_most = sigmoid(self.thresholds - (scores * words.worth)[:, None])
+        text_of, places, amounts = _Words(texts).amounts_of(self.features)
+        scores = np.bincount(text_of, amounts * self.weights[places], len(texts))
+        at_most = sigmoid(self.thresholds - scores[:, None])
         return np.diff(at_most, axis=1, prepend=0, append=1)
 
 
@@ -53,8 +53,8 @@ def train_toxicity(
     """Fit the model to the texts of `docs` (`doc_id`, `text`) that `grades` (`doc_id`, `grade`) rates.
 
     Grades are whole numbers, 0 meaning harmless. At most `max_examples` rated texts are used, drawn evenly from
-    the grades and weighted back to their true shares. Of their features, the `max_features` that rise most surely
-    with the grade are fitted, under an L1 `penalty`.
+    the grades and weighted back to their true shares. Spark picks the `max_features` features that rise most
+    surely with the grade, and only these are collected and fitted, under an L1 `penalty`.
 
     Null ids and grades and texts without a word teach nothing; of several grades for an id the highest counts, and
     copies of a text count once. With one grade to learn from the model always gives that grade, and with none, 0.
@@ -62,15 +62,11 @@ def train_toxicity(
     rated = grades.dropna(subset=["doc_id", "grade"]).groupBy("doc_id").agg(F.max("grade").cast("int").alias("grade"))
     sizes = class_sizes(rated, F.col("grade"))
     drawn = F.broadcast(bounded_sample(rated, "doc_id", F.col("grade"), sizes, max_examples))
-    texts = docs.select("doc_id", "text").join(drawn, "doc_id").select("grade", "text").distinct()
-    described = annotate(texts, "text", "features array<long>, amounts array<float>", _describe)
-    examples = (
-        described.where("size(features) > 0")
-        .select(F.xxhash64("text").alias("draw"), "grade", "features", "amounts")
-        .orderBy("draw", "grade")
-        .limit(max_examples)
-    )
-    return _fit(examples.toArrow(), sizes, max_features, penalty)
+    texts = materialize_as_table(docs.select("doc_id", "text").join(drawn, "doc_id").select("grade", "text").distinct())
+    features = _rising_features(texts, max_features)
+    described = annotate(texts, "text", _DESCRIPTION, partial(_describe, features=features)).where("has_words")
+    examples = described.withColumn("text", F.xxhash64("text")).orderBy("text", "grade").limit(max_examples)
+    return _fit(examples.toArrow(), sizes, features, penalty)
 
 
 def grade_toxicity(docs: DataFrame, model: ToxicityModel, toxic_from: int = 1, cutoff: float = 0.25) -> DataFrame:
@@ -98,7 +94,7 @@ class _Words:
         in_word = codes != 0
         starts, stops = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
         first_words = np.searchsorted(starts, bounds)
-        self.worth = _SMOOTHING_WORDS / (np.diff(first_words) + _SMOOTHING_WORDS)
+        self.counts = np.diff(first_words)
         self._text_of, self._lengths = owners(first_words), stops - starts
         self._starts = np.cumsum(self._lengths) - self._lengths
         letters = codes[in_word]
@@ -114,31 +110,66 @@ class _Words:
             long = np.flatnonzero(self._lengths >= letters)
             yield self._text_of[long], (self._sums[self._starts[long] + letters] - before[long]).view(np.int64)
 
+    def amounts_of(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """In order of the texts: a text, the place of one of its features in `wanted`, and its count for its length."""
+        text_of, features = map(np.concatenate, zip(*self.features()))
+        places = pc.index_in(features, pa.array(wanted)).fill_null(-1).to_numpy()
+        cells, times = np.unique((text_of * len(wanted) + places)[places >= 0], return_counts=True)
+        text_of, places = np.divmod(cells, len(wanted))
+        return text_of, places, times * _SMOOTHING_WORDS / (self.counts[text_of] + _SMOOTHING_WORDS)
+
+
+def _rising_features(texts: DataFrame, max_features: int) -> np.ndarray:
+    """The features in two or more texts that are clearly more common above some threshold than below it."""
+    sizes = class_sizes(texts, F.col("grade"))
+    total, lower_grades = sum(sizes.values()), list(sizes)[:-1]
+
+    def evidence(grade: int) -> Column:
+        share = sum(size for other, size in sizes.items() if other > grade) / total
+        found, above = F.count("*"), F.count_if(F.col("grade") > grade)
+        return (above - found * share) / F.sqrt(share * (1 - share) * F.greatest(found * (1 - found / total), F.lit(1)))
+
+    present = annotate(texts, "text", "features array<long>", _distinct_features)
+    ranked = (
+        present.select("grade", F.explode("features").alias("feature"))
+        .groupBy("feature")
+        .agg(F.count("*").alias("texts"), F.array_max(F.array(F.lit(0.0), *map(evidence, lower_grades))).alias("rise"))
+        .where("texts > 1 AND rise > 0")
+        .orderBy(F.desc("rise"), "feature")
+        .limit(max_features)
+        .toArrow()
+    )
+    features, rise = ranked["feature"].to_numpy(), ranked["rise"].to_numpy()
+    return np.sort(features[rise > min(_MIN_EVIDENCE, rise.max(initial=0) / 2)])
+
+
+def _distinct_features(texts: pa.Array) -> list:
+    text_of, features = map(np.concatenate, zip(*_Words(texts).features()))
+    pairs = pa.table({"text": text_of, "feature": features}).group_by(["text", "feature"], use_threads=False)
+    text_of, features = (column.to_numpy() for column in pairs.aggregate([]).sort_by("text").columns)
+    return [_per_text(features, text_of, len(texts))]
 
-def _describe(texts: pa.Array) -> list:
+
+def _describe(texts: pa.Array, features: np.ndarray) -> list:
+    """Each text as a sparse vector: its places among `features` and its amounts of them."""
     words = _Words(texts)
-    text_of, features = map(np.concatenate, zip(*words.features()))
-    occurrences = pa.table({"text": text_of, "feature": features})
-    counts = occurrences.group_by(["text", "feature"], use_threads=False).aggregate([([], "count_all")]).sort_by("text")
-    text_of, features, times = (counts[name].to_numpy() for name in ("text", "feature", "count_all"))
-    bounds = np.searchsorted(text_of, np.arange(len(texts) + 1)).astype(np.int32)
-    amounts = (times * words.worth[text_of]).astype(np.float32)
-    return [pa.ListArray.from_arrays(bounds, features), pa.ListArray.from_arrays(bounds, amounts)]
+    text_of, places, amounts = words.amounts_of(features)
+    return [*(_per_text(each, text_of, len(texts)) for each in (places.astype(np.int32), amounts)), words.counts > 0]
+
 
+def _per_text(values: np.ndarray, text_of: np.ndarray, n_texts: int) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.searchsorted(text_of, np.arange(n_texts + 1)).astype(np.int32), values)
 
-def _fit(examples: pa.Table, sizes: dict[int, int], max_features: int, penalty: float) -> ToxicityModel:
+
+def _fit(examples: pa.Table, sizes: dict[int, int], features: np.ndarray, penalty: float) -> ToxicityModel:
     grades, level, drawn = np.unique(examples["grade"].to_numpy(), return_inverse=True, return_counts=True)
     if len(grades) < 2:
         only = grades if len(grades) else np.zeros(1, np.int32)
         return ToxicityModel(only, np.empty(0), np.empty(0, np.int64), np.empty(0))
     stands_for = (np.array([sizes[grade] for grade in grades]) / drawn)[level]
     importance = stands_for / stands_for.mean()
-
-    features = _rising_features(examples["features"], level, max_features)
-    found = pc.index_in(pc.list_flatten(examples["features"]), pa.array(features))
-    rows = pc.list_parent_indices(examples["features"]).filter(found.is_valid()).to_numpy()
-    amounts = pc.list_flatten(examples["amounts"]).filter(found.is_valid()).to_numpy()
-    columns = found.drop_null().to_numpy().astype(np.intp)
+    rows = pc.list_parent_indices(examples["places"]).to_numpy()
+    columns, amounts = (pc.list_flatten(examples[name]).to_numpy() for name in ("places", "amounts"))
 
     def unfold(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Weights are squares and thresholds rise by positive steps, so every point is a valid model."""
@@ -170,19 +201,3 @@ def ordinal_loss(
     by_above = -importance * (sigmoid(-above) + 1 / between - 1)
     by_cut = np.bincount(level, by_below, len(cuts)) + np.bincount(level + 1, by_above, len(cuts))
     return loss, -(by_below + by_above), by_cut[1:-1]
-
-
-def _rising_features(features: pa.ChunkedArray, level: np.ndarray, max_features: int) -> np.ndarray:
-    """The features in two or more texts that are clearly more common above some threshold than below it."""
-    texts = pc.value_counts(pc.list_flatten(features))
-    hashes, n_texts = texts.filter(pc.greater(texts.field("counts"), 1)).flatten()
-    n_texts, evidence = n_texts.to_numpy(), np.zeros(len(hashes))
-    for threshold in range(level.max()):
-        above = level > threshold
-        found = pc.index_in(pc.list_flatten(features.filter(above)), hashes).drop_null()
-        excess = np.bincount(found.to_numpy(), minlength=len(hashes)) - n_texts * above.mean()
-        error = above.std() * np.sqrt(np.maximum(n_texts * (1 - n_texts / len(level)), 1))
-        evidence = np.maximum(evidence, excess / error)
-    hashes = hashes.to_numpy()
-    passing = np.flatnonzero(evidence > min(_MIN_EVIDENCE, evidence.max(initial=0) / 2))
-    return np.sort(hashes[passing[np.lexsort((hashes[passing], -evidence[passing]))[:max_features]]])
