@@ -79,9 +79,14 @@ def add_missing_days(warehouse: Warehouse, days: DataFrame, holidays: DataFrame
     return calendar.read()
 
 
+def added_years(warehouse: Warehouse) -> list[int]:
+    """The years that loads have asked the stored calendar for."""
+    return warehouse.table(DIM_DATE).notes.get("whole_years", [])
+
+
 def add_years(warehouse: Warehouse, years: Iterable[int]) -> None:
     """Complete these years in the stored calendar. It notes its whole years, so that this usually costs nothing."""
-    whole = warehouse.table(DIM_DATE).notes.get("whole_years", [])
+    whole = added_years(warehouse)
     if needed := sorted({*years} - {*whole}):
         listed = warehouse.spark.sql(f"SELECT explode(array({', '.join(map(str, needed))})) AS year")
         add_missing_days(warehouse, _days_of(listed))

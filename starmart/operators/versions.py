@@ -41,20 +41,18 @@ def join_valid_version(rows: DataFrame, versions: DataFrame, key: str, time: str
     return carried.selectExpr(*rows.columns, f"if({ended}, null, version) AS version")
 
 
-def merge_versions(dimension: Table, versions: DataFrame, member: str) -> None:
+def merge_versions(dimension: Table, versions: DataFrame, member: str, since: datetime | None = None) -> None:
     """Add the `versions`, one row each, that are not stored yet, and shorten the periods that they fall into.
 
     New versions get the next surrogate keys by `valid_from`, then member; stored keys never change. Versions
-    may come in any order. The table's period must be the year of `valid_to`; the years before the earliest of
-    `versions` are not read.
+    may come in any order. The table's period must be the year of `valid_to`; the years before `since`, by default
+    the start of the earliest of `versions`, are not read.
     """
-    highest, earliest = highest_key(dimension), datetime.min
-    if dimension.has_files:
-        earliest = versions.agg(F.min("valid_from")).first()[0]
-        if earliest is None:
-            return
-    recent = starting_with(earliest.year)
-    known = dimension.read(recent).where(F.col("valid_from") >= wall_clock(earliest))
+    highest = highest_key(dimension)
+    if since is None and dimension.has_files:
+        since = versions.agg(F.min("valid_from")).first()[0]
+    recent = starting_with(since and since.year)
+    known = dimension.read(recent).where(F.col("valid_from") >= wall_clock(since))
     unknown = versions.join(known, [member, "valid_from"], "left_anti")
     new, count = number_rows(unknown, dimension.spec.surrogate_key, ["valid_from", member], start=highest + 1)
     if not count:

@@ -1,6 +1,5 @@
 """The incremental load of the order fact."""
 
-from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple
 
@@ -26,9 +25,10 @@ ROLES = {"city": CITY_KEYS, "customer": CUSTOMER_KEYS, "salesperson": PERSON_KEY
 
 
 class Staged(NamedTuple):
-    """The lines in the staging table, their number, and the years of their order dates."""
+    """The lines in the staging table, those of its window that were rejected, and the lines' number and order years."""
 
     lines: DataFrame
+    rejects: DataFrame
     row_count: int
     years: list[int]
 
@@ -43,12 +43,24 @@ def register_members(warehouse: Warehouse, cities: DataFrame, customers: DataFra
     )
 
 
-def stage_orders(warehouse: Warehouse, changes: DataFrame) -> Staged:
-    """Replace the staging table with each order's latest revision among `changes`."""
+def stage_orders(
+    warehouse: Warehouse, feed: DataFrame, after: datetime | None, through: datetime, enforce_lengths: bool = False
+) -> Staged:
+    """Replace the staging table with the latest revision in the window of each order that changed in it.
+
+    With `enforce_lengths`, a revision with text longer than the staging table declares is rejected whole.
+    """
+    is_due = in_window("last_modified_when", after, through)
+    # A line without a change time is in no window, so its arrival decides which load rejects it.
+    timeless = F.isnull("last_modified_when") & in_window("received_at", after, through)
+    changes, rejects = feed.where(is_due), unidentified(feed.where(is_due | timeless))
+    if enforce_lengths:
+        changes, overlong = split_revisions(changes, schema_rules(feed, ORDER_STAGING.declared))
+        rejects = rejects.unionByName(overlong)
     seen = Observation()
     lines = with_totals(current_lines(changes))
     lines = lines.observe(seen, F.expr("count(*) AS row_count"), F.expr("collect_set(year(order_date)) AS years"))
-    return Staged(warehouse.table(ORDER_STAGING).replace(lines), **seen.get)
+    return Staged(warehouse.table(ORDER_STAGING).replace(lines), rejects, **seen.get)
 
 
 def with_dimension_keys(warehouse: Warehouse, lines: DataFrame, changed_after: datetime | None = None) -> DataFrame:
@@ -73,39 +85,21 @@ def with_dimension_keys(warehouse: Warehouse, lines: DataFrame, changed_after: d
     )
 
 
-def load_orders(
-    warehouse: Warehouse,
-    feed: DataFrame,
-    run: Run,
-    enforce_lengths: bool = False,
-    before_merge: Callable[[DataFrame], None] = lambda staged: None,
-) -> RowCounts:
-    """Stage the run's orders and put them in the place of their stored lines. Safe to repeat.
+def merge_orders(warehouse: Warehouse, staged: Staged, run: Run) -> RowCounts:
+    """Put the staged orders in the place of their stored lines, and quarantine the rejects. Safe to repeat.
 
-    The calendar first gains any year that a staged order is dated in. With `enforce_lengths`, a revision with text
-    longer than the staging table declares is quarantined whole. `before_merge` gets the staged lines while the fact
-    still holds those that they replace.
+    The calendar gains any year that a staged order is dated in and that it lacks.
     """
-    fact, changes = warehouse.table(FACT_ORDER), feed.where(run.covers("last_modified_when"))
-    # A line without a change time is in no run's window, so its arrival decides which run quarantines it.
-    timeless = F.isnull("last_modified_when") & run.covers("received_at")
-    rejects = unidentified(feed.where(run.covers("last_modified_when") | timeless))
-    if enforce_lengths:
-        changes, overlong = split_revisions(changes, schema_rules(feed, ORDER_STAGING.declared))
-        rejects = rejects.unionByName(overlong)
+    fact = warehouse.table(FACT_ORDER)
 
-    def replace_orders() -> int:
-        staged = stage_orders(warehouse, changes)
-        add_years(warehouse, staged.years)
-        before_merge(staged.lines)
-        lines = run.stamp(with_dimension_keys(warehouse, staged.lines, run.previous_cutoff))
-        orders = staged.lines.select("order_id").distinct()
-        fact.merge(sharing(["order_id"], orders), lambda stored: lines, lines_changed_by=run.lineage_key)
-        return staged.row_count
+    def keyed(stored: DataFrame) -> DataFrame:
+        return run.stamp(with_dimension_keys(warehouse, staged.lines, run.previous_cutoff))
 
-    staged_rows, _ = run_together(
+    changed = sharing(["order_id"], staged.lines.select("order_id").distinct())
+    run_together(
         warehouse.spark,
-        replace_orders,
-        lambda: warehouse.quarantine(FACT_ORDER).append(run.stamp(rejects), batch=run.lineage_key),
+        lambda: fact.merge(changed, keyed, lines_changed_by=run.lineage_key),
+        lambda: add_years(warehouse, staged.years),
+        lambda: warehouse.quarantine(FACT_ORDER).append(run.stamp(staged.rejects), batch=run.lineage_key),
     )
-    return RowCounts(staged_rows, fact.read().count())
+    return RowCounts(staged.row_count, fact.read().count())

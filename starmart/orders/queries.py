@@ -5,7 +5,6 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.functions.time import in_window
 from starmart.orders import cutoffs, fact, item_history, repairs, reports, revisions, stock_items
 from starmart.orders.tables import CURRENT_ORDERS
 from starmart.sources.raw import Sources
@@ -35,8 +34,8 @@ def stage_order_changes(
     cutoff: datetime = datetime(2024, 1, 1),
 ) -> DataFrame:
     """The orders that changed between two cutoffs, with their totals, as landed in staging."""
-    changes = Sources(spark, source_dir)["order_lines"].where(in_window("last_modified_when", last_cutoff, cutoff))
-    return fact.stage_orders(Warehouse.scratch(spark), changes).lines
+    feed = Sources(spark, source_dir)["order_lines"]
+    return fact.stage_orders(Warehouse.scratch(spark), feed, last_cutoff, cutoff).lines
 
 
 def order_key_lookup(spark: SparkSession, source_dir: str) -> DataFrame:

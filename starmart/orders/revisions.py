@@ -90,7 +90,7 @@ def revision_changes(lines: DataFrame) -> DataFrame:
         next=by_order.next("last_modified_when"),
     )
     # A line is the new state at its own revision and the old state at the next one.
-    sides = lines.join(neighbours.where("previous IS NOT NULL OR next IS NOT NULL"), REVISION).selectExpr(
+    sides = join_salted(lines, neighbours.where("previous IS NOT NULL OR next IS NOT NULL"), REVISION).selectExpr(
         "order_id",
         "stock_item_id",
         """stack(2, if(previous IS NULL, null, last_modified_when), null, nvl(quantity, 0),

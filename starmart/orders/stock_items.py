@@ -2,11 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.functions.time import in_window, wall_clock
-from starmart.operators.conform import accepted, check_schema, rejected
+from starmart.operators.conform import REASONS, accepted, check_schema, rejected
+from starmart.operators.keyed_loads import highest_key
 from starmart.operators.versions import merge_versions
 from starmart.orders.tables import DIM_STOCK_ITEM, STOCK_ITEM_STAGING
 from starmart.session import materialize_as_table, run_together
@@ -39,25 +40,29 @@ def load_stock_items(warehouse: Warehouse, feed: DataFrame, run: Run) -> RowCoun
     """
     staged = stage_stock_items(warehouse, feed, run.previous_cutoff, run.cutoff)
     checked = check_schema(run.stamp(staged), STOCK_ITEM_STAGING.declared)
-    quarantine = warehouse.quarantine(DIM_STOCK_ITEM)
-    counts, _ = run_together(
+    dimension, quarantine, seen = warehouse.table(DIM_STOCK_ITEM), warehouse.quarantine(DIM_STOCK_ITEM), Observation()
+    rejects = rejected(checked.observe(seen, F.count_if(F.col(REASONS) == "").alias("accepted")))
+    run_together(
         warehouse.spark,
-        lambda: _merge(warehouse, accepted(checked), run),
-        lambda: quarantine.append(rejected(checked), batch=run.lineage_key),
+        lambda: merge_versions(dimension, accepted(checked), "stock_item_id", run.previous_cutoff),
+        lambda: quarantine.append(rejects, batch=run.lineage_key),
     )
-    return counts
+    # Keys have no gaps and no version is ever removed.
+    return RowCounts(seen.get["accepted"], highest_key(dimension))
 
 
 def add_late_versions(warehouse: Warehouse, feed: DataFrame, loaded_through: datetime, run: Run) -> RowCounts:
     """Merge, or quarantine, the versions that began by the dimension's cutoff but that no load has seen."""
     due = distinct_versions(feed.where(in_window("valid_from", None, loaded_through)))
     checked = materialize_as_table(check_schema(run.stamp(due), STOCK_ITEM_STAGING.declared))
-    quarantine = warehouse.quarantine(DIM_STOCK_ITEM)
+    dimension, quarantine = warehouse.table(DIM_STOCK_ITEM), warehouse.quarantine(DIM_STOCK_ITEM)
     new_rejects = rejected(checked).join(quarantine.read(), VERSION, "left_anti").select(*checked.columns)
-    counts, _ = run_together(
-        warehouse.spark, lambda: _merge(warehouse, accepted(checked), run), lambda: quarantine.append(new_rejects)
+    run_together(
+        warehouse.spark,
+        lambda: merge_versions(dimension, accepted(checked), "stock_item_id"),
+        lambda: quarantine.append(new_rejects),
     )
-    return counts
+    return run.count_rows(dimension.read())
 
 
 def received_by(feed: DataFrame, arrivals: DataFrame, clock: datetime) -> DataFrame:
@@ -65,9 +70,3 @@ def received_by(feed: DataFrame, arrivals: DataFrame, clock: datetime) -> DataFr
     first = arrivals.groupBy(*VERSION).agg(F.expr("min(received_at) AS received_at"))
     has_come = F.coalesce("received_at", "valid_from") <= wall_clock(clock)
     return feed.join(first, VERSION, "left").where(has_come).select(*feed.columns)
-
-
-def _merge(warehouse: Warehouse, versions: DataFrame, run: Run) -> RowCounts:
-    dimension = warehouse.table(DIM_STOCK_ITEM)
-    merge_versions(dimension, versions, "stock_item_id")
-    return run.count_rows(dimension.read())

@@ -10,7 +10,7 @@ from starmart.bank.fact import DIMENSIONS, KEYED_DIMENSIONS, load_fact
 from starmart.bank.locations import atms_in
 from starmart.bank.snapshot import calendar_snapshot, merge_months, monthly_turnover
 from starmart.bank.tables import ACCOUNT_BALANCES, FACT_ACCOUNT_MONTHLY, FACT_LEGACY
-from starmart.dates.dimension import add_missing_days, copy_calendar
+from starmart.dates.dimension import add_missing_days, add_years, added_years, copy_calendar
 from starmart.functions.time import in_window
 from starmart.operators.conform import count_reasons
 from starmart.operators.reshape import stack
@@ -51,6 +51,8 @@ def load_bank(
             lambda: materialize_as_table(calendar_snapshot(sources["ledger"], atms_in(sources), calendar)),
             lambda: load_dimensions(sources, edition, calendar),
         )
+        # The order mart shares the calendar, and keeps the years that it has added.
+        add_years(edition, added_years(warehouse))
         after_dimensions()
         # A calendar that ends within a month lacks the day at which that month's rows are dated.
         known = snapshot.join(sources["bank_accounts"], "account_id", "left_semi")

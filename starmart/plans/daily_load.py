@@ -1,5 +1,6 @@
 """The order mart's daily load, and the two repairs for what arrived too late for it."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -11,7 +12,7 @@ from starmart.dates.dimension import add_years
 from starmart.functions.time import in_window
 from starmart.orders.audit import account_for_lines
 from starmart.orders.cutoffs import cutoff_for
-from starmart.orders.fact import load_orders, register_members
+from starmart.orders.fact import Staged, merge_orders, register_members, stage_orders
 from starmart.orders.repairs import backfill_fact, repair_keys
 from starmart.orders.stock_items import VERSION, add_late_versions, load_stock_items
 from starmart.orders.summary import restate_sales, summarized_through
@@ -43,8 +44,8 @@ def run_daily_load(
 
     After a stop, run it again with the same or a later clock: finished steps are skipped and others redone.
     """
-    update_dimensions(sources, warehouse, clock)
-    update_orders(sources, warehouse, cutoff_for(clock), options)
+    dimensions = partial(update_dimensions, sources, warehouse, clock)
+    update_orders(sources, warehouse, cutoff_for(clock), options, while_staging=dimensions)
 
 
 def update_dimensions(sources: Sources, warehouse: Warehouse, clock: datetime) -> None:
@@ -65,21 +66,33 @@ def update_stock_items(sources: Sources, warehouse: Warehouse, cutoff: datetime)
 
 
 def update_orders(
-    sources: Sources, warehouse: Warehouse, cutoff: datetime, options: OrderOptions = OrderOptions()
+    sources: Sources,
+    warehouse: Warehouse,
+    cutoff: datetime,
+    options: OrderOptions = OrderOptions(),
+    while_staging: Callable[[], None] = lambda: None,
 ) -> None:
-    """Load the order fact up to `cutoff` and log it. The dimensions must have got that far.
+    """Load the order fact up to `cutoff` and log it. The dimensions must have got that far, or do so `while_staging`.
 
     A load that stopped after it had restated the sales summary is first finished under its own cutoff.
     """
     log = RunLog(warehouse)
-    load = partial(load_orders, warehouse, sources["order_lines"], enforce_lengths=options.enforce_lengths)
 
-    def load_with_summary(run: Run) -> RowCounts:
-        return load(run, before_merge=partial(restate_sales, warehouse, run))
+    def stage(through: datetime) -> Staged | None:
+        after = log.last_cutoff(ORDER)
+        if after is None or after < through:
+            return stage_orders(warehouse, sources["order_lines"], after, through, options.enforce_lengths)
+        return None
+
+    def load(staged: Staged, with_summary: bool, run: Run) -> RowCounts:
+        if with_summary:
+            restate_sales(warehouse, run, staged.lines)
+        return merge_orders(warehouse, staged, run)
 
     if restated := summarized_through(warehouse):
-        log.run(ORDER, restated, load_with_summary)
-    log.run(ORDER, cutoff, load_with_summary if options.sales_summary else load)
+        log.run(ORDER, restated, partial(load, stage(restated), True))
+    staged, _ = run_together(warehouse.spark, partial(stage, cutoff), while_staging)
+    log.run(ORDER, cutoff, partial(load, staged, options.sales_summary))
 
 
 def run_backfill(sources: Sources, warehouse: Warehouse, clock: datetime) -> None:

@@ -8,7 +8,7 @@ from starmart.payroll.bookings import load_bookings
 from starmart.payroll.employees import load_employees
 from starmart.payroll.lookups import load_lookups
 from starmart.payroll.salaries import salary_grid, with_components, with_leave
-from starmart.payroll.tables import BOOKED_SALARY, EMPLOYEE, SALARY
+from starmart.payroll.tables import BOOKED_SALARY, DEPARTMENT, EMPLOYEE, LOCATION, SALARY, SENIORITY_LEVEL
 from starmart.session import run_together
 from starmart.sources.raw import Sources
 from starmart.sources.warehouse import Warehouse
@@ -17,18 +17,23 @@ YEARS = range(2001, 2021)
 
 
 def build_payroll(sources: Sources, warehouse: Warehouse, seed: int, years: range = YEARS) -> DataFrame:
-    """Replace the lookups, the employees and their monthly salaries, and return the stored salaries.
+    """Replace the lookups, the employees and their monthly salaries at one stroke, and return the stored salaries.
 
-    The salaries are published only if every row's net equals its components. The range of gross pay and the
-    vacation days per employee and year are stored as reports.
+    They take effect only if every row's net equals its components. The range of gross pay and the vacation days
+    per employee and year are then stored as reports.
     """
-    employees, _ = run_together(
-        warehouse.spark,
-        lambda: load_employees(warehouse, sources["people"]),
-        lambda: load_lookups(warehouse, sources["nation"], sources["region"]),
-    )
-    grid = with_leave(with_components(salary_grid(employees, years, seed)), "employee_id")
-    salaries = warehouse.table(SALARY).replace(grid, reports.require_reconciled)
+
+    def load(edition: Warehouse) -> None:
+        employees, _ = run_together(
+            edition.spark,
+            lambda: load_employees(edition, sources["people"]),
+            lambda: load_lookups(edition, sources["nation"], sources["region"]),
+        )
+        grid = with_leave(with_components(salary_grid(employees, years, seed)), "employee_id")
+        edition.table(SALARY).replace(grid, reports.require_reconciled)
+
+    warehouse.replace_together([LOCATION, SENIORITY_LEVEL, DEPARTMENT, EMPLOYEE, SALARY], load)
+    salaries = warehouse.table(SALARY).read()
     run_together(
         warehouse.spark,
         lambda: warehouse.report("gross_range").replace(reports.gross_range(salaries)),

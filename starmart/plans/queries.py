@@ -15,7 +15,7 @@ from starmart.bank.tables import ACCOUNT_BALANCES
 from starmart.dates.dimension import days_between, describe_days
 from starmart.functions.time import in_window, on_or_before
 from starmart.orders.cutoffs import ALLOWANCE
-from starmart.orders.fact import load_orders, register_members
+from starmart.orders.fact import merge_orders, register_members, stage_orders
 from starmart.orders.stock_items import load_stock_items, received_by, with_photo_size
 from starmart.orders.tables import DIM_STOCK_ITEM, FACT_ORDER, SALES_CHANGES
 from starmart.plans.bank_load import load_bank, load_summary, quarantine_summary, refresh_balances
@@ -187,7 +187,8 @@ def daily_load_restart(
     run_daily_load(sources, warehouse, first)
 
     update_dimensions(sources, warehouse, second)
-    load_orders(warehouse, sources["order_lines"], RunLog(warehouse).begin(ORDER, cutoffs[1]))
+    staged = stage_orders(warehouse, sources["order_lines"], cutoffs[0], cutoffs[1])
+    merge_orders(warehouse, staged, RunLog(warehouse).begin(ORDER, cutoffs[1]))
     run_daily_load(sources, warehouse, second)
 
     update_dimensions(sources, warehouse, third)
