@@ -53,7 +53,7 @@ _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?: (script|style|title|textarea|noscript|iframe|template)(?=[\s>]){_ATTRIBUTES}(?<!/)>(.*?)(?:</\1\s*>|\Z)
             | (/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)
-            | !--.*?(?:-->|\Z)
+            | !--(?:-?>|.*?(?:--!?>|\Z))
             | [!?/][^>]*+(?:>|\Z) )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
@@ -83,6 +83,15 @@ class Forest(NamedTuple):
     texts: list[str]
     titles: list[str]
 
+    def holds(self, other: np.ndarray) -> np.ndarray:
+        """Whether each node is, or has below it, its entry of `other`."""
+        return (np.arange(len(other)) <= other) & (other < self.end)
+
+    def lies_in(self, other: np.ndarray) -> np.ndarray:
+        """Whether each node is, or lies below, its entry of `other`."""
+        node = np.arange(len(other))
+        return (other <= node) & (node < self.end[other])
+
     def subtree_sums(self, values: np.ndarray) -> np.ndarray:
         before = np.append(0, np.cumsum(values))
         return before[self.end] - before[:-1]
@@ -105,7 +114,7 @@ def parse_pages(pages: Iterable[str]) -> Forest:
     """Text blocks have their character references decoded and single spaces; text that is not shown is left out."""
     builder = _Builder()
     for html in pages:
-        builder.add_page(html)
+        builder.add_page(html.removeprefix("\N{BYTE ORDER MARK}"))
     columns = np.array(builder.nodes, np.int64).reshape(-1, 7).T
     return Forest(*np.ascontiguousarray(columns), np.array(builder.ends, np.int64), builder.texts, builder.titles)
 
@@ -161,15 +170,15 @@ class _Builder:
             self._end_block()
             while self._stack[-1].block_tag == "p" or self._stack[-1].block_tag in _ENDS.get(tag, ()):
                 self._pop()
-        elif tag == "a":
+        elif tag == "a" and "href" in attributes.lower():
             self._end_tag(tag)
-        elif attributes.endswith("/"):
+        elif attributes.endswith("/") or not (hidden or self._open_tags[tag]):
+            # Mere formatting is not tracked, so it cannot end a block however badly it is nested.
             return
         _, block_tag, block, depth, in_link, unshown = self._stack[-1]
         if kind is not None:
             block_tag, block, depth = tag, self._add_node(kind, hint, look), depth + 1
-        in_link = in_link or (tag == "a" and "href" in attributes.lower())
-        self._stack.append(_Open(tag, block_tag, block, depth, in_link, unshown or hidden))
+        self._stack.append(_Open(tag, block_tag, block, depth, in_link or tag == "a", unshown or hidden))
         self._open_tags[tag] += 1
 
     def _is_between_blocks(self) -> bool:

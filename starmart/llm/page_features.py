@@ -46,52 +46,29 @@ def is_chrome(forest: Forest) -> np.ndarray:
 
 
 def describe_nodes(forest: Forest) -> Features:
-    node, is_text = np.arange(len(forest.kind)), forest.kind == Kind.TEXT
-    own_chars = np.fromiter(map(len, forest.texts), np.int64, len(node))
+    is_text, chrome = forest.kind == Kind.TEXT, is_chrome(forest)
+    own_chars = np.fromiter(map(len, forest.texts), np.int64, len(is_text))
     chars, blocks = forest.subtree_sums(own_chars), forest.subtree_sums(is_text)
     linked = forest.subtree_sums(forest.link_chars) / np.maximum(chars, 1)
-    chrome = is_chrome(forest)
+    prose = (own_chars - forest.link_chars) * (linked < 0.5)
+    phrases = [0 < len(t) < _STOCK_PHRASE_CHARS and bool(_STOCK_PHRASE.search(t.lower())) for t in forest.texts]
+
     in_content = forest.enclosing(((forest.kind == Kind.MAIN) | (forest.hint == Hint.CONTENT)) & ~chrome) > 0
     headline = _headlines(forest, chrome, in_content, linked)[forest.page]
-    prose = (own_chars - forest.link_chars) * (linked < 0.5)
     holder = _first_above(forest, np.isin(forest.kind, _RUNNING_TEXT) | (blocks == 1))
     core = _cores(forest, prose, holder, chrome, in_content, headline)[forest.page]
-
-    holds_core, holds_headline = ((node <= mark) & (mark < forest.end) for mark in (core, headline))
-    holds_both = holds_core & (holds_headline | (headline < 0))
-    story = _best_of_page(forest, holds_both * forest.depth)[forest.page]
-    in_core, in_story = ((mark <= node) & (node < forest.end[mark]) for mark in (core, story))
-    like_core = forest.enclosing((forest.look == forest.look[core]) & (forest.parent == forest.parent[core])) > 0
-    zones = [holds_core, holds_headline, in_core & (node > headline), like_core & (forest.look[core] % 2 == 1)]
-    zones += [~in_story & (node < core), ~in_story, node < headline, like_core, node < core]
-    zone = _Trait(np.select(zones, range(len(zones)), len(zones)), len(zones) + 1)
-
-    # The core's paragraphs have a usual path of tags and classes; a block may have it too, or lie between two that do.
-    path = np.unique(forest.enclosing(forest.look) * len(forest.titles) + forest.page, return_inverse=True)[1]
-    usual = path[_best_of_page(forest, np.bincount(path, prose * in_core)[path])][forest.page]
-    is_usual = is_text & (path == usual)
-    seen = np.cumsum(is_usual & in_core)
-    amid = in_core & (seen > seen[core]) & (seen < seen[forest.end[core] - 1])
-    fit = _Trait(np.where(2 * forest.subtree_sums(own_chars * is_usual) > chars, 2, amid), 3)
-
-    main = _best_of_page(forest, (holds_core & (forest.kind == Kind.MAIN)) * forest.depth)[forest.page]
-    in_main = _Trait((forest.kind[main] == Kind.MAIN) * (1 + ((main <= node) & (node < forest.end[main]))), 3)
-    _, group, alike = np.unique(forest.look * len(node) + forest.parent, return_inverse=True, return_counts=True)
-    boxed = ~np.isin(forest.kind, [*_RUNNING_TEXT, Kind.TABLE, Kind.CELL]) & ~holds_core & ~holds_headline
-    phrases = [0 < len(t) < _STOCK_PHRASE_CHARS and bool(_STOCK_PHRASE.search(t.lower())) for t in forest.texts]
+    holds_core, in_core = forest.holds(core), forest.lies_in(core)
+    boxed = ~np.isin(forest.kind, [*_RUNNING_TEXT, Kind.TABLE, Kind.CELL]) & ~holds_core & ~forest.holds(headline)
+    _, group, alike = np.unique(forest.look * len(is_text) + forest.parent, return_inverse=True, return_counts=True)
 
     kind, hint = _Trait(forest.kind, len(Kind)), _Trait(forest.hint, len(Hint))
-    parent_kind = _Trait(forest.kind[forest.parent], len(Kind))
+    zone, fit = _zone(forest, core, headline), _fit(forest, core, prose, own_chars)
     length, links, n_blocks = _steps(chars, _LENGTH_STEPS), _steps(linked, _SHARE_STEPS), _steps(blocks, [1, 2, 3, 5])
-    in_chrome = _steps(forest.enclosing(chrome & ~holds_core), [1])
-    boxes = _steps(forest.enclosing(boxed), [1, 2])
+    in_chrome, boxes = _steps(forest.enclosing(chrome & ~holds_core), [1]), _steps(forest.enclosing(boxed), [1, 2])
+    # On a page that names its chrome, an element without such a name is more likely to be content.
     tells = _steps(np.bincount(forest.page, chrome & (forest.kind != Kind.FORM))[forest.page], [1])
-    root, blocks_before = np.flatnonzero(forest.depth == 0)[forest.page], np.append(0, np.cumsum(is_text))
-    opens_page = blocks_before[node] == blocks_before[root]
-    ends_page = blocks_before[forest.end] == blocks_before[forest.end[root]]
-    edge = _Trait((opens_page + 2 * ends_page) * ~holds_core, 4)
     traits = [
-        edge * fit * _steps(in_core, [1]),
+        _page_edge(forest, core) * fit * _steps(in_core, [1]),
         zone * fit * tells,
         fit * boxes * tells * _steps(holder == core, [1]),
         tells * kind * in_chrome,
@@ -102,20 +79,65 @@ def describe_nodes(forest: Forest) -> Features:
         zone * kind,
         zone * links,
         zone * boxes,
-        zone * in_main * in_chrome,
+        zone * _in_main(forest, core) * in_chrome,
         in_chrome * _steps(in_content, [1]),
         in_chrome * hint,
         length * links,
         boxes * _steps(alike[group], [2, 4]) * n_blocks,
         _steps(forest.subtree_sums(phrases) / np.maximum(blocks, 1), _SHARE_STEPS) * boxes,
         _steps(forest.subtree_sums(prose) / np.maximum(np.bincount(forest.page, prose), 1)[forest.page], _SHARE_STEPS),
-        _Trait(np.where(is_text, len(Kind) + parent_kind.values, forest.kind), 2 * len(Kind)),
+        _Trait(np.where(is_text, len(Kind) + forest.kind[forest.parent], forest.kind), 2 * len(Kind)),
     ]
     firsts = np.cumsum([0, *(trait.size for trait in traits)])
     *own, tie = (first + trait.values for first, trait in zip(firsts, traits))
     return Features(np.stack(own), tie, firsts[-1])
 
 
+def _zone(forest: Forest, core: np.ndarray, headline: np.ndarray) -> _Trait:
+    """The first of these places that a node is in. The story is the smallest element around core and headline."""
+    node = np.arange(len(core))
+    holds_both = forest.holds(core) & (forest.holds(headline) | (headline < 0))
+    in_story = forest.lies_in(_best_of_page(forest, holds_both * forest.depth)[forest.page])
+    in_twin = forest.enclosing((forest.look == forest.look[core]) & (forest.parent == forest.parent[core])) > 0
+    zones = {
+        "around the core": forest.holds(core),
+        "around the headline": forest.holds(headline),
+        "in the core": forest.lies_in(core) & (node > headline),
+        "in a sibling with the core's class": in_twin & (forest.look[core] % 2 == 1),
+        "before the story": ~in_story & (node < core),
+        "after the story": ~in_story,
+        "before the headline": node < headline,
+        "in a sibling with the core's tag": in_twin,
+        "before the core": node < core,
+        "after the core": node >= core,
+    }
+    return _Trait(np.select(list(zones.values()), range(len(zones))), len(zones))
+
+
+def _fit(forest: Forest, core: np.ndarray, prose: np.ndarray, own_chars: np.ndarray) -> _Trait:
+    """2 if most of a node's text has the path of tags and classes usual in the core; 1 if it lies amid such text."""
+    in_core = forest.lies_in(core)
+    _, path = np.unique(forest.enclosing(forest.look) * len(forest.titles) + forest.page, return_inverse=True)
+    usual = path[_best_of_page(forest, np.bincount(path, prose * in_core)[path])][forest.page]
+    is_usual = (own_chars > 0) & (path == usual)
+    seen = np.cumsum(is_usual & in_core)
+    amid = in_core & (seen > seen[core]) & (seen < seen[forest.end[core] - 1])
+    return _Trait(np.where(forest.subtree_sums(np.where(is_usual, own_chars, -own_chars)) > 0, 2, amid), 3)
+
+
+def _in_main(forest: Forest, core: np.ndarray) -> _Trait:
+    """0 if no `<article>` or `<main>` holds the core; otherwise 2 inside the innermost that does, and 1 outside."""
+    main = _best_of_page(forest, (forest.holds(core) & (forest.kind == Kind.MAIN)) * forest.depth)[forest.page]
+    return _Trait((forest.kind[main] == Kind.MAIN) * (1 + forest.lies_in(main)), 3)
+
+
+def _page_edge(forest: Forest, core: np.ndarray) -> _Trait:
+    """Whether a node that does not hold the core has its page's first block, its last, or both."""
+    root, before = np.flatnonzero(forest.depth == 0)[forest.page], np.append(0, np.cumsum(forest.kind == Kind.TEXT))
+    opens, ends = before[:-1] == before[root], before[forest.end] == before[forest.end[root]]
+    return _Trait((opens + 2 * ends) * ~forest.holds(core), 4)
+
+
 def _steps(values: np.ndarray, steps: list) -> _Trait:
     return _Trait(np.searchsorted(steps, values, side="right"), len(steps) + 1)
 

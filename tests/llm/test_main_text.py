@@ -70,9 +70,11 @@ def test_message_passing_equals_summing_over_all_labellings(nodes):
         ("<form><select><option>a</select><button>b</button><textarea><p>c</textarea></form><svg/>d", ["d"]),
         ("before<div>inside</div>after<a href='x", ["before", "inside", "after"]),
         ("&#" + "9" * 5_000 + ";", ["�"]),
+        ("\ufeff<!--><a name=top><b><div><p>one</b> <a href=x>block</a></div>", ["one block"]),
+        ("<span hidden><span>a</span>b</span>c", ["c"]),
         ("x" + "<a " * 100_000, ["x"]),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_markup_is_read_as_a_browser_shows_it(page, expected):
     assert blocks(page) == expected
