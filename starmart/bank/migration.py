@@ -46,7 +46,7 @@ def legacy_fact(
         .groupBy("account_id", "date_key")
         .agg(F.expr("sum(booked) AS whole_month"), F.expr("sum(amount) AS in_time"), *flows(*FLOWS))
         .withColumn("opening", F.sum("whole_month").over(earlier).cast("decimal(28,2)"))
-        .join(accounts, "account_id")
+        .join(accounts.distinct(), "account_id")
         .selectExpr(
             *accounts.columns,
             "date_key",

@@ -11,7 +11,6 @@ from starmart.operators.joins import join_groups
 from starmart.operators.reshape import subtotals
 from starmart.operators.versions import join_valid_version
 from starmart.orders.revisions import LINE_VALUE, current_lines, summarize_revisions
-from starmart.orders.stock_items import distinct_versions
 from starmart.session import materialize, materialize_as_table
 
 
