@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +30,8 @@ DIMENSIONS = {**KEYED_DIMENSIONS, "date": DIM_DATE}
 def load_fact(warehouse: Warehouse, snapshot: DataFrame, accounts: DataFrame) -> DataFrame:
     """Replace the fact with the snapshot's rows for known accounts.
 
-    Keys come from the stored dimensions. A row that lacks a key or overflows a column is quarantined. The
-    fact is published only if its primary keys and its five foreign keys hold.
+    Keys come from the stored dimensions. A row that lacks a key or overflows a column is quarantined.
+    The caller must `audit_fact` before it lets readers see the warehouse.
     """
     return full_load(
         warehouse,
@@ -40,7 +39,7 @@ def load_fact(warehouse: Warehouse, snapshot: DataFrame, accounts: DataFrame) ->
         snapshot.join(account_keys(warehouse, accounts), "account_id"),
         ["account_id", "date_key"],
         finish=lambda rows: rows.hint("rebalance", "date_key").sortWithinPartitions("date_key", "account_key"),
-        audit=partial(audit_fact, warehouse),
+        check_key=False,
     )
 
 

@@ -55,10 +55,11 @@ def legacy_fact(
         )
     )
     listed, month = with_calendar_flag(ledger, calendar).where("on_calendar"), ["account_id", "date_key"]
-    active = listed.selectExpr("account_id", MONTH_END)
     if not quirks.row_per_transaction:
-        return months.join(active.distinct(), month, "left_semi").select(*months.columns)
-    repeated = join_salted(transactions(listed, MONTH_END), months, month, like=active)
+        active = listed.selectExpr("account_id", MONTH_END).distinct()
+        return months.join(active, month, "left_semi").select(*months.columns)
+    booked = ledger.selectExpr("account_id", MONTH_END)
+    repeated = join_salted(transactions(listed, MONTH_END), months, month, like=booked)
     return repeated.selectExpr("transaction_id", *months.columns)
 
 

@@ -20,5 +20,6 @@ def multiplied(amount: str, factor: str) -> Column:
 
 
 def percent_of(amount: str, percent: str) -> Column:
-    """`percent` percent of `amount`, rounded as by `multiplied`."""
-    return multiplied(amount, f"({percent}) * 0.01BD")
+    """`percent` percent of `amount`, rounded as by `multiplied`. Their plain product, if it fits, is that in cents."""
+    in_cents = F.expr(f"round(try_multiply({amount}, {percent})) * 0.01BD")
+    return F.coalesce(in_cents, multiplied(amount, f"({percent}) * 0.01BD"))

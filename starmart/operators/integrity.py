@@ -1,6 +1,7 @@
 """Primary and foreign key checks."""
 
 from collections.abc import Mapping, Sequence
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,22 +61,27 @@ def key_violations(rows: DataFrame, unique: Sequence[Sequence[str]], parents: Ma
 
     Gives the `columns` and `value` of each key that is repeated or null, or that the first column of its parent lacks.
     """
+    keys = [*unique, *([column] for column in parents)]
+    parts = [f"part_{place}" for place in range(max(map(len, keys)))]
 
-    def tagged(table: DataFrame, columns: Sequence[str], name: str, is_unique: bool) -> str:
+    def numbered(table: DataFrame, number: int, columns: Sequence[str]) -> str:
         types = dict(table.dtypes)
-        value = ", ".join(f"bigint({f'unix_date({c})' if types[c] == 'date' else c})" for c in columns)
-        return f"struct('{name}' AS columns, {is_unique} AS is_unique, array({value}) AS value)"
-
-    keys = [tagged(rows, key, ", ".join(key), True) for key in unique]
-    keys += [tagged(rows, [column], column, False) for column in parents]
-    used = rows.selectExpr(f"inline(array({', '.join(keys)}))", "1 AS row_count")
-    known = (t.selectExpr(f"inline(array({tagged(t, t.columns[:1], c, False)}))") for c, t in parents.items())
+        values = (f"unix_date({column})" if types[column] == "date" else column for column in columns)
+        fields = (f"bigint({value}) AS {part}" for part, value in zip_longest(parts, values, fillvalue=0))
+        return f"struct({number} AS key, {', '.join(fields)})"
+
+    used = ", ".join(numbered(rows, number, key) for number, key in enumerate(keys))
+    known = (
+        parent.selectExpr(f"inline(array({numbered(parent, number, parent.columns[:1])}))")
+        for number, parent in enumerate(parents.values(), len(unique))
+    )
+    columns = F.lit([list(key) for key in keys])[F.col("key")]
     return (
-        stack([used, *known])
-        .groupBy("columns", "is_unique", "value")
+        stack([rows.selectExpr(f"inline(array({used}))", "1 AS row_count"), *known])
+        .groupBy("key", *parts)
         .agg(F.expr("count(row_count) AS row_count"), F.expr("count(*) > count(row_count) AS has_parent"))
-        .where("array_compact(value) != value OR if(is_unique, row_count > 1, NOT has_parent)")
-        .select("columns", "value", "row_count")
+        .where(f"({' & '.join(parts)}) IS NULL OR if(key < {len(unique)}, row_count > 1, NOT has_parent)")
+        .select(columns.alias("columns"), F.slice(F.array(*parts), 1, F.size(columns)).alias("value"), "row_count")
     )
 
 

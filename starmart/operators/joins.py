@@ -24,10 +24,10 @@ def join_salted(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which the rows of a busy key, null included, go to many tasks.
 
-    A small `lookup` is broadcast, so that the rows stay where they are. Otherwise the busy keys are looked for at
-    once, in `like` if that is a cheaper table with about the same keys.
+    Few rows need no dividing, and a small `lookup` is broadcast, so that they stay where they are. Otherwise the
+    busy keys are looked for at once, in `like` if that is a cheaper table with about the same keys.
     """
-    if is_small(lookup):
+    if is_small(rows if like is None else like) or is_small(lookup):
         return rows.join(lookup, list(keys), how)
     rows, lookup, salted_keys = with_salts(rows, lookup, keys, like)
     return rows.join(lookup, salted_keys, how).drop("_salt")

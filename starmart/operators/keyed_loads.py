@@ -10,7 +10,7 @@ from starmart.operators.conform import REASONS, accepted, check_schema, rejected
 from starmart.operators.integrity import require_primary_key
 from starmart.operators.numbering import Ordering, number_rows
 from starmart.session import run_together
-from starmart.sources.warehouse import Audit, Table, TableSpec, Warehouse
+from starmart.sources.warehouse import Table, TableSpec, Warehouse
 
 
 def highest_key(table: Table) -> int:
@@ -61,15 +61,14 @@ def full_load(
     rows: DataFrame,
     order_by: Ordering,
     finish: Callable[[DataFrame], DataFrame] = lambda keyed: keyed,
-    audit: Audit | None = None,
+    check_key: bool = True,
 ) -> DataFrame:
     """Replace a table and its quarantine, restarting its keys at 1, and return the stored rows.
 
-    `finish` completes the accepted, keyed rows. Once written, they are published only if `audit` does not raise.
-    By default it requires a unique business key, since a repeated one would multiply rows in every join.
+    `finish` completes the accepted, keyed rows. With `check_key`, they are published only if their business key
+    is unique, since a repeated one would multiply rows in every join.
     """
-    if audit is None and spec.business_key:
-        audit = partial(require_primary_key, key=spec.business_key)
+    audit = partial(require_primary_key, key=spec.business_key) if check_key and spec.business_key else None
     keyed, rejects = validate_and_number(rows, spec, order_by)
     stored, _ = run_together(
         warehouse.spark,

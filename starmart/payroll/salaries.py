@@ -60,7 +60,8 @@ def with_components(
 
 def with_leave(salaries: DataFrame, employee: str) -> DataFrame:
     """Apply the leave rules in order; `employee` names the id column that varies them from person to person."""
-    turn = f"(cast({employee} AS decimal(20,0)) + month + year) % 5"
+    period = "(int(month) + year)"
+    turn = f"nvl(try_add({employee}, {period}) % 5, bigint((cast({employee} AS decimal(20,0)) + {period}) % 5))"
     holidays = _update(salaries, "month IN (7, 12)", {"vacation_days": "10"})
     short_breaks = _update(holidays, f"{turn} = 1", {"vacation_days": f"vacation_days + {employee} % 2"})
     return _update(

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from starmart.bank import dimensions
-from starmart.bank.fact import DIMENSIONS, KEYED_DIMENSIONS, load_fact
+from starmart.bank.fact import DIMENSIONS, KEYED_DIMENSIONS, audit_fact, load_fact
 from starmart.bank.locations import atms_in
 from starmart.bank.snapshot import calendar_snapshot, merge_months, monthly_turnover
 from starmart.bank.tables import ACCOUNT_BALANCES, FACT_ACCOUNT_MONTHLY, FACT_LEGACY
@@ -56,8 +56,12 @@ def load_bank(
         after_dimensions()
         # A calendar that ends within a month lacks the day at which that month's rows are dated.
         known = snapshot.join(sources["bank_accounts"], "account_id", "left_semi")
-        add_missing_days(edition, known.select("date_key").distinct())
-        load_fact(edition, snapshot, sources["bank_accounts"])
+        fact, _ = run_together(
+            edition.spark,
+            lambda: load_fact(edition, snapshot, sources["bank_accounts"]),
+            lambda: add_missing_days(edition, known.select("date_key").distinct()),
+        )
+        audit_fact(edition, fact)
 
     warehouse.replace_together([*DIMENSIONS.values(), FACT_ACCOUNT_MONTHLY, FACT_LEGACY], load)
     return warehouse.table(FACT_ACCOUNT_MONTHLY).read()

@@ -130,7 +130,7 @@ def test_a_reload_that_stops_or_fails_its_audit_never_shows_another_customers_mo
     with pytest.raises(ConnectionError):
         load_bank(grown, warehouse, calendar, after_dimensions=Mock(side_effect=ConnectionError))
     with pytest.raises(IntegrityError), pytest.MonkeyPatch.context() as patch:
-        patch.setattr("starmart.bank.fact.audit_fact", lambda star, fact: audit_fact(star, fact.union(fact)))
+        patch.setattr("starmart.plans.bank_load.audit_fact", lambda star, fact: audit_fact(star, fact.union(fact)))
         load_bank(grown, warehouse, calendar)
     assert customer_ten() == [(1, date(2024, 2, 29), 100)]
     load_bank(grown, warehouse, calendar)
