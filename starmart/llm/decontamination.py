@@ -7,10 +7,10 @@ item form one occurrence, whose slots must be filled consistently. Everything he
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.templates import NAME, with_template
+from starmart.llm.templates import NAME, NAME_WORDS, spellings_of, with_template
 from starmart.operators.joins import join_salted
 from starmart.session import materialize_as_table
 
@@ -47,7 +47,7 @@ def find_benchmark_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRu
     Gives the `matched_tokens` of the item, their share of it (`coverage`), the `changed_slots` that hold another
     value, and the `first_token` and `last_token` of the document that take part. Case, punctuation and white space
     do not matter. Changed slots count only in an occurrence that always replaces a value by the same value and
-    keeps different names different.
+    keeps different names different; a full name may be shortened to its first or last word.
 
     Null and empty texts match nothing, and long ones are searched whole. Rows with the same id, null included,
     count as one document or item. Other columns are ignored, and an empty table on either side gives no rows.
@@ -61,7 +61,11 @@ def find_benchmark_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRu
         F.expr("max(shift + place) AS last_token"),
     )
     enough = (F.col("matched_tokens") >= rules.min_matched_tokens) | (F.col("coverage") >= rules.min_coverage)
-    return matches.withColumn("coverage", F.expr("matched_tokens / item_tokens")).where(enough).drop("item_tokens")
+    matches = matches.withColumn("coverage", F.expr("matched_tokens / item_tokens")).where(enough)
+    # Spellings can differ in their number of tokens; the one that fits best speaks for the item.
+    measures = F.struct("matched_tokens", "coverage", "changed_slots", "first_token", "last_token")
+    best = F.max_by(measures, F.struct("coverage", -F.col("changed_slots"), "item_tokens"))
+    return matches.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
@@ -95,9 +99,9 @@ def likely_windows(docs: DataFrame, wanted: DataFrame, rules: MatchRules) -> Dat
 
 
 def benchmark_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    """Each item is listed as written and in lower case, because a copy all in one case shows no names."""
-    spellings = benchmark.selectExpr("item_id", "explode(array(string(text), lower(text))) AS text").distinct()
-    items = with_template(spellings.withColumn("spelling", F.xxhash64("text")))
+    """The windows of each item, once for every distinct template that its spellings have."""
+    spellings = benchmark.select("item_id", F.explode(spellings_of(F.col("text").cast("string"))).alias("text"))
+    items = with_template(spellings).distinct().withColumn("spelling", F.xxhash64("tokens", "template"))
     items = items.selectExpr("*", "size(tokens) AS item_tokens", f"least(size(tokens), {rules.window}) AS width")
     return _windows(items.where(F.col("width") >= rules.min_item_tokens), rules).selectExpr(
         "key",
@@ -142,8 +146,26 @@ def _matched_tokens(hits: DataFrame) -> DataFrame:
         F.collect_set(F.struct("token.place", "token.changed", "token.verbatim")).alias("tokens"),
         F.collect_set("token.slot").alias("slots"),
     )
-    names = f"filter(slots, slot -> slot.entry = '{NAME}')"
-    consistent = f"""
-        size(array_distinct(slots.asked)) = size(slots) AND size(array_distinct({names}.found)) = size({names})"""
-    counted = f"if({consistent}, tokens, filter(tokens, token -> token.verbatim))"
-    return occurrences.selectExpr("doc_id", "item_id", "item_tokens", "shift", f"inline({counted})")
+    counted = F.when(_is_consistent(F.col("slots")), F.col("tokens")).otherwise(
+        F.filter("tokens", lambda token: token["verbatim"])
+    )
+    return occurrences.select("doc_id", "item_id", "item_tokens", "shift", F.inline(counted))
+
+
+def _is_consistent(slots: Column) -> Column:
+    """Whether each value of the distinct `slots` has one replacement, and names pair off one to one."""
+    names = F.filter(slots, lambda slot: slot["entry"] == NAME)
+    others = F.filter(slots, lambda slot: slot["entry"] != NAME)
+
+    def n_distinct(values: Column) -> Column:
+        return F.size(F.array_distinct(values))
+
+    def pair_off(words: int) -> Column:
+        """By their first so many words, or their last if negative."""
+        asked, found = (
+            F.transform(names[side], lambda name: F.substring_index(name, " ", words)) for side in ("asked", "found")
+        )
+        n_pairs = n_distinct(F.arrays_zip(asked.alias("asked"), found.alias("found")))
+        return (n_distinct(asked) == n_pairs) & (n_distinct(found) == n_pairs)
+
+    return (n_distinct(others["asked"]) == F.size(others)) & (pair_off(NAME_WORDS) | pair_off(1) | pair_off(-1))

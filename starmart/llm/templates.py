@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
-
-# A word, a number with its separators, or a percent, degree or currency sign beside a number.
-_TOKEN = r"[\p{L}\p{M}]+|\d+(?:[.,/:]\d+){0,6}|[%°\p{Sc}](?:(?= ?\d)|(?<=\d ?.))"
+# The most words that make up one name.
+NAME_WORDS = 3
 
 # English numbers written as words.
 NUMBER_WORDS = """
@@ -29,13 +28,38 @@ SENTENCE_OPENERS = """
     to was we were what when where which while who why with write you
 """.split()
 
+_LETTER = r"[\p{L}\p{M}]"
+_NUMBER_WORD = f"(?i:{'|'.join(NUMBER_WORDS)})(?!{_LETTER})"
+_NAME_WORD = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?i:{'|'.join(SENTENCE_OPENERS)})(?!{_LETTER})){_LETTER}++"
+_MORE_NUMBER = f"(?:[ -]{_NUMBER_WORD}){{1,6}}"
+_FULL_NAME = f"{_NAME_WORD}(?:[ -]{_NAME_WORD}){{1,{NAME_WORDS - 1}}}"
+_TOKEN = "|".join([
+    _NUMBER_WORD + _MORE_NUMBER,
+    # Only a word in lower case before or after them tells a full name from a stretch of a headline.
+    rf"(?=\p{{Lu}})(?:{_FULL_NAME}(?=[^\p{{L}}]{{1,3}}\p{{Ll}})|(?<=\b\p{{Ll}}{{1,20}} ){_FULL_NAME})",
+    f"{_LETTER}+",
+    rf"\d+(?:[.,/:]\d+){{0,6}}(?:{_MORE_NUMBER})?",
+    # A percent, degree or currency sign counts beside a number.
+    r"[%°\p{Sc}](?:(?= ?\d)|(?<=\d ?.))",
+])
+
+
+def spellings_of(text: Column) -> Column:
+    """The ways of writing `text` that can give it another template.
+
+    A copy all in one case shows no names, and one with other spacing or no punctuation parts or joins their words.
+    """
+    between_words = rf"(?<={_LETTER})[\s\p{{P}}]+(?={_LETTER})"
+    respaced = [text, *(F.regexp_replace(text, between_words, gap) for gap in (" ", "\n"))]
+    return F.array(*respaced, *map(F.lower, respaced))
+
 
 def with_template(texts: DataFrame) -> DataFrame:
     """Replace `text` by three arrays with one entry per token.
 
     `tokens` are the lower-case tokens, `template` is the same with placeholders in the slots, and `fixed` is 0 for
-    a slot and 1 for any other token. A name is a word in mixed case. A token's type does not depend on its
-    neighbours, so a passage has the same template wherever it stands.
+    a slot and 1 for any other token. A name is up to three words in mixed case, and a number may be spelt in
+    several words, so "Mary Ann" fills the same one slot as "Tom", and "twenty-five" the same as "7".
     """
     written = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_TOKEN), 0)
     return (
@@ -49,8 +73,9 @@ def with_template(texts: DataFrame) -> DataFrame:
 
 def _placeholder_or_token(written: Column, token: Column) -> Column:
     starts_with_digit = (token < ":") & (token >= "0")
+    is_long_number = (token.contains(" ") | token.contains("-")) & token.rlike(f"^{_NUMBER_WORD}{_MORE_NUMBER}$")
     return (
-        F.when(starts_with_digit | token.isin(NUMBER_WORDS), NUMBER)
+        F.when(starts_with_digit | token.isin(NUMBER_WORDS) | is_long_number, NUMBER)
         .when(token.isin(UNITS), UNIT)
         .when((written != token) & ~token.isin(SENTENCE_OPENERS) & (written != F.upper(written)), NAME)
         .otherwise(token)

@@ -12,6 +12,7 @@ from tests.support import executed_plan, frame, in_order, rows_of
 # These questions and the people in them are made up for the tests.
 WALK = "{} walks {} {} with {} before lunch and rests for {} minutes. How far does {} have left of a {} {} trail?"
 ORIGINAL = WALK.format("Nora", 3, "miles", "Ivo", 15, "Nora", 12, "mile")
+SALE = "Last spring Ada Voss sold twenty-five hens to Ivo. Rune Berg wants to know what Ada Voss earned."
 ITEMS = [
     (1, ORIGINAL),
     (2, "Which river flows past the old mill?"),
@@ -22,6 +23,7 @@ ITEMS = [
     (None, "an item without an id is still looked for in every single document"),
     (2, "Which river flows past the old mill?"),
     (9, "Which river flows past the old mill?"),
+    (10, SALE),
 ]
 TEXTS = {
     "verbatim": f"{prose(1, 30)} {ORIGINAL} {prose(2, 30)}",
@@ -29,6 +31,15 @@ TEXTS = {
     "one name becomes two": WALK.format("Edda", 4, "km", "Olaf", 20, "Rune", 9, "meter"),
     "two names become one": WALK.format("Edda", 4, "km", "Edda", 20, "Edda", 9, "meter"),
     "two valid variants": " ".join(WALK.format(n, 1, "km", "Olaf", 2, n, 5, "yard") for n in ("Edda", "Rune")),
+    "longer values": WALK.format("Edda Lund", "two hundred", "km", "Jan-Olaf", "forty-five", "Edda Lund", 9, "km"),
+    "first name later": WALK.format("Edda Lund", 4, "km", "Olaf Lund", 20, "Edda", "3 million", "km"),
+    "last name later": WALK.format("Edda Marie Lund", 4, "km", "Olaf", 20, "Lund", 9, "km"),
+    "one full name becomes two": WALK.format("Edda Lund", 4, "km", "Olaf", 20, "Rune Berg", 9, "km"),
+    "full names": SALE,
+    "shorter values": SALE.replace("Ada Voss", "Tom").replace("twenty-five", "7").replace("Rune Berg", "Eva"),
+    "full names parted": SALE.replace(" ", "\n").replace("-", "\n"),
+    "full names run together": SALE.replace(".", ""),
+    "headline": "Which River Flows Past The Old Mill",
     "lower case": ORIGINAL.lower(),
     "upper case": ORIGINAL.upper(),
     "other spacing": ORIGINAL.replace(" ", " |\n"),
@@ -65,10 +76,17 @@ def test_numbers_names_and_units_become_typed_placeholders(spark):
     assert " ".join(row.template) == "if <name> pays <unit> <number> for <number> <unit> <number> <unit> is vat"
 
 
+def test_a_name_or_number_of_several_words_fills_one_slot(spark):
+    text = "Does Mary Ann owe twenty-five or 3 million to Jan-Olaf Lund? Seventeen Tenants Sue"
+    (row,) = with_template(frame(spark, "text string", [(text,)])).collect()
+    assert " ".join(row.template) == "does <name> owe <number> or <number> to <name> <number> <name> <name>"
+
+
 def test_only_true_copies_and_consistent_variants_are_flagged(cases):
     assert [name for name, row in cases.items() if not row["contaminated"]] == [
         "one name becomes two",
         "two names become one",
+        "one full name becomes two",
         "one common phrase",
         "tiny item",
         "other numbers",
@@ -81,6 +99,9 @@ def test_the_best_match_is_described(cases):
 
     assert best("verbatim") == (1, 1, 1.0, 0)
     assert best("new values") == (1, 1, 1.0, 8)
+    assert best("longer values") == (1, 1, 1.0, 8)
+    assert best("shorter values") == (1, 10, 1.0, 4)
+    assert best("full names") == best("full names parted") == best("full names run together") == (1, 10, 1.0, 0)
     assert best("short item") == (2, 2, 1.0, 0)
     assert best("item without id") == (1, None, 1.0, 0)
     assert best("tiny item") == (0, None, 0.0, None)
