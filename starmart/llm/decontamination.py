@@ -124,8 +124,12 @@ def _document_windows(docs: DataFrame, widths: Sequence[int], rules: MatchRules)
 def _windows(templates: DataFrame, rules: MatchRules) -> DataFrame:
     """One row per run of `width` tokens, with its `start` and its hash as `key`."""
     starts = F.expr("if(size(tokens) >= width, sequence(0, size(tokens) - width), null)")
-    n_fixed = " + ".join(f"if({step} < width, fixed[start + {step}], 0)" for step in range(rules.window))
-    key = f"xxhash64(slice(if({n_fixed} >= {rules.min_fixed_tokens}, template, tokens), start + 1, width))"
+    codes, literal = (
+        [f"if({step} < width, {code.format(f'start + {step}')}, 0L)" for step in range(rules.window)]
+        for code in ("codes[{}]", "xxhash64(tokens[{}]) | 1")
+    )
+    n_fixed = " + ".join(f"({code} & 1)" for code in codes)
+    key = f"if({n_fixed} >= {rules.min_fixed_tokens}, xxhash64({', '.join(codes)}), xxhash64({', '.join(literal)}))"
     return templates.withColumn("start", F.explode(starts)).withColumn("key", F.expr(key))
 
 

@@ -33,11 +33,13 @@ _NUMBER_WORD = f"(?i:{'|'.join(NUMBER_WORDS)})(?!{_LETTER})"
 _NAME_WORD = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?i:{'|'.join(SENTENCE_OPENERS)})(?!{_LETTER})){_LETTER}++"
 _MORE_NUMBER = f"(?:[ -]{_NUMBER_WORD}){{1,6}}"
 _FULL_NAME = f"{_NAME_WORD}(?:[ -]{_NAME_WORD}){{1,{NAME_WORDS - 1}}}"
+# Its first three letters rule most words out as numbers, far sooner than trying every number word would.
+_MAY_BE_NUMBER = "".join(f"[{''.join(sorted({*each, *map(str.upper, each)}))}]" for each in zip(*NUMBER_WORDS))
 _TOKEN = "|".join([
-    _NUMBER_WORD + _MORE_NUMBER,
+    f"(?={_MAY_BE_NUMBER}[a-zA-Z]*+[ -]{_MAY_BE_NUMBER}){_NUMBER_WORD}{_MORE_NUMBER}",
     # Only a word in lower case before or after them tells a full name from a stretch of a headline.
     rf"(?=\p{{Lu}})(?:{_FULL_NAME}(?=[^\p{{L}}]{{1,3}}\p{{Ll}})|(?<=\b\p{{Ll}}{{1,20}} ){_FULL_NAME})",
-    f"{_LETTER}+",
+    f"{_LETTER}[a-z]*+{_LETTER}*+",
     rf"\d+(?:[.,/:]\d+){{0,6}}(?:{_MORE_NUMBER})?",
     # A percent, degree or currency sign counts beside a number.
     r"[%°\p{Sc}](?:(?= ?\d)|(?<=\d ?.))",
@@ -57,20 +59,25 @@ def spellings_of(text: Column) -> Column:
 def with_template(texts: DataFrame) -> DataFrame:
     """Replace `text` by three arrays with one entry per token.
 
-    `tokens` are the lower-case tokens, `template` is the same with placeholders in the slots, and `fixed` is 0 for
-    a slot and 1 for any other token. A name is up to three words in mixed case, and a number may be spelt in
-    several words, so "Mary Ann" fills the same one slot as "Tom", and "twenty-five" the same as "7".
+    `tokens` are the lower-case tokens, `template` is the same with placeholders in the slots, and `codes` are
+    hashes of the template's entries, even for a slot and odd for any other. A name is up to three words in mixed
+    case, and a number may be spelt in several, so "Mary Ann" fills one slot like "Tom", and "twenty-five" like "7".
     """
-    written = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_TOKEN), 0)
+    # Taking the usual separators along spares the search a vain attempt at each of them.
+    written = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(f"({_TOKEN})[ .,]*+"), 1)
     return (
         texts.withColumn("written", written)
         .withColumn("tokens", F.transform("written", lambda token: F.lower(token)))
         .withColumn("template", F.zip_with("written", "tokens", _placeholder_or_token))
-        .withColumn("fixed", F.transform("template", lambda entry: (~entry.startswith("<")).cast("int")))
+        .withColumn("codes", F.transform("template", _code))
         .drop("text", "written")
     )
 
 
+def _code(entry: Column) -> Column:
+    return F.when(entry.startswith("<"), F.shiftleft(F.xxhash64(entry), 1)).otherwise(F.xxhash64(entry).bitwiseOR(1))
+
+
 def _placeholder_or_token(written: Column, token: Column) -> Column:
     starts_with_digit = (token < ":") & (token >= "0")
     is_long_number = (token.contains(" ") | token.contains("-")) & token.rlike(f"^{_NUMBER_WORD}{_MORE_NUMBER}$")
