@@ -51,7 +51,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     `headers` and `payload` are null for the other outcomes. Of responses at one instant, that with the greatest id
     is the latest. A repeated response counts once, and a repeated revisit gives a row each. Other columns are
-    ignored, and no rows give no rows. `records` is read twice: only headers are sorted, and payloads move once.
+    ignored, and no rows give no rows. `records` is read twice: only headers are sorted, and each distinct payload
+    moves once, or twice if one of them has so many revisits that they must be divided over tasks.
     """
     events = materialize_as_table(_events(records))
     history = Timeline(["canonical_url"], "captured_at", ties=["is_full", "tie"], unique=False)
@@ -65,9 +66,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
             "original.digest",
         )
     )
-    payloads = records.where(_IS_FULL).select(_digest(), "payload")
+    # Copies collapse first: a much revisited payload is repeated for each of its tasks, and may be a common one too.
+    payloads = records.where(_IS_FULL).select(_digest(), "payload").dropDuplicates(["digest"])
     resolved, payloads, keys = with_salts(judged.where("outcome = 'resolved'"), payloads, ["digest"])
-    with_payload = resolved.join(payloads.dropDuplicates(keys), keys).drop(*keys)
+    with_payload = resolved.join(payloads, keys).drop(*keys)
     return stack([with_payload, judged.where("outcome != 'resolved'").drop("digest")])
 
 

@@ -114,6 +114,17 @@ def test_a_crawl_with_one_very_busy_address_equals_a_search_per_revisit(strained
     assert rows_of(found, "record_id", "payload") == sorted((row["record_id"], payload_for(row)) for row in revisits)
 
 
+def test_a_page_that_a_third_of_all_addresses_serve_reaches_all_their_revisits(strained):
+    bodies = [b"parked" if n % 3 == 0 else b"page %d" % n for n in range(300)]
+    responses = [response(f"v{n}", str(n), 1, payload=body) for n, body in enumerate(bodies)]
+    revisits = [revisit(f"r{n}", str(n), 2) for n in range(len(bodies))]
+    found = resolve_revisits(frame(strained, RECORDS, [*responses, *revisits]))
+    assert rows_of(found, "record_id", "payload") == sorted((f"r{n}", body) for n, body in enumerate(bodies))
+    # What is repeated per salt is the one row that the copies have become, not each copy.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode(sequence") < plan.index("Aggregate [digest")
+
+
 def test_no_records_give_no_rows(spark):
     assert resolve_revisits(parse_archives(frame(spark, "content binary", [(None,), (b"",)]))).collect() == []
     assert resolve_revisits(frame(spark, RECORDS, [])).collect() == []
