@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.bank.ledger import YEAR, transactions
 from starmart.functions.money import sums_of
-from starmart.operators.joins import join_groups, join_salted
+from starmart.operators.joins import join_null_safe, join_salted
 from starmart.operators.numbering import number_rows
 
 
@@ -73,6 +73,6 @@ def audit_sample(ledger: DataFrame, accounts: DataFrame, per_stratum: int, seed:
         .withColumn("draw", F.row_number().over(in_stratum.orderBy("transaction_id")))
     )
     sizes = population.groupBy(*stratum).agg(F.expr("count(*) AS stratum_size"))
-    return join_groups(drawn, sizes, stratum).select(
+    return join_null_safe(drawn, sizes, stratum).select(
         *stratum, "draw", "stratum_size", "transaction_id", "account_id", "transaction_date", "amount"
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import join_groups
+from starmart.operators.joins import join_groups, join_salted
 from starmart.session import materialize, spread
 
 
@@ -22,7 +22,7 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, chunk_items: int = 64)
     common_items = contents.groupBy("item").count().where(f"count >= {min_baskets}")
     common = join_groups(contents, common_items, ["item"], "left_semi")
     large = common.groupBy("basket").agg(F.expr("count(*) AS size")).where(f"size > {chunk_items}")
-    sized = materialize(join_groups(common, large, ["basket"], "left"))
+    sized = materialize(join_groups(common, large, ["basket"], "left", like=contents))
     in_large = sized.where("size IS NOT NULL")
 
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
@@ -32,7 +32,7 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, chunk_items: int = 64)
         .groupBy("item")
         .agg(F.expr("collect_list(basket) AS sat_out"))
     )
-    taking_part = sized.join(sat_out, "item", "left").where("array_contains(sat_out, basket) IS NOT TRUE")
+    taking_part = join_salted(sized, sat_out, ["item"], "left").where("array_contains(sat_out, basket) IS NOT TRUE")
     candidates = materialize(
         _count_pairs(taking_part, chunk_items)
         .join(sat_out.toDF("item_a", "out_a"), "item_a", "left")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import join_groups
+from starmart.operators.joins import join_groups, join_salted
 from starmart.session import counted, materialize_as_table
 
 
@@ -18,7 +18,7 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
     # While a chain that ends is left, each pass finishes some of it; a pass without progress leaves only cycles.
     while unfinished and unfinished != before:
         onward = paths.selectExpr("node AS ancestor", "struct(ancestor, depth, finished) AS onward")
-        jumped = paths.where("NOT finished").join(onward, "ancestor", "left").selectExpr(
+        jumped = join_salted(paths.where("NOT finished"), onward, ["ancestor"], "left").selectExpr(
             "node",
             "coalesce(onward.ancestor, ancestor) AS ancestor",
             "depth + coalesce(onward.depth, 0) AS depth",
@@ -46,6 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every pass merges each node into the first of its neighbours and itself in a pseudo-random order. A fresh
     order shrinks the graph by a constant factor whatever its shape (Bögeholz, Brand and Todor, "In-database
     connected component analysis", ICDE 2020). Keeping an order for a second pass finishes a star of any size.
+    The edges of a hub and the members of a large component are divided over the tasks.
     """
     merges = []
     edges, remaining = _simplified(edges)
@@ -58,12 +59,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .agg(F.expr(f"min_by(first, xxhash64({seed}, first)) AS component"))
         )
         merges.append(leaders)
-        merged = edges.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
+        merged = edges
+        for end in ("a", "b"):
+            merged = join_salted(merged, leaders.toDF(end, f"new_{end}"), [end], like=edges)
         edges, remaining = _simplified(merged.selectExpr("new_a AS a", "new_b AS b"))
 
     labels = edges.toDF("node", "component").limit(0)
     for leaders in reversed(merges):
-        later = leaders.join(labels.toDF("component", "later"), "component", "left")
+        later = join_salted(leaders, labels.toDF("component", "later"), ["component"], "left")
         labels = later.selectExpr("node", "coalesce(later, component) AS component")
     return labels
 

@@ -2,21 +2,26 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.skew import busy_keys, is_small
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` to an aggregate with one row per `keys`, where null is a key like any other.
-
-    A plain join would reuse the aggregate's partitioning, and adaptive execution cannot split a skewed
-    partition of such a join. A null-safe one shuffles the aggregate once more, and then it can.
-    """
-    renamed = {key: f"_group_{key}" for key in keys}
+def join_null_safe(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join in which null is a key like any other, for `rows` without a busy key or a `lookup` that is broadcast."""
+    renamed = {key: f"_lookup_{key}" for key in keys}
     same_keys = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return rows.join(groups.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+    return rows.join(lookup.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+
+
+def join_groups(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """`join_salted` to an aggregate with one row per `keys`, where null is a key like any other."""
+    if is_small(rows if like is None else like) or is_small(groups):
+        return join_null_safe(rows, groups, keys, how)
+    return join_null_safe(*with_salts(rows, groups, keys, like), how).drop("_salt")
 
 
 def join_salted(
@@ -33,9 +38,20 @@ def join_salted(
     return rows.join(lookup, salted_keys, how).drop("_salt")
 
 
-def sharing(keys: Sequence[str], changes: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
-    """For a merge: the stored rows with the `keys` of one of `changes`, however many rows a key has."""
-    return lambda stored, how: join_salted(stored, changes, keys, how)
+def sharing(
+    keys: Sequence[str], changes: DataFrame, within: Column | None = None
+) -> Callable[[DataFrame, str], DataFrame]:
+    """For a merge: the stored rows with the `keys` of one of `changes`, however many rows a key has.
+
+    `within` is a literal bound that holds for all these keys. The search hands it to the scan, which then skips
+    the Parquet row groups outside it.
+    """
+
+    def matching(stored: DataFrame, how: str) -> DataFrame:
+        is_search = how == "left_semi" and within is not None
+        return join_salted(stored.where(within) if is_search else stored, changes, keys, how)
+
+    return matching
 
 
 def meeting(condition: str, changes: DataFrame) -> Callable[[DataFrame, str], DataFrame]:

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import join_groups
+from starmart.operators.joins import join_null_safe
 from starmart.operators.skew import busy_keys, is_small
 from starmart.session import materialize
 
@@ -112,7 +112,7 @@ class Timeline:
         )
         combined = {name: scan.combine(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()}
         local = _within_slices(sliced.repartitionById(sliced.rdd.getNumPartitions(), "_slice"), scans)
-        result = join_groups(local, slices, self._slice_key).withColumns(combined)
+        result = join_null_safe(local, slices, self._slice_key).withColumns(combined)
 
         shared = [name for name, scan in scans.items() if scan.whole_instant]
         if not shared:
@@ -120,14 +120,14 @@ class Timeline:
         # A cut can fall inside an instant. Its rows then all take their value from the last slice that it reaches.
         instant = [*self._keys, self._time]
         finals = (
-            join_groups(sliced, slices, self._slice_key)
+            join_null_safe(sliced, slices, self._slice_key)
             .where(f"{self._time} = _begins")
             .groupBy(*instant, "_slice", *(f"_carried_{name}" for name in shared))
             .agg(*(scans[name].slice_summary.alias(name) for name in shared))
             .groupBy(*instant)
             .agg(*(F.max_by(combined[name], "_slice").alias(f"_final_{name}") for name in shared))
         )
-        with_finals = join_groups(result, F.broadcast(finals), instant, "left")
+        with_finals = join_null_safe(result, F.broadcast(finals), instant, "left")
         return with_finals.withColumns({name: F.coalesce(f"_final_{name}", name) for name in shared})
 
 

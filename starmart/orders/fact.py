@@ -1,5 +1,6 @@
 """The incremental load of the order fact."""
 
+from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple
 
@@ -25,12 +26,19 @@ ROLES = {"city": CITY_KEYS, "customer": CUSTOMER_KEYS, "salesperson": PERSON_KEY
 
 
 class Staged(NamedTuple):
-    """The lines in the staging table, those of its window that were rejected, and the lines' number and order years."""
+    """The lines in the staging table, those of its window that were rejected, and what was seen of the lines."""
 
     lines: DataFrame
     rejects: DataFrame
     row_count: int
     years: list[int]
+    lowest_id: int | None
+    highest_id: int | None
+
+    def same_orders(self) -> Callable[[DataFrame, str], DataFrame]:
+        """For a merge: the stored lines of the staged orders, which are looked for only in their range of ids."""
+        in_range = F.col("order_id").between(self.lowest_id, self.highest_id)
+        return sharing(["order_id"], self.lines.select("order_id").distinct(), in_range)
 
 
 def register_members(warehouse: Warehouse, cities: DataFrame, customers: DataFrame, people: DataFrame) -> None:
@@ -58,8 +66,13 @@ def stage_orders(
         changes, overlong = split_revisions(changes, schema_rules(feed, ORDER_STAGING.declared))
         rejects = rejects.unionByName(overlong)
     seen = Observation()
-    lines = with_totals(current_lines(changes))
-    lines = lines.observe(seen, F.expr("count(*) AS row_count"), F.expr("collect_set(year(order_date)) AS years"))
+    lines = with_totals(current_lines(changes)).observe(
+        seen,
+        F.expr("count(*) AS row_count"),
+        F.expr("collect_set(year(order_date)) AS years"),
+        F.expr("min(order_id) AS lowest_id"),
+        F.expr("max(order_id) AS highest_id"),
+    )
     return Staged(warehouse.table(ORDER_STAGING).replace(lines), rejects, **seen.get)
 
 
@@ -95,10 +108,9 @@ def merge_orders(warehouse: Warehouse, staged: Staged, run: Run) -> RowCounts:
     def keyed(stored: DataFrame) -> DataFrame:
         return run.stamp(with_dimension_keys(warehouse, staged.lines, run.previous_cutoff))
 
-    changed = sharing(["order_id"], staged.lines.select("order_id").distinct())
     run_together(
         warehouse.spark,
-        lambda: fact.merge(changed, keyed, lines_changed_by=run.lineage_key),
+        lambda: fact.merge(staged.same_orders(), keyed, lines_changed_by=run.lineage_key),
         lambda: add_years(warehouse, staged.years),
         lambda: warehouse.quarantine(FACT_ORDER).append(run.stamp(staged.rejects), batch=run.lineage_key),
     )

@@ -117,7 +117,7 @@ def trace_backorders(lines: DataFrame) -> DataFrame:
     families = paths.where("root IS NOT NULL").groupBy("root").agg(F.expr("count(*) AS followers"))
     traced = orders.select("node").join(links.join(paths, "node"), "node", "left")
     rooted = traced.withColumn("root", F.expr("if(parent IS NULL, node, root)"))
-    return join_groups(rooted, families, ["root"], "left").selectExpr(
+    return join_groups(rooted, families, ["root"], "left", like=paths).selectExpr(
         "node AS order_id",
         "parent AS parent_order_id",
         "root AS root_order_id",

@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import join_groups, join_salted
+from starmart.operators.joins import join_null_safe
 from starmart.operators.reshape import stack
+from starmart.orders.fact import Staged
 from starmart.orders.tables import FACT_ORDER, SALES_CHANGES, SALES_SUMMARY
 from starmart.session import materialize_as_table
 from starmart.sources.run_log import Run
@@ -22,7 +23,7 @@ def summarized_through(warehouse: Warehouse) -> datetime | None:
     return noted and datetime.fromisoformat(noted)
 
 
-def restate_sales(warehouse: Warehouse, run: Run, staged: DataFrame) -> None:
+def restate_sales(warehouse: Warehouse, run: Run, staged: Staged) -> None:
     """Log how the `staged` orders change the summary, then apply the log. Call it before they reach the fact.
 
     The log holds each group's new values, so a restarted load applies it again without counting anything twice.
@@ -32,23 +33,23 @@ def restate_sales(warehouse: Warehouse, run: Run, staged: DataFrame) -> None:
         log.append(run.stamp(_changes(warehouse, staged)), run.lineage_key, cutoff=run.cutoff.isoformat())
     changes = log.read().where(F.col("lineage_key") == run.lineage_key)
     summary.merge(
-        lambda stored, how: join_groups(stored, changes.select(*_GROUP), _GROUP, how),
+        lambda stored, how: join_null_safe(stored, changes.select(*_GROUP), _GROUP, how),
         lambda stored: changes.where("action != 'delete'"),
         summary.periods_of(changes),
     )
 
 
-def _changes(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+def _changes(warehouse: Warehouse, staged: Staged) -> DataFrame:
     fact, summary = warehouse.table(FACT_ORDER), warehouse.table(SALES_SUMMARY)
-    replaced = join_salted(fact.read(), staged.select("order_id").distinct(), ["order_id"], "left_semi")
-    terms = [_contributions(staged), _taken_back(_contributions(replaced))]
+    replaced = staged.same_orders()(fact.read(), "left_semi")
+    terms = [_contributions(staged.lines), _taken_back(_contributions(replaced))]
     if fact.notes.get("lines_changed_by") != warehouse.table(SALES_CHANGES).notes.get("batch"):
         # A backfill, or a load without the summary, has changed the fact since: catch up with all of it once.
         terms += [_contributions(fact.read()), _taken_back(summary.read())]
     deltas = stack(terms).groupBy(*_GROUP).agg(*(F.sum(value).alias(value) for value in _VALUES))
     deltas = materialize_as_table(deltas.where(" OR ".join(f"{value} != 0" for value in _VALUES)))
     before = summary.read(summary.periods_of(deltas)).select(*_GROUP, F.struct(*_VALUES).alias("old"))
-    return join_groups(deltas, before, _GROUP, "left").selectExpr(
+    return join_null_safe(deltas, before, _GROUP, "left").selectExpr(
         *_GROUP,
         "if(old IS NULL, 'insert', if(old.line_count + line_count = 0, 'delete', 'update')) AS action",
         *(f"nvl(old.{value}, 0) + {value} AS {value}" for value in _VALUES),

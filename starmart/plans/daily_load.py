@@ -86,7 +86,7 @@ def update_orders(
 
     def load(staged: Staged, with_summary: bool, run: Run) -> RowCounts:
         if with_summary:
-            restate_sales(warehouse, run, staged.lines)
+            restate_sales(warehouse, run, staged)
         return merge_orders(warehouse, staged, run)
 
     if restated := summarized_through(warehouse):

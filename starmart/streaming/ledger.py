@@ -13,7 +13,7 @@ from starmart.bank.ledger import MONTH_END, usable_rows, with_atm_flag, withdraw
 from starmart.bank.snapshot import flows_by_month, merge_months
 from starmart.functions.money import sums_of
 from starmart.functions.time import hour_start, year_month
-from starmart.operators.joins import join_groups, join_salted, meeting
+from starmart.operators.joins import join_null_safe, join_salted, meeting
 from starmart.operators.reshape import stack
 from starmart.operators.sessions import join_spans
 from starmart.session import materialize_as_table, run_together
@@ -123,7 +123,7 @@ def maintain_atm_hours(
         )
         totals = sums_of(added, "withdrawal_count", "outflow_amount", "late_count")
         hours.merge(
-            lambda stored, how: join_groups(stored, added.select(*key), key, how),
+            lambda stored, how: join_null_safe(stored, added.select(*key), key, how),
             lambda stored: stored.unionByName(added).groupBy(*key).agg(*totals),
             hours.periods_of(added),
             batch,

@@ -1,11 +1,13 @@
 import re
+from collections import Counter
 from datetime import datetime, timedelta
 from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import join_groups, join_salted
+from starmart.operators.graph import connected_components
+from starmart.operators.joins import join_groups, join_null_safe, join_salted
 from starmart.operators.skew import BUSY_KEY_ROWS
 from starmart.operators.versions import join_valid_version
 from starmart.orders.revisions import current_lines
@@ -37,8 +39,8 @@ def test_null_keys_join_their_group(spark):
     assert rows_of(join_groups(rows, rows.groupBy("key").count(), ["key"])) == [(None, 2), (None, 2), (0, 1)]
 
 
-def test_a_join_to_an_aggregate_can_be_split(lopsided):
-    joined = join_groups(lopsided, lopsided.groupBy("order_id").count(), ["order_id"])
+def test_a_null_safe_join_to_an_aggregate_can_be_split(lopsided):
+    joined = join_null_safe(lopsided, lopsided.groupBy("order_id").count(), ["order_id"])
     assert "skew=true" in executed_plan(joined.agg(F.max(F.hash("*"))))
 
 
@@ -70,6 +72,22 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_nulls_too(unaided, how):
     assert rows_per_task(joined)[0] < 2 * 30_000 / TASKS
 
 
+@pytest.mark.parametrize("busy_key", ["null", "7"])
+def test_a_large_group_gets_its_aggregate_in_even_tasks(unaided, busy_key):
+    rows = unaided.range(30_000, numPartitions=60).selectExpr(f"if(id % 3 = 0, {busy_key}, -id) AS key", "id")
+    joined = join_groups(rows, rows.groupBy("key").count(), ["key"])
+    assert joined.columns == ["key", "id", "count"]
+    assert rows_of(joined, "id", "count") == [(n, 1 if n % 3 else 10_000) for n in range(30_000)]
+    assert rows_per_task(joined)[0] < 2 * 30_000 / TASKS
+
+
+def test_a_component_with_a_third_of_the_nodes_is_labelled_in_even_tasks(unaided):
+    edges = unaided.range(20_000, numPartitions=40).selectExpr("id AS a", "if(id % 2 = 0, -2, -id) AS b")
+    labels = connected_components(edges)
+    assert Counter(Counter(rows_of(labels, "component")).values()) == {10_001: 1, 2: 10_000}
+    assert rows_per_task(labels)[0] < 10_000 / 2
+
+
 def test_a_bunched_history_with_one_distant_version_takes_one_even_sort(unaided):
     def times(count: int, seconds: str, name: str):
         time = f"timestamp_ntz '2024-06-01' + make_dt_interval(0, 0, 0, {seconds})"

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from starmart.cli import QUERIES
-from tests.support import executed_plan
+from starmart.orders.fact import stage_orders
+from starmart.sources.raw import Sources
+from tests.support import at, executed_plan, rows_of
 
 
 @pytest.fixture
@@ -30,6 +32,16 @@ def test_reports_need_no_single_task_no_nested_loop_and_no_python(plan, name):
     assert not re.search("SinglePartition|CartesianProduct|NestedLoopJoin|Python|InPandas", plan(name))
 
 
+def test_a_merge_looks_for_replaced_orders_only_in_the_staged_range_of_ids(spark, sample_dir, warehouse):
+    feed = Sources(spark, sample_dir)["order_lines"]
+    staged = stage_orders(warehouse, feed, at("2024-06-01"), at("2024-06-08"))
+    stored, ids = feed.select("order_id"), set(rows_of(staged.lines, "order_id"))
+    replaced, kept = (staged.same_orders()(stored, how) for how in ("left_semi", "left_anti"))
+    assert f"GreaterThanOrEqual(order_id,{min(ids)[0]})" in executed_plan(replaced)
+    assert rows_of(replaced) == [row for row in rows_of(stored) if row in ids]
+    assert rows_of(kept) == [row for row in rows_of(stored) if row not in ids]
+
+
 def test_a_slice_drops_other_accounts_and_later_days_before_its_first_shuffle(plan):
     above_ledger, scan = re.split(r"(FileScan parquet \[transaction_id.*)", plan("fact_slice_by_attributes"))[:2]
     assert "LeftSemi" in above_ledger.rpartition("Exchange hashpartitioning")[2]
