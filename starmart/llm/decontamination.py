@@ -135,7 +135,8 @@ def _windows(templates: DataFrame, rules: MatchRules) -> DataFrame:
 
 def _matched_tokens(hits: DataFrame) -> DataFrame:
     """The item's tokens that each occurrence accounts for. No occurrence has more tokens than its item."""
-    aligned = hits.selectExpr(
+    unhyphenated = {side: F.transform(side, lambda token: F.translate(token, "-", " ")) for side in ("asked", "found")}
+    aligned = hits.withColumns(unhyphenated).selectExpr(
         "doc_id",
         "item_id",
         "spelling",
