@@ -42,6 +42,12 @@ def test_a_merge_looks_for_replaced_orders_only_in_the_staged_range_of_ids(spark
     assert rows_of(kept) == [row for row in rows_of(stored) if row not in ids]
 
 
+def test_a_load_without_changes_has_no_range_of_ids_and_replaces_nothing(spark, sample_dir, warehouse):
+    feed = Sources(spark, sample_dir)["order_lines"]
+    same_orders = stage_orders(warehouse, feed, at("1990-01-01"), at("1990-01-02")).same_orders()
+    assert [same_orders(feed, how).count() for how in ("left_semi", "left_anti")] == [0, feed.count()]
+
+
 def test_a_slice_drops_other_accounts_and_later_days_before_its_first_shuffle(plan):
     above_ledger, scan = re.split(r"(FileScan parquet \[transaction_id.*)", plan("fact_slice_by_attributes"))[:2]
     assert "LeftSemi" in above_ledger.rpartition("Exchange hashpartitioning")[2]
