@@ -33,7 +33,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "checkpoints"),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
         },
