@@ -13,6 +13,7 @@ from starmart.bank.ledger import FLOWS, MONTH_END, ON_CALENDAR, flows, transacti
 from starmart.functions.money import sums_of
 from starmart.functions.time import year_month
 from starmart.operators.joins import meeting
+from starmart.operators.portions import portioned
 from starmart.operators.reshape import stack
 from starmart.operators.series import fill_idle_periods, running_total
 from starmart.sources.warehouse import Table, starting_with
@@ -86,9 +87,9 @@ def merge_months(snapshot: Table, months: DataFrame, load: int, batch: int | Non
     in_order = Window.partitionBy("account_id").orderBy("date_key")
 
     def restate(stored: DataFrame) -> DataFrame:
+        old_and_new = stack([stored, months.withColumn("changed_in_load", F.lit(load))])
         combined = (
-            stack([stored, months.withColumn("changed_in_load", F.lit(load))])
-            .repartition("account_id")
+            portioned(old_and_new.repartition("account_id"), "account_id")
             .groupBy("account_id", "date_key")
             .agg(
                 *sums_of(months, *measures),

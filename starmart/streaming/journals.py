@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.portions import portioned
 from starmart.session import materialize_as_table
 from starmart.sources.files import Folder
 from starmart.sources.warehouse import TableSpec, Warehouse
@@ -51,8 +52,9 @@ class SeenTransactions:
 
         A repeated batch gets the same ones again. Their ids are then recorded twice, which does no harm.
         """
-        names = (f"{self._column}={period}" for (period,) in rows.select(self._period).distinct().collect())
-        new = rows.distinct()
+        sizes = dict(rows.groupBy(self._period).count().collect())
+        names = (f"{self._column}={period}" for period in sizes)
+        new = portioned(rows, "transaction_id", row_count=sum(sizes.values())).distinct()
         if paths := [f"{self._location}/{name}" for name in names if self._folder.has(name)]:
             seen = self._spark.read.schema("transaction_id bigint, batch bigint").parquet(*paths)
             new = new.join(seen.where(F.col("batch") < batch), "transaction_id", "left_anti")
