@@ -9,12 +9,13 @@ from starmart.bank.ledger import YEAR, transactions
 from starmart.functions.money import sums_of
 from starmart.operators.joins import join_null_safe, join_salted
 from starmart.operators.numbering import number_rows
+from starmart.operators.portions import portioned
 
 
 def number_transactions(ledger: DataFrame) -> DataFrame:
     """Every transaction once, usable or not, with a gap-free `transaction_key` in time order, undated ones first."""
     columns = ["transaction_id", "account_id", "transaction_date", "amount"]
-    once_each = ledger.select(*columns).distinct()
+    once_each = portioned(ledger.select(*columns), "transaction_id").distinct()
     numbered = number_rows(once_each, "transaction_key", ["transaction_date", "transaction_id"])
     return numbered.rows.select("transaction_key", *columns)
 
@@ -24,15 +25,18 @@ def control_totals(ledger: DataFrame, accounts: DataFrame, first_day: date, last
 
     Every ledger row is counted exactly once, under the first disposition that applies to it.
     """
-    if_account_is_known = f"""
+    if_known = f"""
         CASE WHEN account_id IS NULL OR transaction_date IS NULL THEN 'incomplete'
              WHEN date(transaction_date) NOT BETWEEN date '{first_day}' AND date '{last_day}' THEN 'outside_calendar'
              WHEN amount > 0 THEN 'inflow'
              WHEN amount < 0 THEN 'outflow'
              ELSE 'no_flow' END"""
+    postings = ledger.selectExpr(
+        "transaction_id", "account_id", "amount", "last_day(posted_at) AS posted_month", f"{if_known} AS fate"
+    )
     by_account = (
-        ledger.selectExpr("*", "last_day(posted_at) AS posted_month", f"{if_account_is_known} AS fate")
-        .groupBy("transaction_id", "account_id", "amount", "posted_month", "fate")
+        portioned(postings, "transaction_id")
+        .groupBy(*postings.columns)
         .agg(F.expr("count(*) - 1 AS copies"))
         .groupBy("account_id", "posted_month", "fate")
         .agg(

@@ -1,14 +1,18 @@
 """A task's share of the rows does not grow with the table, however few shuffle partitions the session has."""
 
+import re
+from datetime import date
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from starmart.bank.controls import control_totals
 from starmart.bank.snapshot import merge_months
 from starmart.operators.portions import ROWS_PER_TASK, portioned
 from starmart.session import materialize_as_table
 from starmart.streaming.journals import SeenTransactions
-from tests.support import rows_per_task
+from tests.support import executed_plan, rows_of, rows_per_task
 
 PORTION = 500
 ACCOUNTS = 8000
@@ -65,3 +69,12 @@ def test_balances_are_restated_in_portions(ledger):
     restate = snapshot.merge.call_args.args[1]
     restated = restate(months.withColumnRenamed("net", "current_balance"))
     assert_portions(rows_per_task(restated.where("current_balance = 1 + month(date_key)")), TRANSACTIONS - 300)
+
+
+def test_control_totals_find_copies_in_portions(cramped, ledger):
+    accounts = cramped.range(ACCOUNTS).selectExpr("id AS account_id", "1L AS currency_id")
+    totals = control_totals(ledger, accounts, date(2024, 1, 1), date(2024, 2, 29))
+    [tasks] = re.findall(r"Exchange hashpartitioning\(transaction_id[^)]*, (\d+)\)", executed_plan(totals))
+    assert TRANSACTIONS / int(tasks) < 2 * PORTION
+    counts = totals.groupBy("disposition").agg(F.sum("row_count"))
+    assert rows_of(counts) == [("copy", 100), ("inflow", 2 * ACCOUNTS), ("outside_calendar", ACCOUNTS)]
