@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from starmart.bank.ledger import FLOWS
 from starmart.bank.tables import DIM_ACCOUNT, DIM_CURRENCY, DIM_CUSTOMER, DIM_EMPLOYEE, FACT_ACCOUNT_MONTHLY
-from starmart.dates.dimension import DIM_DATE
+from starmart.dates.dimension import DIM_DATE, add_missing_days
 from starmart.functions.money import sums_of
 from starmart.functions.time import period_end
 from starmart.operators.integrity import key_violations, require_none
 from starmart.operators.joins import join_salted
 from starmart.operators.keyed_loads import full_load
 from starmart.operators.series import fill_idle_periods
+from starmart.session import materialize_as_table, run_together
 from starmart.sources.warehouse import Warehouse
 
 # The dimensions that an account's `<name>_id` leads to; the fact holds their `<name>_key`.
@@ -28,19 +29,25 @@ DIMENSIONS = {**KEYED_DIMENSIONS, "date": DIM_DATE}
 
 
 def load_fact(warehouse: Warehouse, snapshot: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Replace the fact with the snapshot's rows for known accounts.
+    """Replace the fact with the snapshot's rows for known accounts, and add their days to the calendar.
 
     Keys come from the stored dimensions. A row that lacks a key or overflows a column is quarantined.
     The caller must `audit_fact` before it lets readers see the warehouse.
     """
-    return full_load(
-        warehouse,
-        FACT_ACCOUNT_MONTHLY,
-        snapshot.join(account_keys(warehouse, accounts), "account_id"),
-        ["account_id", "date_key"],
-        finish=lambda rows: rows.hint("rebalance", "date_key").sortWithinPartitions("date_key", "account_key"),
-        check_key=False,
+    # The snapshot's rows lie by account for their balances, so they take their keys without another shuffle.
+    months = materialize_as_table(snapshot.join(account_keys(warehouse, accounts), "account_id"))
+
+    def by_month(rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", "date_key").sortWithinPartitions("date_key", "account_key")
+
+    order_by = ["account_id", "date_key"]
+    fact, _ = run_together(
+        warehouse.spark,
+        lambda: full_load(warehouse, FACT_ACCOUNT_MONTHLY, months, order_by, finish=by_month, check_key=False),
+        # A calendar that ends within a month lacks the day at which that month's rows are dated.
+        lambda: add_missing_days(warehouse, months.select("date_key").distinct()),
     )
+    return fact
 
 
 def audit_fact(warehouse: Warehouse, fact: DataFrame) -> None:

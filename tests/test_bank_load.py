@@ -135,3 +135,11 @@ def test_a_reload_that_stops_or_fails_its_audit_never_shows_another_customers_mo
     assert customer_ten() == [(1, date(2024, 2, 29), 100)]
     load_bank(grown, warehouse, calendar)
     assert customer_ten() == [(2, date(2024, 2, 29), 100)]
+
+
+def test_a_load_that_is_called_off_after_its_dimensions_has_not_read_the_ledger(spark, odd_dir, warehouse):
+    ledger = Sources(spark, odd_dir)["ledger"].where("assert_true(transaction_id IS NULL) IS NULL")
+    sources = Sources(spark, odd_dir, {"ledger": ledger})
+    calendar = describe_days(days_between(spark, date(2023, 1, 1), date(2023, 1, 31)))
+    with pytest.raises(InterruptedError):
+        load_bank(sources, warehouse, calendar, after_dimensions=Mock(side_effect=InterruptedError))
