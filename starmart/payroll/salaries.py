@@ -6,13 +6,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.portions import tasks_for
+
 # The standard range of monthly gross pay, both ends included, and the standard rates.
 GROSS_RANGE = (30_000, 60_000)
 NET_RATE = Decimal("0.9")
 REGULAR_RATE = Decimal("0.8")
 
-_ROWS_PER_TASK = 4_000_000
-
 
 def salary_grid(employees: DataFrame, years: range, seed: int) -> DataFrame:
     """One row per employee and month of `years`, with a random whole gross in the standard range and no leave.
@@ -21,8 +21,9 @@ def salary_grid(employees: DataFrame, years: range, seed: int) -> DataFrame:
     Employee ids run from 1 without gaps, and so does `salary_id`, which is computed from them without a sort.
     """
     lowest, highest = GROSS_RANGE
-    cores = employees.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, employees.count() * len(years) * 12 // _ROWS_PER_TASK)
+    spark = employees.sparkSession
+    # A task that writes by year first sorts all its rows in memory.
+    tasks = max(spark.sparkContext.defaultParallelism, tasks_for(spark, employees.count() * len(years) * 12))
     return (
         employees.selectExpr("employee_id", f"posexplode(array({', '.join(map(str, years))})) AS (year_index, year)")
         # Spread the work before it grows twelvefold, so that each task writes to few year partitions.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starmart.bank.controls import control_totals
 from starmart.bank.snapshot import merge_months
 from starmart.operators.portions import ROWS_PER_TASK, portioned
+from starmart.payroll.salaries import salary_grid
 from starmart.session import materialize_as_table
 from starmart.streaming.journals import SeenTransactions
 from tests.support import executed_plan, rows_of, rows_per_task
@@ -78,3 +79,9 @@ def test_control_totals_find_copies_in_portions(cramped, ledger):
     assert TRANSACTIONS / int(tasks) < 2 * PORTION
     counts = totals.groupBy("disposition").agg(F.sum("row_count"))
     assert rows_of(counts) == [("copy", 100), ("inflow", 2 * ACCOUNTS), ("outside_calendar", ACCOUNTS)]
+
+
+@pytest.mark.parametrize("staff", [400, 1200])
+def test_the_salary_grid_is_made_in_portions(cramped, staff):
+    employees = cramped.range(1, staff + 1).toDF("employee_id")
+    assert_portions(rows_per_task(salary_grid(employees, range(2001, 2003), seed=1)), staff * 24)
