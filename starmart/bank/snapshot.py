@@ -52,7 +52,8 @@ def monthly_turnover(ledger: DataFrame) -> DataFrame:
 def with_balance(months: DataFrame) -> DataFrame:
     """Replace each month's `net` by `current_balance`, the account's sum through that month."""
     balance = running_total("net", ["account_id"], "date_key").alias("current_balance")
-    return months.select(*(balance if column == "net" else column for column in months.columns))
+    by_account = portioned(months, "account_id")
+    return by_account.select(*(balance if column == "net" else column for column in months.columns))
 
 
 def monthly_snapshot(ledger: DataFrame, atms: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.bank.controls import control_totals
-from starmart.bank.snapshot import merge_months
+from starmart.bank.ledger import transactions
+from starmart.bank.snapshot import merge_months, monthly_snapshot
 from starmart.operators.portions import ROWS_PER_TASK, portioned
 from starmart.payroll.salaries import salary_grid
 from starmart.session import materialize_as_table
@@ -85,3 +86,12 @@ def test_control_totals_find_copies_in_portions(cramped, ledger):
 def test_the_salary_grid_is_made_in_portions(cramped, staff):
     employees = cramped.range(1, staff + 1).toDF("employee_id")
     assert_portions(rows_per_task(salary_grid(employees, range(2001, 2003), seed=1)), staff * 24)
+
+
+def test_the_transactions_of_one_busy_account_are_told_apart_in_portions(ledger):
+    assert_portions(rows_per_task(transactions(ledger.withColumn("account_id", F.lit(7)), "amount")), TRANSACTIONS)
+
+
+def test_balances_are_added_up_in_portions(cramped, ledger):
+    snapshot = monthly_snapshot(ledger, cramped.range(1).toDF("location_id"))
+    assert_portions(rows_per_task(snapshot.where("current_balance = month(date_key)")), TRANSACTIONS)
