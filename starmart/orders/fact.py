@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from starmart.dates.dimension import add_years
 from starmart.functions.time import in_window
 from starmart.operators.conform import schema_rules
-from starmart.operators.joins import join_salted, sharing
+from starmart.operators.joins import join_groups, join_salted, sharing
 from starmart.operators.keyed_loads import append_new_members
+from starmart.operators.skew import is_small
 from starmart.operators.versions import join_valid_version
 from starmart.orders.revisions import current_lines, split_revisions, unidentified, with_totals
 from starmart.orders.tables import CITY_KEYS, CUSTOMER_KEYS, DIM_STOCK_ITEM, FACT_ORDER, ORDER_STAGING, PERSON_KEYS
-from starmart.session import run_together
+from starmart.session import materialize_as_table, run_together
 from starmart.sources.run_log import RowCounts, Run
 from starmart.sources.warehouse import Warehouse
 
@@ -35,10 +36,18 @@ class Staged(NamedTuple):
     lowest_id: int | None
     highest_id: int | None
 
-    def same_orders(self) -> Callable[[DataFrame, str], DataFrame]:
-        """For a merge: the stored lines of the staged orders, which are looked for only in their range of ids."""
+    def same_orders(self, stored: DataFrame | None = None) -> Callable[[DataFrame, str], DataFrame]:
+        """For a merge: the stored lines of the staged orders, which are looked for only in their range of ids.
+
+        Most staged orders are new. Given all `stored` lines, many ids are first narrowed to those that occur there;
+        if these are few enough to broadcast, the merge shuffles no stored line to find them.
+        """
         in_range = F.col("order_id").between(self.lowest_id, self.highest_id)
-        return sharing(["order_id"], self.lines.select("order_id").distinct(), in_range)
+        ids = self.lines.select("order_id").distinct()
+        if stored is not None and not is_small(stored) and not is_small(ids):
+            stored_ids = stored.where(in_range).select("order_id").distinct()
+            ids = materialize_as_table(ids.join(stored_ids, "order_id", "left_semi"))
+        return sharing(["order_id"], ids, in_range)
 
 
 def register_members(warehouse: Warehouse, cities: DataFrame, customers: DataFrame, people: DataFrame) -> None:
@@ -88,10 +97,7 @@ def with_dimension_keys(warehouse: Warehouse, lines: DataFrame, changed_after: d
         .select("stock_item_id", "valid_from", "stock_item_key")
     )
     keyed = join_valid_version(lines, versions, "stock_item_id", "last_modified_when")
-    for role, spec in ROLES.items():
-        keys = warehouse.table(spec).read().toDF(f"{role}_key", f"{role}_id")
-        keyed = join_salted(keyed, keys, [f"{role}_id"], "left", like=lines)
-    return keyed.selectExpr(
+    return _with_role_keys(warehouse, keyed, lines).selectExpr(
         *lines.columns,
         f"nvl(version.stock_item_key, {UNKNOWN_KEY}) AS stock_item_key",
         *(f"nvl({role}_key, {UNKNOWN_KEY}) AS {role}_key" for role in ROLES),
@@ -104,14 +110,35 @@ def merge_orders(warehouse: Warehouse, staged: Staged, run: Run) -> RowCounts:
     The calendar gains any year that a staged order is dated in and that it lacks.
     """
     fact = warehouse.table(FACT_ORDER)
+    stored_lines = fact.read() if fact.has_files else None
 
     def keyed(stored: DataFrame) -> DataFrame:
         return run.stamp(with_dimension_keys(warehouse, staged.lines, run.previous_cutoff))
 
     run_together(
         warehouse.spark,
-        lambda: fact.merge(staged.same_orders(), keyed, lines_changed_by=run.lineage_key),
+        lambda: fact.merge(staged.same_orders(stored_lines), keyed, lines_changed_by=run.lineage_key),
         lambda: add_years(warehouse, staged.years),
         lambda: warehouse.quarantine(FACT_ORDER).append(run.stamp(staged.rejects), batch=run.lineage_key),
     )
     return RowCounts(staged.row_count, fact.read().count())
+
+
+def _with_role_keys(warehouse: Warehouse, rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add each role's key to `rows`, which have the ids of the stored `lines`.
+
+    Tables too large to broadcast are joined to the combinations of ids that occur, so that the wide rows are
+    shuffled once for all of them.
+    """
+    lookups = {
+        f"{role}_id": warehouse.table(spec).read().toDF(f"{role}_key", f"{role}_id") for role, spec in ROLES.items()
+    }
+    large = [] if is_small(lines) else [column for column, keys in lookups.items() if not is_small(keys)]
+    if len(large) > 1:
+        keyed = combinations = materialize_as_table(lines.select(*large).distinct())
+        for column in large:
+            keyed = join_salted(keyed, lookups.pop(column), [column], "left", like=combinations)
+        rows = join_groups(rows, keyed, large, "left", like=lines)
+    for column, keys in lookups.items():
+        rows = join_salted(rows, keys, [column], "left", like=lines)
+    return rows
