@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.bank.controls import control_totals
 from starmart.bank.ledger import transactions
-from starmart.bank.snapshot import merge_months, monthly_snapshot
+from starmart.bank.snapshot import dense_snapshot, merge_months, monthly_snapshot
 from starmart.operators.portions import ROWS_PER_TASK, portioned
 from starmart.payroll.salaries import salary_grid
 from starmart.session import materialize_as_table
@@ -95,3 +95,9 @@ def test_the_transactions_of_one_busy_account_are_told_apart_in_portions(ledger)
 def test_balances_are_added_up_in_portions(cramped, ledger):
     snapshot = monthly_snapshot(ledger, cramped.range(1).toDF("location_id"))
     assert_portions(rows_per_task(snapshot.where("current_balance = month(date_key)")), TRANSACTIONS)
+
+
+def test_idle_months_are_filled_in_the_portions_of_their_balances(cramped, ledger):
+    dense = dense_snapshot(monthly_snapshot(ledger, cramped.range(1).toDF("location_id")), date(2024, 6, 30))
+    carried = dense.where("current_balance = least(month(date_key), 3) AND is_idle = (month(date_key) > 3)")
+    assert_portions(rows_per_task(carried), 2 * TRANSACTIONS, 2 * PORTION)
