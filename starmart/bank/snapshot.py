@@ -4,49 +4,67 @@ The ledger is read once and reduced to account-months before any window, so even
 all transactions brings only one row per month to the running balance.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.bank.ledger import FLOWS, MONTH_END, ON_CALENDAR, flows, transactions, with_atm_flag, with_calendar_flag
+from starmart.bank.ledger import FLOWS, MONTH_END, ON_CALENDAR, transactions, with_atm_flag, with_calendar_flag
 from starmart.functions.money import sums_of
 from starmart.functions.time import year_month
 from starmart.operators.joins import meeting
-from starmart.operators.portions import portioned
+from starmart.operators.portions import likely_row_count, portioned, tasks_for
 from starmart.operators.reshape import stack
 from starmart.operators.series import fill_idle_periods, running_total
 from starmart.sources.warehouse import Table, starting_with
 
-_NET = "if(has_amount, cast(inflow_amount + outflow_amount AS decimal(28,2)), null) AS net"
+_NET = "if(amount_count > 0, cast(inflow_amount + outflow_amount AS decimal(28,2)), null) AS net"
+# An account's month has enough lots to spread over many tasks, and few enough that one task can add up their subtotals.
+_LOT = "pmod(xxhash64(transaction_id), 4096) AS _lot"
+_LOT_KEYS = ("account_id", "date_key", "_lot")
 
 
 def monthly_flows(ledger: DataFrame, atms: DataFrame) -> DataFrame:
     """Per account and month with a transaction, all six flows and `net`, which is null if every amount is."""
-    return flows_by_month(transactions(with_atm_flag(ledger, atms), MONTH_END, "amount", "is_atm"))
+    return flows_by_month(_in_lots(with_atm_flag(ledger, atms), "is_atm"))
 
 
 def flows_by_month(movements: DataFrame, *extra: str) -> DataFrame:
-    """`monthly_flows`, and `extra` SQL aggregates, of distinct transactions that have `date_key` and `is_atm`."""
-    return (
-        movements.groupBy("account_id", "date_key")
-        .agg(F.expr("count(amount) > 0 AS has_amount"), *flows(*FLOWS), *map(F.expr, extra))
-        .selectExpr("account_id", "date_key", _NET, "* EXCEPT (account_id, date_key, has_amount)")
-    )
+    """`monthly_flows`, and `extra` SQL aggregates, of distinct transactions that have `date_key` and `is_atm`.
+
+    An `extra` aggregate is also applied to its own partial results, so it must be of the kind `max(x) AS x`.
+    """
+    months = _totals_by_month(movements, FLOWS, *extra)
+    return months.selectExpr("account_id", "date_key", _NET, "* EXCEPT (account_id, date_key, amount_count)")
 
 
 def monthly_turnover(ledger: DataFrame) -> DataFrame:
     """Like `monthly_flows`, but from the ledger alone: `net`, the number of transactions and the two amounts."""
-    return (
-        transactions(ledger, MONTH_END, "amount")
-        .groupBy("account_id", "date_key")
-        .agg(
-            F.expr("count(amount) > 0 AS has_amount"),
-            F.expr("count(*) AS transaction_count"),
-            *flows("inflow_amount", "outflow_amount"),
-        )
-        .selectExpr("* EXCEPT (has_amount)", _NET)
-    )
+    sums = {"transaction_count": "count(*)", **{name: FLOWS[name] for name in ("inflow_amount", "outflow_amount")}}
+    return _totals_by_month(_in_lots(ledger), sums).selectExpr("* EXCEPT (amount_count)", _NET)
+
+
+def _in_lots(ledger: DataFrame, *columns: str) -> DataFrame:
+    """The `transactions` with their month, amount and `columns`, already divided as `_totals_by_month` needs them."""
+    return transactions(ledger, MONTH_END, _LOT, "amount", *columns, portion_by=_LOT_KEYS)
+
+
+def _totals_by_month(movements: DataFrame, sums: Mapping[str, str], *extra: str) -> DataFrame:
+    """Per account and month: `amount_count`, the SQL sums and counts in `sums`, and the `extra` aggregates.
+
+    A plain grouping ends in the session's shuffle partitions, however many account-months there are. Many
+    transactions are therefore added up by lot first, and the subtotals then in portions by account.
+    """
+    sums = {"amount_count": "count(amount)", **sums}
+    totals, others = [F.expr(total).alias(name) for name, total in sums.items()], list(map(F.expr, extra))
+    row_count = likely_row_count(movements)
+    if tasks_for(movements.sparkSession, row_count) <= 1:
+        return movements.groupBy("account_id", "date_key").agg(*totals, *others)
+    lots = movements if "_lot" in movements.columns else movements.selectExpr("*", _LOT)
+    subtotals = portioned(lots, *_LOT_KEYS, row_count=row_count).groupBy(*_LOT_KEYS).agg(*totals, *others)
+    by_account = portioned(subtotals.drop("_lot"), "account_id", row_count=row_count)
+    return by_account.groupBy("account_id", "date_key").agg(*sums_of(subtotals, *sums), *others)
 
 
 def with_balance(months: DataFrame) -> DataFrame:
@@ -64,7 +82,7 @@ def monthly_snapshot(ledger: DataFrame, atms: DataFrame) -> DataFrame:
 def calendar_snapshot(ledger: DataFrame, atms: DataFrame, calendar: DataFrame) -> DataFrame:
     """The snapshot's months that have a transaction on a day of `calendar`. Their measures count all days."""
     flagged = with_calendar_flag(with_atm_flag(ledger, atms), calendar)
-    months = flows_by_month(transactions(flagged, MONTH_END, "amount", "is_atm", "on_calendar"), ON_CALENDAR)
+    months = flows_by_month(_in_lots(flagged, "is_atm", "on_calendar"), ON_CALENDAR)
     return with_balance(months).where("on_calendar").drop("on_calendar")
 
 

@@ -8,13 +8,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.bank.controls import control_totals
-from starmart.bank.ledger import transactions
-from starmart.bank.snapshot import dense_snapshot, merge_months, monthly_snapshot
+from starmart.bank.ledger import MONTH_END, transactions
+from starmart.bank.snapshot import (
+    _in_lots,
+    calendar_snapshot,
+    dense_snapshot,
+    flows_by_month,
+    merge_months,
+    monthly_snapshot,
+    monthly_turnover,
+)
 from starmart.operators.portions import ROWS_PER_TASK, portioned
 from starmart.payroll.salaries import salary_grid
 from starmart.session import materialize_as_table
 from starmart.streaming.journals import SeenTransactions
-from tests.support import executed_plan, rows_of, rows_per_task
+from tests.support import assert_same_table, executed_plan, rows_of, rows_per_task
 
 PORTION = 500
 ACCOUNTS = 8000
@@ -101,3 +109,44 @@ def test_idle_months_are_filled_in_the_portions_of_their_balances(cramped, ledge
     dense = dense_snapshot(monthly_snapshot(ledger, cramped.range(1).toDF("location_id")), date(2024, 6, 30))
     carried = dense.where("current_balance = least(month(date_key), 3) AND is_idle = (month(date_key) > 3)")
     assert_portions(rows_per_task(carried), 2 * TRANSACTIONS, 2 * PORTION)
+
+
+def monthly_sums(ledger):
+    """Every job that adds up transactions by account and month."""
+    atms = ledger.sparkSession.range(1).toDF("location_id")
+    calendar = ledger.sparkSession.sql("SELECT date'2024-01-05'")
+    return {
+        "dense": dense_snapshot(monthly_snapshot(ledger, atms), date(2024, 6, 30)),
+        "calendar": calendar_snapshot(ledger, atms, calendar),
+        "turnover": monthly_turnover(ledger),
+        "flows": flows_by_month(ledger.selectExpr("*", MONTH_END, "location_id <=> 0 AS is_atm")),
+    }
+
+
+@pytest.mark.parametrize("job", ["dense", "calendar", "turnover", "flows"])
+def test_months_are_added_up_in_portions(ledger, job):
+    shuffles = re.findall(r"Exchange hashpartitioning\([^)]*, (\d+)\)", executed_plan(monthly_sums(ledger)[job]))
+    assert TRANSACTIONS / min(map(int, shuffles)) < 2 * PORTION
+    assert len(shuffles) == 2
+
+
+def test_one_busy_month_is_spread_over_all_portions(ledger):
+    busy = ledger.withColumns({"account_id": F.lit(7), "transaction_date": F.lit(date(2024, 1, 5))})
+    assert_portions(rows_per_task(_in_lots(materialize_as_table(busy))), TRANSACTIONS)
+
+
+@pytest.mark.parametrize("job", ["dense", "calendar", "turnover", "flows"])
+def test_portions_do_not_change_monthly_sums(spark, cramped, job):
+    """Account 0 is busy and account 1 has only null amounts; there are copies, zeros and unusable rows."""
+
+    def result(session):
+        rows = session.range(9000).selectExpr(
+            "id % 8000 AS transaction_id",
+            "if(transaction_id % 2 = 0, 0, nullif(transaction_id % 401, 2)) AS account_id",
+            "timestamp_ntz'2024-01-01' + make_dt_interval(int(nullif(transaction_id % 223, 9))) AS transaction_date",
+            "cast(if(account_id = 1, null, nullif(transaction_id % 11 - 5, 3) / 4) AS decimal(18,2)) AS amount",
+            "nullif(transaction_id % 3, 2) AS location_id",
+        )
+        return monthly_sums(rows)[job].toArrow()
+
+    assert_same_table(result(cramped), result(spark))
